@@ -48,8 +48,12 @@ def value_features(players: DataFrame, transfers: DataFrame) -> DataFrame:
 def fit_value_model(train: DataFrame) -> PipelineModel:
     """A ridge regression on the logarithm of the value, which adds ``predicted_value`` in euros.
 
-    It is solved from one pass over the rows. Predictions stay within the values it has seen.
+    It is solved from one pass over the rows. Predictions stay within the values it has seen, and
+    are null if it has seen none.
     """
+    low, high = train.agg(F.min("log_value"), F.max("log_value")).first()
+    if low is None:
+        return PipelineModel([_predicting("CAST(NULL AS DOUBLE)")])
     preparation = [
         fit_standardizer(train, _NUMBERS),
         FeatureHasher(inputCols=_CATEGORIES, outputCol="hashed", numFeatures=_CATEGORY_COLUMNS),
@@ -57,8 +61,9 @@ def fit_value_model(train: DataFrame) -> PipelineModel:
     ]
     regression = LinearRegression(labelCol="log_value", regParam=_RIDGE_PENALTY, solver="normal")
     fitted = regression.fit(PipelineModel(preparation).transform(train))
-    low, high = train.agg(F.min("log_value"), F.max("log_value")).first()
-    in_euros = f"exp(least(greatest(prediction, {low!r}D), {high!r}D)) AS predicted_value"
-    return PipelineModel(
-        [*preparation, fitted, SQLTransformer(statement=f"SELECT *, {in_euros} FROM __THIS__")]
-    )
+    in_euros = _predicting(f"exp(least(greatest(prediction, {low!r}D), {high!r}D))")
+    return PipelineModel([*preparation, fitted, in_euros])
+
+
+def _predicting(value: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {value} AS predicted_value FROM __THIS__")

@@ -59,21 +59,19 @@ def recent_histories(
 
 
 def _first_combinations(length: int) -> Column:
-    """Club and fee of the first combinations of a row's ``valuations``, ``transfers``, ``copies``.
+    """The first combinations of a row's ``valuations``, ``transfers`` and profile ``copies``.
 
-    Combinations are ordered by the two dates, and then by each part's place in its own list.
+    Combinations are ordered by the two dates, and then by the rest of both rows, all descending.
     """
 
-    def with_transfers(valuation: Column, valuation_place: Column) -> Column:
+    def with_transfers(valuation: Column) -> Column:
         return F.transform(
             "transfers",
-            lambda transfer, transfer_place: F.struct(
+            lambda transfer: F.struct(
                 valuation["date"].alias("date"),
                 transfer["transfer_date"].alias("transfer_date"),
-                (-valuation_place).alias("valuation"),
-                (-transfer_place).alias("transfer"),
-                valuation["current_club_id"].alias("club"),
-                transfer["transfer_fee"].alias("fee"),
+                valuation.alias("valuation"),
+                transfer.alias("transfer"),
             ),
         )
 
@@ -108,9 +106,9 @@ def compress(
         .withColumn("combinations", _first_combinations(length))
     )
     histories = {
-        "current_club_id": history_text("combinations.club"),
+        "current_club_id": history_text("combinations.valuation.current_club_id"),
         "position": history_text(F.array_repeat("profile.position", F.size("combinations"))),
-        "transfer_fee": history_text("combinations.fee", whole_euros),
+        "transfer_fee": history_text("combinations.transfer.transfer_fee", whole_euros),
     }
     parts = (F.col("valuations")[0], F.col("profile"), F.col("transfers")[0])
     newest = [

@@ -1,5 +1,6 @@
 """Headed CSV tables whose text survives a round trip: padding, quotes, backslashes, line breaks."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping
 from pathlib import PurePosixPath
@@ -10,7 +11,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pitchframe.sources.folders import literal_path
 
-_DIALECT = {"header": True, "escape": '"'}
+# Quotes are doubled, and no other character is special inside them.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# With a spelling of null that no field has, only bare empty fields are null and "" stays text.
+_NO_SPELLING = uuid.uuid4().hex
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -44,12 +48,12 @@ def read_csv(
 
 
 def store_csv(rows: DataFrame, folder: str, *, files: int | None = None) -> DataFrame:
-    """Overwrite a CSV table and return a scan of what was written.
+    """Overwrite a CSV table and return a scan that gives exactly the rows written.
 
     ``files`` fixes the number of shards. A single file is meant for reports that people open.
     """
     csv_writer(rows.repartition(files) if files else rows).save(folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    return read_csv(rows.sparkSession, folder, rows.schema, missing=_NO_SPELLING)
 
 
 def find_csv_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
@@ -77,7 +81,7 @@ def read_csv_tables(
     for name, locations in files.items():
         schema = None
         if name in schemas:
-            header = spark.read.options(**_DIALECT, multiLine=True).csv(literal_path(locations[0]))
+            header = spark.read.options(**_DIALECT).csv(literal_path(locations[0]))
             declared = {field.name: field for field in schemas[name]}
             schema = StructType(
                 [declared.get(title, StructField(title, StringType())) for title in header.columns]

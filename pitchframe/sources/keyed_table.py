@@ -68,7 +68,7 @@ class KeyedTable:
         earlier = self._parts(before=batch)
         if len(earlier) > self._compact_after:
             self._write(self.read(before=batch), _number(earlier[-1]), "snapshot")
-        return self._write(rows.select(self._schema.names), batch, "changes")
+        return self._write(rows.select(self._schema.names).to(self._schema), batch, "changes")
 
     def add(self, amounts: DataFrame, batch: int) -> None:
         """In a table of counters, add one row of amounts per key to what is stored."""

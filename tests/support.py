@@ -1,18 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchframe.plans import sql
+from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import SCHEMAS
 
 TOLERANCE = 1e-9
@@ -100,3 +104,26 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scattered(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Two halves of the rows that both span all dates, so that either comes late for the other."""
+    return rows.where(F.hash(column) < 0), rows.where(F.hash(column) >= 0)
+
+
+class Interrupted(Exception):
+    """Stands for a job being stopped."""
+
+
+@contextmanager
+def interrupted_before_upsert(number: int) -> Iterator[None]:
+    """Stop the job in the block when it comes to its ``number``-th upsert."""
+    upsert, calls = KeyedTable.upsert, itertools.count(1)
+
+    def upsert_or_stop(table: KeyedTable, rows: DataFrame, batch: int) -> DataFrame:
+        if next(calls) == number:
+            raise Interrupted
+        return upsert(table, rows, batch)
+
+    with patch.object(KeyedTable, "upsert", upsert_or_stop):
+        yield
