@@ -1,9 +1,9 @@
 """Descriptive match features, kept current as new and late results are loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.dates import instant
@@ -15,10 +15,11 @@ from pitchframe.operators.features import (
     MEETING_FEATURES,
     PAIR,
     meeting_counts,
+    result_features,
     rolling_form,
     with_pair,
 )
-from pitchframe.operators.matches import GOALS, PLAYING_ORDER, TEAM_IDS, appearances, per_match
+from pitchframe.operators.matches import GOALS, PLAYING_ORDER, TEAM_IDS, appearances
 from pitchframe.operators.relational import lookup, newest_per_key, stack
 from pitchframe.operators.tactics import MATCH_RATINGS
 from pitchframe.settings import FORM_WINDOW
@@ -33,6 +34,8 @@ _SCHEMA = schema_of(
     **dict.fromkeys(["match_id", *TEAM_IDS, *GOALS, *MEETING_FEATURES], BIGINT),
     **dict.fromkeys([*HOME_FORM_FEATURES, *AWAY_FORM_FEATURES], DOUBLE),
 )
+# The features that are revised together.
+_PARTS = {"host": HOME_FORM_FEATURES, "visitor": AWAY_FORM_FEATURES, "pair": MEETING_FEATURES}
 _LOAD = schema_of(batch=INT, loaded_through=INSTANT)
 
 
@@ -72,7 +75,10 @@ class FeatureStore:
         )
         if seen["loaded_through"] is None:
             return None
-        self._table.upsert(self._changes(stored, arrivals.select(_FACTS)), batch)
+        if batch == 0:
+            self._table.upsert(result_features(arrivals, self._window), batch)
+        else:
+            self._table.upsert(self._changes(stack([stored, arrivals]), arrivals), batch)
         through = F.max("loaded_at").alias("loaded_through")
         self._loads.upsert(arrivals.agg(F.lit(batch).alias("batch"), through), batch)
         return datetime.fromisoformat(seen["loaded_through"])
@@ -82,42 +88,47 @@ class FeatureStore:
         target = home_outcome().alias("target")
         return self._table.read().select("match_id", target, *RESULT_FEATURES)
 
-    def _changes(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        known = with_pair(stack([stored, arrivals]))
+    def _changes(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The rows of ``known``, which includes the arrivals, whose features are now different.
+
+        Each revision carries the whole row it applies to, so unaffected rows are never shuffled.
+        """
+        row = F.struct(*_SCHEMA.names).alias("row")
+        is_home = F.col("is_home")
+        new_form = self._affected_sides(known, arrivals).select(
+            row,
+            F.when(is_home, _renamed(HOME_FORM_FEATURES)).alias("host"),
+            F.when(~is_home, _renamed(AWAY_FORM_FEATURES)).alias("visitor"),
+        )
         new_pairs = with_pair(arrivals).select(PAIR).distinct()
-        meetings = meeting_counts(lookup(known, new_pairs, PAIR, "left_semi"))
-        meetings = meetings.select(*PAIR, F.struct(*MEETING_FEATURES).alias("meetings"))
-        rows = lookup(known, meetings, PAIR).join(self._new_form(known, arrivals), "match_id", "left")
-
-        parts = {"meetings": MEETING_FEATURES, "host": HOME_FORM_FEATURES, "visitor": AWAY_FORM_FEATURES}
-        revised = {
-            name: F.when(F.col(part).isNotNull(), F.col(part)[name]).otherwise(F.col(name))
-            for part, names in parts.items()
-            for name in names
-        }
-        differs = F.struct(*(value.alias(name) for name, value in revised.items())) != F.struct(*revised)
-        return rows.where(differs).withColumns(revised)
-
-    def _new_form(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The form features, as ``host`` and ``visitor``, of the sides that the arrivals can affect.
-
-        Those are a team's matches from its earliest arrival on. Of its older matches only the last
-        few per venue are needed, to fill the first frames.
+        meetings = lookup(with_pair(known), new_pairs, PAIR, "left_semi")
+        counts = meeting_counts(meetings).select(*PAIR, F.struct(*MEETING_FEATURES).alias("pair"))
+        new_counts = lookup(meetings, counts, PAIR).select(row, "pair")
+
+        revisions = stack([new_form, new_counts]).groupBy("row.match_id")
+        rows = revisions.agg(*(F.any_value(part, True).alias(part) for part in ["row", *_PARTS]))
+        revised = F.col("row")
+        for part, names in _PARTS.items():
+            for name in names:
+                current = F.when(F.col(part).isNull(), F.col("row")[name])
+                revised = revised.withField(name, current.otherwise(F.col(part)[name]))
+        rows = rows.withColumn("revised", revised)
+        return rows.where(F.col("revised") != F.col("row")).select("revised.*")
+
+    def _affected_sides(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The rolling form of each team's appearances from its earliest arrival on.
+
+        Of its older matches only the last few per venue are needed, to fill the first frames.
         """
-        earliest = appearances(arrivals).groupBy("team_api_id").agg(F.min("match_date").alias("since"))
-        sides = lookup(appearances(known.select(_FACTS)), earliest, "team_api_id", "inner")
+        teams = appearances(arrivals).groupBy("team_api_id").agg(F.min("match_date").alias("since"))
+        sides = lookup(appearances(known), materialize(teams), "team_api_id", "inner")
         affected = F.col("match_date") >= F.col("since")
         lead_in = newest_per_key(
             sides.where(~affected), ["team_api_id", "is_home"], PLAYING_ORDER, self._window - 1
         )
-        form = rolling_form(materialize(stack([lead_in, sides.where(affected)])), self._window)
-        folded = per_match(
-            form.where(affected),
-            home={"host": "team_api_id", **HOME_FORM_FEATURES},
-            away={"visitor": "team_api_id", **AWAY_FORM_FEATURES},
-        )
-        return folded.select(
-            "match_id",
-            F.when(F.col("host").isNotNull(), F.struct(*HOME_FORM_FEATURES)).alias("host"),
-            F.when(F.col("visitor").isNotNull(), F.struct(*AWAY_FORM_FEATURES)).alias("visitor"),
-        )
+        context = materialize(stack([lead_in.drop(*RESULT_FEATURES), sides.where(affected)]))
+        return rolling_form(context, self._window).where(affected)
+
+
+def _renamed(sources: Mapping[str, str]) -> Column:
+    return F.struct(*(F.col(source).alias(name) for name, source in sources.items()))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.operators.relational import lookup, stack
+from pitchframe.operators.relational import lookup, spread, stack
 from pitchframe.sources import folders
 from pitchframe.sources.csv_tables import csv_writer, read_csv
 from pitchframe.sources.schemas import SCHEMAS
@@ -35,8 +35,7 @@ class LeagueStore:
         rows = table_rows(newest).select(_SCHEMA.names)
         if not folders.is_complete(self._spark, self._folder):
             rows = stack([rows, lookup(initial, newest.select("league"), "league", "left_anti")])
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        placed = rows.withColumn("folder", _folder_name()).repartition(tasks, "folder")
+        placed = spread(rows.withColumn("folder", _folder_name()), "folder")
         writer = csv_writer(placed.sortWithinPartitions("folder", "rank")).partitionBy("folder")
         writer.option("partitionOverwriteMode", "dynamic").save(self._folder)
         folders.mark_complete(self._spark, self._folder)

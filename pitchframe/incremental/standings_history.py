@@ -8,7 +8,6 @@ from pitchframe.operators.timeline import Timeline
 from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import BIGINT, INSTANT, INT, TEXT, schema_of
 from pitchframe.sources.standings_feed import good_pulls, team_rows
-from pitchframe.workspace import materialize
 
 _TEAM = ["league_id", "team_name"]
 _PULL_ORDER = ["fetched_at", "pull_id"]
@@ -40,7 +39,7 @@ def versions(sightings: DataFrame) -> DataFrame:
     figures = F.struct(*_TRACKED)
     changed = ~figures.eqNullSafe(F.lag(figures).over(timeline.window()))
     starts = timeline.look_back({"changed": changed}, depth=1, reads=_TRACKED).where("changed")
-    numbered = Timeline(materialize(starts), _TEAM, _PULL_ORDER).numbered("version_no")
+    numbered = Timeline.materialized(starts, _TEAM, _PULL_ORDER).numbered("version_no")
     opened = numbered.select(
         *_TEAM, F.col("version_no").cast("int"), *_TRACKED, F.col("fetched_at").alias("valid_from")
     )

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import quoted
 from pitchframe.functions.missing import NOT_AVAILABLE, known_number
-from pitchframe.operators.relational import lookup, stack
+from pitchframe.operators.relational import lookup, shuffle_partitions, stack
+from pitchframe.workspace import materialize_and_measure
 
 FLOATING_TYPES = ("double", "float")
+_BLOCK_ROWS = 1000
 
 
 def _unless_blank(name: str, data_type: str) -> Column:
@@ -94,9 +96,58 @@ def one_row_per_key(
     return merged.select(key, *fields)
 
 
-def all_combinations(tables: Sequence[DataFrame], key: str) -> DataFrame:
+def all_combinations(
+    tables: Sequence[DataFrame], key: str, block_rows: int = _BLOCK_ROWS
+) -> DataFrame:
     """Every combination of one row per table that share a non-null key.
 
-    The joins run from the last table to the first, so list the longest table first.
+    A key's output is the product of its row counts, so it can swamp a task while its input looks
+    harmless to adaptive execution. Keys with more than ``block_rows`` rows in a table are
+    therefore combined block by block. The joins run from the last table to the first, so list the
+    longest table first.
     """
+    tagged = stack(rows.select(key, F.lit(n).alias("table")) for n, rows in enumerate(tables))
+    counts = [F.ceil(F.count_if(F.col("table") == n) / block_rows) for n in range(len(tables))]
+    sizes = tagged.dropna().groupBy(key).agg(F.array(*counts).alias("_blocks"))
+    large_keys, seen = materialize_and_measure(
+        sizes.where((F.array_min("_blocks") > 0) & (F.array_max("_blocks") > 1)), keys=F.count("*")
+    )
+    if not seen["keys"]:
+        return _join_all(tables, key)
+    ordinary = [lookup(rows, large_keys, key, "left_anti") for rows in tables]
+    return stack([_join_all(ordinary, key), _combine_blocks(tables, key, large_keys, block_rows)])
+
+
+def _join_all(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return reduce(lambda joined, rows: lookup(rows, joined, key, "inner"), reversed(tables))
+
+
+def _combine_blocks(
+    tables: Sequence[DataFrame], key: str, large_keys: DataFrame, block_rows: int
+) -> DataFrame:
+    """Send each row to every cell of the key's grid of blocks that its own block is part of."""
+    cell = [f"_block_{n}" for n in range(len(tables))]
+    placed = []
+    for own, rows in enumerate(tables):
+        # Copies are numbered so that they spread over the blocks like any other rows.
+        columns = list(map(quoted, rows.columns))
+        distinct = lookup(rows, large_keys, key, "inner").groupBy(*columns, "_blocks")
+        rows = _repeat(distinct.agg(F.count("*").alias("_copies")), block_rows)
+        for n, name in enumerate(cell):
+            blocks = F.col("_blocks")[n]
+            chosen = F.array(F.pmod(F.xxhash64(*columns, "_copy"), blocks))
+            rows = rows.withColumn(name, F.explode(chosen if n == own else _up_to(blocks)))
+        cells = rows.select(*columns, *cell).repartition(shuffle_partitions(rows), key, *cell)
+        placed.append(cells.hint("merge"))
+    return reduce(lambda left, right: left.join(right, [key, *cell]), placed).drop(*cell)
+
+
+def _repeat(counted: DataFrame, step: int) -> DataFrame:
+    """Each row ``_copies`` times, numbered in ``_copy``; in two steps, so no array gets large."""
+    copies, start = F.col("_copies"), F.col("_start")
+    starts = counted.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(step))))
+    return starts.withColumn("_copy", F.explode(F.sequence(start, F.least(start + step - 1, copies))))
+
+
+def _up_to(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)

@@ -8,7 +8,6 @@ from pitchframe.operators.matches import GOALS, PLAYING_ORDER, TEAM_IDS, with_te
 from pitchframe.operators.relational import lookup
 from pitchframe.operators.timeline import Timeline
 from pitchframe.settings import DEFAULT_FORMULA, OddsFormula
-from pitchframe.workspace import materialize
 
 # The columns of a fixture that hold its names as typed, and those for the historical names.
 HISTORICAL_NAMES = {"home_team": "home_name", "away_team": "away_name"}
@@ -92,8 +91,8 @@ def meetings(pairs: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFram
         F.when(a_is_home, away_goals).otherwise(home_goals).alias("goals_b"),
     )
     rivals = pairs.where(F.col("name_a") != F.col("name_b"))
-    asked = materialize(lookup(between, rivals, PAIR_NAMES, "left_semi"))
-    numbered = Timeline(asked, PAIR_NAMES, PLAYING_ORDER).numbered("meeting_no")
+    asked = lookup(between, rivals, PAIR_NAMES, "left_semi")
+    numbered = Timeline.materialized(asked, PAIR_NAMES, PLAYING_ORDER).numbered("meeting_no")
     return numbered.select(
         "match_id",
         *PAIR_NAMES,

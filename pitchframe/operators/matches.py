@@ -152,6 +152,7 @@ def with_problems(history: DataFrame, teams: DataFrame) -> DataFrame:
         "missing_goal": ~has_score(),
         "negative_goal": F.least(*GOALS) < 0,
     }
-    problems = F.array_compact(F.array(*(F.when(found[name], name) for name in MATCH_PROBLEMS)))
+    verdicts = [F.when(found[name], name).otherwise("") for name in MATCH_PROBLEMS]
+    problems = F.array_remove(F.array(*verdicts), "")
     checked = attach_to_sides(history, teams.select("team_api_id", F.lit(True).alias("listed")))
     return computed_once(checked, "problems", problems).select(*history.columns, "problems")

@@ -31,7 +31,14 @@ from pitchframe.operators.head_to_head import (
     outcome_shares,
     records_by_name,
 )
-from pitchframe.operators.matches import GOALS, TEAM_IDS, appearances, has_score, per_match
+from pitchframe.operators.matches import (
+    GOALS,
+    PLAYING_ORDER,
+    TEAM_IDS,
+    appearances,
+    has_score,
+    per_match,
+)
 from pitchframe.operators.names import aliases_in_force, apply_aliases
 from pitchframe.operators.relational import lookup
 from pitchframe.operators.timeline import Timeline
@@ -126,16 +133,16 @@ def _with_form_factors(fixtures: DataFrame, factors: DataFrame) -> DataFrame:
 
 def _form_before_match(results: DataFrame, window: int) -> DataFrame:
     sides = appearances(results).withColumn("points", points())
-    timeline = Timeline(sides, ["team_api_id"], ["time", "match_id"])
+    timeline = Timeline(sides, ["team_api_id"], PLAYING_ORDER)
     earned = [F.lag("points", back).over(timeline.window()) for back in range(window)]
     known = timeline.look_back(
         {"form": recency_weighted_form(earned)},
-        {"form": F.zeroifnull(timeline.latest_earlier("form"))},
+        *timeline.as_of_earlier_time(["form"]),
         depth=window,
         reads=["points"],
         earlier_only=True,
     )
-    return per_match(known, {"home_form": "form"}, {"away_form": "form"})
+    return per_match(known.fillna(0.0, ["form"]), {"home_form": "form"}, {"away_form": "form"})
 
 
 def replay_odds(matches: DataFrame, formula: OddsFormula = DEFAULT_FORMULA) -> DataFrame:

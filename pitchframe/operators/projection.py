@@ -32,7 +32,7 @@ from pitchframe.operators.form import form_by_team
 from pitchframe.operators.head_to_head import SIDE_NAMES, outcome_shares, records_by_team
 from pitchframe.operators.matches import GOALS, TEAM_IDS, appearances, has_score, latest_entries
 from pitchframe.operators.odds import OddsBook
-from pitchframe.operators.relational import lookup, stack
+from pitchframe.operators.relational import lookup, spread, stack
 from pitchframe.operators.standings import with_position
 from pitchframe.settings import DEFAULT_FORMULA, OddsFormula
 from pitchframe.workspace import materialize
@@ -74,38 +74,41 @@ def _expected_results(
 
 
 def _against_strangers(kinds: DataFrame, model: _GameModel) -> DataFrame:
+    """Per kind and venue, the results against the rest of the league if no clubs had ever met."""
+    hosts, strength, teams = F.col("hosts"), F.col("strength"), F.col("teams")
     at_home, away = model.strengths_as_stranger(F.col("traits"))
-    rated = kinds.withColumns({"at_home": at_home, "away": away})
-    strengths = rated.unpivot(["league", "teams"], ["at_home", "away"], "venue", "strength")
-    counted = strengths.groupBy("league", "venue", "strength").agg(F.sum("teams").alias("teams"))
-    entry, hosting = F.struct("strength", "teams"), F.col("venue") == "at_home"
-    tallies = counted.groupBy("league").agg(
-        F.sort_array(F.collect_list(F.when(hosting, entry))).alias("hosts"),
-        F.sort_array(F.collect_list(F.when(~hosting, entry))).alias("visitors"),
-        F.sum(F.when(hosting, F.col("teams"))).alias("league_size"),
+    by_venue = F.create_map(F.lit(True), at_home, F.lit(False), away)
+    rated = kinds.select("*", F.explode(by_venue).alias("hosts", "strength"))
+    level = ["league", "hosts", "strength"]
+    tally = rated.groupBy(*level).agg(F.sum("teams").alias("teams"))
+
+    def chances_against(rival: Column) -> tuple[Column, Column]:
+        as_host, as_visitor = model.odds(strength, rival), model.odds(rival, strength)
+        win = F.when(hosts, as_host.home_win).otherwise(as_visitor.away_win)
+        return win, F.when(hosts, as_host.draw).otherwise(as_visitor.draw)
+
+    rivals = tally.select("league", (~hosts).alias("hosts"), strength.alias("rival"), teams)
+    field = rivals.groupBy("league", "hosts").agg(
+        F.sort_array(F.collect_list(F.struct("rival", teams))).alias("field")
     )
-
-    def against_others(tally: str, itself: str, chance: Callable[[Column], Column]) -> Column:
-        def add(total: Column, rivals: Column) -> Column:
-            return total + rivals["teams"] * chance(rivals["strength"])
-
-        return F.aggregate(tally, F.lit(0.0), add) - chance(F.col(itself))
-
-    def as_host(visitor: Column) -> Odds:
-        return model.odds(F.col("at_home"), visitor)
-
-    def as_visitor(host: Column) -> Odds:
-        return model.odds(host, F.col("away"))
-
-    home_wins = against_others("visitors", "away", lambda rival: as_host(rival).home_win)
-    home_draws = against_others("visitors", "away", lambda rival: as_host(rival).draw)
-    away_wins = against_others("hosts", "at_home", lambda rival: as_visitor(rival).away_win)
-    away_draws = against_others("hosts", "at_home", lambda rival: as_visitor(rival).draw)
-    return lookup(rated, tallies, "league").select(
+    win, draw = chances_against(F.col("rival"))
+    against_all = (
+        spread(lookup(tally.select(level), field, ["league", "hosts"]), *level)
+        .select(*level, F.inline("field"))
+        .groupBy(*level)
+        .agg(
+            F.sum(teams).alias("games"),
+            F.sum(teams * win).alias("wins"),
+            F.sum(teams * draw).alias("draws"),
+        )
+    )
+    # The tally includes the team itself, and that game is taken out again.
+    own_win, own_draw = chances_against(F.when(hosts, away).otherwise(at_home))
+    return lookup(rated, against_all, level).select(
         *_KIND,
-        (2 * (F.col("league_size") - 1)).alias("games"),
-        (home_wins + away_wins).alias("wins"),
-        (home_draws + away_draws).alias("draws"),
+        (F.col("games") - 1).alias("games"),
+        (F.col("wins") - own_win).alias("wins"),
+        (F.col("draws") - own_draw).alias("draws"),
     )
 
 

@@ -28,6 +28,20 @@ def lookup(
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys ahead of work that is out of all proportion to the rows' size.
+
+    Adaptive execution merges small partitions unless their number was asked for, and Spark skips a
+    shuffle that equals the one before it, which repeating a key prevents.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys, keys[0])
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.names import name_tokens, name_trigrams
-from pitchframe.operators.relational import computed_once, first_per_key, lookup, stack
+from pitchframe.operators.relational import computed_once, first_per_key, lookup, spread, stack
 from pitchframe.workspace import materialize, materialize_and_measure
 
 # A key is crowded once it would produce more pairs than this per name that has it.
@@ -130,15 +130,7 @@ def similar_names(
     but none is wrong, and names with equal trigrams are always found. The bands are tuned for
     thresholds of 0.7 and above.
     """
-    cores = probes.sparkSession.sparkContext.defaultParallelism
-    names = _both_sides(probes, candidates).repartition(cores, "name")
-    names = names.withColumn("pieces", F.transform(name_trigrams("name"), lambda x: F.xxhash64(x)))
-    banded = materialize(
-        names.where(F.length(F.lower("name")) >= 3).select(
-            "name", "is_probe", _minhash_buckets("pieces").alias("buckets")
-        )
-    )
-    postings = banded.select("name", "is_probe", F.explode("buckets").alias("bucket"))
+    postings = materialize(_minhash_buckets(_both_sides(probes, candidates)))
     postings, seen = materialize_and_measure(
         _mark_crowded(postings, "bucket", pairs_per_name), crowded=F.count_if("crowded")
     )
@@ -153,15 +145,14 @@ def similar_names(
     return computed_once(measured, "similarity", similarity).where(F.col("similarity") >= threshold)
 
 
-def _minhash_buckets(pieces: str) -> Column:
-    def least_hash(seed: Column) -> Column:
-        return F.array_min(F.transform(pieces, lambda piece: F.xxhash64(piece, seed)))
-
-    def bucket(band: Column) -> Column:
-        seeds = [band * _HASHES_PER_BAND + offset for offset in range(_HASHES_PER_BAND)]
-        return F.xxhash64(*map(least_hash, seeds))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), bucket)
+def _minhash_buckets(names: DataFrame) -> DataFrame:
+    """One ``bucket`` per name and band, from the least hashes of the name's trigrams."""
+    pieces = spread(names, "name").withColumn("piece", F.explode(name_trigrams("name")))
+    hashed = pieces.withColumn("piece", F.xxhash64("piece"))
+    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    least = [F.min(F.xxhash64("piece", "band", F.lit(seed))) for seed in range(_HASHES_PER_BAND)]
+    buckets = banded.groupBy("name", "is_probe", "band").agg(F.xxhash64(*least).alias("bucket"))
+    return buckets.drop("band")
 
 
 def _split_by_rare_pieces(postings: DataFrame, threshold: float) -> DataFrame:

@@ -40,7 +40,7 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``, from 1 per group: by the merits, descending, and then by ``team``."""
     deficits = {f"_deficit_{place}": -as_column(merit) for place, merit in enumerate(merits)}
-    ranking = Timeline(materialize(table).withColumns(deficits), groups, [*deficits, team])
+    ranking = Timeline.materialized(table.withColumns(deficits), groups, [*deficits, team])
     return ranking.numbered("position").drop(*deficits)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from pitchframe.operators.relational import lookup
 from pitchframe.operators.timeline import Timeline
-from pitchframe.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Whiskers reach this many interquartile ranges beyond the box.
@@ -20,16 +19,16 @@ def value_counts(rows: DataFrame, columns: Sequence[str], count: str) -> DataFra
     return rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias(count))
 
 
-def _frequencies(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def _cumulative_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values with their counts, and how many values are ``reached`` at each."""
     grouped = rows.dropna(subset=list(groups)).groupBy(*groups, F.col(value).alias("value"))
-    return materialize(grouped.agg(F.count("*").alias("rows"), F.count(value).alias("values")))
+    counts = grouped.agg(F.count("*").alias("rows"), F.count(value).alias("values"))
+    timeline = Timeline.materialized(counts, groups, ["value"])
+    return timeline.running_totals({"reached": F.col("values")})
 
 
-def _summarize(
-    frequencies: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    sizes = frequencies.groupBy(*groups).agg(F.sum("values").alias("value_count"))
-    ranked = Timeline(frequencies, groups, ["value"]).running_totals({"reached": F.col("values")})
+def _summarize(ranked: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    sizes = ranked.groupBy(*groups).agg(F.sum("values").alias("value_count"))
 
     def quantile(share: float) -> Column:
         place = share * (F.col("value_count") - 1)
@@ -59,16 +58,16 @@ def distribution_summary(
     Spark's ``median`` holds all of a group's distinct values in one aggregation buffer. Here the
     values are counted first, and a quantile is read off where the running count passes it.
     """
-    return _summarize(_frequencies(rows, groups, value), groups, quantiles)
+    return _summarize(_cumulative_counts(rows, groups, value), groups, quantiles)
 
 
 def box_plots(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Per non-null group with a value: quartiles, whiskers and the number of outliers."""
-    frequencies = _frequencies(rows.where(F.col(value).isNotNull()), groups, value)
+    ranked = _cumulative_counts(rows.where(F.col(value).isNotNull()), groups, value)
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        lookup(frequencies, _summarize(frequencies, groups, QUARTILES), groups)
+        lookup(ranked, _summarize(ranked, groups, QUARTILES), groups)
         .groupBy(*groups, *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),

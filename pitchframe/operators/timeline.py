@@ -7,8 +7,9 @@ the slices before it: their totals, or their last few rows. The results are exac
 fall, and without a hot key the plan is an ordinary window.
 """
 
+import json
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from pitchframe.functions.numbers import uniform_draw
 from pitchframe.operators.relational import newest_per_key, stack
+from pitchframe.workspace import materialize_and_measure
 
 # The session setting for how many rows of one key a task should get, and its default.
 SLICE_ROWS_SETTING = "spark.pitchframe.sliceRows"
@@ -31,28 +33,36 @@ _LEAD_IN = "_lead_in"
 class Timeline:
     """The rows of each key in ascending ``order``.
 
-    The last order column must tell apart rows that tie in the others. For the ``earlier_only``
-    options and :meth:`latest_earlier`, the first must be a whole number that stands for time.
-    Creating a timeline runs the sampling job.
+    The last order column must tell apart rows that tie in the others. Where rows of an *earlier
+    time* are meant, the first order column is the time. Creating a timeline runs the sampling job,
+    unless a known ``row_count`` shows that no key can be hot.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> None:
         self._keys, self._order = list(keys), list(order)
-        self._points = rows.select(*keys, *order)
-        self._cuts_json, self._cut_count, hot_keys = self._choose_cuts()
-        self._is_hot = self._key_hash().isin(hot_keys)
-        self._rows = rows.withColumn(_SLICE, self._cuts_passed(self._order, operator.le))
-        self._partition = self._keys + [_SLICE] if self._cut_count else self._keys
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        self._cuts, self._hot_keys = [], []
+        if row_count is None or row_count > slice_rows:
+            self._cuts, self._hot_keys = self._choose_cuts(rows, slice_rows)
+        self._rows = self._count_cuts(rows, _SLICE, self._order, operator.le)
+        self._partition = self._keys + [_SLICE] if self._cuts else self._keys
+
+    @classmethod
+    def materialized(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """A timeline of rows that are too costly to compute again for the sample."""
+        stored, seen = materialize_and_measure(rows, rows=F.count("*"))
+        return cls(stored, keys, order, seen["rows"])
 
     def window(self, *lanes: str) -> WindowSpec:
         """The window for :meth:`look_back`, optionally narrowed to rows that agree in ``lanes``."""
         return Window.partitionBy(*self._partition, *lanes).orderBy(*self._order)
 
-    def latest_earlier(self, column: str, *lanes: str) -> Column:
-        """For :meth:`look_back`: the column's newest non-null value at a strictly earlier time."""
-        recency = F.when(F.col(column).isNotNull(), F.struct(*self._order))
-        return F.max_by(column, recency).over(self._earlier_times(*lanes))
-
     def look_back(
         self,
         *steps: Mapping[str, Column],
@@ -68,30 +78,51 @@ class Timeline:
         time rather than the current row.
         """
         rows = self._rows.withColumn(_LEAD_IN, F.lit(False))
-        if self._cut_count and depth:
+        if self._cuts and depth:
             rows = stack([rows, self._lead_in(depth, reads, lanes, earlier_only)])
         rows = rows.repartition(*self._partition)
         for step in steps:
             rows = rows.withColumns(dict(step))
         return rows.where(~F.col(_LEAD_IN)).drop(_SLICE, _LEAD_IN)
 
+    def as_of_earlier_time(self, columns: Iterable[str], *lanes: str) -> list[dict[str, Column]]:
+        """Steps for :meth:`look_back` that set columns to their last non-null earlier value.
+
+        The first row of each time looks the value up, and hands it on to the others of that time.
+        """
+        window, time = self.window(*lanes), F.col(self._order[0])
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        is_first = time != F.lag(time).over(window)
+        latest = {name: F.last(name, ignorenulls=True) for name in columns}
+        return [
+            {name: F.when(is_first, value.over(before)) for name, value in latest.items()},
+            {name: value.over(so_far) for name, value in latest.items()},
+        ]
+
     def running_totals(
         self, amounts: Mapping[str, Column], *, earlier_only: bool = False
     ) -> DataFrame:
-        """Add the sum of each amount up to and including the row, or over earlier times only."""
+        """Add the sum of each amount up to and including the row.
+
+        With ``earlier_only`` the sums cover earlier times only, and time must be a whole number.
+        """
         if earlier_only:
             # A time that is itself cut forms a stretch of its own, whose rows don't see each other.
             time = self._order[:1]
-            stretch = self._cuts_passed(time, operator.lt) + self._cuts_passed(time, operator.le)
-            frame = self._earlier_times("_stretch")
+            rows = self._count_cuts(self._rows, "_before", time, operator.lt)
+            rows = self._count_cuts(rows, "_through", time, operator.le)
+            stretch = F.col("_before") + F.col("_through")
+            window = Window.partitionBy(*self._partition, "_stretch").orderBy(*time)
+            frame = window.rangeBetween(Window.unboundedPreceding, -1)
         else:
-            stretch = F.col(_SLICE)
+            rows, stretch = self._rows, F.col(_SLICE)
             frame = self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self._rows.withColumns({"_stretch": stretch, **amounts})
+        rows = rows.withColumns({"_stretch": stretch, **amounts})
         totals = rows.withColumns({name: F.zeroifnull(F.sum(name).over(frame)) for name in amounts})
-        if self._cut_count:
+        if self._cuts:
             totals = self._add_earlier_stretches(totals, rows, list(amounts))
-        return totals.drop(_SLICE, "_stretch")
+        return totals.drop(_SLICE, "_stretch", "_before", "_through")
 
     def numbered(self, name: str) -> DataFrame:
         """Number the rows of each key from 1."""
@@ -100,51 +131,53 @@ class Timeline:
     def _key_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self._keys)
 
-    def _earlier_times(self, *lanes: str) -> WindowSpec:
-        window = Window.partitionBy(*self._partition, *lanes).orderBy(self._order[0])
-        return window.rangeBetween(Window.unboundedPreceding, -1)
+    def _is_hot(self) -> Column:
+        return self._key_hash().isin(self._hot_keys)
 
-    def _choose_cuts(self) -> tuple[str, int, list[int]]:
-        """The sorted cut points as JSON, their number, and the hashes of the keys they cut."""
-        settings = self._points.sparkSession.conf
-        slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    def _choose_cuts(self, rows: DataFrame, slice_rows: int) -> tuple[list[dict], list[int]]:
+        """The sorted cut points, and the hashes of the keys that they cut."""
         spacing = min(_SAMPLES_PER_SLICE, slice_rows)
         draw = uniform_draw(self._order[-1], seed=0)
-        sample = (
-            self._points.where(draw < spacing / slice_rows).orderBy(draw).limit(MAX_CUTS * spacing)
-        )
+        points = rows.select(*self._keys, *self._order).where(draw < spacing / slice_rows)
+        sample = points.orderBy(draw).limit(MAX_CUTS * spacing)
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
-        cuts = sample.withColumn("_place", place).where(F.col("_place") % spacing == 0)
-        return cuts.agg(
-            F.to_json(F.sort_array(F.collect_list(F.struct(*self._keys, *self._order)))),
-            F.count("*"),
+        chosen = sample.withColumn("_place", place).where(F.col("_place") % spacing == 0)
+        cuts, hot_keys = chosen.agg(
+            F.to_json(F.sort_array(F.collect_list(F.struct(*points.columns)))),
             F.collect_set(self._key_hash()),
         ).first()
+        return json.loads(cuts), hot_keys
 
-    def _cuts_passed(self, order: list[str], passed: Callable[[Column, Column], Column]) -> Column:
-        """How many cuts a hot row has passed, found by binary search; 0 for all other rows."""
-        if not self._cut_count:
-            return F.lit(0)
-        columns = self._keys + order
-        cuts = F.from_json(F.lit(self._cuts_json), ArrayType(self._points.select(columns).schema))
-        strides = [1 << bit for bit in reversed(range(self._cut_count.bit_length()))]
-
-        def advance(count: Column, stride: Column) -> Column:
-            beyond = passed(F.get(cuts, count + stride - 1), F.struct(*columns))
-            return F.when(beyond, count + stride).otherwise(count)
+    def _count_cuts(
+        self, rows: DataFrame, name: str, order: list[str], passed: Callable[..., Column]
+    ) -> DataFrame:
+        """Add how many cuts each hot row has passed, and 0 for all other rows.
 
-        return F.when(self._is_hot, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        This is a binary search with one projection per level, so that it runs as generated code.
+        """
+        if not self._cuts:
+            return rows.withColumn(name, F.lit(0))
+        columns, found = self._keys + order, F.col(name)
+        level_type = ArrayType(rows.select(columns).schema)
+        rows = rows.withColumn(name, F.when(self._is_hot(), 0))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            level = json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(level), level_type), found)
+            beyond = passed(cut, F.struct(*columns)).eqNullSafe(True)
+            rows = rows.withColumn(name, 2 * found + beyond.cast("int"))
+        return rows.fillna(0, [name])
 
     def _lead_in(
         self, depth: int, reads: Sequence[str], lanes: Sequence[str], earlier_only: bool
     ) -> DataFrame:
         """Copies of each slice's last rows, one for every later slice that can still see them."""
-        time = self._order[:1]
-        seen_from = self._cuts_passed(time, operator.le) if earlier_only else F.col(_SLICE)
-        hot = self._rows.where(self._is_hot).select(
-            *self._keys, *self._order, *lanes, *reads, _SLICE, seen_from.alias("_seen_from")
-        )
-        tails = newest_per_key(hot, [*self._keys, *lanes, _SLICE, "_seen_from"], self._order, depth)
+        carried = [*self._keys, *self._order, *lanes, *reads]
+        hot = self._rows.where(self._is_hot()).select(*carried, _SLICE)
+        if earlier_only:
+            hot = self._count_cuts(hot, "_seen_from", self._order[:1], operator.le)
+        else:
+            hot = hot.withColumn("_seen_from", F.col(_SLICE))
+        tails = newest_per_key(hot, [_SLICE, "_seen_from", *self._keys, *lanes], self._order, depth)
         lane = Window.partitionBy(*self._keys, *lanes).orderBy(*self._order)
         pushed_out = F.lead("_seen_from", depth).over(lane)
         last_slice = F.max(_SLICE).over(Window.partitionBy(*self._keys))
@@ -152,16 +185,15 @@ class Timeline:
             tails.withColumn("_from", F.greatest(F.col(_SLICE) + 1, "_seen_from"))
             .withColumn("_to", F.coalesce(pushed_out, last_slice))
             .where(F.col("_from") <= F.col("_to"))
-            .withColumn(_SLICE, F.explode(F.sequence("_from", "_to")))
+            .select(*carried, F.explode(F.sequence("_from", "_to")).alias(_SLICE))
             .withColumn(_LEAD_IN, F.lit(True))
-            .drop("_seen_from", "_from", "_to")
         )
 
     def _add_earlier_stretches(
         self, totals: DataFrame, rows: DataFrame, names: list[str]
     ) -> DataFrame:
         """Add what preceded each stretch. There are at most three stretches per cut."""
-        sums = rows.where(self._is_hot).groupBy(*self._keys, "_stretch")
+        sums = rows.where(self._is_hot()).groupBy(*self._keys, "_stretch")
         sums = sums.agg(*(F.sum(name).alias(name) for name in names))
         before = Window.partitionBy(*self._keys).orderBy("_stretch")
         before = before.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.functions.missing import NOT_AVAILABLE
 from pitchframe.operators import market, valuations
 from pitchframe.operators.names import resolve_names
 from pitchframe.operators.players import PLAYER_TABLES, compress, largest_recent_fees
@@ -16,7 +15,7 @@ from pitchframe.operators.standings import points_by_name
 from pitchframe.plans.inputs import read_matches, read_players
 from pitchframe.plans.players import export_compressed
 from pitchframe.settings import AS_OF, CURRENT_SEASON
-from pitchframe.sources.csv_tables import read_csv, store_csv
+from pitchframe.sources.csv_tables import store_csv
 from pitchframe.sources.tables import read_table, read_tables
 from pitchframe.workspace import materialize, output_folder, run_together
 
@@ -33,17 +32,21 @@ def _valuations(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_market_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Run the whole market report over the compressed players, and return all its figures.
-
-    The players are read from their ``compressed`` CSV export. The data ``profile`` and each table
-    under ``reports`` and ``charts`` is replaced by one headed CSV file, and ``run_log`` is extended.
-    """
-    started, folder = datetime.now(UTC), output_folder(spark, output_dir)
+    """Compress the players, export them to ``compressed``, and run the market report on that."""
+    folder = output_folder(spark, output_dir)
     compressed = compress(*read_tables(spark, data_dir, *PLAYER_TABLES))
-    export_compressed(compressed, f"{folder}/compressed")
-    exported = read_csv(spark, f"{folder}/compressed", compressed.schema, missing=NOT_AVAILABLE)
-    players = materialize(market.with_report_fields(exported, as_of))
+    exported = export_compressed(compressed, f"{folder}/compressed")
+    return write_market_report(exported, folder, as_of)
+
 
+def write_market_report(compressed: DataFrame, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Write the whole market report on compressed players, and return all its figures.
+
+    The data ``profile`` and each table under ``reports`` and ``charts`` is replaced by one headed
+    CSV file, and ``run_log`` is extended. The tables are computed side by side.
+    """
+    spark, started = compressed.sparkSession, datetime.now(UTC)
+    players = materialize(market.with_report_fields(compressed, as_of))
     builders = {
         **{f"charts/{name}": build for name, build in market.CHARTS.items()},
         **{f"reports/{name}": build for name, build in market.REPORTS.items()},

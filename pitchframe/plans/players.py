@@ -8,12 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.functions.missing import NOT_AVAILABLE
 from pitchframe.operators import cleaning, players, valuations
 from pitchframe.operators.market import with_report_fields
 from pitchframe.operators.players import COLLISION_PREFIXES, PLAYER_KEY, PLAYER_TABLES
 from pitchframe.operators.profiling import missing_values
 from pitchframe.settings import AS_OF
-from pitchframe.sources.csv_tables import csv_writer, find_csv_tables, read_csv_tables, store_csv
+from pitchframe.sources.csv_tables import (
+    csv_writer,
+    find_csv_tables,
+    read_csv,
+    read_csv_tables,
+    store_csv,
+)
 from pitchframe.sources.schemas import SCHEMAS
 from pitchframe.sources.tables import read_table, read_tables, store_table
 from pitchframe.workspace import materialize, output_folder, run_together, use_all_cores
@@ -103,9 +110,13 @@ def combine_player_tables(
     return _store_counted_csv(combined, f"{folder}/combined")
 
 
-def export_compressed(compressed: DataFrame, folder: str, shards: int = EXPORT_SHARDS) -> None:
-    """Write compressed players as headed CSV shards in which missing values read ``N/A``."""
+def export_compressed(compressed: DataFrame, folder: str, shards: int = EXPORT_SHARDS) -> DataFrame:
+    """Write headed CSV shards in which missing values read ``N/A``, and return a typed scan.
+
+    In the scan, text that already read ``N/A`` is missing too.
+    """
     csv_writer(cleaning.spell_missing(compressed).repartition(shards)).save(folder)
+    return read_csv(compressed.sparkSession, folder, compressed.schema, missing=NOT_AVAILABLE)
 
 
 def compress_players(

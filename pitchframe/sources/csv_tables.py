@@ -15,6 +15,8 @@ from pitchframe.sources.folders import literal_path
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # With a spelling of null that no field has, only bare empty fields are null and "" stays text.
 _NO_SPELLING = uuid.uuid4().hex
+# A file whose fields may span lines is read by one task, so files are kept moderate.
+_ROWS_PER_FILE = 500_000
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -52,7 +54,10 @@ def store_csv(rows: DataFrame, folder: str, *, files: int | None = None) -> Data
 
     ``files`` fixes the number of shards. A single file is meant for reports that people open.
     """
-    csv_writer(rows.repartition(files) if files else rows).save(folder)
+    if files:
+        csv_writer(rows.repartition(files)).save(folder)
+    else:
+        csv_writer(rows).save(folder, maxRecordsPerFile=_ROWS_PER_FILE)
     return read_csv(rows.sparkSession, folder, rows.schema, missing=_NO_SPELLING)
 
 

@@ -23,6 +23,20 @@ def test_colliding_columns_get_a_prefix_until_they_are_unique(spark):
     assert renames == {"a": {}, "b": {"X": "b_b_X"}, "c": {"x": "third_x"}}
 
 
+def test_large_keys_are_combined_block_by_block_without_losing_copies(spark):
+    sizes = {"a": [9, 1, 5, 2], "b": [4, 1, 0, 1], "c": [3, 2, 5, 7]}
+    tables = [
+        frame(
+            spark,
+            f"id int, {name} int",
+            [(key, n // 3) for key, size in zip([1, 2, 3, None], counts) for n in range(size)],
+        )
+        for name, counts in sizes.items()
+    ]
+    expected = tables[0].join(tables[1], "id").join(tables[2], "id")
+    assert rows_of(cleaning.all_combinations(tables, "id", block_rows=2)) == rows_of(expected)
+
+
 def test_missing_values_are_spelled_out_and_unknown_columns_ignored(spark):
     rows = frame(spark, "a string, b double, c int", [("", float("nan"), None), (" ", 1.5, 2)])
     spelled = cleaning.spell_missing(rows, ["a", "b", "absent"])

@@ -80,7 +80,7 @@ def test_rolling_frames_reach_across_slices_even_in_a_sparse_lane(timeline):
 def test_frames_of_earlier_times_skip_rows_of_the_same_time(timeline):
     found = timeline.look_back(
         {"recent": F.sum(F.zeroifnull("amount")).over(timeline.window("lane").rowsBetween(-2, 0))},
-        {"recent": timeline.latest_earlier("recent", "lane")},
+        *timeline.as_of_earlier_time(["recent"], "lane"),
         depth=3,
         reads=["amount"],
         lanes=["lane"],
