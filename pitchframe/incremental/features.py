@@ -25,7 +25,7 @@ from pitchframe.operators.tactics import MATCH_RATINGS
 from pitchframe.settings import FORM_WINDOW
 from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import BIGINT, DOUBLE, INSTANT, INT, schema_of
-from pitchframe.workspace import materialize, materialize_and_measure
+from pitchframe.workspace import materialize, materialize_and_measure, scratch_scope
 
 RESULT_FEATURES = [name for name in FEATURES if name not in MATCH_RATINGS]
 _FACTS = [*PLAYING_ORDER, *TEAM_IDS, *GOALS]
@@ -44,7 +44,7 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str, window: int = FORM_WINDOW) -> None:
         self._table = KeyedTable(spark, f"{folder}/features", _SCHEMA, ["match_id"])
-        self._loads = KeyedTable(spark, f"{folder}/loads", _LOAD, ["batch"], file_format="json")
+        self._loads = KeyedTable(spark, f"{folder}/loads", _LOAD, ["batch"])
         self._window = window
 
     def loaded_through(self) -> datetime | None:
@@ -62,15 +62,15 @@ class FeatureStore:
             load = load.where(loaded_at >= instant(resume_at)) if resume_at else load
             resume_at = self.apply(load) or resume_at
 
+    @scratch_scope()
     def apply(self, load: DataFrame) -> datetime | None:
         """Upsert a load's new matches and the stored matches that they change.
 
         Returns the greatest ``loaded_at`` among the new matches, or None if there were none.
         """
         batch = self._table.next_batch()
-        stored = self._table.read()
         arrivals, seen = materialize_and_measure(
-            load.join(stored, "match_id", "left_anti").select(*_FACTS, "loaded_at"),
+            self._table.unseen(load.select(*_FACTS, "loaded_at"), before=batch),
             loaded_through=F.max("loaded_at").cast("string"),
         )
         if seen["loaded_through"] is None:
@@ -78,7 +78,7 @@ class FeatureStore:
         if batch == 0:
             self._table.upsert(result_features(arrivals, self._window), batch)
         else:
-            self._table.upsert(self._changes(stack([stored, arrivals]), arrivals), batch)
+            self._table.upsert(self._changes(arrivals), batch)
         through = F.max("loaded_at").alias("loaded_through")
         self._loads.upsert(arrivals.agg(F.lit(batch).alias("batch"), through), batch)
         return datetime.fromisoformat(seen["loaded_through"])
@@ -88,13 +88,13 @@ class FeatureStore:
         target = home_outcome().alias("target")
         return self._table.read().select("match_id", target, *RESULT_FEATURES)
 
-    def _changes(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The rows of ``known``, which includes the arrivals, whose features are now different.
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals with their features, and the stored rows whose features are now different.
 
         Each revision carries the whole row it applies to, so unaffected rows are never shuffled.
         """
-        row = F.struct(*_SCHEMA.names).alias("row")
-        is_home = F.col("is_home")
+        known = stack([self._table.read(), arrivals])
+        row, is_home = F.struct(*_SCHEMA.names).alias("row"), F.col("is_home")
         new_form = self._affected_sides(known, arrivals).select(
             row,
             F.when(is_home, _renamed(HOME_FORM_FEATURES)).alias("host"),

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -12,6 +13,7 @@ from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import BIGINT, INSTANT, TEXT, schema_of
 from pitchframe.sources.standings_feed import is_good
 
+_IN_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _ENTRY = schema_of(
     run_id=BIGINT,
     last_update=INSTANT,
@@ -50,7 +52,14 @@ class IngestionLog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self._entries = KeyedTable(spark, folder, _ENTRY, ["run_id"], file_format="json")
+        # Damaged entries are passed over, so that the next ingestion logs their runs afresh.
+        self._entries = self._table(mode="DROPMALFORMED", ignoreCorruptFiles="true")
+
+    def _table(self, **reading: str) -> KeyedTable:
+        options = {**_IN_MICROSECONDS, **reading}
+        return KeyedTable(
+            self._spark, self._folder, _ENTRY, ["run_id"], file_format="json", file_options=options
+        )
 
     def record(self, replies: DataFrame) -> None:
         """Append the runs that are not logged yet, and amend those that late pulls have changed."""
@@ -65,9 +74,13 @@ class IngestionLog:
         """One line on the last update and its age, or on why the log cannot tell."""
         if not folders.exists(self._spark, self._folder):
             return "there is no ingestion log yet"
-        damaged = F.count_if(F.col("run_id").isNull() | F.col("last_update").isNull())
-        state = self.read().agg(*staleness(F.col("last_update"), as_of), damaged.alias("damaged"))
-        last_update, days, hours, damaged_entries = state.first()
-        if damaged_entries or last_update is None:
-            return "the ingestion log is empty or corrupt"
+        try:
+            entries = self._table(mode="FAILFAST").read()
+            last_update, days, hours = entries.agg(*staleness(F.col("last_update"), as_of)).first()
+        except Py4JJavaError as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            return "the ingestion log is corrupt"
+        if last_update is None:
+            return "the ingestion log is empty"
         return f"last update {last_update:%Y-%m-%d %H:%M:%S}, {days} days and {hours} hours ago"

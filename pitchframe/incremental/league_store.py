@@ -10,6 +10,7 @@ from pitchframe.sources.schemas import SCHEMAS
 from pitchframe.sources.standings_feed import newest_good_pulls, table_rows
 
 _SCHEMA = SCHEMAS["league_tables"]
+_ROWS_PER_FILE = 10_000
 
 
 def _folder_name() -> Column:
@@ -18,6 +19,13 @@ def _folder_name() -> Column:
     return F.concat_ws("-", readable, F.md5("league"))
 
 
+def _with_file_number(tables: DataFrame) -> DataFrame:
+    """Divide an outsized league among several files. A pulled table is never that large."""
+    files = tables.groupBy("league").agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("files"))
+    number = F.pmod(F.xxhash64(*_SCHEMA.names), "files")
+    return lookup(tables, files, "league").select(*_SCHEMA.names, number.alias("file"))
+
+
 class LeagueStore:
     """League tables that are replaced league by league."""
 
@@ -32,10 +40,11 @@ class LeagueStore:
         until a refresh has run to its end.
         """
         newest = newest_good_pulls(replies, "league")
-        rows = table_rows(newest).select(_SCHEMA.names)
+        rows = table_rows(newest).select(*_SCHEMA.names, F.lit(0).alias("file"))
         if not folders.is_complete(self._spark, self._folder):
-            rows = stack([rows, lookup(initial, newest.select("league"), "league", "left_anti")])
-        placed = spread(rows.withColumn("folder", _folder_name()), "folder")
+            kept = lookup(_with_file_number(initial), newest.select("league"), "league", "anti")
+            rows = stack([rows, kept])
+        placed = spread(rows.withColumn("folder", _folder_name()), "folder", "file").drop("file")
         writer = csv_writer(placed.sortWithinPartitions("folder", "rank")).partitionBy("folder")
         writer.option("partitionOverwriteMode", "dynamic").save(self._folder)
         folders.mark_complete(self._spark, self._folder)

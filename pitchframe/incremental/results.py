@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from pitchframe.operators.matches import ENTRY_ORDER, GOALS, MATCH_KEY
 from pitchframe.operators.relational import stack
 from pitchframe.sources.keyed_table import KeyedTable
-from pitchframe.sources.schemas import BIGINT, BOOLEAN, INSTANT, schema_of
-from pitchframe.workspace import materialize
+from pitchframe.sources.schemas import BIGINT, BOOLEAN, DATE, INSTANT, schema_of
+from pitchframe.workspace import materialize, scratch_scope
 
+# Parquet scans can skip by day but not by zoneless instant, so the day leads the stored key.
+STORED_MATCH_KEY = ["match_day", *MATCH_KEY]
 _RESULT = schema_of(
+    match_day=DATE,
     match_date=INSTANT,
     home_team_api_id=BIGINT,
     away_team_api_id=BIGINT,
@@ -22,29 +25,35 @@ _RESULT = schema_of(
 )
 
 
+def with_match_day(matches: DataFrame) -> DataFrame:
+    """Complete the columns of ``STORED_MATCH_KEY``."""
+    return matches.withColumn("match_day", F.col("match_date").cast("date"))
+
+
 def _combine(parts: DataFrame) -> DataFrame:
     """Reduce single entries and earlier summaries alike to one summary per match."""
     goals = F.struct(*GOALS)
-    combined = parts.groupBy(*MATCH_KEY).agg(
+    combined = parts.groupBy(*STORED_MATCH_KEY).agg(
         F.max(F.struct(*ENTRY_ORDER, *GOALS)).alias("latest"),
         F.sum("entries").alias("entries"),
         (F.bool_or("corrected") | (F.min(goals) != F.max(goals))).alias("corrected"),
     )
-    return combined.select(*MATCH_KEY, "latest.*", "entries", "corrected")
+    return combined.select(*STORED_MATCH_KEY, "latest.*", "entries", "corrected")
 
 
 class ResultStore:
     """Current results, beside the ids of all entries seen, so that none is counted twice."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._results = KeyedTable(spark, f"{folder}/results", _RESULT, MATCH_KEY)
+        self._results = KeyedTable(spark, f"{folder}/results", _RESULT, STORED_MATCH_KEY)
         self._seen = KeyedTable(spark, f"{folder}/seen", schema_of(match_id=BIGINT), ["match_id"])
 
+    @scratch_scope()
     def merge(self, matches: DataFrame) -> None:
         """Take in usable matches, in any order and however often."""
         batch = self._results.next_batch()
-        unseen = matches.join(self._seen.read(before=batch), "match_id", "left_anti")
-        unseen = materialize(unseen.select(*MATCH_KEY, *ENTRY_ORDER, *GOALS))
+        entries = with_match_day(matches).select(*STORED_MATCH_KEY, *ENTRY_ORDER, *GOALS)
+        unseen = materialize(self._seen.unseen(entries, before=batch))
         arrivals = unseen.withColumns({"entries": F.lit(1), "corrected": F.lit(False)})
         stored = self._results.rows_for(unseen, before=batch)
         # The results go last: until they are written, the next merge takes the same batch number.
@@ -53,4 +62,4 @@ class ResultStore:
 
     def read(self) -> DataFrame:
         """Each match's latest entry, its number of ``entries`` and whether it was ``corrected``."""
-        return self._results.read().drop("loaded_at")
+        return self._results.read().drop("match_day", "loaded_at")

@@ -8,6 +8,7 @@ from pitchframe.operators.timeline import Timeline
 from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import BIGINT, INSTANT, INT, TEXT, schema_of
 from pitchframe.sources.standings_feed import good_pulls, team_rows
+from pitchframe.workspace import scratch_scope
 
 _TEAM = ["league_id", "team_name"]
 _PULL_ORDER = ["fetched_at", "pull_id"]
@@ -56,6 +57,7 @@ class StandingsHistory:
         self._versions = KeyedTable(spark, f"{folder}/versions", _VERSION, [*_TEAM, "version_no"])
         self._sightings = KeyedTable(spark, f"{folder}/sightings", _SIGHTING, [*_TEAM, "pull_id"])
 
+    @scratch_scope()
     def merge(self, replies: DataFrame) -> None:
         """Take in pulls of any age and rework the history of just the teams in them.
 

@@ -1,5 +1,6 @@
 """Cleaning tables that share a key, and merging them into one."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -96,6 +97,22 @@ def one_row_per_key(
     return merged.select(key, *fields)
 
 
+def _rows_per_key(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """Per non-null key, the array ``counts`` of its rows in each table."""
+    tagged = stack(rows.select(key, F.lit(n).alias("table")) for n, rows in enumerate(tables))
+    counts = [F.count_if(F.col("table") == n) for n in range(len(tables))]
+    return tagged.dropna().groupBy(key).agg(F.array(*counts).alias("counts"))
+
+
+def shape_of_combinations(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """The ``row_count`` and ``column_count`` of :func:`all_combinations`, without building it."""
+    per_key = math.prod(F.col("counts")[n] for n in range(len(tables)))
+    columns = 1 + sum(len(rows.columns) - 1 for rows in tables)
+    return _rows_per_key(tables, key).agg(
+        F.zeroifnull(F.sum(per_key)).alias("row_count"), F.lit(columns).alias("column_count")
+    )
+
+
 def all_combinations(
     tables: Sequence[DataFrame], key: str, block_rows: int = _BLOCK_ROWS
 ) -> DataFrame:
@@ -106,9 +123,8 @@ def all_combinations(
     therefore combined block by block. The joins run from the last table to the first, so list the
     longest table first.
     """
-    tagged = stack(rows.select(key, F.lit(n).alias("table")) for n, rows in enumerate(tables))
-    counts = [F.ceil(F.count_if(F.col("table") == n) / block_rows) for n in range(len(tables))]
-    sizes = tagged.dropna().groupBy(key).agg(F.array(*counts).alias("_blocks"))
+    blocks = F.transform("counts", lambda count: F.ceil(count / block_rows))
+    sizes = _rows_per_key(tables, key).select(key, blocks.alias("_blocks"))
     large_keys, seen = materialize_and_measure(
         sizes.where((F.array_min("_blocks") > 0) & (F.array_max("_blocks") > 1)), keys=F.count("*")
     )
@@ -146,7 +162,8 @@ def _repeat(counted: DataFrame, step: int) -> DataFrame:
     """Each row ``_copies`` times, numbered in ``_copy``; in two steps, so no array gets large."""
     copies, start = F.col("_copies"), F.col("_start")
     starts = counted.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(step))))
-    return starts.withColumn("_copy", F.explode(F.sequence(start, F.least(start + step - 1, copies))))
+    end = F.least(start + step - 1, copies)
+    return starts.withColumn("_copy", F.explode(F.sequence(start, end)))
 
 
 def _up_to(count: Column) -> Column:

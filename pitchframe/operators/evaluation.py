@@ -1,14 +1,14 @@
 """How good forecasts were."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.numbers import ratio_or_zero, settled
-from pitchframe.functions.probabilities import brier_score, default_odds
+from pitchframe.functions.probabilities import Odds, brier_score, default_odds
 from pitchframe.functions.results import OUTCOMES
-from pitchframe.operators.odds import ODDS_DECIMALS, stored_odds
+from pitchframe.operators.odds import ODDS_DECIMALS, favourite, stored_odds
 from pitchframe.settings import DEFAULT_FORMULA, OddsFormula
 
 _COUNTS = ("support", "predicted", "correct")
@@ -71,6 +71,22 @@ def backtest(
     )
 
 
+def compare_forecasters(matches: DataFrame, forecasters: Mapping[str, Odds]) -> DataFrame:
+    """Accuracy and Brier score of several sets of odds for the same matches and ``outcome``."""
+    scores = []
+    for name, odds in forecasters.items():
+        is_right = favourite(odds) == F.col("outcome")
+        scores.append(
+            F.struct(
+                F.lit(name).alias("forecaster"),
+                F.count("*").alias("match_count"),
+                F.avg(is_right.cast("int")).alias("accuracy"),
+                F.avg(brier_score(odds, "outcome")).alias("brier"),
+            )
+        )
+    return matches.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+
 def calibration(replayed: DataFrame) -> DataFrame:
     """Per outcome and tenth of probability, how often the outcome was expected and happened."""
     home_win, draw, away_win = stored_odds()

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.names import strip_club_prefix
+from pitchframe.functions.names import name_tokens, strip_club_prefix
 from pitchframe.operators.graphs import connected_components, follow_chains
 from pitchframe.operators.relational import lookup, newest_per_key, stack
 from pitchframe.operators.similarity import best_token_match
@@ -33,6 +33,12 @@ def numbered_catalogue(teams: DataFrame) -> DataFrame:
     return Timeline(catalogue(teams), [], ["name"]).numbered("catalogue_no")
 
 
+def token_usage(teams: DataFrame) -> DataFrame:
+    """Per ``token`` in the catalogue, the number of names that have it and the smallest of them."""
+    tokens = catalogue(teams).withColumn("token", F.explode(name_tokens("name"))).groupBy("token")
+    return tokens.agg(F.count("*").alias("name_count"), F.min("name").alias("first_name"))
+
+
 def aliases_in_force(aliases: DataFrame) -> DataFrame:
     """One row per alias: a later dictionary entry overrides an earlier one."""
     return newest_per_key(aliases, ["alias"], ["alias_id"])

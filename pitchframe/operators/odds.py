@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.dates import epoch_micros
@@ -17,6 +17,7 @@ from pitchframe.functions.probabilities import (
     raw_home_chance,
     smoothed_odds,
     with_bounded_draw,
+    without_negative_draw,
 )
 from pitchframe.functions.results import (
     home_outcome,
@@ -97,10 +98,15 @@ class OddsBook:
             away.alias("raw_away"),
         )
 
-    def score(self, fixtures: DataFrame) -> DataFrame:
-        """Add the raw odds and the smoothed ``home_win``, ``draw`` and ``away_win``."""
-        smoothed = smoothed_odds("raw_home", "raw_away", self.formula)
-        return self.raw_odds(fixtures).select("*", *smoothed.columns())
+    def score(self, fixtures: DataFrame, *, clip: bool = False) -> DataFrame:
+        """Add the raw odds and the smoothed ``home_win``, ``draw`` and ``away_win``.
+
+        Two sides in very good form leave a negative draw; ``clip`` raises it to 0 and rescales.
+        """
+        odds = smoothed_odds("raw_home", "raw_away", self.formula)
+        if clip:
+            odds = without_negative_draw(odds)
+        return self.raw_odds(fixtures).select("*", *odds.columns())
 
     def score_with_league_form(self, fixtures: DataFrame, factors: DataFrame) -> DataFrame:
         """Like :meth:`score`, after a ``shift`` toward the side with the higher form factor."""
@@ -123,6 +129,11 @@ def stored_odds() -> Odds:
     return Odds(*map(F.col, Odds._fields))
 
 
+def favourite(odds: Odds) -> Column:
+    """The outcome that the odds favour."""
+    return likeliest_outcome(*(settled(chance, ODDS_DECIMALS) for chance in odds))
+
+
 def _with_form_factors(fixtures: DataFrame, factors: DataFrame) -> DataFrame:
     """Add each side's form factor, found by the fixture's league and the name as typed."""
     factors = factors.select("league", "team_name", "form_factor")
@@ -165,9 +176,8 @@ def replay_odds(matches: DataFrame, formula: OddsFormula = DEFAULT_FORMULA) -> D
         raw_away_chance(F.try_divide("away_wins", "meetings"), "away_form", formula),
         formula,
     )
-    pick = likeliest_outcome(*(settled(chance, ODDS_DECIMALS) for chance in stored_odds()))
     return (
         with_records.join(_form_before_match(results, formula.form_window), "match_id")
         .select(*matches.columns, *odds.columns())
-        .withColumns({"pick": pick, "outcome": home_outcome()})
+        .withColumns({"pick": favourite(stored_odds()), "outcome": home_outcome()})
     )

@@ -190,7 +190,7 @@ def full_season(entrants: DataFrame, book: OddsBook) -> DataFrame:
         ),
         with_bounded_draw,
     )
-    # Any lower factor gives the same lowest chances; merging them keeps huge leagues' tallies small.
+    # All lower factors give the same lowest chances; merging them keeps the tallies short.
     factor = F.greatest("form_factor", F.lit(-1 - HOME_FACTOR_BONUS))
     teams = materialize(
         lookup(entrants, book.forms.toDF("resolved_name", "form"), "resolved_name").select(

@@ -161,7 +161,8 @@ def _split_by_rare_pieces(postings: DataFrame, threshold: float) -> DataFrame:
     Two sets that overlap by ``threshold`` must share one of the first ``1 - threshold`` of their
     members, in any order that both use. A long ending common to many names comes last in this one.
     """
-    pieces = postings.select("name").distinct().withColumn("piece", F.explode(name_trigrams("name")))
+    names = postings.select("name").distinct()
+    pieces = names.withColumn("piece", F.explode(name_trigrams("name")))
     counted = lookup(pieces, pieces.groupBy("piece").count(), "piece")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"]
     needed = F.count("*") - F.ceil(F.count("*") * threshold - 1e-9) + 1

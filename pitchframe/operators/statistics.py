@@ -20,14 +20,16 @@ def value_counts(rows: DataFrame, columns: Sequence[str], count: str) -> DataFra
 
 
 def _cumulative_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values with their counts, and how many values are ``reached`` at each."""
+    """Each group's distinct values with their counts, and the running count ``reached``."""
     grouped = rows.dropna(subset=list(groups)).groupBy(*groups, F.col(value).alias("value"))
     counts = grouped.agg(F.count("*").alias("rows"), F.count(value).alias("values"))
     timeline = Timeline.materialized(counts, groups, ["value"])
     return timeline.running_totals({"reached": F.col("values")})
 
 
-def _summarize(ranked: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def _summarize(
+    ranked: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
     sizes = ranked.groupBy(*groups).agg(F.sum("values").alias("value_count"))
 
     def quantile(share: float) -> Column:

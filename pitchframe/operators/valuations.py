@@ -87,7 +87,7 @@ def transfer_balances(transfers: DataFrame) -> DataFrame:
     """Arrivals, departures, spending and income per club and transfer season."""
     moves = distinct_transfers(transfers.dropna(subset="transfer_season"))
     clubs = F.create_map(F.lit(True), "to_club_id", F.lit(False), "from_club_id")
-    sides = moves.select("transfer_season", "transfer_fee", F.explode(clubs).alias("buys", "club_id"))
+    sides = moves.select("*", F.explode(clubs).alias("buys", "club_id"))
     buys, fee = F.col("buys"), F.col("transfer_fee")
     balances = (
         sides.dropna(subset="club_id")

@@ -171,7 +171,8 @@ def squad_value_vs_results(
 
 def approx_value_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate market value quartiles per position and year over all valuations."""
-    return valuations.estimated_quartiles(_valuations(spark, data_dir), read_players(spark, data_dir))
+    players = read_players(spark, data_dir)
+    return valuations.estimated_quartiles(_valuations(spark, data_dir), players)
 
 
 def approx_market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

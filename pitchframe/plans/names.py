@@ -56,6 +56,14 @@ def verify_team_names(
     )
 
 
+def team_name_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that names are matched by, with how many names in the match database have each.
+
+    A match on a word that many names share is a guess: it always goes to that ``first_name``.
+    """
+    return names.token_usage(read_table(spark, data_dir, "teams"))
+
+
 def current_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every historical team with its current name by reading the aliases backwards."""
     aliases, teams = _aliases_and_teams(spark, data_dir)

@@ -12,7 +12,7 @@ from pitchframe.functions.missing import NOT_AVAILABLE
 from pitchframe.operators import cleaning, players, valuations
 from pitchframe.operators.market import with_report_fields
 from pitchframe.operators.players import COLLISION_PREFIXES, PLAYER_KEY, PLAYER_TABLES
-from pitchframe.operators.profiling import missing_values
+from pitchframe.operators.profiling import for_each_table, missing_values, shape
 from pitchframe.settings import AS_OF
 from pitchframe.sources.csv_tables import (
     csv_writer,
@@ -110,6 +110,13 @@ def combine_player_tables(
     return _store_counted_csv(combined, f"{folder}/combined")
 
 
+def player_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of each player table, and the shape that their combined export would have."""
+    tables = {name: read_table(spark, data_dir, name) for name in PLAYER_TABLES}
+    combined = cleaning.shape_of_combinations(list(tables.values()), PLAYER_KEY)
+    return for_each_table(tables, shape).union(combined.select(F.lit("combined"), "*"))
+
+
 def export_compressed(compressed: DataFrame, folder: str, shards: int = EXPORT_SHARDS) -> DataFrame:
     """Write headed CSV shards in which missing values read ``N/A``, and return a typed scan.
 
@@ -124,7 +131,7 @@ def compress_players(
 ) -> DataFrame:
     """One row per player: the newest values, and five-entry histories of club, position and fee.
 
-    Writes the ``compressed`` export, and ``missing_values`` as they were before it spelled them out.
+    Writes the ``compressed`` export, and the count of ``missing_values`` before they were filled.
     """
     folder = output_folder(spark, output_dir)
     compressed = materialize(players.compress(*read_tables(spark, data_dir, *PLAYER_TABLES)))

@@ -37,7 +37,7 @@ def _clean(spark: SparkSession, _: str, folder: str) -> DataFrame:
     """Consolidate the players, unless that was finished after the raw tables were last landed."""
     table = f"{folder}/players"
     finished = folders.completed_at(spark, table)
-    landed = [folders.completed_at(spark, f"{folder}/raw/{place}") for place in RAW_FOLDERS.values()]
+    landed = [folders.completed_at(spark, f"{folder}/raw/{path}") for path in RAW_FOLDERS.values()]
     if finished and finished >= max(filter(None, landed), default=0):
         log.info("cleaning is already finished")
         return spark.read.parquet(folders.literal_path(table))

@@ -4,7 +4,8 @@ WITH cells AS (
            unnest(header) AS column_name, unnest(fields) AS cell
     FROM csv_records JOIN landed_files USING (file_id)
     WHERE ends_with(path, '.csv') AND len(fields) = len(header)),
-known AS (SELECT *, CASE WHEN record_no > 0 AND cell NOT IN ('', 'N/A') THEN cell END AS v FROM cells)
+known AS (
+    SELECT *, CASE WHEN record_no > 0 AND cell NOT IN ('', 'N/A') THEN cell END AS v FROM cells)
 SELECT file_id, column_no::INT AS column_no, column_name,
        CASE WHEN bool_and(regexp_full_match(v, '-?[0-9]{1,18}')) THEN 'bigint'
             WHEN bool_and(regexp_full_match(v, '-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?'))

@@ -1,17 +1,11 @@
 -- Provider and club names mapped by alias, exact match or shared tokens.
--- uses: alias_targets, known_names
+-- uses: alias_targets, known_names, name_tokens
 WITH asked AS (
     SELECT team_name AS name FROM league_tables UNION SELECT current_club_name FROM players),
-tokens AS (
-    SELECT DISTINCT name, unnest(regexp_extract_all(
-        lower(name).replace('afc', '').replace('fc', '').replace('united', '')
-            .replace('city', '').replace('albion', ''),
-        '[^&\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+')) AS token
-    FROM (SELECT name FROM asked UNION SELECT name FROM known_names)),
 best AS (
     SELECT p.name, c.name AS candidate, count(*) AS shared
-    FROM (FROM tokens SEMI JOIN asked USING (name)) p
-    JOIN (FROM tokens SEMI JOIN known_names USING (name)) c USING (token)
+    FROM (FROM name_tokens SEMI JOIN asked USING (name)) p
+    JOIN (FROM name_tokens SEMI JOIN known_names USING (name)) c USING (token)
     GROUP BY p.name, c.name
     QUALIFY row_number() OVER (PARTITION BY p.name ORDER BY count(*) DESC, c.name) = 1)
 SELECT q.name, coalesce(a.target, k.name, b.candidate) AS resolved_name,

@@ -8,6 +8,7 @@ WITH tried AS (
 missed AS (
     SELECT *, left(lower(lookup_name), 4) AS prefix
     FROM tried ANTI JOIN known_names ON name = lookup_name)
-SELECT team_name, lookup_name, prefix, count(name) AS suggestion_count, min(name) AS first_suggestion
+SELECT team_name, lookup_name, prefix,
+       count(name) AS suggestion_count, min(name) AS first_suggestion
 FROM missed LEFT JOIN known_names ON starts_with(lower(name), prefix)
 GROUP BY ALL

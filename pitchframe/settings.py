@@ -7,6 +7,7 @@ from datetime import datetime
 # The UTC moment from which ages and staleness are measured, so that reruns agree.
 AS_OF = datetime(2025, 4, 1)
 CURRENT_SEASON = "2024/2025"
+SEASON_START = datetime(2024, 7, 1)
 # How many matches count as a team's recent form, and how many entries a player history holds.
 FORM_WINDOW = 5
 HISTORY_LENGTH = 5

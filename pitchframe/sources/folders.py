@@ -1,6 +1,7 @@
 """Questions about folders, asked through Hadoop so that any store Spark can read will do."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,10 +54,19 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     store.create(marker, True).close()
 
 
-def create_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
-    store, path = _locate(spark, folder)
-    if store.exists(path):
-        raise FileExistsError(folder)
-    store.mkdirs(path)
-    store.deleteOnExit(path)
+class TemporaryFolder:
+    """A new folder with a random name, removed at the latest when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._store, self._path = _locate(spark, self.location)
+        self._store.mkdirs(self._path)
+        self._store.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._path, True)
+        self._store.cancelDeleteOnExit(self._path)

@@ -1,6 +1,6 @@
 """Upserts on plain files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 from pitchframe.operators.relational import newest_per_key, stack
 from pitchframe.sources import folders
 
-_FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
-
 
 class KeyedTable:
     """A table with one row per non-null key, stored as numbered batches of changed rows.
@@ -19,6 +17,8 @@ class KeyedTable:
     batch counts once its write has finished, so a job that stops leaves the table as it was. A job
     that computes batch n from ``before=n`` can be repeated at will. After ``compact_after``
     batches a snapshot is written; older folders are then no longer read and may be archived.
+
+    A table has one writer at a time. The methods that take rows read them more than once.
     """
 
     def __init__(
@@ -29,10 +29,11 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         file_format: str = "parquet",
+        file_options: Mapping[str, str] | None = None,
         compact_after: int = 16,
     ) -> None:
         self._spark, self._folder, self._schema, self._keys = spark, folder, schema, list(keys)
-        self._format, self._options = file_format, _FORMAT_OPTIONS.get(file_format, {})
+        self._format, self._options = file_format, dict(file_options or {})
         self._compact_after = compact_after
 
     def next_batch(self) -> int:
@@ -42,9 +43,9 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch.
 
-        Only the changes are shuffled to find their newest; the first, large part is just filtered.
+        Only the changes are sorted to find their newest; the first, large part is just filtered.
         """
-        first, *later = self._scans(before)
+        first, *later = self._scans(self._parts(before))
         if not later:
             return first.drop("_batch")
         changes = stack(later)
@@ -52,12 +53,26 @@ class KeyedTable:
         return stack([unchanged, self._newest(changes)]).select(self._schema.names)
 
     def rows_for(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that were current before a batch, for just the given keys."""
-        versions = stack(self._scans(before)).join(keys.select(self._keys), self._keys, "left_semi")
-        return self._newest(versions)
+        """The rows that were current before a batch, for just the given keys.
+
+        Files are sorted by key, so the scan skips what lies outside the range of the first key
+        column. That is most of the table if this column grows with time.
+        """
+        parts = self._parts(before)
+        versions = stack(self._scans(parts))
+        if parts:
+            first = self._schema[self._keys[0]]
+            ends = keys.agg(*(end(first.name).cast("string") for end in (F.min, F.max))).first()
+            low, high = (F.lit(end).cast(first.dataType) for end in ends)
+            versions = versions.where(F.col(first.name).between(low, high))
+        return self._newest(versions.join(keys.select(self._keys).distinct(), self._keys, "semi"))
+
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """Of rows with distinct keys, those whose key was not stored before a batch."""
+        return rows.join(self.rows_for(rows, before), self._keys, "left_anti")
 
     def newer_rows(self, rows: DataFrame, order: Sequence[str], before: int) -> DataFrame:
-        """Each key's greatest row in ``order``, if it beats the stored one (added as ``previous``)."""
+        """Each key's greatest row in ``order``, if it beats the stored row (``previous``)."""
         stored = self.rows_for(rows, before).select(*self._keys, F.struct("*").alias("previous"))
         standing = F.struct(*(F.col("previous")[name].alias(name) for name in order))
         compared = newest_per_key(rows, self._keys, order).join(stored, self._keys, "left")
@@ -78,13 +93,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> DataFrame:
         part = f"{batch:010d}-{kind}"
-        rows.write.save(f"{self._folder}/{part}", self._format, "overwrite", **self._options)
+        writer = rows.sortWithinPartitions(self._keys).write.mode("overwrite")
+        writer.options(**self._options).save(f"{self._folder}/{part}", self._format)
         return self._scan(part)
 
-    def _scan(self, part: str) -> DataFrame:
-        folder = folders.literal_path(f"{self._folder}/{part}")
-        return self._spark.read.load(folder, self._format, self._schema, **self._options)
-
     def _parts(self, before: int | None = None) -> list[str]:
         """The finished folders that make up the table, from the last snapshot on."""
         parts = sorted(folders.complete_children(self._spark, self._folder))
@@ -92,8 +104,13 @@ class KeyedTable:
         snapshots = [place for place, part in enumerate(parts) if part.endswith("snapshot")]
         return parts[max(snapshots, default=0) :]
 
-    def _scans(self, before: int | None) -> list[DataFrame]:
-        scans = [self._scan(part) for part in self._parts(before)]
+    def _scan(self, part: str) -> DataFrame:
+        folder = folders.literal_path(f"{self._folder}/{part}")
+        return self._spark.read.options(**self._options).load(folder, self._format, self._schema)
+
+    def _scans(self, parts: Sequence[str]) -> list[DataFrame]:
+        """The parts in order, numbered in ``_batch``; an empty table stands in for none."""
+        scans = [self._scan(part) for part in parts]
         scans = scans or [self._spark.createDataFrame([], self._schema).limit(0)]
         return [scan.withColumn("_batch", F.lit(place)) for place, scan in enumerate(scans)]
 

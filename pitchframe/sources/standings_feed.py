@@ -50,7 +50,8 @@ def _parse_body() -> Column:
 def read_replies(pulls: DataFrame) -> DataFrame:
     """Add each pull's ``failure`` (refused, malformed or empty), or else its table's ``entries``.
 
-    A pull without a failure is *good*. Only the first group of the first response is read.
+    A pull without a failure is *good*, and its entries take the place of its ``body``. Only the
+    first group of the first response is read.
     """
     answered = F.col("status_code") == _HTTP_OK
     parsed = computed_once(pulls, "_parsed", F.when(answered, _parse_body()))
@@ -62,9 +63,10 @@ def read_replies(pulls: DataFrame) -> DataFrame:
         .when(~well_formed, "malformed")
         .when(F.zeroifnull(F.array_size(entries)) == 0, "empty")
     )
-    return parsed.select(
-        *pulls.columns, failure.alias("failure"), F.when(failure.isNull(), entries).alias("entries")
-    )
+    judged = parsed.withColumn("failure", failure)
+    return judged.withColumns(
+        {"body": F.when(~is_good(), F.col("body")), "entries": F.when(is_good(), entries)}
+    ).drop("_parsed")
 
 
 def is_good() -> Column:

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from pitchframe.workspace import scratch_scope
+
 
 class TableStream(ABC):
     """A stream whose micro-batches are merged into stored tables under one folder.
@@ -19,7 +21,7 @@ class TableStream(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer for the stream; the caller chooses the trigger and starts it."""
-        writer = stream.writeStream.foreachBatch(self.process)
+        writer = stream.writeStream.foreachBatch(scratch_scope()(self.process))
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
     @abstractmethod

@@ -54,7 +54,7 @@ class PullHealth(TableStream):
         verdicts = read_replies(rows).select(
             "pull_id", F.col("fetched_at").cast("date").alias("fetch_day"), "failure"
         )
-        unseen = verdicts.distinct().join(self._pulls.read(before=batch), "pull_id", "left_anti")
+        unseen = self._pulls.unseen(materialize(verdicts.distinct()), before=batch)
         refused = F.col("failure") == "refused"
         kinds = zip(self._COUNTS, (F.lit(True), is_good(), refused, ~refused), strict=True)
         counts = [F.count_if(kind).alias(name) for name, kind in kinds]

@@ -10,11 +10,11 @@ from pitchframe.functions.results import (
     points_from,
     recency_weighted_form,
 )
+from pitchframe.incremental.results import STORED_MATCH_KEY, with_match_day
 from pitchframe.operators.form import recent_results
 from pitchframe.operators.matches import (
     ENTRY_ORDER,
     GOALS,
-    MATCH_KEY,
     PLAYING_ORDER,
     TEAM_IDS,
     appearances,
@@ -24,7 +24,7 @@ from pitchframe.operators.relational import stack
 from pitchframe.operators.standings import COMPETITION, RECORD, record_totals
 from pitchframe.settings import FORM_WINDOW
 from pitchframe.sources.keyed_table import KeyedTable
-from pitchframe.sources.schemas import BIGINT, INSTANT, INT, TEXT, schema_of
+from pitchframe.sources.schemas import BIGINT, DATE, INSTANT, INT, TEXT, schema_of
 from pitchframe.streaming.base import TableStream
 from pitchframe.workspace import materialize
 
@@ -37,6 +37,7 @@ class LiveStandings(TableStream):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         entry = schema_of(
+            match_day=DATE,
             match_date=INSTANT,
             loaded_at=INSTANT,
             season=TEXT,
@@ -45,13 +46,14 @@ class LiveStandings(TableStream):
         record = schema_of(
             league_id=BIGINT, season=TEXT, team_api_id=BIGINT, **dict.fromkeys(RECORD, BIGINT)
         )
-        self._entries = KeyedTable(spark, f"{folder}/matches", entry, MATCH_KEY)
+        self._entries = KeyedTable(spark, f"{folder}/matches", entry, STORED_MATCH_KEY)
         self._records = KeyedTable(spark, f"{folder}/tables", record, self._TEAM)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        newer = materialize(self._entries.newer_rows(usable_matches(rows), ENTRY_ORDER, batch))
-        overruled = newer.where(F.col("previous").isNotNull()).select("previous.*")
-        signed = stack([newer.withColumn("sign", F.lit(1)), overruled.withColumn("sign", F.lit(-1))])
+        entries = with_match_day(usable_matches(rows))
+        newer = materialize(self._entries.newer_rows(entries, ENTRY_ORDER, before=batch))
+        overruled = newer.dropna(subset="previous").select("previous.*", F.lit(-1).alias("sign"))
+        signed = stack([newer.withColumn("sign", F.lit(1)), overruled])
         changes = appearances(signed).groupBy(*self._TEAM).agg(*record_totals(F.col("sign")))
         self._entries.upsert(newer, batch)
         self._records.add(changes, batch)

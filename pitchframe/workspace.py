@@ -1,9 +1,10 @@
 """Scratch space on the cluster's shared storage, and small helpers for running actions."""
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pitchframe.sources import folders
 
+_scoped_folders: ContextVar[list | None] = ContextVar("scoped_folders", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -32,10 +35,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new folder in shared storage that is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/pitchframe-{purpose}-{uuid.uuid4().hex}"
-    folders.create_temporary(spark, folder)
-    return folder
+    """Create a folder in shared storage that lasts until the application or the scope ends."""
+    folder = folders.TemporaryFolder(spark, shared_folder(spark), f"pitchframe-{purpose}")
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread creates in the block, once the block ends.
+
+    Jobs that run batch after batch would otherwise pile them up.
+    """
+    created = []
+    token = _scoped_folders.set(created)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in created:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -120,7 +120,7 @@ def _table_entry(draw: random.Random) -> dict:
         "points": _maybe(draw, 3 * win + drawn),
         "goalsDiff": draw.randrange(-1, 2),
         "form": draw.choice([None, "", "WDLLW"]),
-        "all": _maybe(draw, {"played": win + drawn + lose, "win": win, "draw": drawn, "lose": lose}),
+        "all": _maybe(draw, dict(played=win + drawn + lose, win=win, draw=drawn, lose=lose)),
         "update": draw.choice(DATE_TEXTS + UNREADABLE),
     }
     return {field: value for field, value in entry.items() if draw.random() < 0.95}
@@ -156,7 +156,7 @@ def _pulls(draw: random.Random) -> list[tuple]:
 
 
 def _players(draw: random.Random) -> list[dict]:
-    labels = ("name", "first_name", "position", "current_club_name", "country_of_citizenship", "url")
+    labels = "name first_name position current_club_name country_of_citizenship url".split()
     players = [
         {
             "player_id": player_id,
@@ -183,7 +183,8 @@ def _landed_files(draw: random.Random) -> list[tuple]:
             f"{draw.randrange(9)},{draw.choice(DAYS[1:])},{draw.randrange(3) or ''},{draw.random()}"
             for _ in range(6)
         )
-        return "\n".join(["player_id,date,current_club_id,player_club_domestic_competition_id", *records])
+        header = "player_id,date,current_club_id,player_club_domestic_competition_id"
+        return "\n".join([header, *records])
 
     contents = [*FILE_CONTENTS, *(valuations() for _ in range(8))]
     named = [(content, "player_valuations.csv") for content in contents]
@@ -261,5 +262,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "player_valuations": valuations + valuations[::6],
         "transfers": transfers + transfers[::6],
         "landed_files": _landed_files(draw),
-        "competitions": [{"competition_id": "A1", "country_name": "Aland"}, {"competition_id": "B1"}],
+        "competitions": [{"competition_id": "A1", "country_name": "Aland"}, ("B1",)],
     }

@@ -121,7 +121,8 @@ def test_smoothing_with_and_without_a_form_shift(spark):
     plain = probabilities.smoothed_odds(F.lit(0.6), F.lit(0.2))
     shift = probabilities.form_shift(F.lit(0.8), F.lit(0.3))
     shifted = probabilities.smoothed_odds(0.6 + shift, 0.2 - shift)
-    assert values(spark, *plain, *shifted) == pytest.approx((0.555, 0.215, 0.23, 0.59, 0.215, 0.195))
+    assert values(spark, *plain) == pytest.approx((0.555, 0.215, 0.23))
+    assert values(spark, *shifted) == pytest.approx((0.59, 0.215, 0.195))
 
 
 def test_a_negative_draw_stays_unless_it_is_clipped(spark):

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitchframe.incremental.features import FeatureStore
 from pitchframe.incremental.ingestion_log import IngestionLog
@@ -80,7 +79,8 @@ def test_no_run_is_logged_twice_and_late_pulls_amend_theirs(spark, awkward_dir,
     def logged_lines():
         return sum(len(file.read_text().splitlines()) for file in tmp_path.glob("*/*.json"))
 
-    log, pulls = IngestionLog(spark, str(tmp_path)), read_table(spark, awkward_dir, "standings_pulls")
+    log = IngestionLog(spark, str(tmp_path))
+    pulls = read_table(spark, awkward_dir, "standings_pulls")
     log.record(read_replies(scattered(pulls, "pull_id")[0]))
     log.record(read_replies(pulls))
     lines = logged_lines()
@@ -91,17 +91,21 @@ def test_no_run_is_logged_twice_and_late_pulls_amend_theirs(spark, awkward_dir,
 
 def _pull(pull_id, league, status, *teams):
     body = reply_body(*({"team": {"name": name}} for name in teams))
-    return (pull_id, pull_id, datetime(2025, 3, pull_id, 6), 0, league.lower(), league, status, body)
+    fetched_at = datetime(2025, 3, pull_id, 6)
+    return (pull_id, pull_id, fetched_at, 0, league.lower(), league, status, body)
 
 
 def test_the_log_tells_the_last_update_or_why_it_cannot(spark, tmp_path):
     log, now = IngestionLog(spark, f"{tmp_path}/log"), datetime(2025, 3, 3, 11, 30)
     assert log.describe(now) == "there is no ingestion log yet"
-    log.record(read_replies(frame(spark, "standings_pulls", [_pull(1, "A", 200, "x")])))
+    replies = read_replies(frame(spark, "standings_pulls", [_pull(1, "A", 200, "x")]))
+    log.record(replies)
     assert log.describe(now) == "last update 2025-03-01 06:00:00, 2 days and 5 hours ago"
     # A damaged entry, made up for the test.
-    (next(tmp_path.glob("log/*")) / "damaged.json").write_text('{"run_id": ')
-    assert log.describe(now) == "the ingestion log is empty or corrupt"
+    next(tmp_path.glob("log/*/*.json")).write_text('{"run_id": ')
+    assert log.describe(now) == "the ingestion log is corrupt"
+    log.record(replies)
+    assert rows_of(log.read().select("run_id", "status")) == [(1, "success")]
 
 
 def test_a_refresh_touches_only_the_leagues_with_a_good_pull(spark, tmp_path):

@@ -23,7 +23,7 @@ SETTINGS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """Run the selected comparisons side by side, since a small job mostly waits for its planning."""
+    """Run the selected comparisons side by side, since a small job leaves most cores idle."""
 
     def compare(job, data_dir, settings):
         session = spark.newSession()
@@ -31,7 +31,8 @@ def comparisons(request, spark):
             session.conf.set(key, value)
         assert_matches_statement(jobs()[job](session, data_dir), job, data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["job"], case["tables"]): pool.submit(

@@ -3,7 +3,6 @@
 import math
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from pitchframe.ml.outcome_classifier import PROBABILITIES, Boosting, OutcomeClassifier
@@ -12,11 +11,11 @@ from pitchframe.ml.tuning import Grid, cross_validate
 from pitchframe.operators.evaluation import classification_report
 from pitchframe.operators.features import FEATURES, build_prematch_features, build_upcoming_features
 from pitchframe.operators.matches import TEAM_IDS, usable_matches
-from pitchframe.plans import models
+from pitchframe.plans import models, sql
 from pitchframe.plans.inputs import read_matches
 from pitchframe.settings import AS_OF
 from pitchframe.sources.tables import read_table
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, duck, frame, rows_of
 
 
 def _assert_a_fifth_is_held_out(rows):
@@ -101,11 +100,24 @@ def test_honest_forecasts_beat_always_backing_the_host(spark, medium_dir, report
     assert (rows.prediction == rows.target).mean() > (rows.target == "win").mean()
 
 
+def test_forecasters_are_compared_on_the_same_matches(spark, awkward_dir):
+    scores = {row[0]: row[1:] for row in models.forecast_comparison(spark, awkward_dir).collect()}
+    expected = duck(awkward_dir).sql(f"""
+        SELECT count(*), avg((pick = outcome)::INT),
+               avg((home_win - (outcome = 'win')::INT) ** 2 + (draw - (outcome = 'draw')::INT) ** 2
+                   + (away_win - (outcome = 'loss')::INT) ** 2)
+        FROM ({sql.statement("historical_match_odds")}) JOIN match_history USING (match_id)
+        WHERE date >= '2024-07-01'""")
+    assert_same_rows([scores["formula"]], expected.fetchall())
+    assert scores["classifier"][0] == scores["defaults"][0] == scores["formula"][0]
+
+
 def test_a_saved_model_favours_the_side_in_better_form(spark, medium_dir, tmp_path):
     scored = models.model_score_fixtures(spark, medium_dir, str(tmp_path))
     rows = scored.toPandas()
     home, away = (rows[side] for side in TEAM_IDS)
-    assert len(rows) == rows.fixture_id.nunique() == read_table(spark, medium_dir, "fixtures").count()
+    assert rows.fixture_id.is_unique
+    assert len(rows) == read_table(spark, medium_dir, "fixtures").count()
     assert (rows.prediction.notna() == (home.notna() & away.notna() & (home != away))).all()
     _assert_sound_forecasts(rows.dropna())
 

@@ -101,7 +101,8 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
     links = [(node + 1, node) for node in groups[0][:-1]] + [(node, 1000) for node in groups[1]]
     links += [(2000, 2001), (2001, 2002), (2002, 2000), (2000, 2001), (3000, 3000)]
     members = {}
-    for node, component in connected_components(frame(spark, "source int, target int", links)).collect():
+    labels = connected_components(frame(spark, "source int, target int", links))
+    for node, component in labels.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == list(map(list, groups))
 
@@ -122,6 +123,6 @@ def test_unmapped_names_and_all_suggestions_are_written(spark, awkward_dir, tmp_
     assert ("Nowhere",) in unmapped
     assert unmapped == rows_of(mapping.where("resolved_name IS NULL").select("team_name"))
 
-    unknown = jobs.verify_team_names(spark, awkward_dir, str(tmp_path)).where("suggestion_count > 0")
+    unknown = jobs.verify_team_names(spark, awkward_dir, str(tmp_path)).dropna()
     written = spark.read.parquet(f"{tmp_path}/suggestions").groupBy("prefix").count()
     assert_same_rows(written, unknown.select("prefix", "suggestion_count").distinct())

@@ -42,7 +42,8 @@ def test_a_huge_league_is_projected_without_listing_its_ten_billion_games(spark)
         F.lit(1).alias("league_id"),
         F.lit("2024/2025").alias("season"),
         F.lit(1).alias("stage"),
-        *(F.lit("2024-09-01").cast("timestamp_ntz").alias(at) for at in ("match_date", "loaded_at")),
+        F.lit("2024-09-01").cast("timestamp_ntz").alias("match_date"),
+        F.lit("2024-09-02").cast("timestamp_ntz").alias("loaded_at"),
         F.col("id").alias("home_team_api_id"),
         ((F.col("id") + 1) % size).alias("away_team_api_id"),
         (F.col("id") % 3).alias("home_team_goal"),

@@ -64,7 +64,8 @@ def test_consolidation_writes_nothing_if_no_table_has_the_key(spark, tmp_path):
 
 def test_combining_reports_renamed_columns_and_row_counts(spark, tmp_path, reported):
     one = [{"player_id": 1}]
-    data_dir = write_dataset(tmp_path, player_valuations=one * 3, players=one * 2, transfers=one * 4)
+    tables = {"player_valuations": one * 3, "players": one * 2, "transfers": one * 4}
+    data_dir = write_dataset(tmp_path, **tables)
     players.combine_player_tables(spark, data_dir)
     assert "'current_club_id': 'stats_current_club_id'" in reported.text
     assert "transfers: 4 rows" in reported.text and "combined: 24 rows, 36 columns" in reported.text

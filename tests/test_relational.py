@@ -39,7 +39,8 @@ def test_lookup_is_an_ordinary_join_also_across_key_types(spark, how, expected):
 
 
 def test_newest_rows_are_whole_and_chosen_before_the_shuffle(spark):
-    rows = frame(spark, "key int, day int, note string", [(1, 1, "old"), (1, 2, None), (2, None, "")])
+    notes = [(1, 1, "old"), (1, 2, None), (2, None, "")]
+    rows = frame(spark, "key int, day int, note string", notes)
     newest = newest_per_key(rows.repartition(2), ["key"], ["day"])
     assert rows_of(newest) == [(1, 2, None), (2, None, "")]
     assert "1, Partial" in executed_plan(newest)

@@ -63,7 +63,7 @@ def test_failed_pulls_are_quarantined_once_with_the_reason(spark, tmp_path):
     rows = ingestion.flatten_standings(spark, data_dir, str(tmp_path))
     assert rows_of(rows) == [(0, 1, "L", 1, "Moor", *[None] * 7, datetime(2024, 12, 31, 23))]
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").select("pull_id", "failure")
-    assert rows_of(quarantined) == [(1, "refused"), (2, "malformed"), (3, "malformed"), (4, "empty")]
+    assert rows_of(quarantined) == [*enumerate(["refused", "malformed", "malformed", "empty"], 1)]
 
 
 def test_valuation_records_are_typed_or_quarantined_with_their_fields(spark, tmp_path):
@@ -84,7 +84,8 @@ def test_every_match_ends_in_either_the_clean_or_the_quarantined_table(
     spark, awkward_dir, tmp_path, reported
 ):
     problems = quality.validate_matches(spark, awkward_dir, str(tmp_path))
-    clean, set_aside = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean", "quarantine"))
+    clean = spark.read.parquet(f"{tmp_path}/clean")
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine")
     history = read_table(spark, awkward_dir, "match_history")
     assert_same_rows(clean.unionByName(set_aside.drop("problems")), history)
     for problem, count in problems.groupBy("problem").count().collect():

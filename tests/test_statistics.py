@@ -25,7 +25,7 @@ def test_quantiles_interpolate_like_numpy(spark):
         table = frame(spark, "size int, value long", [*rows, (0, None), (None, 4)])
         found = statistics.distribution_summary(table, ["size"], "value")
     expected = [
-        (size, size, size + 1, float(np.mean(values)), *np.percentile(values, [25, 50, 75]).tolist())
+        (size, size, size + 1, sum(values) / size, *np.percentile(values, [25, 50, 75]).tolist())
         for size, values in groups.items()
     ]
     assert_same_rows(found, [*expected, (0, 0, 1, None, None, None, None)])
@@ -47,7 +47,8 @@ def test_histogram_edges_are_exact_and_the_last_bin_is_closed(spark, values, cou
 
 def test_correlation_is_pairwise_and_undefined_for_a_constant(spark):
     rows = [(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, None, 0.1), (None, 9.0, 5.0)]
-    matrix = statistics.correlation_matrix(frame(spark, "a double, b double, c double", rows), "abc")
+    table = frame(spark, "a double, b double, c double", rows)
+    matrix = statistics.correlation_matrix(table, table.columns)
     cells = {(x, y): (count, value) for x, y, count, value in matrix.collect()}
     assert len(cells) == 9 and cells["a", "c"] == (3, None)
     assert cells["a", "b"] == cells["b", "a"] == (2, pytest.approx(1))
@@ -68,7 +69,7 @@ def test_profile_describes_the_stored_files(spark, awkward_dir):
         table = pq.read_table(f"{awkward_dir}/{name}.parquet")
         for place, field in enumerate(table.schema, start=1):
             kind, values = str(field.type).partition("[")[0], table[field.name].to_pylist()
-            gaps = sum(value is None or (kind == "double" and math.isnan(value)) for value in values)
+            gaps = sum(cell is None or (kind == "double" and math.isnan(cell)) for cell in values)
             expected.append((name, field.name, place, spelling.get(kind, kind), *table.shape, gaps))
     assert_same_rows(quality.profile_tables(spark, awkward_dir), expected)
 

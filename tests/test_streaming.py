@@ -24,7 +24,8 @@ def _run_with_a_failure(job, table, inbox, monkeypatch):
     stream = read_inbox(spark, inbox, table.schema)
     drain(job.writer(stream))
     table.write.parquet(f"{inbox}/second")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    fails = pytest.raises(StreamingQueryException, match="Interrupted")
+    with monkeypatch.context() as patch, fails:
         patch.setattr(job, "process", process_and_fail)
         drain(job.writer(stream))
     drain(job.writer(stream))
@@ -41,7 +42,8 @@ def _run_with_a_failure(job, table, inbox, monkeypatch):
 )
 def test_a_stream_recovers(spark, awkward_dir, tmp_path, monkeypatch, kind, table, statement):
     job = kind(spark, str(tmp_path))
-    _run_with_a_failure(job, read_table(spark, awkward_dir, table), f"{tmp_path}/inbox", monkeypatch)
+    rows = read_table(spark, awkward_dir, table)
+    _run_with_a_failure(job, rows, f"{tmp_path}/inbox", monkeypatch)
     assert_matches_statement(job.read(), statement, awkward_dir)
 
 

@@ -104,5 +104,6 @@ def test_a_key_with_a_third_of_the_rows_all_at_one_time_is_divided(spark):
     rows = spark.range(300_000).select(key.alias("key"), F.lit(0).alias("time"), "id")
     with settings(spark, {SLICE_ROWS_SETTING: 2_000}):
         timeline = Timeline(rows, ["key"], ["time", "id"])
-    places = timeline.look_back({"place": F.row_number().over(timeline.window())}, depth=1, reads=[])
+    in_slice = {"place": F.row_number().over(timeline.window())}
+    places = timeline.look_back(in_slice, depth=1, reads=[])
     assert places.agg(F.count("*"), F.max("place") < 6_000).first() == (300_000, True)

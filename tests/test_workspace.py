@@ -4,8 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from pitchframe.sources.folders import create_temporary
-from pitchframe.workspace import materialize, shared_folder
+from pitchframe.sources.folders import exists
+from pitchframe.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 
 
 def _session(master, checkpoint_dir):
@@ -27,6 +27,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(_session("yarn", None))
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        create_temporary(spark, str(tmp_path))
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+        assert exists(spark, inside)
+    assert exists(spark, outside) and not exists(spark, inside)
