@@ -1,8 +1,6 @@
 """Dividing a backlog into loads."""
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.dates import instant
@@ -10,12 +8,17 @@ from pitchframe.functions.dates import instant
 _QUANTILE_ACCURACY = 100
 
 
-def in_arrival_order(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
-    """Split rows into consecutive ranges of a non-null number or instant, about equal in size."""
+def batch_number(rows: DataFrame, arrival: str, batches: int) -> Column:
+    """Each row's batch, from 0: ranges of a non-null number or instant, about equal in size."""
     if batches < 1:
         raise ValueError("there must be at least one batch")
     shares = [batch / batches for batch in range(batches)]
     starts = rows.agg(F.percentile_approx(arrival, shares, _QUANTILE_ACCURACY)).first()[0] or []
     bounds = [F.lit(start) if isinstance(start, int) else instant(start) for start in starts[1:]]
-    reached = [F.lit(True), *(F.col(arrival) >= bound for bound in bounds), F.lit(False)]
-    return [rows.where(this & ~following) for this, following in pairwise(reached)]
+    return sum(((F.col(arrival) >= bound).cast("int") for bound in bounds), start=F.lit(0))
+
+
+def in_arrival_order(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """The rows of each :func:`batch_number` in turn."""
+    number = batch_number(rows, arrival, batches)
+    return [rows.where(number == batch) for batch in range(batches)]

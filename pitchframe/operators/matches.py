@@ -46,6 +46,16 @@ def latest_entries(matches: DataFrame) -> DataFrame:
     return newest_per_key(matches, MATCH_KEY, ENTRY_ORDER)
 
 
+def season_matches(matches: DataFrame, season: str) -> DataFrame:
+    """The latest entries that belong to a season.
+
+    A later entry may move a match to another season, so entries are narrowed by date beforehand.
+    """
+    in_season = F.col("season") == season
+    first_date = matches.where(in_season).agg(F.min("match_date")).scalar()
+    return latest_entries(matches.where(F.col("match_date") >= first_date)).where(in_season)
+
+
 def appearances(matches: DataFrame) -> DataFrame:
     """Every match twice, with added columns that show it from the host's or the visitor's side."""
 

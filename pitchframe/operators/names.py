@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.names import name_tokens, strip_club_prefix
 from pitchframe.operators.graphs import connected_components, follow_chains
-from pitchframe.operators.relational import lookup, newest_per_key, stack
+from pitchframe.operators.relational import lookup, newest_per_key, numbered_in_order, stack
 from pitchframe.operators.similarity import best_token_match
-from pitchframe.operators.timeline import Timeline
 from pitchframe.workspace import materialize
 
 SUGGESTION_PREFIX_LENGTH = 4
@@ -30,7 +29,7 @@ def catalogue(teams: DataFrame) -> DataFrame:
 
 def numbered_catalogue(teams: DataFrame) -> DataFrame:
     """The catalogue with ``catalogue_no``, counting from 1 in code-point order."""
-    return Timeline(catalogue(teams), [], ["name"]).numbered("catalogue_no")
+    return numbered_in_order(catalogue(teams), "name", "catalogue_no")
 
 
 def token_usage(teams: DataFrame) -> DataFrame:

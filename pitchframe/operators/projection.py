@@ -30,7 +30,7 @@ from pitchframe.functions.results import points, points_from
 from pitchframe.functions.scorelines import expected_goals
 from pitchframe.operators.form import form_by_team
 from pitchframe.operators.head_to_head import SIDE_NAMES, outcome_shares, records_by_team
-from pitchframe.operators.matches import GOALS, TEAM_IDS, appearances, has_score, latest_entries
+from pitchframe.operators.matches import GOALS, TEAM_IDS, appearances, has_score, season_matches
 from pitchframe.operators.odds import OddsBook
 from pitchframe.operators.relational import lookup, spread, stack
 from pitchframe.operators.standings import with_position
@@ -235,10 +235,9 @@ def rest_of_season(
         lambda share, team: raw_away_chance(share, team["form"], formula),
         lambda home, away: without_negative_draw(smoothed_odds(home, away, formula)),
     )
-    counts = (F.col("season") == season) & F.col("stage").isNotNull() & has_score()
     results = materialize(
-        latest_entries(matches)
-        .where(counts)
+        season_matches(matches, season)
+        .where(F.col("stage").isNotNull() & has_score())
         .select(F.col("league_id").alias("league"), *TEAM_IDS, *GOALS)
     )
     won = appearances(results).groupBy("league", "team_api_id").agg(F.sum(points()).alias("points"))

@@ -2,10 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.workspace import materialize
+
 _KEY_HASH = "_key_hash"
 _PLACE = "_place"
 
@@ -76,9 +79,24 @@ def newest_per_key(
 
 def top(rows: DataFrame, by: str, tie_break: str, count: int) -> DataFrame:
     """The ``count`` rows with the highest non-null ``by``, numbered from 1 in ``place``."""
-    order = [F.desc(by), F.asc(tie_break)]
-    best = rows.where(F.col(by).isNotNull()).orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    best = rows.where(F.col(by).isNotNull()).orderBy(F.desc(by), tie_break).limit(count)
+    sortable = F.struct(-F.col(by), tie_break, F.struct("*").alias("row"))
+    in_order = F.sort_array(F.collect_list(sortable))
+    listed = best.agg(in_order["row"].alias("rows")).select(F.posexplode("rows"))
+    return listed.select((F.col("pos") + 1).alias("place"), "col.*")
+
+
+def numbered_in_order(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Number a whole table from 1 by a unique column, without bringing it into one task.
+
+    Ranges of the column are numbered side by side, and offset by the sizes of those before them.
+    """
+    by_range = rows.repartitionByRange(column)
+    ranged = materialize(by_range.withColumn("_range", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(column)).cast("long")
+    return ranged.withColumn(name, within + F.get(F.lit(offsets), "_range")).drop("_range")
 
 
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -129,7 +129,7 @@ class Timeline:
         return self.running_totals({name: F.lit(1)})
 
     def _key_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self._keys)
+        return F.xxhash64(*self._keys)
 
     def _is_hot(self) -> Column:
         return self._key_hash().isin(self._hot_keys)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.incremental.features import FeatureStore
 from pitchframe.operators import head_to_head, tactics
-from pitchframe.operators.features import build_match_features, build_prematch_features
+from pitchframe.operators.features import build_match_features
 from pitchframe.operators.matches import (
     match_log,
     matches_of_teams,
@@ -17,6 +17,7 @@ from pitchframe.operators.matches import (
     usable_matches,
 )
 from pitchframe.operators.names import apply_aliases, distinct_names, team_ids_of
+from pitchframe.operators.prematch import build_prematch_features
 from pitchframe.operators.strength import strength_ratings
 from pitchframe.plans.inputs import read_matches
 from pitchframe.settings import FORM_WINDOW

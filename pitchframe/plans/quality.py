@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchframe.operators import league_tables
 from pitchframe.operators.matches import (
     MATCH_PROBLEMS,
-    latest_entries,
+    season_matches,
     usable_matches,
     with_problems,
 )
@@ -75,5 +75,5 @@ def reconcile_standings(
         spark, data_dir, "standings_pulls", "team_aliases", "teams", "match_history"
     )
     entries = team_rows(newest_good_pulls(read_replies(pulls), "league_id"))
-    matches = latest_entries(usable_matches(history)).where(F.col("season") == season)
+    matches = season_matches(usable_matches(history), season)
     return league_tables.compare_with_results(entries, matches, aliases, teams)

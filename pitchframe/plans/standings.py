@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchframe.operators import projection, standings
 from pitchframe.operators.form import form_by_team
 from pitchframe.operators.league_tables import form_factors
-from pitchframe.operators.matches import latest_entries
+from pitchframe.operators.matches import latest_entries, season_matches
 from pitchframe.operators.names import distinct_names, resolve_names
 from pitchframe.operators.odds import OddsBook
 from pitchframe.operators.relational import lookup
@@ -26,8 +26,7 @@ def standings_with_form(
     spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
 ) -> DataFrame:
     """Every league's table of one season, with each team's name and its form in that season."""
-    matches = latest_entries(read_matches(spark, data_dir)).where(F.col("season") == season)
-    matches = materialize(matches)
+    matches = materialize(season_matches(read_matches(spark, data_dir), season))
     names = read_table(spark, data_dir, "teams").select("team_api_id", "team_long_name")
     teams = form_by_team(matches).join(names, "team_api_id", "left")
     table = standings.season_tables(matches)

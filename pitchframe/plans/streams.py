@@ -30,7 +30,7 @@ def _backfilled(
     job: TableStream | OddsDesk, spark: SparkSession, data_dir: str, table: str, batches: int
 ) -> DataFrame:
     rows = read_table(spark, data_dir, table)
-    backfill(rows, _ARRIVAL[table], f"{job.folder}/inbox", job.writer, batches)
+    backfill(rows, _ARRIVAL[table], job.folder, job.writer, batches)
     return job.read()
 
 

@@ -54,6 +54,19 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     store.create(marker, True).close()
 
 
+def create(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    store, path = _locate(spark, folder)
+    store.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new, unused location on the same store."""
+    store, path = _locate(spark, source)
+    if exists(spark, target) or not store.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class TemporaryFolder:
     """A new folder with a random name, removed at the latest when the application ends.
 

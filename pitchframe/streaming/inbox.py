@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from pitchframe.incremental.batches import in_arrival_order
-from pitchframe.sources.folders import is_complete, literal_path
+from pitchframe.incremental.batches import batch_number
+from pitchframe.sources import folders
 
 Consumer = Callable[[DataFrame], DataStreamWriter]
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the files at any depth in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(literal_path(folder), recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema)
+    return reader.parquet(folders.literal_path(folder), recursiveFileLookup=True)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -22,15 +23,19 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def backfill(table: DataFrame, arrival: str, inbox: str, consumer: Consumer, batches: int) -> None:
+def backfill(table: DataFrame, arrival: str, folder: str, consumer: Consumer, batches: int) -> None:
     """Feed a stored table through a streaming job in the order in which its rows arrived.
 
-    The stream stops after each delivery and restarts from its checkpoint for the next, just as it
-    does when a scheduler runs it. Deliveries that an earlier backfill finished are not repeated.
+    The table is divided once into deliveries, which then move from ``backlog`` to ``inbox`` one by
+    one. The stream stops after each and restarts from its checkpoint for the next, just as it does
+    when a scheduler runs it. A backfill that was interrupted goes on where it stopped.
     """
-    spark = table.sparkSession
-    for number, rows in enumerate(in_arrival_order(table, arrival, batches)):
-        delivery = f"{inbox}/delivery-{number}"
-        if not is_complete(spark, delivery):
-            rows.write.mode("overwrite").parquet(delivery)
+    spark, backlog, inbox = table.sparkSession, f"{folder}/backlog", f"{folder}/inbox"
+    if not folders.is_complete(spark, backlog):
+        numbered = table.withColumn("delivery", batch_number(table, arrival, batches))
+        numbered.write.mode("overwrite").partitionBy("delivery").parquet(backlog)
+    folders.create(spark, inbox)
+    for number in range(batches):
+        if folders.exists(spark, delivery := f"{backlog}/delivery={number}"):
+            folders.move(spark, delivery, f"{inbox}/{number}")
         drain(consumer(read_inbox(spark, inbox, table.schema)))

@@ -9,8 +9,9 @@ from pitchframe.ml.outcome_classifier import PROBABILITIES, Boosting, OutcomeCla
 from pitchframe.ml.preparation import fit_standardizer, split
 from pitchframe.ml.tuning import Grid, cross_validate
 from pitchframe.operators.evaluation import classification_report
-from pitchframe.operators.features import FEATURES, build_prematch_features, build_upcoming_features
+from pitchframe.operators.features import FEATURES
 from pitchframe.operators.matches import TEAM_IDS, usable_matches
+from pitchframe.operators.prematch import build_prematch_features, build_upcoming_features
 from pitchframe.plans import models, sql
 from pitchframe.plans.inputs import read_matches
 from pitchframe.settings import AS_OF

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pitchframe.operators.relational import computed_once, lookup, newest_per_key, top
+from pitchframe.operators.relational import (
+    computed_once,
+    lookup,
+    newest_per_key,
+    numbered_in_order,
+    top,
+)
 from tests.support import executed_plan, frame, rows_of, settings
 
 # Thresholds at which a small test table counts as too large to broadcast, and as skewed.
@@ -51,6 +57,14 @@ def test_top_skips_nulls_and_breaks_ties_at_the_cut(spark):
     assert rows_of(top(rows, "value", "id", 2)) == [(1, 1, 9), (2, 3, 5)]
 
 
+def test_a_whole_table_is_numbered_across_ranges_in_code_point_order(spark):
+    words = [f"{letter}{number}" for letter in "aZé🦊Ａ" for number in range(20)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = numbered_in_order(frame(spark, "word string", zip(words)), "word", "place")
+    assert len(found.inputFiles()) > 1
+    assert dict(found.collect()) == {word: place for place, word in enumerate(sorted(words), 1)}
+
+
 def test_a_filter_does_not_repeat_a_costly_expression(spark):
     rows = computed_once(spark.range(5), "digest", F.md5(F.col("id").cast("string")))
     assert executed_plan(rows.where(F.col("digest") > "8")).count("md5(") == 1

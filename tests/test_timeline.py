@@ -91,14 +91,6 @@ def test_frames_of_earlier_times_skip_rows_of_the_same_time(timeline):
     assert_same_rows(found.select("id", "recent"), expected)
 
 
-def test_a_whole_table_can_be_numbered_in_slices(spark):
-    words = [f"{letter}{number}" for letter in "aZé🦊Ａ" for number in range(20)]
-    with settings(spark, {SLICE_ROWS_SETTING: 7}):
-        rows = frame(spark, "word string", [(word,) for word in words])
-        found = Timeline(rows, [], ["word"]).numbered("place")
-    assert_same_rows(found, [(word, place) for place, word in enumerate(sorted(words), start=1)])
-
-
 def test_a_key_with_a_third_of_the_rows_all_at_one_time_is_divided(spark):
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id"))
     rows = spark.range(300_000).select(key.alias("key"), F.lit(0).alias("time"), "id")
