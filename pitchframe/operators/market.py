@@ -150,10 +150,10 @@ CHARTS = {
     "top_nationalities": commonest_citizenships,
     "correlations": correlations,
 }
-# Per report: the column that names an item, and the column behind each metric.
+# Per report: the expression that names an item, and the column behind each metric.
 _FIGURES = {
     "basic": (
-        None,
+        "'all'",
         {
             "total_players": "total_players",
             "unique_clubs": "unique_clubs",
@@ -179,10 +179,12 @@ def all_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of ``REPORTS`` as one long table of report, item, metric and figure."""
     parts = []
     for report, (item, metrics) in _FIGURES.items():
-        wide = reports[report].select(
-            F.lit(report).alias("report"),
-            (F.col(item).cast("string") if item else F.lit("all")).alias("item"),
-            *(F.col(source).cast("double").alias(metric) for metric, source in metrics.items()),
+        figures = ", ".join(f"'{metric}', double({source})" for metric, source in metrics.items())
+        parts.append(
+            reports[report].selectExpr(
+                f"'{report}' AS report",
+                f"string({item}) AS item",
+                f"explode(map({figures})) AS (metric, figure)",
+            )
         )
-        parts.append(wide.unpivot(["report", "item"], list(metrics), "metric", "figure"))
     return stack(parts)

@@ -1,11 +1,12 @@
 """Exact descriptive statistics that never gather a group's values in one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.columns import quoted
 from pitchframe.operators.relational import lookup
 from pitchframe.operators.timeline import Timeline
 
@@ -111,19 +112,21 @@ def correlation_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
 
     It is null where either variable is constant among those rows.
     """
-    cells = []
-    for first, second in combinations_with_replacement(variables, 2):
-        both = F.col(first).isNotNull() & F.col(second).isNotNull()
-        x, y = (F.when(both, F.col(name).cast("double")) for name in (first, second))
-        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        pearson = F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-        cells += [
-            F.struct(
-                F.lit(row).alias("variable_x"),
-                F.lit(column).alias("variable_y"),
-                F.count(x).alias("pair_count"),
-                pearson.alias("correlation"),
-            )
-            for row, column in sorted({(first, second), (second, first)})
-        ]
-    return rows.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+
+    def cell(first: str, second: str) -> Column:
+        both = f"{quoted(first)} IS NOT NULL AND {quoted(second)} IS NOT NULL"
+        x, y = (f"if({both}, double({quoted(name)}), NULL)" for name in (first, second))
+        varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
+        pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+        correlation = f"if({varies}, {pearson}, NULL)"
+        return F.expr(f"struct(count({x}) AS pair_count, {correlation} AS correlation)")
+
+    # Both orders of a pair use the same aggregates, which Spark computes once.
+    pairs = list(product(variables, repeat=2))
+    cells = rows.agg(F.array(*(cell(*sorted(pair)) for pair in pairs)).alias("cells"))
+    names, place, size = F.lit(list(variables)), F.col("pos"), len(variables)
+    return cells.select(F.posexplode("cells")).select(
+        names[(place / size).cast("int")].alias("variable_x"),
+        names[place % size].alias("variable_y"),
+        "col.*",
+    )

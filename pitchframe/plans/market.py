@@ -17,7 +17,7 @@ from pitchframe.plans.players import export_compressed
 from pitchframe.settings import AS_OF, CURRENT_SEASON
 from pitchframe.sources.csv_tables import store_csv
 from pitchframe.sources.tables import read_table, read_tables
-from pitchframe.workspace import materialize, output_folder, run_together
+from pitchframe.workspace import materialize_and_measure, output_folder, run_together
 
 
 def _players_with_fees(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -46,7 +46,9 @@ def write_market_report(compressed: DataFrame, folder: str, as_of: datetime = AS
     CSV file, and ``run_log`` is extended. The tables are computed side by side.
     """
     spark, started = compressed.sparkSession, datetime.now(UTC)
-    players = materialize(market.with_report_fields(compressed, as_of))
+    players, seen = materialize_and_measure(
+        market.with_report_fields(compressed, as_of), players=F.count("*")
+    )
     builders = {
         **{f"charts/{name}": build for name, build in market.CHARTS.items()},
         **{f"reports/{name}": build for name, build in market.REPORTS.items()},
@@ -56,11 +58,12 @@ def write_market_report(compressed: DataFrame, folder: str, as_of: datetime = AS
     def write(name: str) -> tuple[str, DataFrame]:
         return name, store_csv(builders[name](players), f"{folder}/{name}", files=1)
 
-    written = dict(run_together(spark, *(partial(write, name) for name in builders)))
-    entry = players.agg(
+    writes = [partial(write, name) for name in builders]
+    written = dict(run_together(spark, *writes, at_once=len(writes)))
+    entry = spark.range(0, 1, numPartitions=1).select(
         F.lit(started.isoformat()).alias("started_at"),
         F.lit((datetime.now(UTC) - started).total_seconds()).alias("seconds"),
-        F.count("*").alias("players"),
+        F.lit(seen["players"]).alias("players"),
         F.lit(sorted(written)).alias("tables"),
     )
     entry.write.mode("append").json(f"{folder}/run_log")
