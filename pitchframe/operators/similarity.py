@@ -5,6 +5,8 @@ bring together only names that share a key. Where so many names share a key that
 outgrow the input, the key is *crowded* and is handled by a finer method rather than dropped.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from pitchframe.workspace import materialize, materialize_and_measure
 PAIRS_PER_NAME = 32
 # Sets of up to this many crowded tokens are indexed by all their subsets.
 _SUBSET_TOKENS = 6
-# MinHash bands. A pair of similarity s is missed with chance (1 - s**6)**48: 0.25% at 0.7.
-_BANDS = 48
+# MinHash: the hashes that must agree in a band, and the chance of missing a borderline pair.
 _HASHES_PER_BAND = 6
+_MISS_CHANCE = 0.0025
+_LOWEST_THRESHOLD = 0.5
+# As many bands as keep an aggregate narrow enough for Spark to generate code for it.
+_BANDS_PER_ROW = 8
 
 
 def _both_sides(probes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -127,32 +132,53 @@ def similar_names(
     """Pairs (``probe``, ``candidate``, ``similarity``) whose trigram sets overlap by ``threshold``.
 
     MinHash proposes the pairs and each is then measured exactly (Jaccard), so a few may be missed
-    but none is wrong, and names with equal trigrams are always found. The bands are tuned for
-    thresholds of 0.7 and above.
+    but none is wrong, and names with equal trigrams are always found.
     """
-    postings = materialize(_minhash_buckets(_both_sides(probes, candidates)))
+    signatures = materialize(_minhash(_both_sides(probes, candidates), _bands(threshold)))
+    buckets = signatures.withColumn("bucket", F.explode("buckets")).drop("buckets")
     postings, seen = materialize_and_measure(
-        _mark_crowded(postings, "bucket", pairs_per_name), crowded=F.count_if("crowded")
+        _mark_crowded(buckets, "bucket", pairs_per_name), crowded=F.count_if("crowded")
     )
-    members = postings.where(~F.col("crowded")).drop("crowded")
+    members = postings.where(~F.col("crowded"))
     if seen["crowded"]:
         members = stack([members, _split_by_rare_pieces(postings.where("crowded"), threshold)])
-    proposed = lookup(_probe_side(members), _candidate_side(members), "bucket", "inner")
 
-    own, other = name_trigrams("probe"), name_trigrams("candidate")
-    similarity = F.size(F.array_intersect(own, other)) / F.size(F.array_union(own, other))
-    measured = proposed.select("probe", "candidate").distinct()
-    return computed_once(measured, "similarity", similarity).where(F.col("similarity") >= threshold)
+    offers = _candidate_side(members).select("bucket", "candidate", F.col("size").alias("offered"))
+    sizes = ("size", "offered")
+    proposed = (
+        lookup(_probe_side(members), offers, "bucket", "inner")
+        .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
+        .select("probe", "candidate", *sizes)
+        .distinct()
+    )
+    shared = F.size(F.array_intersect(name_trigrams("probe"), name_trigrams("candidate")))
+    similarity = F.col("shared") / (F.col("size") + F.col("offered") - F.col("shared"))
+    measured = computed_once(proposed, "shared", shared).where(similarity >= threshold)
+    return measured.select("probe", "candidate", similarity.alias("similarity"))
+
 
+def _bands(threshold: float) -> int:
+    """How many bands it takes to find a pair at the threshold nearly always: 48 at 0.7."""
+    if not _LOWEST_THRESHOLD <= threshold <= 1:
+        raise ValueError(f"the threshold must lie between {_LOWEST_THRESHOLD} and 1")
+    band_misses = 1 - threshold**_HASHES_PER_BAND
+    return math.ceil(math.log(_MISS_CHANCE, band_misses)) if band_misses else 1
 
-def _minhash_buckets(names: DataFrame) -> DataFrame:
-    """One ``bucket`` per name and band, from the least hashes of the name's trigrams."""
+
+def _minhash(names: DataFrame, bands: int) -> DataFrame:
+    """Each name's ``size`` in trigrams and its ``buckets``, one per band, several to a row."""
     pieces = spread(names, "name").withColumn("piece", F.explode(name_trigrams("name")))
-    hashed = pieces.withColumn("piece", F.xxhash64("piece"))
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-    least = [F.min(F.xxhash64("piece", "band", F.lit(seed))) for seed in range(_HASHES_PER_BAND)]
-    buckets = banded.groupBy("name", "is_probe", "band").agg(F.xxhash64(*least).alias("bucket"))
-    return buckets.drop("band")
+    parts = F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_ROW)))
+    salted = pieces.withColumn("part", F.explode(parts))
+    salted = salted.withColumn("piece", F.xxhash64("piece", "part"))
+
+    def bucket(band: int) -> Column:
+        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
+        return F.xxhash64(*(F.min(F.xxhash64("piece", F.lit(seed))) for seed in seeds))
+
+    buckets = F.array(*map(bucket, range(_BANDS_PER_ROW))).alias("buckets")
+    by_part = salted.groupBy("name", "is_probe", "part")
+    return by_part.agg(F.count("*").alias("size"), buckets).drop("part")
 
 
 def _split_by_rare_pieces(postings: DataFrame, threshold: float) -> DataFrame:
@@ -168,4 +194,4 @@ def _split_by_rare_pieces(postings: DataFrame, threshold: float) -> DataFrame:
     needed = F.count("*") - F.ceil(F.count("*") * threshold - 1e-9) + 1
     rare = counted.groupBy("name").agg(F.slice(rarest_first, 1, needed.cast("int")).alias("rare"))
     split = lookup(postings, rare, "name").withColumn("piece", F.explode("rare"))
-    return split.select("name", "is_probe", F.xxhash64("bucket", "piece").alias("bucket"))
+    return split.select("name", "is_probe", "size", F.xxhash64("bucket", "piece").alias("bucket"))

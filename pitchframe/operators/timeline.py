@@ -11,7 +11,7 @@ import json
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -19,17 +19,25 @@ from pitchframe.functions.numbers import uniform_draw
 from pitchframe.operators.relational import newest_per_key, stack
 from pitchframe.workspace import materialize_and_measure
 
-# The session setting for how many rows of one key a task should get, and its default.
+# The session setting for how many rows of one key a task should get. The default grows with the
+# cluster, as its inputs do: 20,000 rows on 8 cores, 10 million on 4,000.
 SLICE_ROWS_SETTING = "spark.pitchframe.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+_SLICE_ROWS_PER_CORE = 2_500
 # Slices grow rather than exceed this number, which bounds all that is collected or broadcast here.
 MAX_CUTS = 8192
 
+# A key is hot if it would fill this many slices.
+_HOT_SLICES = 2
 _SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
 _LEAD_IN = "_lead_in"
 
 
+def _slice_rows(spark: SparkSession) -> int:
+    default = _SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(default)))
+
+
 class Timeline:
     """The rows of each key in ascending ``order``.
 
@@ -46,9 +54,9 @@ class Timeline:
         row_count: int | None = None,
     ) -> None:
         self._keys, self._order = list(keys), list(order)
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = _slice_rows(rows.sparkSession)
         self._cuts, self._hot_keys = [], []
-        if row_count is None or row_count > slice_rows:
+        if row_count is None or row_count >= _HOT_SLICES * slice_rows:
             self._cuts, self._hot_keys = self._choose_cuts(rows, slice_rows)
         self._rows = self._count_cuts(rows, _SLICE, self._order, operator.le)
         self._partition = self._keys + [_SLICE] if self._cuts else self._keys
@@ -140,8 +148,10 @@ class Timeline:
         draw = uniform_draw(self._order[-1], seed=0)
         points = rows.select(*self._keys, *self._order).where(draw < spacing / slice_rows)
         sample = points.orderBy(draw).limit(MAX_CUTS * spacing)
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
-        chosen = sample.withColumn("_place", place).where(F.col("_place") % spacing == 0)
+        of_key = Window.partitionBy(*self._keys)
+        is_hot = F.count("*").over(of_key) >= _HOT_SLICES * spacing
+        ends_slice = F.row_number().over(of_key.orderBy(*self._order)) % spacing == 0
+        chosen = sample.withColumn("_chosen", is_hot & ends_slice).where("_chosen")
         cuts, hot_keys = chosen.agg(
             F.to_json(F.sort_array(F.collect_list(F.struct(*points.columns)))),
             F.collect_set(self._key_hash()),

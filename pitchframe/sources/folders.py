@@ -49,9 +49,9 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Leave the marker of a finished write, for writers that do not leave it themselves."""
+    """Leave the marker of a finished write, which Spark omits under some settings."""
     store, marker = _locate(spark, f"{folder}/{_SUCCESS_MARKER}")
-    store.create(marker, True).close()
+    store.createNewFile(marker)
 
 
 def create(spark: SparkSession, folder: str) -> None:

@@ -95,6 +95,7 @@ class KeyedTable:
         part = f"{batch:010d}-{kind}"
         writer = rows.sortWithinPartitions(self._keys).write.mode("overwrite")
         writer.options(**self._options).save(f"{self._folder}/{part}", self._format)
+        folders.mark_complete(self._spark, f"{self._folder}/{part}")
         return self._scan(part)
 
     def _parts(self, before: int | None = None) -> list[str]:

@@ -6,26 +6,33 @@ from pyspark.sql import functions as F
 from pitchframe.functions.csv_text import csv_fields, csv_records, fitting_types, parse_bigint
 from pitchframe.functions.dates import parse_day
 from pitchframe.functions.missing import known_text
-from pitchframe.operators.relational import computed_once
+from pitchframe.operators.relational import computed_once, spread
 from pitchframe.sources.schemas import BIGINT, DATE, SCHEMAS, TEXT
 
 VALUATION_FILE = "player_valuations.csv"
 VALUATION_COLUMNS = SCHEMAS["player_valuations"].names
 # Of two records, the one that is greater in this order arrived later.
 RECORD_ORDER = ["landed_at", "file_id", "record_no"]
+_CHUNK_RECORDS = 1000
 _PARSERS = {BIGINT: parse_bigint, DATE: parse_day, TEXT: F.col}
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """A row per CSV record with its ``fields`` and its file's ``header``, in place of ``content``.
 
-    The header is record 0, and an empty file has one row in which all three are null.
+    The header is record 0, and an empty file has one row in which all three are null. Files are
+    cut into chunks of records first, so that the fields of a large file are read by many tasks.
     """
     cut = files.withColumn("_records", csv_records("content")).drop("content")
+    last = F.greatest(F.array_size("_records") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last, F.lit(_CHUNK_RECORDS))
+    slices = F.transform(starts, lambda start: F.slice("_records", start + 1, _CHUNK_RECORDS))
     headed = cut.withColumn("header", csv_fields(F.get("_records", 0)))
-    records = headed.select("*", F.posexplode_outer("_records").alias("record_no", "_record"))
-    split = computed_once(records.drop("_records"), "fields", csv_fields("_record"))
-    return split.drop("_record")
+    chunks = headed.select("*", F.posexplode(slices).alias("_chunk_no", "_chunk")).drop("_records")
+    records = spread(chunks, "file_id", "_chunk_no").select("*", F.posexplode_outer("_chunk"))
+    numbered = records.withColumn("record_no", F.col("_chunk_no") * _CHUNK_RECORDS + F.col("pos"))
+    split = computed_once(numbered, "fields", csv_fields("col"))
+    return split.drop("_chunk_no", "_chunk", "pos", "col")
 
 
 def _csv_files(files: DataFrame) -> DataFrame:

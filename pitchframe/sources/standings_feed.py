@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pitchframe.operators.relational import computed_once, newest_per_key
+from pitchframe.operators.relational import computed_once, first_per_key, newest_per_key
 from pitchframe.sources.schemas import INT, TEXT, schema_of
 
 _HTTP_OK = 200
@@ -102,8 +102,5 @@ def table_rows(pulls: DataFrame) -> DataFrame:
 
 def team_rows(pulls: DataFrame) -> DataFrame:
     """Like :func:`table_rows`, with only the first entry of each named team in a pull."""
-    named = computed_once(pulls, "_names", F.col("entries.team.name"))
-    firsts = F.filter(
-        "entries", lambda entry, at: F.array_position("_names", entry["team"]["name"]) == at + 1
-    )
-    return table_rows(named.withColumn("entries", firsts).drop("_names")).drop("entry_no")
+    named = table_rows(pulls).where(F.col("team_name").isNotNull())
+    return first_per_key(named, ["pull_id", "team_name"], ["entry_no"])

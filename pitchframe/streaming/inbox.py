@@ -34,6 +34,7 @@ def backfill(table: DataFrame, arrival: str, folder: str, consumer: Consumer, ba
     if not folders.is_complete(spark, backlog):
         numbered = table.withColumn("delivery", batch_number(table, arrival, batches))
         numbered.write.mode("overwrite").partitionBy("delivery").parquet(backlog)
+        folders.mark_complete(spark, backlog)
     folders.create(spark, inbox)
     for number in range(batches):
         if folders.exists(spark, delivery := f"{backlog}/delivery={number}"):

@@ -143,6 +143,12 @@ def test_cross_validation_finds_the_depth_that_a_planted_rule_needs(spark):
     assert [row[:3] for row in ranking] == [(1, 3, 2), (2, 1, 2), (3, 3, 1), (4, 1, 1)]
 
 
+def test_the_grid_search_ranks_every_setting_on_awkward_matches(spark, awkward_dir):
+    grid = Grid(rounds=(1, 2), depths=(1,), learning_rates=(0.1,))
+    ranking = rows_of(models.classifier_grid_search(spark, awkward_dir, grid, folds=2))
+    assert [row[0] for row in ranking] == [1, 2] and 0 < ranking[0][4] <= ranking[1][4]
+
+
 def test_the_value_model_beats_the_mean(spark, medium_dir, reported):
     rows = models.market_value_model(spark, medium_dir).toPandas()
     _assert_a_fifth_is_held_out(rows)

@@ -80,6 +80,13 @@ def test_valuation_records_are_typed_or_quarantined_with_their_fields(spark, tmp
     ]
 
 
+def test_the_records_of_a_large_file_keep_their_numbers(spark, tmp_path):
+    content = "player_id,date\n" + "".join(f"{n},2025-01-02\n" for n in range(1, 3001))
+    files = [(1, "player_valuations.csv", datetime(2025, 2, 1), content)]
+    records = ingestion.read_valuation_files(spark, write_dataset(tmp_path, landed_files=files))
+    assert_same_rows(records.select("record_no", "player_id"), [(n, n) for n in range(1, 3001)])
+
+
 def test_every_match_ends_in_either_the_clean_or_the_quarantined_table(
     spark, awkward_dir, tmp_path, reported
 ):
