@@ -35,9 +35,9 @@ class LeagueStore:
     def refresh(self, replies: DataFrame, initial: DataFrame) -> None:
         """Overwrite the leagues that have a good pull with their newest one.
 
-        A new store also takes the other leagues from ``initial``. Spark writes the folders aside
-        and moves each into place whole, so no league is ever half written; the store counts as new
-        until a refresh has run to its end.
+        Pass all of a league's landed replies, so that a late one cannot win. A new store also takes
+        the other leagues from ``initial``, and counts as new until a refresh has run to its end.
+        Spark writes the folders aside and moves each into place whole, so none is half written.
         """
         newest = newest_good_pulls(replies, "league")
         rows = table_rows(newest).select(*_SCHEMA.names, F.lit(0).alias("file"))

@@ -8,12 +8,12 @@ fall, and without a hot key the plan is an ordinary window.
 """
 
 import json
-import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from pitchframe.functions.numbers import uniform_draw
 from pitchframe.operators.relational import newest_per_key, stack
@@ -38,6 +38,11 @@ def _slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(default)))
 
 
+def _literal_array(records: list[dict], record_type: StructType) -> Column:
+    """An array of structs that Catalyst folds into one constant."""
+    return F.from_json(F.lit(json.dumps(records)), ArrayType(record_type))
+
+
 class Timeline:
     """The rows of each key in ascending ``order``.
 
@@ -58,7 +63,7 @@ class Timeline:
         self._cuts, self._hot_keys = [], []
         if row_count is None or row_count >= _HOT_SLICES * slice_rows:
             self._cuts, self._hot_keys = self._choose_cuts(rows, slice_rows)
-        self._rows = self._count_cuts(rows, _SLICE, self._order, operator.le)
+        self._rows = self._with_slice(rows)
         self._partition = self._keys + [_SLICE] if self._cuts else self._keys
 
     @classmethod
@@ -117,20 +122,17 @@ class Timeline:
         """
         if earlier_only:
             # A time that is itself cut forms a stretch of its own, whose rows don't see each other.
-            time = self._order[:1]
-            rows = self._count_cuts(self._rows, "_before", time, operator.lt)
-            rows = self._count_cuts(rows, "_through", time, operator.le)
-            stretch = F.col("_before") + F.col("_through")
-            window = Window.partitionBy(*self._partition, "_stretch").orderBy(*time)
+            stretch = sum(self._slices_of_time())
+            window = Window.partitionBy(*self._partition, "_stretch").orderBy(self._order[0])
             frame = window.rangeBetween(Window.unboundedPreceding, -1)
         else:
-            rows, stretch = self._rows, F.col(_SLICE)
+            stretch = F.col(_SLICE)
             frame = self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = rows.withColumns({"_stretch": stretch, **amounts})
+        rows = self._rows.withColumns({"_stretch": stretch, **amounts})
         totals = rows.withColumns({name: F.zeroifnull(F.sum(name).over(frame)) for name in amounts})
         if self._cuts:
             totals = self._add_earlier_stretches(totals, rows, list(amounts))
-        return totals.drop(_SLICE, "_stretch", "_before", "_through")
+        return totals.drop(_SLICE, "_stretch")
 
     def numbered(self, name: str) -> DataFrame:
         """Number the rows of each key from 1."""
@@ -158,35 +160,49 @@ class Timeline:
         ).first()
         return json.loads(cuts), hot_keys
 
-    def _count_cuts(
-        self, rows: DataFrame, name: str, order: list[str], passed: Callable[..., Column]
-    ) -> DataFrame:
-        """Add how many cuts each hot row has passed, and 0 for all other rows.
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add how many cuts each hot row has reached, and 0 for all other rows.
 
         This is a binary search with one projection per level, so that it runs as generated code.
         """
         if not self._cuts:
-            return rows.withColumn(name, F.lit(0))
-        columns, found = self._keys + order, F.col(name)
-        level_type = ArrayType(rows.select(columns).schema)
-        rows = rows.withColumn(name, F.when(self._is_hot(), 0))
+            return rows.withColumn(_SLICE, F.lit(0))
+        columns, found = self._keys + self._order, F.col(_SLICE)
+        point_type = rows.select(columns).schema
+        rows = rows.withColumn(_SLICE, F.when(self._is_hot(), 0))
         for bit in reversed(range(len(self._cuts).bit_length())):
-            level = json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            cut = F.get(F.from_json(F.lit(level), level_type), found)
-            beyond = passed(cut, F.struct(*columns)).eqNullSafe(True)
-            rows = rows.withColumn(name, 2 * found + beyond.cast("int"))
-        return rows.fillna(0, [name])
+            level = _literal_array(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], point_type)
+            reached = (F.get(level, found) <= F.struct(*columns)).eqNullSafe(True)
+            rows = rows.withColumn(_SLICE, 2 * found + reached.cast("int"))
+        return rows.fillna(0, [_SLICE])
+
+    def _slices_of_time(self) -> tuple[Column, Column]:
+        """The first and the last slice with rows of the row's own key and time.
+
+        They differ from the row's own slice only if the cut next to it lies within that time.
+        """
+        own, columns = F.col(_SLICE), [*self._keys, self._order[0]]
+        if not self._cuts:
+            return own, own
+        spans = []
+        for at, run in groupby({name: cut.get(name) for name in columns} for cut in self._cuts):
+            count = len(list(run))
+            spans += [{"at": at, "first": len(spans), "last": len(spans) + count}] * count
+        span_type = StructType().add("at", self._rows.select(columns).schema)
+        by_cut = _literal_array(spans, span_type.add("first", "integer").add("last", "integer"))
+        below, above, here = F.get(by_cut, own - 1), F.get(by_cut, own), F.struct(*columns)
+        return (
+            F.when(below["at"] == here, below["first"]).otherwise(own),
+            F.when(above["at"] == here, above["last"]).otherwise(own),
+        )
 
     def _lead_in(
         self, depth: int, reads: Sequence[str], lanes: Sequence[str], earlier_only: bool
     ) -> DataFrame:
         """Copies of each slice's last rows, one for every later slice that can still see them."""
         carried = [*self._keys, *self._order, *lanes, *reads]
-        hot = self._rows.where(self._is_hot()).select(*carried, _SLICE)
-        if earlier_only:
-            hot = self._count_cuts(hot, "_seen_from", self._order[:1], operator.le)
-        else:
-            hot = hot.withColumn("_seen_from", F.col(_SLICE))
+        seen_from = self._slices_of_time()[1] if earlier_only else F.col(_SLICE)
+        hot = self._rows.where(self._is_hot()).withColumn("_seen_from", seen_from)
         tails = newest_per_key(hot, [_SLICE, "_seen_from", *self._keys, *lanes], self._order, depth)
         lane = Window.partitionBy(*self._keys, *lanes).orderBy(*self._order)
         pushed_out = F.lead("_seen_from", depth).over(lane)
