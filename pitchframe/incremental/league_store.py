@@ -22,8 +22,10 @@ def _folder_name() -> Column:
 def _with_file_number(tables: DataFrame) -> DataFrame:
     """Divide an outsized league among several files. A pulled table is never that large."""
     files = tables.groupBy("league").agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("files"))
-    number = F.pmod(F.xxhash64(*_SCHEMA.names), "files")
-    return lookup(tables, files, "league").select(*_SCHEMA.names, number.alias("file"))
+    # The input partition tells copies of a row apart, and is the same on every retry.
+    salted = tables.withColumn("salt", F.xxhash64(*_SCHEMA.names, F.spark_partition_id()))
+    number = F.pmod("salt", "files").alias("file")
+    return lookup(salted, files, "league").select(*_SCHEMA.names, number)
 
 
 class LeagueStore:

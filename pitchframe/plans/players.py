@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.missing import NOT_AVAILABLE
 from pitchframe.operators import cleaning, players, valuations
+from pitchframe.operators.combinations import all_combinations, shape_of_combinations
 from pitchframe.operators.market import with_report_fields
 from pitchframe.operators.players import COLLISION_PREFIXES, PLAYER_KEY, PLAYER_TABLES
 from pitchframe.operators.profiling import for_each_table, missing_values, shape
@@ -106,14 +107,14 @@ def combine_player_tables(
     landed = land_raw_tables(spark, data_dir, f"{folder}/raw", PLAYER_TABLES)
     log.info("renamed: %s", cleaning.collision_renames(landed, PLAYER_KEY, COLLISION_PREFIXES))
     tables = cleaning.prefix_collisions(landed, PLAYER_KEY, COLLISION_PREFIXES).values()
-    combined = cleaning.all_combinations(list(map(cleaning.blanks_to_null, tables)), PLAYER_KEY)
+    combined = all_combinations(list(map(cleaning.blanks_to_null, tables)), PLAYER_KEY)
     return _store_counted_csv(combined, f"{folder}/combined")
 
 
 def player_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each player table, and the shape that their combined export would have."""
     tables = {name: read_table(spark, data_dir, name) for name in PLAYER_TABLES}
-    combined = cleaning.shape_of_combinations(list(tables.values()), PLAYER_KEY)
+    combined = shape_of_combinations(list(tables.values()), PLAYER_KEY)
     return for_each_table(tables, shape).union(combined.select(F.lit("combined"), "*"))
 
 

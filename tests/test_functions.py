@@ -66,6 +66,7 @@ def test_name_tokens_drop_generic_words_even_inside_others(spark):
     cases = {
         "AFC Southby": ["southby"],
         "West End United": ["west", "end"],
+        "Kings Park Rangers": ["kings", "park", "rangers"],
         "Eastmoor & Hove Albion": ["eastmoor", "hove"],
         "Eastmoor&Hove": ["eastmoor", "hove"],
         "Velocity FC": ["velo"],

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from pitchframe.operators import cleaning
+from pitchframe.operators.combinations import all_combinations
 from pitchframe.plans import market, players
 from tests.support import frame, rows_of, write_dataset
 
@@ -34,7 +35,8 @@ def test_large_keys_are_combined_block_by_block_without_losing_copies(spark):
         for name, counts in sizes.items()
     ]
     expected = tables[0].join(tables[1], "id").join(tables[2], "id")
-    assert rows_of(cleaning.all_combinations(tables, "id", block_rows=2)) == rows_of(expected)
+    found = all_combinations(tables, "id", large_key_rows=10, block_rows=2)
+    assert rows_of(found) == rows_of(expected)
 
 
 def test_missing_values_are_spelled_out_and_unknown_columns_ignored(spark):
