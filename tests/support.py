@@ -59,7 +59,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [None if isinstance(value, float) else value for value in row]
+    exact = [float if isinstance(value, float) else value for value in row]
     return repr(exact), [round(value, 6) for value in row if isinstance(value, float)]
 
 

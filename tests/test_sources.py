@@ -49,7 +49,8 @@ def test_a_database_table_is_copied_exactly_and_must_have_its_columns(spark, awk
     with embedded_database(spark, tables) as url:
         ingestion.load_match_database(spark, "unused", str(tmp_path), database_url=url)
         with pytest.raises(ValueError, match="teams lacks the columns founded"):
-            Database(spark, url).extract("teams", ["founded"], "team_api_id", f"{tmp_path}/teams")
+            required = schema_of(founded=INT)
+            Database(spark, url).extract("teams", required, "team_api_id", f"{tmp_path}/teams")
     for name, table in tables.items():
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), table)
 
