@@ -59,6 +59,12 @@ class _GameModel:
         no_record = F.lit(None).cast("double")
         return self.host_strength(no_record, traits), self.visitor_strength(no_record, traits)
 
+    def given_record(self, host: Column, visitor: Column) -> Odds:
+        """The odds for two sides' traits, in a row that holds their head-to-head record."""
+        shares = outcome_shares()
+        at_home = self.host_strength(shares.home_win, host)
+        return self.odds(at_home, self.visitor_strength(shares.away_win, visitor))
+
 
 def _expected_results(
     kinds: DataFrame, records: DataFrame, model: _GameModel, played: DataFrame | None = None
@@ -136,6 +142,7 @@ def _pairings_with_record(kinds: DataFrame, records: DataFrame) -> DataFrame:
 def _corrections(
     kinds: DataFrame, records: DataFrame, model: _GameModel, played: DataFrame | None
 ) -> DataFrame:
+    """What each pairing with a record changes for both sides, against their being strangers."""
     pairings = _pairings_with_record(kinds, records)
     is_open = F.lit(1)
     if played is not None:
@@ -143,15 +150,12 @@ def _corrections(
         pairings = lookup(pairings, marks, ["league", "home_club", "away_club"])
         is_open = F.col("played").isNull().cast("int")
 
-    host, visitor, shares = F.col("host"), F.col("visitor"), outcome_shares()
+    host, visitor = F.col("host"), F.col("visitor")
     assumed = model.odds(
         model.strengths_as_stranger(host["traits"])[0],
         model.strengths_as_stranger(visitor["traits"])[1],
     )
-    actual = model.odds(
-        model.host_strength(shares.home_win, host["traits"]),
-        model.visitor_strength(shares.away_win, visitor["traits"]),
-    )
+    actual = model.given_record(host["traits"], visitor["traits"])
     change = Odds(*(is_open * now - before for now, before in zip(actual, assumed, strict=True)))
     changes = pairings.select(
         "league", "host", "visitor", (is_open - 1).alias("games"), *change.columns()
@@ -175,34 +179,32 @@ def _by_clubs(rows: DataFrame, home: str, away: str) -> DataFrame:
     return rows.withColumnsRenamed({home: "home_club", away: "away_club"})
 
 
-def full_season(entrants: DataFrame, book: OddsBook) -> DataFrame:
-    """The expected, ranked table of a season played from zero at the bounded odds.
-
-    ``entrants`` has a row per ``league`` and ``team_name``, with the ``resolved_name`` that the
-    book knows the team by and its ``form_factor``.
-    """
-    model = _GameModel(
+def _bounded_odds(formula: OddsFormula) -> _GameModel:
+    return _GameModel(
         lambda share, team: bounded_home_chance(
-            raw_home_chance(share, team["form"], book.formula), team["factor"]
+            raw_home_chance(share, team["form"], formula), team["factor"]
         ),
         lambda share, team: bounded_away_chance(
-            raw_away_chance(share, team["form"], book.formula), team["factor"]
+            raw_away_chance(share, team["form"], formula), team["factor"]
         ),
         with_bounded_draw,
     )
+
+
+def _with_traits(entrants: DataFrame, book: OddsBook) -> DataFrame:
+    """Per league and team name, the ``club`` and the ``traits`` that the bounded odds need."""
     # All lower factors give the same lowest chances; merging them keeps the tallies short.
     factor = F.greatest("form_factor", F.lit(-1 - HOME_FACTOR_BONUS))
-    teams = materialize(
-        lookup(entrants, book.forms.toDF("resolved_name", "form"), "resolved_name").select(
-            "league",
-            "team_name",
-            F.col("resolved_name").alias("club"),
-            F.struct(F.zeroifnull("form").alias("form"), factor.alias("factor")).alias("traits"),
-        )
+    return lookup(entrants, book.forms.toDF("resolved_name", "form"), "resolved_name").select(
+        "league",
+        "team_name",
+        F.col("resolved_name").alias("club"),
+        F.struct(F.zeroifnull("form").alias("form"), factor.alias("factor")).alias("traits"),
     )
-    kinds = teams.groupBy(*_KIND).agg(F.count("*").alias("teams"))
-    expected = _expected_results(kinds, _by_clubs(book.records, *SIDE_NAMES), model)
 
+
+def _ranked_table(expected: DataFrame) -> DataFrame:
+    """A league table from each team's ``games`` and expected ``wins`` and ``draws``."""
     wins, draws, goals = F.col("wins"), F.col("draws"), expected_goals()
     losses = F.col("games") - wins - draws
     figures = {
@@ -214,15 +216,44 @@ def full_season(entrants: DataFrame, book: OddsBook) -> DataFrame:
         "goals_against": wins * goals.loser + draws * goals.draw + losses * goals.winner,
         "points": points_from(),
     }
-    table = lookup(teams, expected, _KIND).select(
-        "league", "team_name", *(figure.alias(name) for name, figure in figures.items())
-    )
+    table = expected.withColumns(figures).select("league", "team_name", *figures)
     goal_diff = F.col("goals_for") - F.col("goals_against")
     merits = [settled("points", _RANK_DECIMALS), settled(goal_diff, _RANK_DECIMALS)]
     ranked = with_position(table, ["league"], merits, "team_name")
     return ranked.select("league", "team_name", F.col("position").cast("int"), *figures)
 
 
+def full_season(entrants: DataFrame, book: OddsBook) -> DataFrame:
+    """The expected, ranked table of a season played from zero at the bounded odds.
+
+    ``entrants`` has a row per ``league`` and ``team_name``, with the ``resolved_name`` that the
+    book knows the team by and its ``form_factor``.
+    """
+    teams = materialize(_with_traits(entrants, book))
+    kinds = teams.groupBy(*_KIND).agg(F.count("*").alias("teams"))
+    records = _by_clubs(book.records, *SIDE_NAMES)
+    expected = _expected_results(kinds, records, _bounded_odds(book.formula))
+    return _ranked_table(lookup(teams, expected, _KIND))
+
+
+def scheduled_season(entrants: DataFrame, book: OddsBook, schedule: DataFrame) -> DataFrame:
+    """Like :func:`full_season`, for just the games (``home_team``, ``away_team``) of a schedule."""
+    teams, games = materialize(_with_traits(entrants, book)), schedule
+    for side in ("home", "away"):
+        named = teams.toDF("league", f"{side}_team", f"{side}_club", f"{side}_traits")
+        games = lookup(games, named, ["league", f"{side}_team"], "inner")
+    games = lookup(games, _by_clubs(book.records, *SIDE_NAMES), ["home_club", "away_club"])
+    odds = _bounded_odds(book.formula).given_record(F.col("home_traits"), F.col("away_traits"))
+    win_chances = F.create_map("home_team", "home_win", "away_team", "away_win")
+    expected = (
+        games.select("league", "home_team", "away_team", *odds.columns())
+        .select("league", "draw", F.explode(win_chances).alias("team_name", "win"))
+        .groupBy("league", "team_name")
+        .agg(F.count("*").alias("games"), F.sum("win").alias("wins"), F.sum("draw").alias("draws"))
+    )
+    return _ranked_table(teams.join(expected, ["league", "team_name"], "left").fillna(0))
+
+
 def rest_of_season(
     matches: DataFrame, season: str, formula: OddsFormula = DEFAULT_FORMULA
 ) -> DataFrame:

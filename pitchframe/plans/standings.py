@@ -8,10 +8,9 @@ from pitchframe.operators.form import form_by_team
 from pitchframe.operators.league_tables import form_factors
 from pitchframe.operators.matches import latest_entries, season_matches
 from pitchframe.operators.names import distinct_names, resolve_names
-from pitchframe.operators.odds import OddsBook
 from pitchframe.operators.relational import lookup
 from pitchframe.operators.schedule import SEASON_ROUNDS, round_robin
-from pitchframe.plans.inputs import read_matches
+from pitchframe.plans.inputs import read_matches, read_odds_book
 from pitchframe.settings import CURRENT_SEASON
 from pitchframe.sources.tables import read_table, read_tables, store_tables
 from pitchframe.workspace import materialize, output_folder, run_together
@@ -50,13 +49,8 @@ def round_robin_schedule(
     return round_robin(read_table(spark, data_dir, "league_tables"), rounds)
 
 
-def project_standings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Project every league's table for a full season from zero, as expected results.
-
-    Writes the ranked ``projected_tables``, and the ``unmapped_teams`` that had to be left out.
-    """
+def _listed_teams_and_book(spark: SparkSession, data_dir: str) -> list:
+    """The provider's teams with form factor and ``resolved_name`` (or null), and the odds book."""
     tables, aliases, teams = read_tables(spark, data_dir, "league_tables", "team_aliases", "teams")
 
     def listed_teams() -> DataFrame:
@@ -64,8 +58,17 @@ def project_standings(
         resolved = resolved.select(F.col("name").alias("team_name"), "resolved_name")
         return materialize(lookup(form_factors(tables), resolved, "team_name"))
 
-    book = OddsBook.from_history(read_matches(spark, data_dir), teams, aliases)
-    listed, book = run_together(spark, listed_teams, book.materialized)
+    return run_together(spark, listed_teams, lambda: read_odds_book(spark, data_dir).materialized())
+
+
+def project_standings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Project every league's table for a full season from zero, as expected results.
+
+    Writes the ranked ``projected_tables``, and the ``unmapped_teams`` that had to be left out.
+    """
+    listed, book = _listed_teams_and_book(spark, data_dir)
     mapped = F.col("resolved_name").isNotNull()
     return store_tables(
         output_folder(spark, output_dir),
@@ -74,6 +77,15 @@ def project_standings(
     )["projected_tables"]
 
 
+def project_scheduled_standings(
+    spark: SparkSession, data_dir: str, rounds: int = SEASON_ROUNDS
+) -> DataFrame:
+    """Project every league's table after a chosen number of matchdays of a round robin."""
+    listed, book = _listed_teams_and_book(spark, data_dir)
+    entrants = listed.dropna(subset="resolved_name")
+    return projection.scheduled_season(entrants, book, round_robin(entrants, rounds))
+
+
 def rest_of_season_projection(
     spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
 ) -> DataFrame:

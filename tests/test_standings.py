@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchframe.plans import standings
-from tests.support import rows_of, write_dataset
+from tests.support import assert_same_rows, rows_of, write_dataset
 
 
 def _entry(match_id, *teams_and_goals):
@@ -33,3 +34,12 @@ def test_a_projected_league_balances_and_lists_the_teams_left_out(spark, awkward
         assert list(table.points) == pytest.approx(list(3 * table.wins + table.draws))
     left_out = {row.team_name for row in spark.read.parquet(f"{tmp_path}/unmapped_teams").collect()}
     assert "Nowhere" in left_out and not left_out & set(projected.team_name)
+
+
+def test_two_whole_cycles_of_a_schedule_are_a_full_season(spark, awkward_dir):
+    full = standings.project_standings(spark, awkward_dir)
+    size, league = max((size, league) for league, size in full.groupBy("league").count().collect())
+    rounds = 2 * (size - 1 + size % 2)
+    scheduled = standings.project_scheduled_standings(spark, awkward_dir, rounds)
+    compared = F.col("league").isin(league, "Lone")
+    assert_same_rows(scheduled.where(compared), full.where(compared))
