@@ -4,7 +4,7 @@ The trees see only how a URL is spelled, and how URLs with its suffixes were lab
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -23,6 +23,8 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SUFFIXES = ("top_level", "domain", "extension")
 # A suffix's share of blocked URLs starts from the overall share, as if seen so often.
 _PRIOR_WEIGHT = 10
+# A training row sees the suffix statistics of the other folds only, or they would give its label away.
+_FOLDS = 5
 _TRAINING_ROWS_PER_TASK = 25_000
 
 
@@ -122,15 +124,39 @@ def _describe(pages: DataFrame) -> DataFrame:
     return parts.withColumns(lexical_features() | named).drop("url", "host", "path")
 
 
-def _with_features(described: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
+def _fold() -> Column:
+    return F.pmod(F.hash("row.url"), F.lit(_FOLDS))
+
+
+def _suffix_statistics(labelled: DataFrame) -> DataFrame:
+    """Per ``kind`` and ``suffix``, its ``urls`` and the ``blocked`` among them, fold by fold."""
+    in_fold = [F.col("fold") == fold for fold in range(_FOLDS)]
+    return (
+        _describe(labelled)
+        .select("row.blocked", _fold().alias("fold"), *_SUFFIXES)
+        .unpivot(["blocked", "fold"], list(_SUFFIXES), "kind", "suffix")
+        .groupBy("kind", "suffix")
+        .agg(
+            F.array(*map(F.count_if, in_fold)).alias("urls"),
+            F.array(*(F.count_if(one & F.col("blocked")) for one in in_fold)).alias("blocked"),
+        )
+    )
+
+
+def _with_features(described: DataFrame, model: UrlModel, training: bool = False) -> DataFrame:
+    def total(by_fold: str) -> Column:
+        counts = F.col(by_fold)
+        own = F.get(counts, _fold()) if training else 0
+        return F.zeroifnull(sum(counts[fold] for fold in range(_FOLDS)) - own)
+
+    share = (total("blocked") + _PRIOR_WEIGHT * model.blocked_share) / (total("urls") + _PRIOR_WEIGHT)
     for kind in _SUFFIXES:
-        seen = suffixes.where(F.col("kind") == kind).drop("kind").withColumnRenamed("suffix", kind)
-        urls, blocked = F.zeroifnull("urls"), F.zeroifnull("blocked")
-        statistics = {
-            f"{kind}_urls": urls,
-            f"{kind}_blocked": (blocked + _PRIOR_WEIGHT * blocked_share) / (urls + _PRIOR_WEIGHT),
-        }
-        described = lookup(described, seen, kind).withColumns(statistics).drop(kind, "urls", "blocked")
+        seen = model.suffixes.where(F.col("kind") == kind).drop("kind")
+        described = (
+            lookup(described, seen.withColumnRenamed("suffix", kind), kind)
+            .withColumns({f"{kind}_urls": total("urls"), f"{kind}_blocked": share})
+            .drop(kind, "urls", "blocked")
+        )
     assembler = VectorAssembler(inputCols=described.drop("row").columns, outputCol="features")
     return assembler.transform(described).select("row", "features")
 
@@ -149,25 +175,18 @@ def fit_url_model(
     """
     labelled = stored(labelled.select("url", "blocked").dropna(subset="blocked"))
     total, blocked = labelled.agg(F.count("*"), F.count_if("blocked")).first()
-    share = blocked / total if total else 0.0
-    suffixes = stored(
-        _describe(labelled)
-        .select("row.blocked", *_SUFFIXES)
-        .unpivot("blocked", list(_SUFFIXES), "kind", "suffix")
-        .groupBy("kind", "suffix")
-        .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
-    )
+    model = UrlModel(None, stored(_suffix_statistics(labelled)), blocked / max(total, 1))
     if blocked in (0, total):
-        return UrlModel(None, suffixes, share)
+        return model
 
     distinct, draw = stored(labelled.distinct()), uniform_draw("url", seed)
     thinned = distinct.where(draw < 2 * max_training_rows / distinct.count())
     sample = thinned.orderBy(draw, "blocked").limit(max_training_rows)
-    examples = _with_features(_describe(sample), suffixes, share)
+    examples = _with_features(_describe(sample), model, training=True)
     examples = stored(examples.select("features", F.col("row.blocked").cast("double").alias("label")))
     tasks = min(total, max_training_rows) // _TRAINING_ROWS_PER_TASK + 1
     booster = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed)
-    return UrlModel(booster.fit(examples.repartition(tasks)), suffixes, share)
+    return replace(model, trees=booster.fit(examples.repartition(tasks)))
 
 
 def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
@@ -175,7 +194,7 @@ def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
     if model.trees is None:
         return pages.withColumn("block_score", F.lit(model.blocked_share))
     described = _describe(pages.drop("block_score"))
-    scored = model.trees.transform(_with_features(described, model.suffixes, model.blocked_share))
+    scored = model.trees.transform(_with_features(described, model))
     return scored.select("row.*", vector_to_array("probability")[1].alias("block_score"))
 
 
