@@ -1,17 +1,19 @@
 """DataFrame helpers that the operators of this package share."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchframe.llm.arrays import binary_array, raw_bytes
+from pitchframe.functions.columns import quoted
+from pitchframe.llm.arrays import binary_array, in_slices, raw_bytes
 from pitchframe.operators.relational import shuffle_partitions
 
 _LANES_PER_PARTITION = 8
 _STRIPES = 64
+_BYTES_AT_ONCE = 4 << 20
 
 
 def row_key(*content: str) -> Column:
@@ -44,6 +46,28 @@ def under_plain_names(docs: DataFrame, operator: Callable[[DataFrame], DataFrame
     return operator(docs.toDF(*plain)).select(plain).toDF(*docs.columns)
 
 
+def with_computed(
+    rows: DataFrame, source: str, added: Mapping[str, str], compute: Callable[[pa.Array], Iterable]
+) -> DataFrame:
+    """Append the columns ``added``, by name and type, that ``compute`` derives from one column.
+
+    It is given a few megabytes at a time. Columns with the added names are dropped.
+    """
+    kept = rows.drop(*added).columns
+    carried = list(dict.fromkeys([*kept, source]))
+    # Arrow functions cannot be given columns whose names need quoting.
+    numbered = rows.select([F.col(quoted(name)).alias(f"c{at}") for at, name in enumerate(carried)])
+    blanks = [F.lit(None).cast(kind).alias(f"new{at}") for at, kind in enumerate(added.values())]
+    schema = numbered.select(*numbered.columns[: len(kept)], *blanks).schema
+    names, read = schema.names, f"c{carried.index(source)}"
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, read, _BYTES_AT_ONCE):
+            yield pa.record_batch([*batch.columns[: len(kept)], *compute(batch[read])], names=names)
+
+    return numbered.mapInArrow(apply, schema).toDF(*kept, *added)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, even if a lambda refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -78,7 +78,7 @@ def encode_documents(
     """Every document's SentencePiece ids, and whether they decode to its text."""
     proto = read_vocabulary("piece_bpe_32k.model", tokenizer_dir)
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    encoded = sentence_pieces.encode_and_check(docs, proto).select("doc_id", "encoding.*")
+    encoded = sentence_pieces.encode_and_check(docs, proto).drop("text")
     return encoded.withColumn("n_tokens", F.array_size("ids"))
 
 

@@ -7,7 +7,7 @@ spellings need not share one centroid. A text too far from the nearest centroid
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.numbers import uniform_draw
 from pitchframe.llm.arrays import in_slices, opens_run
-from pitchframe.llm.frames import count_cells, once_per_worker, under_plain_names
+from pitchframe.llm.frames import count_cells, once_per_worker, under_plain_names, with_computed
 from pitchframe.operators.relational import first_per_key
 
 UNDETERMINED = "und"
@@ -34,14 +34,16 @@ _TEXT_BYTES_AT_ONCE = 4 << 20
 class LanguageSettings:
     """``sample_per_language`` bounds the texts that are clustered. All else is learned from all.
 
-    A text is rejected below ``min_closeness`` times the mean cosine of training texts of its
-    language and length. Short texts are far from every centroid, and must not suffer for it.
+    A text is rejected if its cosine is under ``min_closeness`` times the mean of training texts of
+    its language and length, and also ``deviations`` standard deviations under that mean. Short
+    texts lie far from every centroid and scatter widely, and must not suffer for it.
     """
 
     hash_bits: int = 15
     centroids_per_language: int = 4
     sample_per_language: int = 1000
     min_closeness: float = 0.5
+    deviations: float = 5.0
     seed: int = 0
 
 
@@ -98,24 +100,23 @@ def spherical_kmeans(vectors: list[tuple], dimensions: int, clusters: int) -> np
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``centroids`` (one column each) with their ``languages``, and what is usual near them.
+    """The ``centroids``, one column each, with their ``languages``.
 
-    ``usual[centroid, band]`` is the mean cosine of its language's texts of about 2 ** band letters.
+    ``least_cosines[centroid, band]`` is where rejection begins for about ``2 ** band`` letters.
     """
 
-    settings: LanguageSettings
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    usual: np.ndarray
+    least_cosines: np.ndarray
 
 
 class _Classifier:
     """A model's arrays inside a worker."""
 
     def __init__(self, parts: tuple) -> None:
-        hash_bits, self._idf, self._languages, self._centroids, self._least_cosine = parts
-        self._grams = _Grams(hash_bits)
+        self._idf, self._languages, self._centroids, self._least_cosines = parts
+        self._grams = _Grams(len(self._idf).bit_length() - 1)
 
     def __call__(self, text: str | None) -> tuple[str, float, int, bool]:
         cells, counts, letters = self._grams(text)
@@ -124,7 +125,7 @@ class _Classifier:
         cosines = _unit_weights(cells, counts, self._idf) @ self._centroids.take(cells, axis=0)
         nearest = cosines.argmax()
         cosine = min(float(cosines[nearest]), 1.0)
-        rejected = cosine < self._least_cosine[nearest, int(letters).bit_length() - 1]
+        rejected = cosine < self._least_cosines[nearest, int(letters).bit_length() - 1]
         return self._languages[nearest], cosine, letters, bool(rejected)
 
 
@@ -137,19 +138,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     added = {"lang_pred": "string", "score": "double", "n_letters": "long", "rejected": "boolean"}
     types = [pa.string(), pa.float64(), pa.int64(), pa.bool_()]
-    least_cosine = model.settings.min_closeness * model.usual
-    parts = (model.settings.hash_bits, model.idf, model.languages, model.centroids, least_cosine)
+    parts = (model.idf, model.languages, model.centroids, model.least_cosines)
     classifier = once_per_worker(docs.sparkSession, _Classifier, parts)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", _TEXT_BYTES_AT_ONCE):
-            verdicts = zip(*map(classifier(), _texts(batch["text"])), strict=True)
-            columns = [*batch.columns, *map(pa.array, verdicts, types)]
-            yield pa.record_batch(columns, names=[*batch.column_names, *added])
+    def predict(texts: pa.Array) -> Iterator[pa.Array]:
+        return map(pa.array, zip(*map(classifier(), _texts(texts)), strict=True), types)
 
-    docs = docs.drop(*added)
-    blanks = {name: F.lit(None).cast(kind) for name, kind in added.items()}
-    return docs.mapInArrow(predict, docs.withColumns(blanks).schema)
+    return with_computed(docs, "text", added, predict)
 
 
 def drop_unrecognized(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -186,8 +181,8 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
         centroids.append(np.frombuffer(raw, np.float32).reshape(-1, dimensions))
         languages += [lang] * len(centroids[-1])
     centroids = np.ascontiguousarray(np.concatenate(centroids).T)
-    lenient = LanguageModel(settings, idf, languages, centroids, np.zeros((len(languages), _LENGTH_BANDS)))
-    return LanguageModel(settings, idf, languages, centroids, _usual_cosines(labelled, lenient))
+    lenient = LanguageModel(idf, languages, centroids, np.zeros((len(languages), _LENGTH_BANDS)))
+    return replace(lenient, least_cosines=_least_cosines(labelled, lenient, settings))
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], settings: LanguageSettings) -> DataFrame:
@@ -205,13 +200,17 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], settings: LanguageSettin
     return first_per_key(thinned, ["lang"], ["draw"], settings.sample_per_language)
 
 
-def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
-    """Mean cosines of all rightly recognized training texts, interpolated for unseen lengths."""
+def _least_cosines(
+    labelled: DataFrame, model: LanguageModel, settings: LanguageSettings
+) -> np.ndarray:
+    """The limits that all rightly recognized training texts give, interpolated for other lengths."""
     recognized = predict_languages(labelled, model).where(F.col("lang") == F.col("lang_pred"))
-    band = F.length(F.bin("n_letters")) - 1
-    means = sorted(recognized.groupBy("lang", band).avg("score").collect())
-    usual = np.zeros((len(model.languages), _LENGTH_BANDS))
-    for centroid, language in enumerate(model.languages):
-        if seen := [(band, mean) for lang, band, mean in means if lang == language]:
-            usual[centroid] = np.interp(np.arange(_LENGTH_BANDS), *zip(*seen, strict=True))
-    return usual
+    mean, deviation = F.avg("score"), F.stddev("score")
+    limit = F.least(settings.min_closeness * mean, mean - settings.deviations * deviation)
+    by_band = recognized.groupBy("lang", F.length(F.bin("n_letters")) - 1).agg(limit)
+    seen = {language: {0: 0.0} for language in model.languages}
+    for language, band, least in sorted(by_band.collect()):
+        seen[language][band] = least
+    bands = np.arange(_LENGTH_BANDS)
+    rows = [np.interp(bands, [*seen[name]], [*seen[name].values()]) for name in model.languages]
+    return np.reshape(rows, (-1, _LENGTH_BANDS))

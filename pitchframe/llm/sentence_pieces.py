@@ -6,24 +6,20 @@ position and relaxed from left to right, for all words at once. An edge is passa
 leave it next to the piece before it, so the one path that survives has the library's own ids.
 """
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pitchframe.llm.arrays import binary_array, in_slices, offsets_of, raw_bytes
-from pitchframe.llm.frames import once_per_worker
+from pitchframe.llm.frames import once_per_worker, with_computed
 from pitchframe.llm.piece_lattice import MergeOrder, SuffixArray
 from pitchframe.llm.segments import SegmentCache
 
 SPACE_MARK = "▁"
 # A model must treat this text as we do, which shows that it is of the supported kind.
 _PROBE = " The  ﬁnest\tunder-12s won 3:0, étonnamment! \U0001f9a4\n"
-_BYTES_AT_ONCE = 4 << 20
 _LATTICE_BYTES_AT_ONCE = 1 << 19
 
 
@@ -131,45 +127,31 @@ class PieceModel:
         return arriving
 
 
-def _with_converted(
-    docs: DataFrame, proto: bytes, convert: Callable, source: str, into: str, kind: str
-) -> DataFrame:
-    model = once_per_worker(docs.sparkSession, PieceModel, proto)
-    schema = docs.withColumn(into, F.lit(None).cast(kind)).schema
-    names = schema.names
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, source, _BYTES_AT_ONCE):
-            converted = convert(model(), batch[source])
-            columns = [converted if name == into else batch[name] for name in names]
-            yield pa.record_batch(columns, names=names)
-
-    return docs.mapInArrow(apply, schema)
-
-
-def encode_pieces(docs: DataFrame, proto: bytes, text: str = "text", into: str = "ids") -> DataFrame:
-    """Add, or replace, a column with the ids of each whole text under the model file ``proto``.
+def encode_pieces(docs: DataFrame, proto: bytes) -> DataFrame:
+    """Add, or replace, ``ids``: the pieces of each whole ``text`` under the model file ``proto``.
 
     Every row comes back. Null gives null, and the empty text no ids.
     """
-    return _with_converted(docs, proto, PieceModel.encode, text, into, "array<int>")
+    model = once_per_worker(docs.sparkSession, PieceModel, proto)
+    return with_computed(docs, "text", {"ids": "array<int>"}, lambda texts: [model().encode(texts)])
 
 
-def decode_pieces(docs: DataFrame, proto: bytes, ids: str = "ids", into: str = "text") -> DataFrame:
-    """Add, or replace, a column with the text that the ids spell; null for null.
+def decode_pieces(docs: DataFrame, proto: bytes, into: str = "text") -> DataFrame:
+    """Add, or replace, a column with the text that ``ids`` spell; null for null.
 
     This undoes :func:`encode_pieces`, except that the model's own space mark comes back as a space.
     """
-    return _with_converted(docs, proto, PieceModel.decode, ids, into, "string")
+    model = once_per_worker(docs.sparkSession, PieceModel, proto)
+    return with_computed(docs, "ids", {into: "string"}, lambda ids: [model().decode(ids)])
 
 
-def encode_and_check(docs: DataFrame, proto: bytes, into: str = "encoding") -> DataFrame:
-    """Add a struct of each text's ``ids`` and whether decoding them ``round_trips``, in one pass."""
+def encode_and_check(docs: DataFrame, proto: bytes) -> DataFrame:
+    """Like :func:`encode_pieces`, with whether decoding ``round_trips``, in the same pass."""
+    model = once_per_worker(docs.sparkSession, PieceModel, proto)
 
-    def there_and_back(model: PieceModel, texts: pa.Array) -> pa.Array:
-        ids = model.encode(texts)
-        same = pc.equal(model.decode(ids), texts).fill_null(True)
-        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trips"])
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = model().encode(texts)
+        return [ids, pc.equal(model().decode(ids), texts).fill_null(True)]
 
-    kind = "struct<ids: array<int>, round_trips: boolean>"
-    return _with_converted(docs, proto, there_and_back, "text", into, kind)
+    added = {"ids": "array<int>", "round_trips": "boolean"}
+    return with_computed(docs, "text", added, there_and_back)
