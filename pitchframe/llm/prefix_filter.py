@@ -128,6 +128,7 @@ def split_off_copies(entries: np.ndarray, threshold: Fraction) -> tuple[np.ndarr
     is_first = opens_run(identity[shared])
     later, originals = shared[~is_first], shared[is_first][np.cumsum(is_first)[~is_first] - 1]
     once = entries["reach"][later] == _reach(entries["size"][later], 0, threshold)
+    once &= entries[list(ADDRESS)][later] != entries[list(ADDRESS)][originals]
     kept = np.delete(np.arange(len(entries)), later)
     return entries.take(kept), entries.take(later[once]), entries.take(originals[once])
 
