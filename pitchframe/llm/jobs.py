@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, with the settings used in production."""
+"""Each operator applied to a whole table of a corpus folder, with production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,9 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return packing.assign_slots(digested, SEQUENCE_TOKENS)
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into as few sequences of 2,048 tokens as best fit finds."""
     return packing_manifest(read_corpus(spark, data_dir), tokenizer_dir)
 

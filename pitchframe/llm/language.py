@@ -84,7 +84,7 @@ def _texts(column: pa.Array) -> Iterator[str | None]:
 
 
 def spherical_kmeans(vectors: list[tuple], dimensions: int, clusters: int) -> np.ndarray:
-    """Unit centroids of sparse unit vectors, given as cells and weights, starting from the first."""
+    """Unit centroids of sparse unit vectors, given as cells and weights; the first are seeds."""
     members = {cluster: [vector] for cluster, vector in enumerate(vectors[:clusters])}
     for _ in range(_KMEANS_STEPS):
         centroids = np.zeros((dimensions, len(members)), np.float32)
@@ -149,10 +149,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def drop_unrecognized(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows that :func:`predict_languages` does not reject, unchanged."""
-    return under_plain_names(docs, lambda rows: predict_languages(rows, model).where("NOT rejected"))
+    return under_plain_names(
+        docs, lambda rows: predict_languages(rows, model).where("NOT rejected")
+    )
 
 
-def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, settings: LanguageSettings = LanguageSettings()
+) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", "text")
@@ -176,8 +180,9 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
         return pa.table({"lang": sample["lang"][:1], "centroids": [centroids.tobytes()]})
 
     samples = _sample(labelled, sizes, settings).groupBy("lang")
+    clustered = samples.applyInArrow(cluster, "lang string, centroids binary")
     languages, centroids = [], [np.empty((0, dimensions), np.float32)]
-    for lang, raw in sorted(samples.applyInArrow(cluster, "lang string, centroids binary").collect()):
+    for lang, raw in sorted(clustered.collect()):
         centroids.append(np.frombuffer(raw, np.float32).reshape(-1, dimensions))
         languages += [lang] * len(centroids[-1])
     centroids = np.ascontiguousarray(np.concatenate(centroids).T)
@@ -203,7 +208,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], settings: LanguageSettin
 def _least_cosines(
     labelled: DataFrame, model: LanguageModel, settings: LanguageSettings
 ) -> np.ndarray:
-    """The limits that all rightly recognized training texts give, interpolated for other lengths."""
+    """The limits that all rightly recognized training texts give, interpolated over lengths."""
     recognized = predict_languages(labelled, model).where(F.col("lang") == F.col("lang_pred"))
     mean, deviation = F.avg("score"), F.stddev("score")
     limit = F.least(settings.min_closeness * mean, mean - settings.deviations * deviation)

@@ -150,7 +150,8 @@ def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     divided = members.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return components
-    labelled = lookup(divided, components, "node").withColumn("label", F.coalesce("component", "node"))
+    label = F.coalesce("component", "node")
+    labelled = lookup(divided, components, "node").withColumn("label", label)
     across = _links(_visits(stored(labelled), likeness), contents, likeness)
     if across.isEmpty():
         return components
@@ -163,13 +164,18 @@ def _visits(members: DataFrame, likeness: Likeness) -> DataFrame:
     main = sizes.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
     outsiders = stored(lookup(members, main, ["pivot", "label"], "left_anti"))
     parties = outsiders.groupBy("pivot").agg(_blocks_needed(likeness).alias("parties"))
-    hosts = lookup(members, parties, "pivot", "inner").withColumn("party", F.explode(_below("parties")))
+    hosts = (
+        lookup(members, parties, "pivot", "inner")
+        .withColumn("party", F.explode(_below("parties")))
+        .withColumn("visitor", F.lit(False))
+    )
     visitors = (
         lookup(outsiders, parties, "pivot")
         .withColumn("party", F.pmod(F.xxhash64("node"), F.col("parties")))
         .withColumn("block", F.explode(_below("blocks")))
+        .withColumn("visitor", F.lit(True))
     )
-    return stack([hosts.withColumn("visitor", F.lit(False)), visitors.withColumn("visitor", F.lit(True))])
+    return stack([hosts, visitors])
 
 
 def _leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -180,7 +186,8 @@ def _leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     distinct_sets = first_per_key(sketches.where(F.col("size") > 0), ["digest"], ["key"])
     nodes = stored(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
 
-    grouped = lookup(nodes.select("node", "digest", "key"), _components(texts, nodes, likeness), "node")
+    components = _components(texts, nodes, likeness)
+    grouped = lookup(nodes.select("node", "digest", "key"), components, "node")
     grouped = stored(grouped.withColumn("component", F.coalesce("component", "node")))
     leaders = grouped.groupBy("component").agg(F.min("key").alias("leader"))
     by_digest = lookup(grouped, leaders, "component").select("digest", "leader")

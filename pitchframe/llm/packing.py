@@ -47,7 +47,7 @@ class _OpenRun(NamedTuple):
 def cut_into_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut only what exceeds ``capacity`` tokens.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit).
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian u32).
     Every piece but a document's first is full. A null or empty text is the end id alone, every copy
     of a repeated row gives its own pieces, and other columns are ignored.
     """

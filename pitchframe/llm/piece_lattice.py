@@ -42,7 +42,7 @@ class SuffixArray:
         return packed
 
     def ranges(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Binary-search rows of symbols, padded with 0: the first slot and the number of matches."""
+        """Binary-search rows of symbols, padded with 0: the first slot and the match count."""
         lengths = np.count_nonzero(patterns, axis=1)
         first, count = np.zeros((2, len(patterns)), np.int64)
         active = np.flatnonzero(lengths)
@@ -118,11 +118,12 @@ class MergeOrder:
             border = self._tails[left, left_step] * self._size + self._heads[right, right_step]
             at = self._joins.searchsorted(border)
             across = np.where(self._joins[at] == border, self._join_scores[at], -np.inf)
-            in_left, in_right = self._next_scores[left, left_step], self._next_scores[right, right_step]
+            in_left = self._next_scores[left, left_step]
+            in_right = self._next_scores[right, right_step]
             crosses = (across > in_left) & (across >= in_right)
             allowed[open_pairs[crosses]] = False
             going = ~crosses & (np.maximum(in_left, in_right) > -np.inf)
-            left_first = in_left >= in_right
-            left_step, right_step = (left_step + left_first)[going], (right_step + ~left_first)[going]
+            left_step = (left_step + (in_left >= in_right))[going]
+            right_step = (right_step + (in_left < in_right))[going]
             open_pairs, left, right = open_pairs[going], left[going], right[going]
         return allowed[back]

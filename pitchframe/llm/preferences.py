@@ -91,6 +91,7 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
 
 def _without_nulls(turns: Column) -> Column:
     def filled(turn: Column) -> Column:
-        return F.struct(*(F.coalesce(turn[part], F.lit("")).alias(part) for part in ("role", "text")))
+        parts = (F.coalesce(turn[part], F.lit("")).alias(part) for part in ("role", "text"))
+        return F.struct(*parts)
 
     return F.coalesce(F.transform(turns, filled), F.array().cast(_TURNS))

@@ -41,7 +41,7 @@ def _by_dimension(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 
 class _Columns:
-    """Vectors in blocks of dimensions. ``mass[b]`` is their norm over block b and those after it."""
+    """Vectors in blocks of dimensions. ``mass[b]`` is their norm from block b onwards."""
 
     def __init__(self, columns: np.ndarray, exact_type: type) -> None:
         self.whole = columns.astype(exact_type)
@@ -100,12 +100,12 @@ def _search_tile(asked: pa.Table, held: pa.Table, k: int) -> Iterator[np.ndarray
     # Doubles hold integers exactly up to 2 ** 53; beyond that, Python's integers take over.
     exact_type = float if largest_score < 2**52 else object
     corpus = _Columns(vectors, exact_type)
-    query_ids, variants, ids = (one.to_numpy() for one in (asked["id"], asked["variant"], held["id"]))
-    limits = np.iinfo(np.int64)
+    query_ids, variants = asked["id"].to_numpy(), asked["variant"].to_numpy()
+    ids, limits = held["id"].to_numpy(), np.iinfo(np.int64)
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)
-        allowed = query_ids[some, None] != ids
-        query, vector, scores = _survivors(_Columns(queries[:, some], exact_type), corpus, allowed, k)
+        batch, allowed = _Columns(queries[:, some], exact_type), query_ids[some, None] != ids
+        query, vector, scores = _survivors(batch, corpus, allowed, k)
         order = np.lexsort([ids[vector], -scores, query])
         best = order[np.arange(len(order)) - query.searchsorted(query[order]) < k]
         scores = np.clip(scores[best], limits.min, limits.max).astype(np.int64)

@@ -1,7 +1,7 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
 A task lays the distinct words of a batch end to end and indexes them. One binary search per
-vocabulary piece gives all its occurrences, which are the edges of a lattice. The edges are sorted by
+vocabulary piece gives all its occurrences, which are the edges of a lattice. These are sorted by
 position and relaxed from left to right, for all words at once. An edge is passable if BPE would
 leave it next to the piece before it, so the one path that survives has the library's own ids.
 """
@@ -57,7 +57,7 @@ class PieceModel:
 
         spans_words = any(" " in piece.lstrip(" ") for piece in ids)
         if spans_words or self.encode(pa.array([_PROBE])).to_pylist() != [model.encode(_PROBE)]:
-            raise ValueError("only BPE models with byte fallback and no normalization are supported")
+            raise ValueError("the model must be BPE with byte fallback and no normalization")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null for null."""

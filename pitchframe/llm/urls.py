@@ -23,7 +23,7 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SUFFIXES = ("top_level", "domain", "extension")
 # A suffix's share of blocked URLs starts from the overall share, as if seen so often.
 _PRIOR_WEIGHT = 10
-# A training row sees the suffix statistics of the other folds only, or they would give its label away.
+# A training row sees only the suffix statistics of other folds, which cannot give its label away.
 _FOLDS = 5
 _TRAINING_ROWS_PER_TASK = 25_000
 
@@ -46,7 +46,7 @@ class UrlModel:
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1)
     return F.translate(host, _CAPITALS, _CAPITALS.lower())
 
@@ -149,7 +149,8 @@ def _with_features(described: DataFrame, model: UrlModel, training: bool = False
         own = F.get(counts, _fold()) if training else 0
         return F.zeroifnull(sum(counts[fold] for fold in range(_FOLDS)) - own)
 
-    share = (total("blocked") + _PRIOR_WEIGHT * model.blocked_share) / (total("urls") + _PRIOR_WEIGHT)
+    prior = _PRIOR_WEIGHT * model.blocked_share
+    share = (total("blocked") + prior) / (total("urls") + _PRIOR_WEIGHT)
     for kind in _SUFFIXES:
         seen = model.suffixes.where(F.col("kind") == kind).drop("kind")
         described = (
@@ -183,7 +184,8 @@ def fit_url_model(
     thinned = distinct.where(draw < 2 * max_training_rows / distinct.count())
     sample = thinned.orderBy(draw, "blocked").limit(max_training_rows)
     examples = _with_features(_describe(sample), model, training=True)
-    examples = stored(examples.select("features", F.col("row.blocked").cast("double").alias("label")))
+    label = F.col("row.blocked").cast("double").alias("label")
+    examples = stored(examples.select("features", label))
     tasks = min(total, max_training_rows) // _TRAINING_ROWS_PER_TASK + 1
     booster = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed)
     return replace(model, trees=booster.fit(examples.repartition(tasks)))
