@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.numbers import uniform_draw
 from pitchframe.llm.arrays import binary_array, in_slices, offsets_of, raw_bytes
 from pitchframe.llm.frames import row_key
 from pitchframe.llm.scratch import stored, stored_alone
@@ -101,9 +102,11 @@ def _neighbourhoods(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
     banded = nodes.select("node", "size", "registers", band).select(
         "node", "size", F.xxhash64("band", values).alias("bucket")
     )
+    # Equal sizes go by a hash, so that every bucket and every retry picks the same node.
+    smallness = F.col("size") + uniform_draw("node", seed=0)
     pivots = (
         banded.groupBy("bucket")
-        .agg(F.min_by("node", "size").alias("pivot"), F.count("*").alias("members"))
+        .agg(F.min_by("node", smallness).alias("pivot"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
         .drop("members")
     )
