@@ -9,11 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.operators.odds import stored_odds
 from pitchframe.plans.catalogue import jobs
-from pitchframe.plans.inputs import read_odds_book
+from pitchframe.plans.odds import answer_requests
 from pitchframe.plans.refresh import STAGES, run_stages
 from pitchframe.sources.tables import store_table
+from pitchframe.workspace import scratch_folder
+
+log = logging.getLogger(__name__)
 
 # The job parameters that can be given as options, by their type.
 _CONVERTERS = {
@@ -49,8 +51,14 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _odds(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     sides = {"home_team": F.lit(arguments.home_team), "away_team": F.lit(arguments.away_team)}
-    scored = read_odds_book(spark, arguments.input).score(spark.range(1).withColumns(sides))
-    return scored.select(*sides, "home_name", "away_name", *stored_odds())
+    request = spark.range(1).toDF("fixture_id").withColumns(sides)
+    folder = scratch_folder(spark, "odds")
+    answer = answer_requests(request, arguments.input, folder)
+    if unknown := [row.name for row in spark.read.parquet(f"{folder}/unknown_names").collect()]:
+        alike = spark.read.parquet(f"{folder}/suggestions").orderBy("suggestion")
+        suggested = ", ".join(row.suggestion for row in alike.take(arguments.show)) or "none"
+        log.warning("unknown teams: %s; names that start alike: %s", sorted(unknown), suggested)
+    return answer.drop("fixture_id")
 
 
 def _parser() -> argparse.ArgumentParser:

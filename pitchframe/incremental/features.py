@@ -36,14 +36,19 @@ _SCHEMA = schema_of(
 )
 # The features that are revised together.
 _PARTS = {"host": HOME_FORM_FEATURES, "visitor": AWAY_FORM_FEATURES, "pair": MEETING_FEATURES}
+_APPEARANCE = schema_of(team_api_id=BIGINT, match_id=BIGINT)
 _LOAD = schema_of(batch=INT, loaded_through=INSTANT)
 
 
 class FeatureStore:
-    """The features that follow from results alone, with a record of the loads applied so far."""
+    """The features that follow from results alone, with a record of the loads applied so far.
+
+    An index of each team's matches lets a load read only the history of the teams in it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, window: int = FORM_WINDOW) -> None:
         self._table = KeyedTable(spark, f"{folder}/features", _SCHEMA, ["match_id"])
+        self._index = KeyedTable(spark, f"{folder}/appearances", _APPEARANCE, _APPEARANCE.names)
         self._loads = KeyedTable(spark, f"{folder}/loads", _LOAD, ["batch"])
         self._window = window
 
@@ -75,10 +80,11 @@ class FeatureStore:
         )
         if seen["loaded_through"] is None:
             return None
+        self._index.upsert(appearances(arrivals), batch)
         if batch == 0:
             self._table.upsert(result_features(arrivals, self._window), batch)
         else:
-            self._table.upsert(self._changes(arrivals), batch)
+            self._table.upsert(self._changes(arrivals, batch), batch)
         through = F.max("loaded_at").alias("loaded_through")
         self._loads.upsert(arrivals.agg(F.lit(batch).alias("batch"), through), batch)
         return datetime.fromisoformat(seen["loaded_through"])
@@ -88,12 +94,14 @@ class FeatureStore:
         target = home_outcome().alias("target")
         return self._table.read().select("match_id", target, *RESULT_FEATURES)
 
-    def _changes(self, arrivals: DataFrame) -> DataFrame:
+    def _changes(self, arrivals: DataFrame, batch: int) -> DataFrame:
         """The arrivals with their features, and the stored rows whose features are now different.
 
         Each revision carries the whole row it applies to, so unaffected rows are never shuffled.
         """
-        known = stack([self._table.read(), arrivals])
+        played = self._index.rows_for(appearances(arrivals).select("team_api_id"), before=batch)
+        history = self._table.rows_for(materialize(played), before=batch)
+        known = stack([materialize(history), arrivals])
         row, is_home = F.struct(*_SCHEMA.names).alias("row"), F.col("is_home")
         new_form = self._affected_sides(known, arrivals).select(
             row,

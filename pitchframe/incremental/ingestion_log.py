@@ -1,17 +1,22 @@
 """The JSON log of ingestion runs, and how fresh the data is."""
 
+import logging
 from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from pitchframe.functions.dates import days_and_hours_between, instant
+from pitchframe.operators.relational import stack
 from pitchframe.sources import folders
 from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import BIGINT, INSTANT, TEXT, schema_of
 from pitchframe.sources.standings_feed import is_good
+from pitchframe.sources.tables import store_table
+from pitchframe.workspace import materialize, scratch_scope
+
+log = logging.getLogger(__name__)
 
 _IN_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _ENTRY = schema_of(
@@ -23,10 +28,17 @@ _ENTRY = schema_of(
 )
 
 
-def run_summaries(replies: DataFrame) -> DataFrame:
-    """Per ingestion run: when it ended, and which leagues did and did not get a good pull."""
-    leagues = replies.groupBy("run_id", "league_key").agg(
-        F.max("fetched_at").alias("fetched_at"), F.bool_or(is_good()).alias("updated")
+def _league_outcomes(entries: DataFrame) -> DataFrame:
+    """Log entries taken apart again into what :func:`run_summaries` reads."""
+    league = F.explode(F.concat("leagues_updated", "leagues_failed")).alias("league_key")
+    listed = entries.select("*", F.col("last_update").alias("fetched_at"), league)
+    return listed.withColumn("updated", F.array_contains("leagues_updated", F.col("league_key")))
+
+
+def run_summaries(outcomes: DataFrame) -> DataFrame:
+    """Per ingestion run: when it ended, and which leagues were and were never ``updated``."""
+    leagues = outcomes.groupBy("run_id", "league_key").agg(
+        F.max("fetched_at").alias("fetched_at"), F.bool_or("updated").alias("updated")
     )
 
     def listed(chosen: Column) -> Column:
@@ -52,19 +64,42 @@ class IngestionLog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        # Damaged entries are passed over, so that the next ingestion logs their runs afresh.
-        self._entries = self._table(mode="DROPMALFORMED", ignoreCorruptFiles="true")
-
-    def _table(self, **reading: str) -> KeyedTable:
-        options = {**_IN_MICROSECONDS, **reading}
-        return KeyedTable(
-            self._spark, self._folder, _ENTRY, ["run_id"], file_format="json", file_options=options
+        # Reading passes over damage; recording finds it, counts it and sets it aside.
+        options = {**_IN_MICROSECONDS, "mode": "DROPMALFORMED", "ignoreCorruptFiles": "true"}
+        self._entries = KeyedTable(
+            spark, folder, _ENTRY, ["run_id"], file_format="json", file_options=options
         )
 
+    @scratch_scope()
     def record(self, replies: DataFrame) -> None:
-        """Append the runs that are not logged yet, and amend those that late pulls have changed."""
-        news = run_summaries(replies).subtract(self.read())
-        self._entries.upsert(news, self._entries.next_batch())
+        """Log new runs, and merge late pulls into the entries of theirs, in any order and twice.
+
+        Damaged entries and files are listed in ``_quarantine``, so that their runs can be redone.
+        """
+        batch = self._entries.next_batch()
+        if batch and (count := self.damage().count()):
+            quarantine = f"{self._folder}/_quarantine/{batch}"
+            store_table(self.damage(), quarantine)
+            log.warning("%d damaged entries or files of the log: see %s", count, quarantine)
+        outcomes = replies.select("run_id", "league_key", "fetched_at", is_good().alias("updated"))
+        news = run_summaries(outcomes)
+        if batch:
+            outcomes = materialize(outcomes)
+            logged = materialize(self._entries.rows_for(outcomes, before=batch))
+            news = run_summaries(stack([outcomes, _league_outcomes(logged)])).subtract(logged)
+        self._entries.upsert(news, batch)
+
+    def damage(self) -> DataFrame:
+        """The ``path`` and ``line`` of each unreadable entry; an unreadable file has no line."""
+        places = [*map(folders.literal_path, self._entries.locations())]
+        reader = self._spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+        path = F.col("_metadata.file_path").alias("path")
+        lines = reader.text(places).select(path, F.col("value").alias("line"))
+        files = reader.load(places, "binaryFile").select(path)
+        checked = StructType([*_ENTRY, *schema_of(_corrupt_record=TEXT)])
+        entry = F.from_json("line", checked, _IN_MICROSECONDS)
+        is_damaged = entry["run_id"].isNull() | entry["_corrupt_record"].isNotNull()
+        return files.join(lines, "path", "left").where(is_damaged)
 
     def read(self) -> DataFrame:
         """The entries of all runs."""
@@ -72,15 +107,11 @@ class IngestionLog:
 
     def describe(self, as_of: datetime) -> str:
         """One line on the last update and its age, or on why the log cannot tell."""
-        if not folders.exists(self._spark, self._folder):
+        if not self._entries.next_batch():
             return "there is no ingestion log yet"
-        try:
-            entries = self._table(mode="FAILFAST").read()
-            last_update, days, hours = entries.agg(*staleness(F.col("last_update"), as_of)).first()
-        except Py4JJavaError as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
+        if not self.damage().isEmpty():
             return "the ingestion log is corrupt"
+        last_update, days, hours = self.read().agg(*staleness(F.col("last_update"), as_of)).first()
         if last_update is None:
             return "the ingestion log is empty"
         return f"last update {last_update:%Y-%m-%d %H:%M:%S}, {days} days and {hours} hours ago"

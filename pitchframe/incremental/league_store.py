@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from pitchframe.operators.relational import lookup, spread, stack
 from pitchframe.sources import folders
 from pitchframe.sources.csv_tables import csv_writer, read_csv
-from pitchframe.sources.schemas import SCHEMAS
+from pitchframe.sources.keyed_table import KeyedTable
+from pitchframe.sources.schemas import BIGINT, INSTANT, SCHEMAS, TEXT, schema_of
 from pitchframe.sources.standings_feed import newest_good_pulls, table_rows
 
 _SCHEMA = SCHEMAS["league_tables"]
+_SOURCE = schema_of(league=TEXT, fetched_at=INSTANT, pull_id=BIGINT)
 _ROWS_PER_FILE = 10_000
 
 
@@ -29,19 +31,23 @@ def _with_file_number(tables: DataFrame) -> DataFrame:
 
 
 class LeagueStore:
-    """League tables that are replaced league by league."""
+    """Tables in ``leagues`` that are replaced one by one, and in ``league_pulls`` their sources."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder = spark, f"{folder}/leagues"
+        self._sources = KeyedTable(spark, f"{folder}/league_pulls", _SOURCE, ["league"])
 
     def refresh(self, replies: DataFrame, initial: DataFrame) -> None:
-        """Overwrite the leagues that have a good pull with their newest one.
+        """Overwrite each league whose newest good pull so far is among the replies.
 
-        Pass all of a league's landed replies, so that a late one cannot win. A new store also takes
-        the other leagues from ``initial``, and counts as new until a refresh has run to its end.
-        Spark writes the folders aside and moves each into place whole, so none is half written.
+        Replies may come in any order and twice. A new store also takes the other leagues from
+        ``initial``, and counts as new until a refresh has run to its end. Spark writes the folders
+        aside and moves each into place whole, so none is half written.
         """
-        newest = newest_good_pulls(replies, "league")
+        batch, offered = self._sources.next_batch(), newest_good_pulls(replies, "league")
+        newer = self._sources.newer_rows(offered, ["fetched_at", "pull_id"], before=batch)
+        self._sources.upsert(newer, batch)
+        newest = offered.join(self.sources(), ["league", "pull_id"], "left_semi")
         rows = table_rows(newest).select(*_SCHEMA.names, F.lit(0).alias("file"))
         if not folders.is_complete(self._spark, self._folder):
             kept = lookup(_with_file_number(initial), newest.select("league"), "league", "anti")
@@ -51,6 +57,10 @@ class LeagueStore:
         writer.option("partitionOverwriteMode", "dynamic").save(self._folder)
         folders.mark_complete(self._spark, self._folder)
 
+    def sources(self) -> DataFrame:
+        """The ``pull_id`` and ``fetched_at`` behind each ``league`` that a pull has replaced."""
+        return self._sources.read()
+
     def read(self) -> DataFrame:
         """All leagues as one table. Empty text comes back as null."""
         return read_csv(self._spark, self._folder, _SCHEMA)

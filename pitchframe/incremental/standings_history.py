@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.operators.relational import lookup
 from pitchframe.operators.timeline import Timeline
 from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import BIGINT, INSTANT, INT, TEXT, schema_of
 from pitchframe.sources.standings_feed import good_pulls, team_rows
-from pitchframe.workspace import scratch_scope
+from pitchframe.workspace import materialize, scratch_scope
 
 _TEAM = ["league_id", "team_name"]
 _PULL_ORDER = ["fetched_at", "pull_id"]
@@ -65,8 +64,7 @@ class StandingsHistory:
         """
         batch = self._versions.next_batch()
         arrivals = self._sightings.upsert(team_rows(good_pulls(replies)), batch)
-        touched = arrivals.select(_TEAM).distinct()
-        sightings = lookup(self._sightings.read(before=batch + 1), touched, _TEAM, "left_semi")
+        sightings = materialize(self._sightings.rows_for(arrivals.select(_TEAM), before=batch + 1))
         self._versions.upsert(versions(sightings), batch)
 
     def read(self) -> DataFrame:

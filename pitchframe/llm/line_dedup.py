@@ -80,8 +80,8 @@ class _Pass:
         if not (parts > 1).any():
             return entries
         whole, split, parts = entries[parts == 1], entries[parts > 1], parts[parts > 1]
-        salt = mix(mix((split["doc"] ^ split["variant"]).view(np.uint64)) + split["number"].view("<u4"))
-        salt = (salt >> 1).view(np.int64)
+        document = mix((split["doc"] ^ split["variant"]).view(np.uint64))
+        salt = (mix(document + split["number"].view("<u4")) >> 1).view(np.int64)
         if self.seeker_parts is None:
             return np.concatenate([whole, _moved(split, salt % parts, SEEKS | FINDABLE | PARTIAL)])
         columns = np.minimum(parts, self.seeker_parts)
@@ -91,18 +91,21 @@ class _Pass:
         seeking = _moved(split[at], row * columns[at] + (salt % columns)[at], SEEKS)
         return np.concatenate([whole, findable, seeking])
 
-    def search(self, bucket: pa.Table) -> pa.Table:
+    def search(self, rows: pa.Table) -> pa.Table:
         """Apply the filters to the groups of one bucket."""
-        entries, findings = prefix_filter.unpack(bucket["entries"]), []
+        entries, findings = prefix_filter.unpack(rows["entries"]), []
         if self.seeker_parts is None:
             entries, copies, originals = prefix_filter.split_off_copies(entries, self.threshold)
             findings.append(_findings(_COPY, copies, originals))
-        later, earlier, stopped = prefix_filter.find_candidates(entries, self.threshold, self.enough)
-        unfinished = np.concatenate([stopped, entries[entries["role"] & PARTIAL != 0]])
-        findings += [_findings(_CANDIDATE, later, earlier), _findings(_UNFINISHED, unfinished)]
+        bucket = prefix_filter.Bucket(entries, self.threshold)
+        findable, partial = bucket.with_role(FINDABLE), bucket.with_role(PARTIAL)
+        take = bucket.entries.take
+        later, earlier, stopped = bucket.candidates(bucket.with_role(SEEKS), findable, self.enough)
+        findings.append(_findings(_CANDIDATE, take(later), take(earlier)))
+        findings.append(_findings(_UNFINISHED, take(np.union1d(stopped, partial))))
         if self.seeker_parts is None:
-            nearby = entries[np.isin(entries["group"], unfinished["group"])]
-            findings.append(_findings(_NEARBY, nearby))
+            *_, nearby = bucket.candidates(findable, stopped, enough=0, forwards=True)
+            findings.append(_findings(_NEARBY, take(np.union1d(nearby, partial))))
         return pa.concat_tables(findings)
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +151,9 @@ def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``address`` and ``line`` of the wanted addresses, each once."""
 
     def pick(lines: Column) -> Column:
-        return F.transform("numbers", lambda at: F.struct(at.alias("number"), lines[at].alias("line")))
+        return F.transform(
+            "numbers", lambda at: F.struct(at.alias("number"), lines[at].alias("line"))
+        )
 
     found = lookup(texts, _numbers_by_document(wanted), "document", "inner")
     picked = found.select("document.*", F.inline(let(F.split("text", "\n"), pick)))
@@ -198,7 +203,7 @@ def repeated_lines(
 
     kind = F.col("kind")
     lines = stored(_fetch_lines(texts, findings.where(kind != _COPY).select(_both_addresses())))
-    nearby = lines.join(findings.where(kind == _NEARBY), "address", "left_semi")
+    nearby = lines.join(findings.where(kind.isin(_UNFINISHED, _NEARBY)), "address", "left_semi")
     matches = [findings.where(kind == _COPY).drop("kind")]
     while True:
         matches.append(_verified(this, findings, lines))
@@ -209,7 +214,8 @@ def repeated_lines(
         parts = math.ceil(waiting / layout.bucket_entries)
         this = replace(this, enough=this.enough * _GROWTH_PER_PASS, seeker_parts=parts)
         roles = nearby.join(seekers.withColumn("role", F.lit(SEEKS | FINDABLE)), "address", "left")
-        findings = _run_pass(this, roles.select("address.*", "line", "role").fillna(FINDABLE, "role"))
+        roles = roles.select("address.*", "line", "role").fillna(FINDABLE, "role")
+        findings = _run_pass(this, roles)
 
 
 def _both_addresses() -> Column:

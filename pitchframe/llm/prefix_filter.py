@@ -7,7 +7,7 @@ for near duplicate detection" (2008). A bitmap per set bounds their difference f
 Sandes et al., "Bitmap filter" (2020). None of the filters can lose a similar pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -37,12 +37,12 @@ ENTRY = np.dtype(
     ]
 )
 
-# The bits of ``role``: looks for earlier lines, can be found, sees only a part of its token's lines.
+# The bits of ``role``: looks for earlier lines, can be found, sees only some of its token's lines.
 SEEKS, FINDABLE, PARTIAL = 1, 2, 4
 
 MAX_LINES_PER_CALL = 1 << 16
 _STEPS_PER_DOUBLING = 4
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def commonness_table(counts: np.ndarray) -> np.ndarray:
@@ -61,8 +61,8 @@ def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def _reach(sizes: np.ndarray, position: np.ndarray | int, threshold: Fraction) -> np.ndarray:
-    tokens_left = sizes.astype(np.int64) - position
-    return tokens_left * (threshold.numerator + threshold.denominator) // threshold.numerator - sizes
+    part, whole = threshold.as_integer_ratio()
+    return (sizes.astype(np.int64) - position) * (part + whole) // part - sizes
 
 
 def prefix_entries(lines: pa.RecordBatch, table: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -98,7 +98,7 @@ def prefix_entries(lines: pa.RecordBatch, table: np.ndarray, threshold: Fraction
 
 
 def pack(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket of groups. Equal bytes of all its entries lie together, to compress well."""
+    """One row per bucket of groups. The n-th bytes of its entries lie together, to compress."""
     bucket = (entries["group"] % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(opens_run(bucket[order]))
@@ -114,6 +114,14 @@ def unpack(blocks: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([one.reshape(ENTRY.itemsize, -1).T.ravel() for one in planes]).view(ENTRY)
 
 
+def _precedes(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> np.ndarray:
+    """Compare addresses that are given part by part."""
+    earlier = False
+    for mine, theirs in zip(reversed(first), reversed(second), strict=True):
+        earlier = (mine < theirs) | ((mine == theirs) & earlier)
+    return earlier
+
+
 def split_off_copies(entries: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
     """Keep the earliest of equal sets in each group.
 
@@ -126,73 +134,73 @@ def split_off_copies(entries: np.ndarray, threshold: Fraction) -> tuple[np.ndarr
     by_address = [entries[part][shared] for part in reversed(ADDRESS)]
     shared = shared[np.lexsort([*by_address, identity[shared]])]
     is_first = opens_run(identity[shared])
-    later, originals = shared[~is_first], shared[is_first][np.cumsum(is_first)[~is_first] - 1]
-    once = entries["reach"][later] == _reach(entries["size"][later], 0, threshold)
-    once &= entries[list(ADDRESS)][later] != entries[list(ADDRESS)][originals]
-    kept = np.delete(np.arange(len(entries)), later)
-    return entries.take(kept), entries.take(later[once]), entries.take(originals[once])
-
-
-def find_candidates(entries: np.ndarray, threshold: Fraction, enough: int) -> tuple[np.ndarray, ...]:
-    """Pair seeking entries with earlier ones of their group that pass all filters.
-
-    An entry stops looking once it has more than ``enough``, which keeps crowds of similar lines
-    from being paired in full. Returns the later and the earlier entries, and those that stopped.
-    """
-    keys = (entries["group"].astype(np.int64) << 31) | entries["size"]
-    order = np.argsort(keys)
-    index = order[entries["role"][order] & FINDABLE != 0]
-    seekers = order[entries["role"][order] & SEEKS != 0]
-    group, size = entries["group"][seekers].astype(np.int64) << 31, entries["size"][seekers]
-    at = keys[index].searchsorted(group | _least_overlap(size, threshold))
-    end = keys[index].searchsorted(group | entries["reach"][seekers], "right")
-    seeking, findable = _columns(entries, seekers), _columns(entries, index)
-
-    found = np.zeros(len(seekers), np.int64)
-    pairs = [np.empty((2, 0), np.int64)]
-    active, stride = np.flatnonzero(at < end), 16
-    while len(active):
-        steps = np.minimum(end[active] - at[active], stride)
-        for chunk in _chunks(steps):
-            one, step = unroll(steps[chunk])
-            one = active[chunk][one]
-            one, other = _passing(seeking, one, findable, at[one] + step, threshold)
-            wanted = found[one] + np.arange(len(one)) - one.searchsorted(one) < enough
-            pairs.append(np.stack([seekers[one[wanted]], index[other[wanted]]]))
-            np.add.at(found, one, 1)
-        at[active] += steps
-        active = active[(at[active] < end[active]) & (found[active] <= enough)]
-        stride = min(2 * stride, _PAIRS_AT_ONCE)
-    later, earlier = np.concatenate(pairs, axis=1)
-    return entries.take(later), entries.take(earlier), entries.take(seekers[found > enough])
-
-
-def _columns(entries: np.ndarray, chosen: np.ndarray) -> dict[str, np.ndarray]:
-    rows = entries.take(chosen)
-    return {name: rows[name].copy() for name in (*ADDRESS, "size", "reach", "low_bitmap", "high_bitmap")}
+    copies = entries.take(shared[~is_first])
+    originals = entries.take(shared[is_first][np.cumsum(is_first)[~is_first] - 1])
+    is_later = _precedes(*([rows[part] for part in ADDRESS] for rows in (originals, copies)))
+    reported = is_later & (copies["reach"] == _reach(copies["size"], 0, threshold))
+    kept = np.delete(np.arange(len(entries)), shared[~is_first])
+    return entries.take(kept), copies[reported], originals[reported]
+
+
+class Bucket:
+    """Entries sorted by group and size, so that the length filter leaves each a range of others."""
+
+    def __init__(self, entries: np.ndarray, threshold: Fraction) -> None:
+        keys = (entries["group"].astype(np.int64) << 31) | entries["size"]
+        order = np.argsort(keys)
+        self.entries, self._keys, self._threshold = entries.take(order), keys[order], threshold
+        self._size = self.entries["size"].astype(np.int64)
+        self._reach = self.entries["reach"].astype(np.int64)
+        self._bitmaps = [self.entries[half].copy() for half in ("low_bitmap", "high_bitmap")]
+
+    def with_role(self, role: int) -> np.ndarray:
+        """The places of the entries that have a role."""
+        return np.flatnonzero(self.entries["role"] & role)
+
+    def candidates(
+        self, seekers: np.ndarray, among: np.ndarray, enough: int, forwards: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pair entries with the earlier ones, or else the later ones, that pass all filters.
+
+        A seeker stops looking once it has more than ``enough``, which keeps crowds of similar lines
+        from being paired in full. Returns both sides of the pairs, and the seekers that stopped.
+        """
+        keys, group = self._keys[among], self._keys[seekers] - self._size[seekers]
+        at = keys.searchsorted(group + _least_overlap(self._size[seekers], self._threshold))
+        end = keys.searchsorted(group + self._reach[seekers], "right")
+        found = np.zeros(len(seekers), np.int64)
+        pairs = [np.empty((2, 0), np.int64)]
+        active, stride = np.flatnonzero(at < end), 16
+        while len(active):
+            steps = np.minimum(end[active] - at[active], stride)
+            for chunk in _chunks(steps):
+                some, counts = active[chunk], steps[chunk]
+                one = np.repeat(some, counts)
+                shift = np.repeat(at[some] - offsets_of(counts)[:-1], counts)
+                other = among[shift + np.arange(len(one))]
+                passing = self._passing(seekers[one], other, forwards)
+                one, other = one[passing], other[passing]
+                wanted = found[one] + np.arange(len(one)) - one.searchsorted(one) < enough
+                pairs.append(np.stack([seekers[one[wanted]], other[wanted]]))
+                np.add.at(found, one, 1)
+            at[active] += steps
+            active = active[(at[active] < end[active]) & (found[active] <= enough)]
+            stride = min(2 * stride, _PAIRS_AT_ONCE)
+        return *np.concatenate(pairs, axis=1), seekers[found > enough]
+
+    def _passing(self, one: np.ndarray, other: np.ndarray, forwards: bool) -> np.ndarray:
+        """Which pairs pass the other side's positional filter and the bitmaps, and are in order."""
+        passing = np.flatnonzero(self._size[one] <= self._reach[other])
+        one, other = one[passing], other[passing]
+        low, high = (np.bitwise_count(half[one] ^ half[other]) for half in self._bitmaps)
+        part, whole = self._threshold.as_integer_ratio()
+        allowed = (self._size[one] + self._size[other]) * (whole - part)
+        close = np.flatnonzero(((low + high) * np.int64(whole + part) <= allowed) & (one != other))
+        sides = (one[close], other[close]) if forwards else (other[close], one[close])
+        addresses = ([self.entries[part][side] for part in ADDRESS] for side in sides)
+        return passing[close[_precedes(*addresses)]]
 
 
 def _chunks(steps: np.ndarray) -> Iterator[slice]:
     cuts = np.flatnonzero(opens_run(offsets_of(steps)[:-1] // _PAIRS_AT_ONCE))
     return map(slice, cuts, [*cuts[1:], len(steps)])
-
-
-def _passing(
-    seeking: dict, one: np.ndarray, findable: dict, other: np.ndarray, threshold: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that pass the other side's positional filter and the bitmaps, and look backwards."""
-    reaches = np.flatnonzero(seeking["size"][one] <= findable["reach"][other])
-    one, other = one[reaches], other[reaches]
-    differing = sum(
-        np.bitwise_count(seeking[half][one] ^ findable[half][other]).astype(np.int64)
-        for half in ("low_bitmap", "high_bitmap")
-    )
-    sizes = seeking["size"][one].astype(np.int64) + findable["size"][other]
-    part, whole = threshold.as_integer_ratio()
-    close = np.flatnonzero(differing * (whole + part) <= sizes * (whole - part))
-    one, other = one[close], other[close]
-    earlier = np.zeros(len(one), bool)
-    for name in reversed(ADDRESS):
-        mine, theirs = seeking[name][one], findable[name][other]
-        earlier = (theirs < mine) | ((theirs == mine) & earlier)
-    return one[earlier], other[earlier]

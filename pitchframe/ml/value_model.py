@@ -1,44 +1,57 @@
 """A model of what a player should be worth, given players like them."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.missing import NOT_AVAILABLE
+from pitchframe.functions.missing import NOT_AVAILABLE, known_number
 from pitchframe.ml.preparation import fit_standardizer
 from pitchframe.operators.market import VALUE
 
-# Figures outside these ranges are slips of the pen and count as missing.
-PLAUSIBLE_AGES = (10, 60)
-PLAUSIBLE_HEIGHTS = (140, 220)
-PLAUSIBLE_FEES = (0, 1e10)
-
 _NUMBERS = ["age", "age_squared", "height", "log_fee", "only_free_moves", "has_fee"]
+_DAMPED = ["age", "height", "log_fee"]
 _CATEGORIES = ["sub_position", "country_of_citizenship"]
 # Categories are hashed into a fixed number of columns, however many spellings there are.
 _CATEGORY_COLUMNS = 1024
 _RIDGE_PENALTY = 0.05
 
 
-def _plausible(name: str, bounds: tuple[float, float]) -> Column:
-    return F.when(F.col(name).between(*bounds), F.col(name))
+def _damped(name: str, centre: float, spread: float) -> str:
+    """SQL for a figure's distance from the centre, flattening out smoothly beyond ``spread``."""
+    return f"atan(({name} - {centre!r}D) / {spread!r}D)"
+
+
+def fit_damping(train: DataFrame) -> SQLTransformer:
+    """A stage that keeps every value and their order, but limits the pull of the absurd ones.
+
+    Each figure is centred on its median, and is nearly linear within the quartiles.
+    """
+    quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in _DAMPED)
+    damped = {}
+    for name, found in zip(_DAMPED, train.agg(*quartiles).first(), strict=True):
+        lower, median, upper = found if found and all(map(math.isfinite, found)) else (0, 0, 0)
+        damped[name] = _damped(name, float(median), 3.0 * (upper - lower) or 1.0)
+    damped["age_squared"] = f"pow({damped['age']}, 2)"
+    columns = ", ".join(f"{figure} AS {name}" for name, figure in damped.items())
+    statement = f"SELECT * EXCEPT ({', '.join(_DAMPED)}), {columns} FROM __THIS__"
+    return SQLTransformer(statement=statement)
 
 
 def value_features(players: DataFrame, transfers: DataFrame) -> DataFrame:
     """The players with a positive value, each with the model's inputs and its ``log_value``."""
-    largest = F.max(_plausible("transfer_fee", PLAUSIBLE_FEES)).alias("fee")
-    valued = players.where(F.col(VALUE) > 0)
-    age, fee = _plausible("age", PLAUSIBLE_AGES), F.col("fee")
+    largest = F.max(known_number("transfer_fee")).alias("fee")
+    valued, fee = players.where(F.col(VALUE) > 0), F.col("fee")
     return valued.join(transfers.groupBy("player_id").agg(largest), "player_id", "left").select(
         "player_id",
         VALUE,
         F.log(VALUE).alias("log_value"),
-        age.alias("age"),
-        (age * age).alias("age_squared"),
-        _plausible("height_in_cm", PLAUSIBLE_HEIGHTS).alias("height"),
-        F.when(fee > 0, F.log(fee)).alias("log_fee"),
+        "age",
+        F.col("height_in_cm").alias("height"),
+        F.when(fee != 0, F.asinh(fee)).alias("log_fee"),
         fee.eqNullSafe(0).cast("int").alias("only_free_moves"),
         fee.isNotNull().cast("int").alias("has_fee"),
         *(F.coalesce(name, F.lit(NOT_AVAILABLE)).alias(name) for name in _CATEGORIES),
@@ -54,8 +67,10 @@ def fit_value_model(train: DataFrame) -> PipelineModel:
     low, high = train.agg(F.min("log_value"), F.max("log_value")).first()
     if low is None:
         return PipelineModel([_predicting("CAST(NULL AS DOUBLE)")])
+    damping = fit_damping(train)
     preparation = [
-        fit_standardizer(train, _NUMBERS),
+        damping,
+        fit_standardizer(damping.transform(train), _NUMBERS),
         FeatureHasher(inputCols=_CATEGORIES, outputCol="hashed", numFeatures=_CATEGORY_COLUMNS),
         VectorAssembler(inputCols=[*_NUMBERS, "hashed"], outputCol="features"),
     ]

@@ -66,6 +66,26 @@ def prefix_collisions(
     return {table: rows.withColumnsRenamed(renames[table]) for table, rows in tables.items()}
 
 
+def records_side_by_side(
+    records: DataFrame, key: str, columns: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """One row per key from at most one record (``header``, ``fields``) per ``table_name``.
+
+    ``columns`` lists the table and title of each column. A title that is taken, in any case, gets
+    its table's name as a prefix.
+    """
+    record = F.struct("table_name", F.map_from_arrays("header", "fields"))
+    merged = records.groupBy(key).agg(F.map_from_entries(F.collect_list(record)).alias("records"))
+    taken, picks = {key.lower(), ""}, []
+    for table, title in columns:
+        name = title
+        while name.lower() in taken:
+            name = f"{table}_{name}"
+        taken.add(name.lower())
+        picks.append(F.nullif(F.col("records")[table][title], F.lit("")).alias(name))
+    return merged.select(key, *picks)
+
+
 def one_row_per_key(
     tables: Mapping[str, DataFrame], key: str, kept_rows: Observation | None = None
 ) -> DataFrame:

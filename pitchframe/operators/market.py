@@ -18,6 +18,7 @@ TOP_COUNT = 10
 HISTOGRAM_BINS = 50
 CORRELATED = ("age", "height_in_cm", VALUE, "max_transfer_fee")
 _LABELS = ("name", "current_club_name", "sub_position", "country_of_citizenship")
+REPORT_FIELDS = ("player_id", *_LABELS, *CORRELATED)
 
 
 def market_players(profiles: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.dates import parse_instant
 from pitchframe.functions.results import points, score
 from pitchframe.operators.relational import computed_once, lookup, newest_per_key
+from pitchframe.workspace import materialize_and_measure
 
 TEAM_IDS = ["home_team_api_id", "away_team_api_id"]
 GOALS = ["home_team_goal", "away_team_goal"]
@@ -31,6 +32,17 @@ def usable_matches(history: DataFrame) -> DataFrame:
     return _dated(history).where(_is_usable()).drop("date")
 
 
+def stored_matches(history: DataFrame, *columns: str) -> tuple[DataFrame, int]:
+    """The usable matches for jobs that read them repeatedly, and how many rows are unusable.
+
+    The history is scanned and its dates are parsed once, into a table of id, date, teams, goals
+    and the given ``columns``.
+    """
+    narrow = _dated(history).select(*PLAYING_ORDER, *TEAM_IDS, *GOALS, *columns)
+    dated, seen = materialize_and_measure(narrow, unusable=F.count_if(~_is_usable()))
+    return dated.where(_is_usable()), seen["unusable"]
+
+
 def unusable_matches(history: DataFrame) -> DataFrame:
     """The rows that :func:`usable_matches` leaves out, unchanged."""
     return _dated(history).where(~_is_usable()).drop("match_date")

@@ -112,18 +112,46 @@ def resolve_names(names: DataFrame, aliases: DataFrame, teams: DataFrame) -> Dat
     )
 
 
+def _with_lookups(names: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add the alias's ``target``, the ``lookup_name`` to try, and the ``prefix`` to suggest by."""
+    targets = aliases_in_force(aliases).select(F.col("alias").alias("name"), "target")
+    tried = F.coalesce("target", strip_club_prefix("name"))
+    prefix = F.left(F.lower("lookup_name"), F.lit(SUGGESTION_PREFIX_LENGTH))
+    aliased = lookup(names, targets, "name")
+    return aliased.withColumn("lookup_name", tried).withColumn("prefix", prefix)
+
+
 def unknown_names(names: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
     """The names that a lookup by alias, or else without their club prefix, would not find.
 
     Returns ``name``, the ``lookup_name`` that was tried and the ``prefix`` to suggest others by.
     """
-    targets = aliases_in_force(aliases).select(F.col("alias").alias("name"), "target")
-    tried = lookup(names, targets, "name").select(
-        "name", F.coalesce("target", strip_club_prefix("name")).alias("lookup_name")
-    )
+    tried = _with_lookups(names, aliases)
     unknown = lookup(tried, catalogue(teams).toDF("lookup_name"), "lookup_name", "left_anti")
-    prefix = F.left(F.lower("lookup_name"), F.lit(SUGGESTION_PREFIX_LENGTH))
-    return unknown.select("name", "lookup_name", prefix.alias("prefix"))
+    return unknown.select("name", "lookup_name", "prefix")
+
+
+def check_typed_names(names: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
+    """Add what the odds take each ``name`` for (``lookup``), and whether that team is ``known``.
+
+    An unknown name that is not empty also gets the ``prefix`` to suggest others by.
+    """
+    tried = _with_lookups(names, aliases).withColumn("lookup", F.coalesce("target", "name"))
+    needs_help = ~F.col("in_catalogue") & (F.col("name") != "")
+    return _mark_listed(tried, "lookup", teams).select(
+        *names.columns,
+        "lookup",
+        F.col("in_catalogue").alias("known"),
+        F.when(needs_help, F.col("prefix")).alias("prefix"),
+    )
+
+
+def with_suggestion(names: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Add the ``suggestion_count`` of each row's ``prefix``, and the first ``suggestion``."""
+    summary = suggestions.groupBy("prefix").agg(
+        F.count("*").alias("suggestion_count"), F.min("suggestion").alias("suggestion")
+    )
+    return lookup(names, summary, "prefix").fillna(0, ["suggestion_count"])
 
 
 def suggestions_by_prefix(prefixes: DataFrame, teams: DataFrame) -> DataFrame:

@@ -159,7 +159,8 @@ def _form_before_match(results: DataFrame, window: int) -> DataFrame:
 def replay_odds(matches: DataFrame, formula: OddsFormula = DEFAULT_FORMULA) -> DataFrame:
     """The odds that each match with a score would have had from strictly earlier results.
 
-    Adds the smoothed odds, their favourite (``pick``) and what happened (``outcome``).
+    Adds both sides' head-to-head shares and forms, the smoothed odds that they give, the odds'
+    favourite (``pick``) and what happened (``outcome``).
     """
     results = matches.where(has_score()).withColumn("time", epoch_micros("match_date"))
     home_goals, away_goals = map(F.col, GOALS)
@@ -171,13 +172,18 @@ def replay_odds(matches: DataFrame, formula: OddsFormula = DEFAULT_FORMULA) -> D
         },
         earlier_only=True,
     )
+    shares = {
+        "home_share": F.try_divide("home_wins", "meetings"),
+        "away_share": F.try_divide("away_wins", "meetings"),
+    }
     odds = smoothed_odds(
-        raw_home_chance(F.try_divide("home_wins", "meetings"), "home_form", formula),
-        raw_away_chance(F.try_divide("away_wins", "meetings"), "away_form", formula),
+        raw_home_chance("home_share", "home_form", formula),
+        raw_away_chance("away_share", "away_form", formula),
         formula,
     )
     return (
         with_records.join(_form_before_match(results, formula.form_window), "match_id")
-        .select(*matches.columns, *odds.columns())
+        .withColumns(shares)
+        .select(*matches.columns, *shares, "home_form", "away_form", *odds.columns())
         .withColumns({"pick": favourite(stored_odds()), "outcome": home_outcome()})
     )

@@ -230,23 +230,29 @@ def full_season(entrants: DataFrame, book: OddsBook) -> DataFrame:
     book knows the team by and its ``form_factor``.
     """
     teams = materialize(_with_traits(entrants, book))
-    kinds = teams.groupBy(*_KIND).agg(F.count("*").alias("teams"))
+    kinds = materialize(teams.groupBy(*_KIND).agg(F.count("*").alias("teams")))
     records = _by_clubs(book.records, *SIDE_NAMES)
     expected = _expected_results(kinds, records, _bounded_odds(book.formula))
     return _ranked_table(lookup(teams, expected, _KIND))
 
 
-def scheduled_season(entrants: DataFrame, book: OddsBook, schedule: DataFrame) -> DataFrame:
-    """Like :func:`full_season`, for just the games (``home_team``, ``away_team``) of a schedule."""
+def with_game_odds(schedule: DataFrame, entrants: DataFrame, book: OddsBook) -> DataFrame:
+    """``league``, ``home_team``, ``away_team`` and the bounded odds of each game of a schedule."""
     teams, games = materialize(_with_traits(entrants, book)), schedule
     for side in ("home", "away"):
         named = teams.toDF("league", f"{side}_team", f"{side}_club", f"{side}_traits")
         games = lookup(games, named, ["league", f"{side}_team"], "inner")
     games = lookup(games, _by_clubs(book.records, *SIDE_NAMES), ["home_club", "away_club"])
     odds = _bounded_odds(book.formula).given_record(F.col("home_traits"), F.col("away_traits"))
+    return games.select("league", "home_team", "away_team", *odds.columns())
+
+
+def scheduled_season(entrants: DataFrame, book: OddsBook, schedule: DataFrame) -> DataFrame:
+    """Like :func:`full_season`, for just the games (``home_team``, ``away_team``) of a schedule."""
+    teams = entrants.select("league", "team_name")
     win_chances = F.create_map("home_team", "home_win", "away_team", "away_win")
     expected = (
-        games.select("league", "home_team", "away_team", *odds.columns())
+        with_game_odds(schedule, entrants, book)
         .select("league", "draw", F.explode(win_chances).alias("team_name", "win"))
         .groupBy("league", "team_name")
         .agg(F.count("*").alias("games"), F.sum("win").alias("wins"), F.sum("draw").alias("draws"))

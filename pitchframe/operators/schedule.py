@@ -3,13 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.operators.relational import lookup
+from pitchframe.operators.relational import lookup, spread
 from pitchframe.operators.timeline import Timeline
 from pitchframe.workspace import materialize
 
 SEASON_ROUNDS = 38
 
 
+def home_and_away(members: DataFrame) -> DataFrame:
+    """Every game of a full season, in which each distinct team of a ``league`` hosts each other.
+
+    A team lists its opponents' seats itself, so that a large league is not joined in one task.
+    """
+    seated, sizes = _seated(members)
+    hosts = spread(lookup(seated, sizes, "league", "inner"), "league", "seat")
+    rivals = F.explode(F.array_remove(F.sequence(F.lit(1), "size"), F.col("seat")))
+    games = hosts.select("league", F.col("team_name").alias("home_team"), rivals.alias("seat"))
+    visitors = seated.withColumnRenamed("team_name", "away_team")
+    return lookup(games, visitors, ["league", "seat"]).drop("seat")
+
+
+def _seated(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The teams with their ``seat`` in name order, and the ``size`` of leagues of two or more."""
+    teams = members.select("league", "team_name").where(F.col("team_name").isNotNull()).distinct()
+    seated = materialize(Timeline(teams, ["league"], ["team_name"]).numbered("seat"))
+    return seated, seated.groupBy("league").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+
+
 def round_robin(members: DataFrame, rounds: int = SEASON_ROUNDS) -> DataFrame:
     """Pair the distinct ``team_name`` values of each ``league`` by the circle method.
 
@@ -20,9 +40,7 @@ def round_robin(members: DataFrame, rounds: int = SEASON_ROUNDS) -> DataFrame:
     """
     if not 1 <= rounds <= SEASON_ROUNDS:
         raise ValueError(f"rounds must lie between 1 and {SEASON_ROUNDS}, not {rounds}")
-    teams = members.select("league", "team_name").where(F.col("team_name").isNotNull()).distinct()
-    seated = materialize(Timeline(teams, ["league"], ["team_name"]).numbered("seat"))
-    sizes = seated.groupBy("league").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    seated, sizes = _seated(members)
     turns = lookup(seated, sizes, "league", "inner").withColumn(
         "round_no", F.explode(F.sequence(F.lit(1), F.lit(rounds)))
     )

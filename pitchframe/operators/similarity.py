@@ -6,6 +6,7 @@ outgrow the input, the key is *crowded* and is handled by a finer method rather
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,12 @@ from pitchframe.workspace import materialize, materialize_and_measure
 
 # A key is crowded once it would produce more pairs than this per name that has it.
 PAIRS_PER_NAME = 32
-# Sets of up to this many crowded tokens are indexed by all their subsets.
-_SUBSET_TOKENS = 6
+# A row for a longer key costs about as much as this many pairs.
+_PAIRS_PER_ROW = 4
+# Keys of up to this many tokens grow if one more token pays; longer ones only if all would.
+_GREEDY_TOKENS = 2
+# Keys that are paired after all are cut into blocks of about this many names a side.
+_BLOCK_NAMES = 512
 # MinHash: the hashes that must agree in a band, and the chance of missing a borderline pair.
 _HASHES_PER_BAND = 6
 _MISS_CHANCE = 0.0025
@@ -45,7 +50,7 @@ def _mark_crowded(postings: DataFrame, key: str, pairs_per_name: float) -> DataF
     pairs = probes.cast("double") * candidates
     load = postings.groupBy(key).agg((pairs / F.count("*")).alias("load"))
     shared = load.where(F.col("load") > 0)
-    marks = shared.select(key, (F.col("load") > pairs_per_name).alias("crowded"))
+    marks = shared.select(key, "load", (F.col("load") > pairs_per_name).alias("crowded"))
     return lookup(postings, marks, key, "inner")
 
 
@@ -80,47 +85,75 @@ def _with_overlap(pairs: DataFrame, per: str) -> DataFrame:
     return pairs.select(per, "candidate", overlap.alias("shared_tokens"))
 
 
-def _subsets(tokens: str) -> Column:
-    """All non-empty subsets of an array, each in the array's order."""
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(tokens)).cast("int") - 1)
-    return F.transform(masks, lambda mask: F.filter(tokens, lambda _, at: F.getbit(mask, at) == 1))
-
-
 def _best_by_crowded_tokens(postings: DataFrame) -> DataFrame:
     """Match on crowded tokens alone.
 
     Names with the same crowded tokens are interchangeable, so each such set is matched once and
-    stands for its smallest candidate. Small sets meet through their subsets, one candidate per
-    subset. The few sets that have too many subsets are joined to the others token by token.
+    stands for its smallest candidate.
+    """
+    rarest_first = F.sort_array(F.collect_list(F.struct("load", "token")))["token"]
+    sets = materialize(postings.groupBy("name", "is_probe").agg(rarest_first.alias("tokens")))
+    distinct_sets = sets.groupBy("tokens", "is_probe").agg(F.min("name").alias("name"))
+    best = _best(meetings_of_sets(distinct_sets), "tokens")
+    return lookup(_probe_side(sets), best, "tokens", "inner").drop("tokens")
+
+
+def meetings_of_sets(sets: DataFrame) -> DataFrame:
+    """Overlaps of probes' ``tokens`` with candidates, among which each probe's best is certain.
+
+    Sets meet under a key of tokens that both have, and a key grows by one more token, rarest first,
+    as long as that takes fewer rows than pairing its sets. Under a key that grows, a probe meets
+    only the smallest candidate, since any that shares more is met under a longer key. However
+    common its tokens, a set of n tokens thus has no more than a few times 2 ** n meetings.
     """
-    sets = materialize(
-        postings.groupBy("name", "is_probe").agg(
-            F.sort_array(F.collect_list("token")).alias("tokens")
+    nothing = F.array().cast("array<string>")
+    holders, meetings = sets.withColumns({"key": nothing, "rest": F.col("tokens")}), []
+    goes_on = F.col("grows") & (F.size("rest") > 0)
+    for length in count(1):
+        grown = holders.select("*", F.posexplode("rest").alias("at", "token"))
+        rest = F.slice("rest", F.col("at") + 2, F.size("rest"))
+        grown = grown.withColumns({"key": F.array_append("key", F.col("token")), "rest": rest})
+        grown = grown.select("name", "is_probe", "tokens", "key", "rest")
+        keyed, seen = materialize_and_measure(
+            lookup(grown, _plan_keys(grown, length), "key", "inner"), growing=F.count_if(goes_on)
         )
+        holders = keyed.where("grows")
+        smallest = (F.col("smallest").alias("candidate"), F.lit(length).alias("shared_tokens"))
+        meetings.append(holders.where("is_probe").select("tokens", *smallest))
+        meetings.append(_paired_in_blocks(keyed.where(~F.col("grows"))))
+        if not seen["growing"]:
+            return stack(meetings)
+
+
+def _plan_keys(holders: DataFrame, length: int) -> DataFrame:
+    """Per key with sets on both sides: whether it ``grows``, and what either way then needs."""
+    left = F.size("rest")
+    rows = left if length <= _GREEDY_TOKENS else F.pow(F.lit(2), left) - 1
+    keys = holders.groupBy("key").agg(
+        F.count_if("is_probe").alias("probes"),
+        F.count_if(~F.col("is_probe")).alias("candidates"),
+        F.min(F.when(~F.col("is_probe"), F.col("name"))).alias("smallest"),
+        F.sum(rows).alias("rows"),
     )
-    asked = _probe_side(sets).select("tokens").distinct()
-    offers = _candidate_side(sets).groupBy(F.col("tokens").alias("offered"))
-    offers = offers.agg(F.min("candidate").alias("candidate"))
-    small_ask, small_offer = F.size("tokens") <= _SUBSET_TOKENS, F.size("offered") <= _SUBSET_TOKENS
-
-    def by_token(asks: DataFrame, offered: DataFrame) -> DataFrame:
-        return lookup(
-            asks.withColumn("token", F.explode("tokens")),
-            offered.withColumn("token", F.explode("offered")),
-            "token",
-            "inner",
+    pairs = F.col("probes").cast("double") * F.col("candidates")
+    return keys.where(pairs > 0).withColumn("grows", pairs > _PAIRS_PER_ROW * F.col("rows"))
+
+
+def _paired_in_blocks(holders: DataFrame) -> DataFrame:
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = {name: F.ceil(F.col(name) / _BLOCK_NAMES) for name in (own, other)}
+        return side.select(
+            "key",
+            "name",
+            "tokens",
+            F.pmod(F.xxhash64("name"), blocks[own]).alias(own),
+            F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(other),
         )
 
-    index = offers.where(small_offer).withColumn("offered", F.explode(_subsets("offered")))
-    index = index.groupBy("offered").agg(F.min("candidate").alias("candidate"))
-    wanted = asked.where(small_ask).withColumn("offered", F.explode(_subsets("tokens")))
-    pairs = [
-        lookup(wanted, index, "offered", "inner"),
-        by_token(asked.where(~small_ask), offers),
-        by_token(asked.where(small_ask), offers.where(~small_offer)),
-    ]
-    best = _best(_with_overlap(stack(pairs), "tokens"), "tokens")
-    return lookup(_probe_side(sets), best, "tokens", "inner").drop("tokens")
+    asks = in_blocks(holders.where("is_probe"), "probes", "candidates").drop("name")
+    offers = in_blocks(holders.where(~F.col("is_probe")), "candidates", "probes")
+    offers = offers.withColumnsRenamed({"name": "candidate", "tokens": "offered"})
+    return _with_overlap(asks.join(offers, ["key", "probes", "candidates"]), "tokens")
 
 
 def similar_names(

@@ -29,10 +29,11 @@ def record_totals(weight: Column | int = 1) -> list[Column]:
     ]
 
 
-def _records(matches: DataFrame, groups: Sequence[str]) -> DataFrame:
-    records = appearances(matches).groupBy(*groups, "team_api_id").agg(*record_totals())
+def records(matches: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and team, its ``RECORD``, ``goal_diff`` and ``points``."""
+    totals = appearances(matches).groupBy(*groups, "team_api_id").agg(*record_totals())
     goal_diff = F.col("goals_for") - F.col("goals_against")
-    return records.withColumns({"goal_diff": goal_diff, "points": points_from()})
+    return totals.withColumns({"goal_diff": goal_diff, "points": points_from()})
 
 
 def with_position(
@@ -46,7 +47,7 @@ def with_position(
 
 def season_tables(matches: DataFrame) -> DataFrame:
     """The ranked table of every league and season. Each match must be given once."""
-    table = _records(matches, COMPETITION)
+    table = records(matches, COMPETITION)
     ranked = with_position(table, COMPETITION, ["points", "goal_diff"], "team_api_id")
     return ranked.select(*COMPETITION, "team_api_id", "position", *RECORD, "goal_diff", "points")
 
@@ -55,7 +56,7 @@ def matchday_tables(matches: DataFrame) -> DataFrame:
     """The ranked table after every stage, with a row for a team even where it had no game."""
     matchday, figures = [*COMPETITION, "stage"], ["played", "points", "goal_diff"]
     staged = matches.where(F.col("stage").isNotNull() & has_score())
-    earned = materialize(_records(staged, matchday).select(*matchday, "team_api_id", *figures))
+    earned = materialize(records(staged, matchday).select(*matchday, "team_api_id", *figures))
     entrants = earned.select(*COMPETITION, "team_api_id").distinct()
     due = lookup(entrants, earned.select(matchday).distinct(), COMPETITION, "inner")
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.operators.market import market_players
-from pitchframe.operators.matches import usable_matches
+from pitchframe.operators.matches import stored_matches, usable_matches
 from pitchframe.operators.odds import OddsBook
 from pitchframe.settings import AS_OF
 from pitchframe.sources.tables import read_table, read_tables
@@ -16,6 +16,11 @@ def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_matches(read_table(spark, data_dir, "match_history"))
 
 
+def read_results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Id, date, teams, goals and ``columns`` of the usable matches, stored for repeated reading."""
+    return stored_matches(read_table(spark, data_dir, "match_history"), *columns)[0]
+
+
 def read_players(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One cleaned profile per player."""
     return market_players(read_table(spark, data_dir, "players"), as_of)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchframe.operators import market, valuations
 from pitchframe.operators.names import resolve_names
 from pitchframe.operators.players import PLAYER_TABLES, compress, largest_recent_fees
-from pitchframe.operators.profiling import profile
+from pitchframe.operators.profiling import materialize_and_profile
 from pitchframe.operators.relational import lookup
 from pitchframe.operators.standings import points_by_name
 from pitchframe.plans.inputs import read_matches, read_players
@@ -17,7 +17,7 @@ from pitchframe.plans.players import export_compressed
 from pitchframe.settings import AS_OF, CURRENT_SEASON
 from pitchframe.sources.csv_tables import store_csv
 from pitchframe.sources.tables import read_table, read_tables
-from pitchframe.workspace import materialize_and_measure, output_folder, run_together
+from pitchframe.workspace import output_folder, run_together
 
 
 def _players_with_fees(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -30,12 +30,19 @@ def _valuations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_market_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    shards: int | None = None,
 ) -> DataFrame:
-    """Compress the players, export them to ``compressed``, and run the market report on that."""
+    """Compress the players, export them to ``compressed``, and run the market report on that.
+
+    The export has as many files as its size calls for, unless ``shards`` fixes their number.
+    """
     folder = output_folder(spark, output_dir)
     compressed = compress(*read_tables(spark, data_dir, *PLAYER_TABLES))
-    exported = export_compressed(compressed, f"{folder}/compressed")
+    exported = export_compressed(compressed, f"{folder}/compressed", shards)
     return write_market_report(exported, folder, as_of)
 
 
@@ -43,27 +50,28 @@ def write_market_report(compressed: DataFrame, folder: str, as_of: datetime = AS
     """Write the whole market report on compressed players, and return all its figures.
 
     The data ``profile`` and each table under ``reports`` and ``charts`` is replaced by one headed
-    CSV file, and ``run_log`` is extended. The tables are computed side by side.
+    CSV file, except for the age and value points, which grow with the players and are written in
+    parallel. ``run_log`` is extended. The tables are computed side by side.
     """
     spark, started = compressed.sparkSession, datetime.now(UTC)
-    players, seen = materialize_and_measure(
-        market.with_report_fields(compressed, as_of), players=F.count("*")
-    )
+    described = market.with_report_fields(compressed, as_of)
+    players, profile = materialize_and_profile(described, market.REPORT_FIELDS)
     builders = {
         **{f"charts/{name}": build for name, build in market.CHARTS.items()},
         **{f"reports/{name}": build for name, build in market.REPORTS.items()},
-        "profile": profile,
+        "profile": lambda _: profile,
     }
 
     def write(name: str) -> tuple[str, DataFrame]:
-        return name, store_csv(builders[name](players), f"{folder}/{name}", files=1)
+        files = None if name == "charts/age_value_points" else 1
+        return name, store_csv(builders[name](players), f"{folder}/{name}", files=files)
 
     writes = [partial(write, name) for name in builders]
     written = dict(run_together(spark, *writes, at_once=len(writes)))
     entry = spark.range(0, 1, numPartitions=1).select(
         F.lit(started.isoformat()).alias("started_at"),
         F.lit((datetime.now(UTC) - started).total_seconds()).alias("seconds"),
-        F.lit(seen["players"]).alias("players"),
+        players.agg(F.count("*")).scalar().alias("players"),
         F.lit(sorted(written)).alias("tables"),
     )
     entry.write.mode("append").json(f"{folder}/run_log")

@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 from pitchframe.incremental.features import FeatureStore
 from pitchframe.operators import head_to_head, tactics
 from pitchframe.operators.features import build_match_features
-from pitchframe.operators.matches import (
-    match_log,
-    matches_of_teams,
-    unusable_matches,
-    usable_matches,
-)
+from pitchframe.operators.matches import match_log, matches_of_teams, stored_matches
 from pitchframe.operators.names import apply_aliases, distinct_names, team_ids_of
 from pitchframe.operators.prematch import build_prematch_features
 from pitchframe.operators.strength import strength_ratings
-from pitchframe.plans.inputs import read_matches
+from pitchframe.plans.inputs import read_matches, read_results
 from pitchframe.settings import FORM_WINDOW
 from pitchframe.sources.csv_tables import store_csv
 from pitchframe.sources.tables import read_table, read_tables
-from pitchframe.workspace import output_folder, run_together
+from pitchframe.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +34,10 @@ def match_features(
     history, attributes, teams = read_tables(
         spark, data_dir, "match_history", "team_attributes", "teams"
     )
-    features = build_match_features(usable_matches(history), attributes, teams, window)
-    folder = f"{output_folder(spark, output_dir)}/match_features"
-    stored, left_out = run_together(
-        spark, lambda: store_csv(features, folder), lambda: unusable_matches(history).count()
-    )
+    matches, left_out = stored_matches(history)
     log.info("%d matches are unusable and have no features", left_out)
-    return stored
+    features = build_match_features(matches, attributes, teams, window)
+    return store_csv(features, f"{output_folder(spark, output_dir)}/match_features")
 
 
 def incremental_match_features(
@@ -66,7 +58,7 @@ def incremental_match_features(
 def prematch_features(spark: SparkSession, data_dir: str, window: int = FORM_WINDOW) -> DataFrame:
     """The 19 features from only what was known before kick-off, each from the team's own side."""
     attributes = read_table(spark, data_dir, "team_attributes")
-    features = build_prematch_features(read_matches(spark, data_dir), attributes, window)
+    features = build_prematch_features(read_results(spark, data_dir), attributes, window)
     return features.drop("match_date")
 
 

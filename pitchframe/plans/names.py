@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.operators import names
-from pitchframe.operators.relational import lookup, stack
+from pitchframe.operators.relational import stack
 from pitchframe.operators.similarity import similar_names
 from pitchframe.sources.tables import read_table, read_tables, store_table
 from pitchframe.workspace import materialize, output_folder
@@ -44,15 +44,12 @@ def verify_team_names(
     unknown = materialize(names.unknown_names(_provider_names(spark, data_dir), aliases, teams))
     folder = f"{output_folder(spark, output_dir)}/suggestions"
     suggestions = store_table(names.suggestions_by_prefix(unknown, teams), folder)
-    summary = suggestions.groupBy("prefix").agg(
-        F.count("*").alias("suggestion_count"), F.min("suggestion").alias("first_suggestion")
-    )
-    return lookup(unknown, summary, "prefix").select(
+    return names.with_suggestion(unknown, suggestions).select(
         F.col("name").alias("team_name"),
         "lookup_name",
         "prefix",
-        F.zeroifnull("suggestion_count").alias("suggestion_count"),
-        "first_suggestion",
+        "suggestion_count",
+        F.col("suggestion").alias("first_suggestion"),
     )
 
 

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.scorelines import scorelines
-from pitchframe.operators import evaluation, head_to_head
+from pitchframe.ml.odds_weights import compare_weights
+from pitchframe.operators import evaluation, head_to_head, names
 from pitchframe.operators.form import form_by_name
 from pitchframe.operators.head_to_head import HISTORICAL_NAMES
 from pitchframe.operators.league_tables import form_factors
-from pitchframe.operators.names import apply_aliases, distinct_names
 from pitchframe.operators.odds import replay_odds, stored_odds
 from pitchframe.operators.relational import lookup
-from pitchframe.plans.inputs import read_matches, read_odds_book
-from pitchframe.sources.tables import read_table, read_tables, store_tables
-from pitchframe.workspace import output_folder
+from pitchframe.operators.standings import COMPETITION
+from pitchframe.plans.inputs import read_matches, read_odds_book, read_results
+from pitchframe.sources.tables import read_table, read_tables, store_table, store_tables
+from pitchframe.workspace import materialize, output_folder
+
+_NAME_FLAGS = ("lookup", "known", "suggestion_count", "suggestion")
 
 
 def _fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,19 +32,53 @@ def score_fixtures(spark: SparkSession, data_dir: str, output_dir: str | None =
     scored = book.score(fixtures).select(
         "fixture_id", "home_form", "away_form", "raw_home", "raw_draw", "raw_away", *stored_odds()
     )
-    requested = distinct_names(fixtures, *HISTORICAL_NAMES)
+    requested = names.distinct_names(fixtures, *HISTORICAL_NAMES)
     return store_tables(
         output_folder(spark, output_dir),
         scored_fixtures=scored,
-        names_used=apply_aliases(requested, book.aliases, {"name": "historical_name"}),
+        names_used=names.apply_aliases(requested, book.aliases, {"name": "historical_name"}),
     )["scored_fixtures"]
 
 
+def check_fixture_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer every odds request, flag the team names that are unknown, and suggest similar ones."""
+    return answer_requests(_fixtures(spark, data_dir), data_dir, output_folder(spark, output_dir))
+
+
+def answer_requests(requests: DataFrame, data_dir: str, folder: str) -> DataFrame:
+    """The odds of each request, with each side's lookup, whether it is known, and a suggestion.
+
+    Writes the ``answers``, the ``unknown_names`` with their number of requests, and all
+    ``suggestions`` once per prefix. An unknown team gets the odds of one without a history.
+    """
+    spark = requests.sparkSession
+    book, teams = read_odds_book(spark, data_dir), read_table(spark, data_dir, "teams")
+    typed = requests.select(F.explode(F.array_distinct(F.array(*HISTORICAL_NAMES))).alias("name"))
+    typed = typed.groupBy("name").agg(F.count("*").alias("requests"))
+    checked = materialize(names.check_typed_names(typed, book.aliases, teams))
+    suggestions = store_tables(
+        folder,
+        suggestions=names.suggestions_by_prefix(checked, teams),
+        unknown_names=checked.where(~F.col("known")).select("name", "requests"),
+    )["suggestions"]
+
+    advice, answers, flags = names.with_suggestion(checked, suggestions), book.score(requests), []
+    for side in ("home", "away"):
+        own = [f"{side}_{flag}" for flag in _NAME_FLAGS]
+        advised = advice.select("name", *_NAME_FLAGS).toDF(f"{side}_team", *own)
+        unnamed = {f"{side}_known": False, f"{side}_suggestion_count": 0}
+        answers = lookup(answers, advised, f"{side}_team").fillna(unnamed)
+        flags += own
+    return store_table(answers.select("fixture_id", *flags, *stored_odds()), f"{folder}/answers")
+
+
 def h2h_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested home and away pairing's past shares of home wins, draws and away wins."""
     book = read_odds_book(spark, data_dir)
     pairings = _fixtures(spark, data_dir).select(*HISTORICAL_NAMES).dropna().distinct()
-    named = apply_aliases(pairings, book.aliases, HISTORICAL_NAMES)
+    named = names.apply_aliases(pairings, book.aliases, HISTORICAL_NAMES)
     shares = head_to_head.with_outcome_shares(named, book.records)
     return shares.select(*HISTORICAL_NAMES, "match_count", *stored_odds())
 
@@ -55,8 +92,8 @@ def h2h_score_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every current team's form from its five newest games, the newest weighing most."""
     tables, aliases, teams = read_tables(spark, data_dir, "league_tables", "team_aliases", "teams")
-    current = distinct_names(tables, "team_name").toDF("team_name")
-    named = apply_aliases(current, aliases, {"team_name": "name"})
+    current = names.distinct_names(tables, "team_name").toDF("team_name")
+    named = names.apply_aliases(current, aliases, {"team_name": "name"})
     rated = lookup(named, form_by_name(read_matches(spark, data_dir), teams), "name")
     return rated.select("team_name", "games", "form").fillna(0)
 
@@ -88,13 +125,19 @@ def scoreline_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_match_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the odds formula for every past match, using only what was known before it."""
-    replayed = replay_odds(read_matches(spark, data_dir))
+    replayed = replay_odds(read_results(spark, data_dir))
     return replayed.select("match_id", *stored_odds(), "pick", "outcome")
 
 
+def fitted_odds_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights that would have given the replayed odds their best Brier score, beside ours."""
+    return compare_weights(replay_odds(read_results(spark, data_dir)))
+
+
 def odds_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per league and season whether the odds formula beats the default odds."""
-    return evaluation.backtest(replay_odds(read_matches(spark, data_dir)), ["league_id", "season"])
+    replayed = replay_odds(read_results(spark, data_dir, *COMPETITION))
+    return evaluation.backtest(replayed, COMPETITION)
 
 
 def odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,19 @@ from pitchframe.operators.combinations import all_combinations, shape_of_combina
 from pitchframe.operators.market import with_report_fields
 from pitchframe.operators.players import COLLISION_PREFIXES, PLAYER_KEY, PLAYER_TABLES
 from pitchframe.operators.profiling import for_each_table, missing_values, shape
+from pitchframe.operators.relational import stack
 from pitchframe.settings import AS_OF
-from pitchframe.sources.csv_tables import (
-    csv_writer,
-    find_csv_tables,
-    read_csv,
-    read_csv_tables,
-    store_csv,
-)
+from pitchframe.sources import landed_files
+from pitchframe.sources.csv_tables import find_csv_tables, read_csv, read_csv_tables, store_csv
 from pitchframe.sources.schemas import SCHEMAS
-from pitchframe.sources.tables import read_table, read_tables, store_table
-from pitchframe.workspace import materialize, output_folder, run_together, use_all_cores
+from pitchframe.sources.tables import read_table, read_tables, store_table, store_tables
+from pitchframe.workspace import (
+    materialize,
+    materialize_and_measure,
+    output_folder,
+    run_together,
+    use_all_cores,
+)
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ RAW_FOLDERS = {
     "competitions": "lookups/competitions",
 }
 EXPORT_SHARDS = 10
+MAX_COLUMNS = 10_000
 
 
 def _store_counted_csv(rows: DataFrame, folder: str) -> DataFrame:
@@ -77,16 +80,16 @@ def consolidate_csv_tree(spark: SparkSession, raw_dir: str, table_dir: str) -> D
     renamed = cleaning.prefix_collisions(keyed, PLAYER_KEY, COLLISION_PREFIXES)
     table = store_table(cleaning.one_row_per_key(renamed, PLAYER_KEY, kept), table_dir)
     log.info("rows kept per table: %s", kept.get)
-    log.info(
-        "%d files seen, %d files used, %d final rows, %d final columns",
-        sum(map(len, files.values())),
-        sum(len(files[name]) for name in keyed),
-        table.count(),
-        len(table.columns),
-    )
+    used = sum(len(files[name]) for name in keyed)
+    _report_consolidation(sum(map(len, files.values())), used, table)
     return table
 
 
+def _report_consolidation(files_seen: int, files_used: int, table: DataFrame) -> None:
+    figures = (files_seen, files_used, table.count(), len(table.columns))
+    log.info("%d files seen, %d files used, %d final rows, %d final columns", *figures)
+
+
 def consolidate_players(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,6 +102,49 @@ def consolidate_players(
     return consolidate_csv_tree(spark, f"{folder}/raw", f"{folder}/players")
 
 
+def consolidate_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the CSV files that others sent into every player's latest record of each table.
+
+    Returns one row per field, as text. Writes them side by side to ``players``, unsound records to
+    ``quarantine``, and files without a ``player_id`` to ``skipped_files``, and counts every record
+    in ``record_counts``. If no file has a ``player_id``, it warns and writes nothing.
+    """
+    files, status = read_table(spark, data_dir, "landed_files"), F.col("status")
+    records, seen = materialize_and_measure(
+        landed_files.keyed_records(files, PLAYER_KEY),
+        used=F.count_if(status == "header"),
+        skipped=F.count_if(status == "skipped"),
+    )
+    latest = materialize(landed_files.latest_records(records, PLAYER_KEY))
+    if not seen["used"]:
+        log.warning("nothing is written, since no landed file has a %s column", PLAYER_KEY)
+        return landed_files.cells(latest, PLAYER_KEY)
+
+    titles = landed_files.cells(records.where(status == "header"), PLAYER_KEY)
+    columns = sorted(titles.select("table_name", "column_name").distinct().take(MAX_COLUMNS + 1))
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"the files have over {MAX_COLUMNS} columns, too many for one table")
+    unsound = status.isin("bad_shape", "bad_key")
+    sound, kept = F.count_if(status == "ok"), F.count_if(status == "kept")
+    by_table = stack([records, latest.withColumn("status", F.lit("kept"))]).groupBy("table_name")
+    stored = store_tables(
+        output_folder(spark, output_dir),
+        players=cleaning.records_side_by_side(latest, PLAYER_KEY, columns),
+        quarantine=records.where(unsound).select("path", "record_no", "status", "fields"),
+        skipped_files=records.where(status == "skipped").select("file_id", "path"),
+        record_counts=by_table.agg(
+            (sound + F.count_if(unsound)).alias("read"),
+            kept.alias("kept"),
+            (sound - kept).alias("superseded"),
+            F.count_if(unsound).alias("quarantined"),
+        ),
+    )
+    _report_consolidation(seen["used"] + seen["skipped"], seen["used"], stored["players"])
+    return landed_files.cells(latest, PLAYER_KEY)
+
+
 def combine_player_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -118,12 +164,13 @@ def player_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_table(tables, shape).union(combined.select(F.lit("combined"), "*"))
 
 
-def export_compressed(compressed: DataFrame, folder: str, shards: int = EXPORT_SHARDS) -> DataFrame:
+def export_compressed(compressed: DataFrame, folder: str, shards: int | None = None) -> DataFrame:
     """Write headed CSV shards in which missing values read ``N/A``, and return a typed scan.
 
-    In the scan, text that already read ``N/A`` is missing too.
+    Without a number of ``shards``, every task writes its own. In the scan, text that already read
+    ``N/A`` is missing too.
     """
-    csv_writer(cleaning.spell_missing(compressed).repartition(shards)).save(folder)
+    store_csv(cleaning.spell_missing(compressed), folder, files=shards)
     return read_csv(compressed.sparkSession, folder, compressed.schema, missing=NOT_AVAILABLE)
 
 

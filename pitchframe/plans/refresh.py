@@ -17,24 +17,30 @@ from pitchframe.workspace import output_folder, run_together
 log = logging.getLogger(__name__)
 
 
-def _ingest(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Land the player export where it is missing, and always refresh the standings."""
+def _land_missing(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Land the tables of the player export that are absent or were left half written."""
     missing = [
         name
         for name, place in RAW_FOLDERS.items()
         if not folders.holds_data(spark, f"{folder}/raw/{place}")
     ]
     log.info("raw tables to land: %s", ", ".join(missing) or "none")
+    land_raw_tables(spark, data_dir, f"{folder}/raw", missing)
+
+
+def _ingest(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Land the player export where it is missing, and always refresh the standings."""
     standings, _ = run_together(
         spark,
         lambda: standings_refresh(spark, data_dir, folder),
-        lambda: land_raw_tables(spark, data_dir, f"{folder}/raw", missing),
+        lambda: _land_missing(spark, data_dir, folder),
     )
     return standings
 
 
-def _clean(spark: SparkSession, _: str, folder: str) -> DataFrame:
+def _clean(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Consolidate the players, unless that was finished after the raw tables were last landed."""
+    _land_missing(spark, data_dir, folder)
     table = f"{folder}/players"
     finished = folders.completed_at(spark, table)
     landed = [folders.completed_at(spark, f"{folder}/raw/{path}") for path in RAW_FOLDERS.values()]

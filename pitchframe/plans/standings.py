@@ -1,20 +1,31 @@
 """Jobs that compute actual and projected league tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.incremental.league_store import LeagueStore
 from pitchframe.operators import projection, standings
+from pitchframe.operators.finishing_odds import SEASONS, position_chances
 from pitchframe.operators.form import form_by_team
 from pitchframe.operators.league_tables import form_factors
 from pitchframe.operators.matches import latest_entries, season_matches
 from pitchframe.operators.names import distinct_names, resolve_names
-from pitchframe.operators.relational import lookup
-from pitchframe.operators.schedule import SEASON_ROUNDS, round_robin
-from pitchframe.plans.inputs import read_matches, read_odds_book
+from pitchframe.operators.odds import OddsBook
+from pitchframe.operators.relational import lookup, stack
+from pitchframe.operators.schedule import SEASON_ROUNDS, home_and_away, round_robin
+from pitchframe.operators.table_at_kickoff import positions_before_match
+from pitchframe.plans.ingestion import standings_refresh
+from pitchframe.plans.inputs import read_matches, read_results
 from pitchframe.settings import CURRENT_SEASON
-from pitchframe.sources.tables import read_table, read_tables, store_tables
+from pitchframe.sources.tables import read_table, read_tables, store_table
 from pitchframe.workspace import materialize, output_folder, run_together
 
+log = logging.getLogger(__name__)
+
+_TEAM = ["league", "team_name"]
+
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked table of every league and season, each match counted by its latest entry."""
@@ -37,6 +48,11 @@ def standings_by_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.matchday_tables(latest_entries(read_matches(spark, data_dir)))
 
 
+def prematch_league_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides' points, table position and distance from the leader at every league kick-off."""
+    return positions_before_match(latest_entries(read_matches(spark, data_dir)))
+
+
 def league_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home, draw and away rates per league and season, to check the default odds against."""
     return standings.outcome_rates(read_matches(spark, data_dir))
@@ -49,43 +65,125 @@ def round_robin_schedule(
     return round_robin(read_table(spark, data_dir, "league_tables"), rounds)
 
 
-def _listed_teams_and_book(spark: SparkSession, data_dir: str) -> list:
-    """The provider's teams with form factor and ``resolved_name`` (or null), and the odds book."""
-    tables, aliases, teams = read_tables(spark, data_dir, "league_tables", "team_aliases", "teams")
+def _of_league(tables: DataFrame, league: str | None) -> DataFrame:
+    """The rows of one league, which must have teams, or of all."""
+    if league is None:
+        return tables
+    chosen = tables.where(F.col("league") == league)
+    if chosen.dropna(subset="team_name").isEmpty():
+        raise ValueError(f"no teams found for league {league!r}")
+    return chosen
+
+
+def _listed_teams_and_book(
+    spark: SparkSession, data_dir: str, factors: DataFrame
+) -> tuple[DataFrame, OddsBook]:
+    """Teams with their form factor and ``resolved_name`` (or null), and the book of those clubs."""
+    aliases, teams = read_tables(spark, data_dir, "team_aliases", "teams")
 
     def listed_teams() -> DataFrame:
-        resolved = resolve_names(distinct_names(tables, "team_name"), aliases, teams)
+        resolved = resolve_names(distinct_names(factors, "team_name"), aliases, teams)
         resolved = resolved.select(F.col("name").alias("team_name"), "resolved_name")
-        return materialize(lookup(form_factors(tables), resolved, "team_name"))
+        return materialize(lookup(factors, resolved, "team_name"))
+
+    listed, results = run_together(spark, listed_teams, lambda: read_results(spark, data_dir))
+    names = listed.select(F.col("resolved_name").alias("team_long_name")).distinct()
+    clubs = lookup(teams, names, "team_long_name", "left_semi")
+    return listed, OddsBook.from_history(results, clubs, aliases).materialized()
+
 
-    return run_together(spark, listed_teams, lambda: read_odds_book(spark, data_dir).materialized())
+def _mapped(listed: DataFrame, folder: str) -> DataFrame:
+    """The teams that can be projected; the others are written to ``unmapped_teams``."""
+    is_mapped = F.col("resolved_name").isNotNull()
+    store_table(listed.where(~is_mapped).select(_TEAM), f"{folder}/unmapped_teams")
+    log.info("teams without a mapping are listed in %s/unmapped_teams", folder)
+    return listed.where(is_mapped)
+
+
+def _entrants_and_book(
+    spark: SparkSession, data_dir: str, folder: str, league: str | None
+) -> tuple[DataFrame, OddsBook]:
+    tables = _of_league(read_table(spark, data_dir, "league_tables"), league)
+    listed, book = _listed_teams_and_book(spark, data_dir, form_factors(tables))
+    return _mapped(listed, folder), book
 
 
 def project_standings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, league: str | None = None
 ) -> DataFrame:
-    """Project every league's table for a full season from zero, as expected results.
+    """Project the table of every league, or of one, for a full season from zero, as expectations.
 
     Writes the ranked ``projected_tables``, and the ``unmapped_teams`` that had to be left out.
     """
-    listed, book = _listed_teams_and_book(spark, data_dir)
-    mapped = F.col("resolved_name").isNotNull()
-    return store_tables(
-        output_folder(spark, output_dir),
-        projected_tables=projection.full_season(listed.where(mapped), book),
-        unmapped_teams=listed.where(~mapped).select("league", "team_name"),
-    )["projected_tables"]
+    folder = output_folder(spark, output_dir)
+    entrants, book = _entrants_and_book(spark, data_dir, folder, league)
+    return store_table(projection.full_season(entrants, book), f"{folder}/projected_tables")
 
 
 def project_scheduled_standings(
-    spark: SparkSession, data_dir: str, rounds: int = SEASON_ROUNDS
+    spark: SparkSession,
+    data_dir: str,
+    rounds: int = SEASON_ROUNDS,
+    output_dir: str | None = None,
+    league: str | None = None,
 ) -> DataFrame:
-    """Project every league's table after a chosen number of matchdays of a round robin."""
-    listed, book = _listed_teams_and_book(spark, data_dir)
-    entrants = listed.dropna(subset="resolved_name")
+    """Project the table of every league, or of one, after some matchdays of a round robin.
+
+    Writes the ``unmapped_teams`` that had to be left out.
+    """
+    entrants, book = _entrants_and_book(spark, data_dir, output_folder(spark, output_dir), league)
     return projection.scheduled_season(entrants, book, round_robin(entrants, rounds))
 
 
+def finishing_position_odds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    league: str | None = None,
+    seasons: int = SEASONS,
+) -> DataFrame:
+    """Every team's chance of each place in its league, which an expected table cannot show.
+
+    The chances are shares of ``seasons`` drawn seasons. Writes the ``unmapped_teams``.
+    """
+    entrants, book = _entrants_and_book(spark, data_dir, output_folder(spark, output_dir), league)
+    games = projection.with_game_odds(home_and_away(entrants), entrants, book)
+    return position_chances(entrants, games, seasons)
+
+
+def refresh_and_project_leagues(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, league: str | None = None
+) -> DataFrame:
+    """Refresh the stored standings, project from them, and show how each team's forecast moved.
+
+    Writes what :func:`standings_refresh` does, and the ``forecast``: the projection, the pull it
+    rests on, and the position and points that the unrefreshed tables gave. Teams without a mapping
+    have no figures, and are also written to ``unmapped_teams``.
+    """
+    folder = output_folder(spark, output_dir)
+    refreshed = _of_league(materialize(standings_refresh(spark, data_dir, folder)), league)
+    previous = read_table(spark, data_dir, "league_tables")
+    if league is not None:
+        previous = previous.where(F.col("league") == league)
+    versions = ((refreshed, True), (previous, False))
+    factors = stack(form_factors(rows).withColumn("is_new", F.lit(new)) for rows, new in versions)
+    listed, book = _listed_teams_and_book(spark, data_dir, factors)
+    current, earlier = listed.where("is_new"), listed.where("NOT is_new")
+    now, before = run_together(
+        spark,
+        lambda: projection.full_season(_mapped(current, folder), book),
+        lambda: projection.full_season(earlier.dropna(subset="resolved_name"), book),
+    )
+    moved = [F.col(name).alias(f"previous_{name}") for name in ("position", "points")]
+    forecast = (
+        lookup(current, LeagueStore(spark, folder).sources(), "league")
+        .select(*_TEAM, "pull_id", "resolved_name")
+        .join(now, _TEAM, "left")
+        .join(before.select(*_TEAM, *moved), _TEAM, "left")
+    )
+    return store_table(forecast, f"{folder}/forecast")
+
+
 def rest_of_season_projection(
     spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Backfills of the streaming jobs.
 
 Each feeds a stored table through its stream in ``batches`` deliveries to ``inbox``, stopping and
-restarting from the checkpoint in between, and returns the table that the stream maintains.
+restarting from the checkpoint in between, and returns the table that the stream maintains. A later
+run into the same folder delivers only the rows that the table has gained since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from pitchframe.streaming.valuations import CurrentValuations
 from pitchframe.workspace import output_folder
 
 BATCHES = 3
-# The column that tells in which order the rows of each table arrived.
-_ARRIVAL = {
-    "standings_pulls": "pull_id",
-    "match_history": "loaded_at",
-    "fixtures": "requested_at",
-    "landed_files": "landed_at",
+# Per table, the column that identifies a row and the one that tells in which order rows arrived.
+_KEY_AND_ARRIVAL = {
+    "standings_pulls": ("pull_id", "pull_id"),
+    "match_history": ("match_id", "loaded_at"),
+    "fixtures": ("fixture_id", "requested_at"),
+    "landed_files": ("file_id", "landed_at"),
 }
 
 
@@ -30,7 +31,7 @@ def _backfilled(
     job: TableStream | OddsDesk, spark: SparkSession, data_dir: str, table: str, batches: int
 ) -> DataFrame:
     rows = read_table(spark, data_dir, table)
-    backfill(rows, _ARRIVAL[table], job.folder, job.writer, batches)
+    backfill(rows, *_KEY_AND_ARRIVAL[table], job.folder, job.writer, batches)
     return job.read()
 
 

@@ -6,9 +6,12 @@ from collections.abc import Mapping
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from pitchframe.functions.missing import known_text
+from pitchframe.operators.relational import stack
 from pitchframe.sources.folders import literal_path
 
 # Quotes are doubled, and no other character is special inside them.
@@ -39,14 +42,15 @@ def read_csv(
     """Read headed CSV files at any depth as one table.
 
     A declared schema is checked against each header; without one the types are inferred, which
-    costs a pass over the files. Fields that spell ``missing`` are null.
+    costs a pass over the files. Fields that spell ``missing`` are null. A record that does not fit
+    fails the read, rather than losing values unnoticed.
     """
     paths = [locations] if isinstance(locations, str) else locations
     reader = spark.read.options(
         **_DIALECT, multiLine=True, nullValue=missing, enforceSchema=False, recursiveFileLookup=True
     )
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv([literal_path(path) for path in paths])
+    return reader.csv([literal_path(path) for path in paths], mode="FAILFAST")
 
 
 def store_csv(rows: DataFrame, folder: str, *, files: int | None = None) -> DataFrame:
@@ -77,19 +81,59 @@ def find_csv_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
 def read_csv_tables(
     spark: SparkSession, files: Mapping[str, list[str]], schemas: Mapping[str, StructType]
 ) -> dict[str, DataFrame]:
-    """Read each table that :func:`find_csv_tables` found.
+    """Read each table that :func:`find_csv_tables` found, every file under its own header.
 
-    The header decides which columns there are. A known table takes their types from its schema,
-    with text for columns that are new; the types of other tables are inferred.
+    A known table takes the types of its columns from its schema, with text for those that are new;
+    the types of other tables are inferred. A value that is not of its type fails the read.
     """
-    tables = {}
-    for name, locations in files.items():
-        schema = None
+
+    def read(name: str, alike: list[str]) -> DataFrame:
         if name in schemas:
-            header = spark.read.options(**_DIALECT).csv(literal_path(locations[0]))
-            declared = {field.name: field for field in schemas[name]}
-            schema = StructType(
-                [declared.get(title, StructField(title, StringType())) for title in header.columns]
-            )
-        tables[name] = read_csv(spark, locations, schema)
-    return tables
+            return _read_declared(spark, alike, schemas[name])
+        return read_csv(spark, alike)
+
+    return {
+        name: stack(read(name, alike) for alike in _grouped_by_header(spark, locations))
+        for name, locations in files.items()
+    }
+
+
+def _grouped_by_header(spark: SparkSession, locations: list[str]) -> list[list[str]]:
+    """Group files by their first line. The ``part-`` files of a folder go by the first of them."""
+    exports = defaultdict(list)
+    for location in locations:
+        file = PurePosixPath(location)
+        exports[file.parent if file.name.startswith("part-") else file].append(location)
+    if len(exports) == 1:
+        return [locations]
+    files_of = {PurePosixPath(files[0]): files for files in exports.values()}
+    lines = spark.read.text([literal_path(files[0]) for files in files_of.values()])
+    headers = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.md5(F.min_by("value", "place")))
+    )
+    groups = defaultdict(list)
+    for path, header in sorted(headers.collect()):
+        groups[header] += files_of[PurePosixPath(unquote(path))]
+    return list(groups.values()) or [locations]
+
+
+def _read_declared(spark: SparkSession, locations: list[str], schema: StructType) -> DataFrame:
+    titles = spark.read.options(**_DIALECT).csv(literal_path(locations[0])).columns
+    as_text = StructType([StructField(title, StringType()) for title in titles])
+    texts = read_csv(spark, locations, as_text)
+    typed = (field for field in schema if field.name in titles and field.dataType != StringType())
+    return texts.withColumns({field.name: _parsed(field) for field in typed})
+
+
+def _parsed(field: StructField) -> Column:
+    """A text column in its declared type. Whole numbers may end in ``.0``, as pandas has it."""
+    text = known_text(field.name)
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, IntegralType):
+        value = F.coalesce(value, F.regexp_replace(text, r"\.0+\z", "").try_cast(field.dataType))
+    message = f"{field.name} must be {field.dataType.simpleString()}, but a CSV file has: "
+    refusal = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(message), text)))
+    return F.coalesce(value, refusal)

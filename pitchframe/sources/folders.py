@@ -36,10 +36,16 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return store.getFileStatus(marker).getModificationTime() if store.exists(marker) else None
 
 
-def complete_children(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders whose write ran to its end."""
-    store, markers = _locate(spark, f"{literal_path(folder)}/*/{_SUCCESS_MARKER}")
-    return [status.getPath().getParent().getName() for status in store.globStatus(markers) or []]
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds, without hidden entries; none if it is missing."""
+    store, visible = _locate(spark, f"{literal_path(folder)}/[^_.]*")
+    return sorted(status.getPath().getName() for status in store.globStatus(visible) or [])
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    store, path = _locate(spark, folder)
+    return store.getContentSummary(path).getLength()
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:

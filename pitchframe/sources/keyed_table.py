@@ -1,22 +1,49 @@
 """Upserts on plain files."""
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchframe.operators.relational import newest_per_key, stack
 from pitchframe.sources import folders
 
+# This bounds the list of buckets that a lookup collects.
+_MAX_BUCKETS = 1 << 16
+
+
+class _Part(NamedTuple):
+    """A folder with the changes of one batch, or a snapshot of a range of them in ``buckets``."""
+
+    first: int
+    last: int
+    buckets: int = 0
+
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        last, *rest = map(int, name.split("-")[:-1])
+        return cls(rest[0], last, rest[1]) if rest else cls(last, last)
+
+    @property
+    def name(self) -> str:
+        kind = f"{self.first}-{self.buckets}-snapshot" if self.buckets else "changes"
+        return f"{self.last:010d}-{kind}"
+
 
 class KeyedTable:
     """A table with one row per non-null key, stored as numbered batches of changed rows.
 
     An upsert writes only its own rows, and a key's row in the highest batch is the current one. A
     batch counts once its write has finished, so a job that stops leaves the table as it was. A job
-    that computes batch n from ``before=n`` can be repeated at will. After ``compact_after``
-    batches a snapshot is written; older folders are then no longer read and may be archived.
+    that computes batch n from ``before=n`` can be repeated at will.
+
+    Large batches, and small ones once there are over ``compact_after``, are merged into snapshots
+    with buckets of about ``bucket_bytes`` by the first key column. A lookup opens only its keys'
+    buckets, and a snapshot is rewritten only when as much has changed since as it holds. Folders
+    that a snapshot covers are no longer read and may be archived.
 
     A table has one writer at a time. The methods that take rows read them more than once.
     """
@@ -31,21 +58,26 @@ class KeyedTable:
         file_format: str = "parquet",
         file_options: Mapping[str, str] | None = None,
         compact_after: int = 16,
+        bucket_bytes: int = 64 << 20,
     ) -> None:
         self._spark, self._folder, self._schema, self._keys = spark, folder, schema, list(keys)
         self._format, self._options = file_format, dict(file_options or {})
-        self._compact_after = compact_after
+        self._compact_after, self._bucket_bytes = compact_after, bucket_bytes
 
     def next_batch(self) -> int:
         """The number after the last finished batch; 0 for a new table."""
-        return max((_number(part) + 1 for part in self._parts()), default=0)
+        return max((part.last + 1 for part in self._parts()), default=0)
+
+    def locations(self) -> list[str]:
+        """The folders that the current rows are read from."""
+        return [self._location(part) for part in self._parts()]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch.
 
         Only the changes are sorted to find their newest; the first, large part is just filtered.
         """
-        first, *later = self._scans(self._parts(before))
+        first, *later = self._numbered([self._scan(part) for part in self._parts(before)])
         if not later:
             return first.drop("_batch")
         changes = stack(later)
@@ -53,19 +85,21 @@ class KeyedTable:
         return stack([unchanged, self._newest(changes)]).select(self._schema.names)
 
     def rows_for(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that were current before a batch, for just the given keys.
+        """The rows that were current before a batch, for the given keys or leading key columns.
 
-        Files are sorted by key, so the scan skips what lies outside the range of the first key
-        column. That is most of the table if this column grows with time.
+        Within the buckets that are opened, the scan also skips what lies outside the range of the
+        first key column, by which files are sorted.
         """
-        parts = self._parts(before)
-        versions = stack(self._scans(parts))
+        parts, first, scans = self._parts(before), self._schema[self._keys[0]], []
         if parts:
-            first = self._schema[self._keys[0]]
-            ends = keys.agg(*(end(first.name).cast("string") for end in (F.min, F.max))).first()
-            low, high = (F.lit(end).cast(first.dataType) for end in ends)
-            versions = versions.where(F.col(first.name).between(low, high))
-        return self._newest(versions.join(keys.select(self._keys).distinct(), self._keys, "semi"))
+            ends = [end(first.name).cast("string") for end in (F.min, F.max)]
+            finest = self._bucket(max(part.buckets or 1 for part in parts))
+            *ends, touched = keys.agg(*ends, F.collect_set(finest)).first()
+            in_range = F.col(first.name).between(*(F.lit(end).cast(first.dataType) for end in ends))
+            scans = [self._scan(part, touched).where(in_range) for part in parts]
+        given = [name for name in self._keys if name in keys.columns]
+        versions = stack(self._numbered(scans)).join(keys.select(given).distinct(), given, "semi")
+        return self._newest(versions)
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """Of rows with distinct keys, those whose key was not stored before a batch."""
@@ -80,10 +114,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add or replace rows, at most one per key, as the given batch; returns a scan of them."""
-        earlier = self._parts(before=batch)
-        if len(earlier) > self._compact_after:
-            self._write(self.read(before=batch), _number(earlier[-1]), "snapshot")
-        return self._write(rows.select(self._schema.names).to(self._schema), batch, "changes")
+        self._compact(self._parts(before=batch))
+        return self._write(rows.select(self._schema.names).to(self._schema), _Part(batch, batch))
 
     def add(self, amounts: DataFrame, batch: int) -> None:
         """In a table of counters, add one row of amounts per key to what is stored."""
@@ -91,33 +123,63 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self._keys]
         self.upsert(stack([stored, amounts]).groupBy(*self._keys).agg(*sums), batch)
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> DataFrame:
-        part = f"{batch:010d}-{kind}"
-        writer = rows.sortWithinPartitions(self._keys).write.mode("overwrite")
-        writer.options(**self._options).save(f"{self._folder}/{part}", self._format)
-        folders.mark_complete(self._spark, f"{self._folder}/{part}")
+    def _compact(self, parts: list[_Part]) -> None:
+        loose = sum(not part.buckets for part in parts)
+        if not loose:
+            return
+        if loose <= self._compact_after and self._bytes(parts[-1]) < 2 * self._bucket_bytes:
+            return
+        sizes, start = [self._bytes(part) for part in parts], len(parts) - loose
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        needed = max(sum(sizes[start:]) / self._bucket_bytes, 1)
+        buckets = min(2 ** math.ceil(math.log2(needed)), _MAX_BUCKETS)
+        rows = self._newest(stack(self._numbered([self._scan(part) for part in parts[start:]])))
+        self._write(rows, _Part(parts[start].first, parts[-1].last, buckets))
+
+    def _write(self, rows: DataFrame, part: _Part) -> DataFrame:
+        by = ["bucket"] if part.buckets > 1 else []
+        if by:
+            rows = rows.withColumn("bucket", self._bucket(part.buckets)).hint("rebalance", "bucket")
+        writer = rows.sortWithinPartitions(*by, *self._keys).write.mode("overwrite").partitionBy(by)
+        writer.options(**self._options).save(self._location(part), self._format)
+        folders.mark_complete(self._spark, self._location(part))
         return self._scan(part)
 
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The finished folders that make up the table, from the last snapshot on."""
-        parts = sorted(folders.complete_children(self._spark, self._folder))
-        parts = [part for part in parts if before is None or _number(part) < before]
-        snapshots = [place for place, part in enumerate(parts) if part.endswith("snapshot")]
-        return parts[max(snapshots, default=0) :]
-
-    def _scan(self, part: str) -> DataFrame:
-        folder = folders.literal_path(f"{self._folder}/{part}")
-        return self._spark.read.options(**self._options).load(folder, self._format, self._schema)
-
-    def _scans(self, parts: Sequence[str]) -> list[DataFrame]:
-        """The parts in order, numbered in ``_batch``; an empty table stands in for none."""
-        scans = [self._scan(part) for part in parts]
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The fewest finished folders that cover all batches, oldest first."""
+        listed, parts = map(_Part.named, folders.children(self._spark, self._folder)), []
+        for part in sorted(listed, key=lambda part: (-part.last, part.first, -part.buckets)):
+            is_needed = before is None or part.last < before
+            if is_needed and folders.is_complete(self._spark, self._location(part)):
+                parts.insert(0, part)
+                before = part.first
+        return parts
+
+    def _location(self, part: _Part) -> str:
+        return f"{self._folder}/{part.name}"
+
+    def _bytes(self, part: _Part) -> int:
+        return folders.size_in_bytes(self._spark, self._location(part))
+
+    def _bucket(self, buckets: int) -> Column:
+        first = self._schema[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(buckets))
+
+    def _scan(self, part: _Part, touched: Sequence[int] | None = None) -> DataFrame:
+        """A part's rows; with ``touched``, only from the buckets that these finer ones lie in."""
+        places = [self._location(part)]
+        if touched is not None and part.buckets > 1:
+            wanted = {f"bucket={number % part.buckets}" for number in touched}
+            present = folders.children(self._spark, places[0])
+            places = [f"{places[0]}/{name}" for name in present if name in wanted]
+        reader = self._spark.read.options(**self._options, recursiveFileLookup=True)
+        return reader.load([*map(folders.literal_path, places)], self._format, self._schema)
+
+    def _numbered(self, scans: list[DataFrame]) -> list[DataFrame]:
+        """Scans in order, numbered in ``_batch``; an empty table stands in for none."""
         scans = scans or [self._spark.createDataFrame([], self._schema).limit(0)]
         return [scan.withColumn("_batch", F.lit(place)) for place, scan in enumerate(scans)]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return newest_per_key(versions, self._keys, ["_batch"]).select(self._schema.names)
-
-
-def _number(part: str) -> int:
-    return int(part.partition("-")[0])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.csv_text import csv_fields, csv_records, fitting_types, parse_bigint
 from pitchframe.functions.dates import parse_day
 from pitchframe.functions.missing import known_text
-from pitchframe.operators.relational import computed_once, spread
+from pitchframe.operators.relational import computed_once, newest_per_key, spread
 from pitchframe.sources.schemas import BIGINT, DATE, SCHEMAS, TEXT
 
 VALUATION_FILE = "player_valuations.csv"
@@ -70,20 +70,54 @@ def key_census(files: DataFrame, key: str, key_count: str) -> DataFrame:
     )
 
 
+def keyed_records(files: DataFrame, key: str) -> DataFrame:
+    """The records of all CSV files, each with its ``table_name``, its ``key`` and its ``status``.
+
+    A file is named after its table. A record is ``ok``, has a ``bad_shape`` or has a ``bad_key``.
+    Every file also has one row of its own: ``header``, or ``skipped`` if it lacks the key's column.
+    """
+    is_record = F.coalesce(F.col("record_no") > 0, F.lit(False))
+    has_key = F.coalesce(F.array_contains("header", key), F.lit(False))
+    status = (
+        F.when(~has_key, "skipped")
+        .when(~is_record, "header")
+        .when(~_fits_header(), "bad_shape")
+        .when(F.col(key).isNull(), "bad_key")
+        .otherwise("ok")
+    )
+    name = F.regexp_extract("path", r"([^/]*)\.csv\z", 1)
+    records = file_records(_csv_files(files)).where(has_key | ~is_record)
+    keyed = records.withColumns({"table_name": name, key: parse_bigint(_field(key))})
+    return keyed.withColumn("status", status)
+
+
+def latest_records(records: DataFrame, key: str) -> DataFrame:
+    """Of :func:`keyed_records`, the sound one that arrived last for each table and key."""
+    return newest_per_key(records.where(_is_ok()), ["table_name", key], RECORD_ORDER)
+
+
+def cells(records: DataFrame, key: str) -> DataFrame:
+    """A row per field other than the key: its ``column_name`` and its ``value``, null if empty."""
+    named = F.inline(F.arrays_zip("header", "fields")).alias("column_name", "text")
+    fields = records.select(key, "table_name", "file_id", named).where(F.col("column_name") != key)
+    value = F.nullif("text", F.lit("")).alias("value")
+    return fields.select(key, "table_name", "column_name", value, "file_id")
+
+
 def inferred_schemas(files: DataFrame) -> DataFrame:
     """Per column of each CSV file, the narrowest type that fits and the count of missing values."""
     is_header = F.col("record_no") == 0
     records = file_records(_csv_files(files)).where(is_header | _fits_header())
-    cells = records.select(
+    fields = records.select(
         "file_id", "record_no", F.posexplode(F.arrays_zip("header", "fields")).alias("at", "cell")
     )
-    cells = cells.withColumn("value", F.when(~is_header, known_text("cell.fields")))
+    fields = fields.withColumn("value", F.when(~is_header, known_text("cell.fields")))
     value = F.col("value")
     candidates = [
         F.when(F.bool_and(F.when(value.isNotNull(), fits)), name)
         for name, fits in fitting_types(value).items()
     ]
-    by_column = cells.groupBy(
+    by_column = fields.groupBy(
         "file_id", (F.col("at") + 1).alias("column_no"), F.col("cell.header").alias("column_name")
     )
     return by_column.agg(

@@ -23,20 +23,38 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def backfill(table: DataFrame, arrival: str, folder: str, consumer: Consumer, batches: int) -> None:
-    """Feed a stored table through a streaming job in the order in which its rows arrived.
-
-    The table is divided once into deliveries, which then move from ``backlog`` to ``inbox`` one by
-    one. The stream stops after each and restarts from its checkpoint for the next, just as it does
-    when a scheduler runs it. A backfill that was interrupted goes on where it stopped.
+def backfill(
+    table: DataFrame, key: str, arrival: str, folder: str, consumer: Consumer, batches: int
+) -> None:
+    """Feed a stored table's undelivered rows through a streaming job, in the order they arrived.
+
+    Each start first delivers whatever an interrupted start left in ``backlog``. It then divides the
+    rows whose ``key`` is not in ``inbox`` yet into new deliveries, and moves them there one by one.
+    The stream stops after each and restarts from its checkpoint, as it does under a scheduler.
     """
     spark, backlog, inbox = table.sparkSession, f"{folder}/backlog", f"{folder}/inbox"
-    if not folders.is_complete(spark, backlog):
-        numbered = table.withColumn("delivery", batch_number(table, arrival, batches))
-        numbered.write.mode("overwrite").partitionBy("delivery").parquet(backlog)
-        folders.mark_complete(spark, backlog)
     folders.create(spark, inbox)
-    for number in range(batches):
-        if folders.exists(spark, delivery := f"{backlog}/delivery={number}"):
-            folders.move(spark, delivery, f"{inbox}/{number}")
+
+    def take_in() -> None:
         drain(consumer(read_inbox(spark, inbox, table.schema)))
+
+    def deliver(start: str) -> bool:
+        waiting = folders.children(spark, f"{backlog}/{start}")
+        for number in sorted(int(name.removeprefix("delivery=")) for name in waiting):
+            folders.move(spark, f"{backlog}/{start}/delivery={number}", f"{inbox}/{start}-{number}")
+            take_in()
+        return bool(waiting)
+
+    earlier_starts, news = folders.children(spark, backlog), table
+    if earlier_starts:
+        if folders.is_complete(spark, f"{backlog}/{earlier_starts[-1]}"):
+            deliver(earlier_starts[-1])
+        reader = spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        news = table.join(reader.parquet(folders.literal_path(inbox)), key, "left_anti")
+
+    start = f"{len(earlier_starts):06d}"
+    numbered = news.withColumn("delivery", batch_number(news, arrival, batches))
+    numbered.write.partitionBy("delivery").parquet(f"{backlog}/{start}")
+    folders.mark_complete(spark, f"{backlog}/{start}")
+    if not deliver(start):
+        take_in()

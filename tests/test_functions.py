@@ -64,11 +64,11 @@ def test_staleness_rounds_days_down_also_for_the_future(spark):
 
 def test_name_tokens_drop_generic_words_even_inside_others(spark):
     cases = {
-        "AFC Southby": ["southby"],
-        "West End United": ["west", "end"],
-        "Kings Park Rangers": ["kings", "park", "rangers"],
-        "Eastmoor & Hove Albion": ["eastmoor", "hove"],
-        "Eastmoor&Hove": ["eastmoor", "hove"],
+        "Rivermouth\tRIVERMOUTH  Old Boys": ["rivermouth", "old", "boys"],
+        "Mill&Forge && 1904": ["mill", "forge", "1904"],
+        "Leafcutters Reunited": ["leutters", "re"],
+        "Cifcty Albionians": ["ians"],
+        "Fcityc Dockers": ["ityc", "dockers"],
         "Velocity FC": ["velo"],
         "FC United": [],
         "ŽARN\u00a0žarn St.": ["žarn", "st."],

@@ -6,6 +6,7 @@ import pytest
 
 from pitchframe.incremental.features import FeatureStore
 from pitchframe.incremental.ingestion_log import IngestionLog
+from pitchframe.incremental.league_store import LeagueStore
 from pitchframe.incremental.results import ResultStore
 from pitchframe.incremental.standings_history import StandingsHistory
 from pitchframe.incremental.valuations import ValuationStore
@@ -54,9 +55,10 @@ def test_late_pulls_take_their_place_in_the_history(spark, awkward_dir, tmp_path
     assert_matches_statement(history.read(), "standings_change_history", awkward_dir)
 
 
-def test_feature_loads_resume_after_a_stop_with_other_cutoffs(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("upsert", [4, 5], ids=["between loads", "within a load"])
+def test_feature_loads_resume_after_a_stop_with_other_cutoffs(spark, awkward_dir, tmp_path, upsert):
     store, matches = FeatureStore(spark, str(tmp_path)), read_matches(spark, awkward_dir)
-    with interrupted_before_upsert(3), pytest.raises(Interrupted):
+    with interrupted_before_upsert(upsert), pytest.raises(Interrupted):
         store.catch_up(matches, [datetime(2025, 1, 1)])
     assert datetime(2024, 12, 20) < store.loaded_through() < datetime(2025, 1, 1)
     store.catch_up(matches, [datetime(2025, 2, 8)])
@@ -95,7 +97,7 @@ def _pull(pull_id, league, status, *teams):
     return (pull_id, pull_id, fetched_at, 0, league.lower(), league, status, body)
 
 
-def test_the_log_tells_the_last_update_or_why_it_cannot(spark, tmp_path):
+def test_the_log_tells_the_last_update_or_why_it_cannot(spark, tmp_path, reported):
     log, now = IngestionLog(spark, f"{tmp_path}/log"), datetime(2025, 3, 3, 11, 30)
     assert log.describe(now) == "there is no ingestion log yet"
     replies = read_replies(frame(spark, "standings_pulls", [_pull(1, "A", 200, "x")]))
@@ -106,6 +108,30 @@ def test_the_log_tells_the_last_update_or_why_it_cannot(spark, tmp_path):
     assert log.describe(now) == "the ingestion log is corrupt"
     log.record(replies)
     assert rows_of(log.read().select("run_id", "status")) == [(1, "success")]
+    assert "1 damaged entries or files" in reported.text
+
+
+def test_a_damaged_log_entry_is_quarantined_and_its_neighbours_are_kept(spark, tmp_path, reported):
+    log = IngestionLog(spark, str(tmp_path))
+    log.record(read_replies(frame(spark, "standings_pulls", [_pull(1, "A", 200, "x")])))
+    # Damaged entries, made up for the test.
+    damaged = ['{"run_id": 5, "last_update": "soon"}', "not JSON"]
+    (next(tmp_path.glob("*-changes")) / "edited.json").write_text("\n".join(damaged))
+    log.record(read_replies(frame(spark, "standings_pulls", [_pull(2, "A", 200, "x")])))
+    assert rows_of(log.read().select("run_id", "status")) == [(1, "success"), (2, "success")]
+    quarantined = spark.read.parquet(f"{tmp_path}/_quarantine/1")
+    assert rows_of(quarantined.select("line")) == rows_of(zip(damaged))
+    assert "2 damaged entries or files" in reported.text
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["forwards", "backwards"])
+def test_disjoint_halves_of_the_pulls_equal_one_run(spark, awkward_dir, tmp_path, step):
+    leagues, log = LeagueStore(spark, str(tmp_path)), IngestionLog(spark, f"{tmp_path}/log")
+    for pulls in scattered(read_table(spark, awkward_dir, "standings_pulls"), "pull_id")[::step]:
+        leagues.refresh(read_replies(pulls), read_table(spark, awkward_dir, "league_tables"))
+        log.record(read_replies(pulls))
+    assert_matches_statement(leagues.read(), "standings_refresh", awkward_dir)
+    assert_matches_statement(log.read(), "ingestion_run_log", awkward_dir)
 
 
 def test_a_refresh_touches_only_the_leagues_with_a_good_pull(spark, tmp_path):
@@ -115,9 +141,10 @@ def test_a_refresh_touches_only_the_leagues_with_a_good_pull(spark, tmp_path):
         table = standings_refresh(spark, data_dir, f"{tmp_path}/out")
         return rows_of(table.select("league", "team_name"))
 
-    assert refresh("first", _pull(1, "B", 200, "b")) == [("A", "old"), ("A", "old"), ("B", "b")]
+    assert refresh("first", _pull(5, "B", 200, "b")) == [("A", "old"), ("A", "old"), ("B", "b")]
     (kept,) = tmp_path.glob("out/leagues/folder=B-*/*.csv")
-    later = [_pull(2, "B", 503, "unseen"), _pull(3, "A", 200, "a"), _pull(4, "C", 200, "c")]
+    later = [_pull(6, "B", 503, "unseen"), _pull(7, "A", 200, "a"), _pull(8, "C", 200, "c")]
+    later.append(_pull(1, "B", 200, "older but late"))
     assert refresh("second", *later) == [("A", "a"), ("B", "b"), ("C", "c")]
     assert kept.read_text().startswith("league,rank,team_name,")
     failed = spark.read.parquet(f"{tmp_path}/out/failed_pulls")

@@ -3,16 +3,26 @@
 import math
 from datetime import datetime
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pitchframe.ml.outcome_classifier import PROBABILITIES, Boosting, OutcomeClassifier
+from pitchframe.functions.probabilities import brier_score
+from pitchframe.ml.outcome_classifier import (
+    PROBABILITIES,
+    Boosting,
+    OutcomeClassifier,
+    training_sample,
+)
 from pitchframe.ml.preparation import fit_standardizer, split
 from pitchframe.ml.tuning import Grid, cross_validate
+from pitchframe.ml.value_model import fit_damping
 from pitchframe.operators.evaluation import classification_report
 from pitchframe.operators.features import FEATURES
 from pitchframe.operators.matches import TEAM_IDS, usable_matches
+from pitchframe.operators.odds import replay_odds, stored_odds
 from pitchframe.operators.prematch import build_prematch_features, build_upcoming_features
-from pitchframe.plans import models, sql
+from pitchframe.plans import models, odds, sql
 from pitchframe.plans.inputs import read_matches
 from pitchframe.settings import AS_OF
 from pitchframe.sources.tables import read_table
@@ -84,6 +94,21 @@ def test_the_full_classifier_beats_the_commonest_outcome(spark, sample_dir, tmp_
     accuracy = (test.prediction == test.target).mean()
     assert accuracy >= test.target.value_counts(normalize=True).max() + 0.05
     assert f"'accuracy': {accuracy}" in reported.text and (tmp_path / "model").exists()
+    report = models.classifier_report(spark, sample_dir, model_dir=f"{tmp_path}/model")
+    assert report.first().accuracy == accuracy
+
+
+def test_the_training_rows_are_bounded_whatever_the_layout(spark):
+    bounded = Boosting(max_rows=100)
+    samples = [rows_of(training_sample(spark.range(0, 5000, 1, n), 5000, bounded)) for n in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 100
+    assert max(samples[0])[0] - min(samples[0])[0] > 4000
+
+
+def test_the_default_grid_includes_the_setting_of_the_classifier():
+    grid, own = Grid(), Boosting()
+    assert own.rounds in grid.rounds and own.depth in grid.depths
+    assert own.learning_rate in grid.learning_rates
 
 
 def test_the_classifier_report_covers_the_held_out_matches(spark, awkward_dir):
@@ -163,3 +188,39 @@ def test_players_with_missing_or_absurd_details_still_get_a_value(spark, awkward
     rows = models.market_value_model(spark, awkward_dir).toPandas()
     valued = read_table(spark, awkward_dir, "players").where("market_value_in_eur > 0").distinct()
     assert len(rows) == valued.count() and rows.predicted_value.between(1, 1e9).all()
+
+
+def test_absurd_figures_keep_their_order_but_lose_their_pull(spark):
+    heights = [-5.0, 17.0, *map(float, range(170, 191)), 400.0, 18_000.0, math.inf]
+    rows = frame(spark, "height double, age long, log_fee double", zip(heights))
+    damped = [row.height for row in fit_damping(rows).transform(rows).collect()]
+    assert damped == sorted(set(damped)) and max(map(abs, damped)) < 2
+
+
+def test_fitted_weights_equal_least_squares_on_all_three_outcomes(spark, awkward_dir):
+    replayed = replay_odds(read_matches(spark, awkward_dir))
+    rows = replayed.withColumn("brier", brier_score(stored_odds(), "outcome")).toPandas()
+    ones = np.ones(len(rows))
+    home = np.c_[rows.home_share.fillna(0.45), rows.home_form, 0.45 * ones, 0.45 * ones]
+    away = np.c_[rows.away_share.fillna(0.3), rows.away_form, 0 * ones, 0.3 * ones]
+    design = np.r_[home, away, -home - away]
+    wanted = np.r_[rows.outcome == "win", rows.outcome == "loss", (rows.outcome == "draw") - ones]
+    solutions = {
+        "fitted": [*np.linalg.lstsq(design[:, :3], wanted - 0.3 * design[:, 3])[0], 0.3],
+        "fitted_with_smoothing": [*np.linalg.lstsq(design, wanted)[0]],
+    }
+    found = {row[0]: row[1:] for row in odds.fitted_odds_weights(spark, awkward_dir).collect()}
+    tuned = (0.2, 0.65, 0.15, 0.3)
+    assert found["hand_tuned"] == pytest.approx((*tuned, rows.brier.mean(), len(rows)))
+    for name, (*products, smoothing) in solutions.items():
+        brier = ((design @ [*products, smoothing] - wanted) ** 2).sum() / len(rows)
+        weights = (product / (1 - smoothing) for product in products)
+        assert found[name] == pytest.approx((*weights, smoothing, brier, len(rows)))
+
+
+def test_without_matches_no_weights_are_fitted(spark, empty_dir):
+    assert rows_of(odds.fitted_odds_weights(spark, empty_dir)) == [
+        ("fitted", *[None] * 5, 0),
+        ("fitted_with_smoothing", *[None] * 5, 0),
+        ("hand_tuned", 0.2, 0.65, 0.15, 0.3, None, 0),
+    ]

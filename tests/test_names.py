@@ -7,7 +7,7 @@ import pytest
 
 from pitchframe.operators.graphs import connected_components, follow_chains
 from pitchframe.operators.names import resolve_names, rosters
-from pitchframe.operators.similarity import best_token_match, similar_names
+from pitchframe.operators.similarity import best_token_match, meetings_of_sets, similar_names
 from pitchframe.plans import names as jobs
 from tests.support import assert_same_rows, duck, frame, rows_of
 
@@ -46,6 +46,32 @@ def test_the_best_token_match_is_exact_however_common_the_tokens(spark, pairs_pe
     assert_same_rows(found, expected)
 
 
+def _sets_of_common_tokens(count):
+    draw, words = random.Random(count), [f"w{number:02}" for number in range(40)]
+    return [sorted(draw.sample(words, draw.randint(7, 10))) for _ in range(count)]
+
+
+def test_long_names_of_only_common_tokens_are_matched_exactly(spark):
+    probes, candidates = ({*map(" ".join, _sets_of_common_tokens(count))} for count in (700, 701))
+    offered = {name: {*name.split()} for name in candidates}
+    expected = []
+    for probe in probes:
+        asked = {*probe.split()}
+        lack, best = min((-len(asked & tokens), name) for name, tokens in offered.items())
+        expected.append((probe, best, -lack))
+    assert_same_rows(best_token_match(_names(spark, probes), _names(spark, candidates)), expected)
+
+
+def test_meetings_of_long_common_names_grow_far_slower_than_their_pairs(spark):
+    def meetings(count):
+        rows = [(one, n % 2 == 0, str(n)) for n, one in enumerate(_sets_of_common_tokens(count))]
+        sets = frame(spark, "tokens array<string>, is_probe boolean, name string", rows)
+        return meetings_of_sets(sets).count()
+
+    few, many = meetings(4000), meetings(16_000)
+    assert many < 7 * few and many < 16_000 * 2**8
+
+
 def _all_similar(probes, candidates):
     def pieces(name):
         return set(re.findall("(?s)(?=(...))", name.lower()))

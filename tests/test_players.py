@@ -2,8 +2,11 @@
 
 import csv
 import json
+from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from pitchframe.operators import cleaning
 from pitchframe.operators.combinations import all_combinations
@@ -64,6 +67,59 @@ def test_consolidation_writes_nothing_if_no_table_has_the_key(spark, tmp_path):
     assert not (tmp_path / "players").exists()
 
 
+def _consolidated(spark, folder, **files):
+    for place, content in files.items():
+        (folder / place).mkdir()
+        (folder / place / "players.csv").write_text(content)
+    return players.consolidate_csv_tree(spark, str(folder), f"{folder}/out")
+
+
+def test_foreign_files_are_read_under_their_own_headers(spark, tmp_path):
+    files = {
+        "a b": "player_id,market_value_in_eur\n1,1500000.0\n2.0,N/A\n",
+        "c%20": "\nname,market_value_in_eur,player_id\nIda,7,3\n",
+    }
+    table = _consolidated(spark, tmp_path, **files)
+    table = table.select("player_id", "market_value_in_eur", "name")
+    assert rows_of(table) == [(1, 1500000, None), (2, None, None), (3, 7, "Ida")]
+
+
+# Damaged records, made up for the test.
+@pytest.mark.parametrize(("record", "complaint"), [("2.5,x", "must be bigint"), ("1,x,y", "1,x,y")])
+def test_a_record_that_does_not_fit_stops_the_consolidation(spark, tmp_path, record, complaint):
+    with pytest.raises((PySparkException, Py4JJavaError), match=complaint):
+        _consolidated(spark, tmp_path, raw=f"player_id,name\n{record}\n")
+
+
+def test_landed_files_are_merged_wide_and_every_record_is_accounted_for(spark, tmp_path, reported):
+    # Damaged records, made up for the test.
+    contents = {
+        "a/players.csv": "player_id,Name\n1,old\n2.0,bad\n3\n",
+        "b/players.csv": "a.b,player_id\nnew,1\n",
+        "transfers.csv": "player_id,name\n1,N/A\n4,\n",
+        "clubs.csv": "club_id\n1\n",
+        "empty.csv": "",
+    }
+    files = [(n, path, datetime(2025, 2, 1), contents[path]) for n, path in enumerate(contents)]
+    data_dir = write_dataset(tmp_path / "in", landed_files=files)
+    players.consolidate_landed_files(spark, data_dir, str(tmp_path))
+    wide, counts, quarantine, skipped = (
+        spark.read.parquet(f"{tmp_path}/{name}")
+        for name in ("players", "record_counts", "quarantine", "skipped_files")
+    )
+    assert wide.columns == ["player_id", "Name", "a.b", "transfers_name"]
+    assert sorted(wide.collect()) == [(1, None, "new", "N/A"), (4, None, None, None)]
+    assert rows_of(counts.where("read > 0")) == [("players", 4, 1, 1, 2), ("transfers", 2, 2, 0, 0)]
+    unsound = [(2, "bad_key", ["2.0", "bad"]), (3, "bad_shape", ["3"])]
+    assert rows_of(quarantine.drop("path")) == unsound
+    assert rows_of(skipped) == [(3, "clubs.csv"), (4, "empty.csv")]
+    assert "5 files seen, 3 files used, 2 final rows, 4 final columns" in reported.text
+
+    keyless = write_dataset(tmp_path / "keyless", landed_files=files[3:])
+    assert players.consolidate_landed_files(spark, keyless, f"{tmp_path}/none").count() == 0
+    assert not (tmp_path / "none").exists()
+
+
 def test_combining_reports_renamed_columns_and_row_counts(spark, tmp_path, reported):
     one = [{"player_id": 1}]
     tables = {"player_valuations": one * 3, "players": one * 2, "transfers": one * 4}
@@ -92,5 +148,10 @@ def test_the_market_report_replaces_its_tables_and_extends_its_log(spark, sample
     for table in tables:
         (records,) = _records(table)
         assert len(records) > 1
+    (profile,) = _records(tmp_path / "profile")
+    compressed = players.compress_players(spark, sample_dir)
+    missing = compressed.where("agent_name IS NULL OR agent_name = 'N/A'").count()
+    (agents,) = (record[2:] for record in profile if record[0] == "agent_name")
+    assert agents == ["string", str(compressed.count()), "38", str(missing)]
     runs = [json.loads(file.read_text()) for file in tmp_path.glob("run_log/*.json")]
     assert [len(run["tables"]) for run in runs] == [13, 13]

@@ -4,8 +4,9 @@ import pytest
 
 from pitchframe import cli
 from pitchframe.plans.catalogue import jobs
+from pitchframe.plans.players import RAW_FOLDERS, land_raw_tables
 from pitchframe.plans.refresh import run_stages
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, write_dataset
 
 
 def _files(folder):
@@ -41,6 +42,14 @@ def test_a_second_start_keeps_finished_work_and_redoes_half_written_work(
     assert_matches_statement(stored, "consolidate_players", sample_dir)
 
 
+def test_cleaning_alone_completes_a_half_landed_tree(spark, sample_dir, tmp_path):
+    land_raw_tables(spark, sample_dir, f"{tmp_path}/raw", ["players"])
+    (tmp_path / "raw" / RAW_FOLDERS["transfers"] / "_temporary").mkdir(parents=True)
+    run_stages(spark, sample_dir, str(tmp_path), ["cleaning"])
+    stored = spark.read.parquet(f"{tmp_path}/players")
+    assert_matches_statement(stored, "consolidate_players", sample_dir)
+
+
 def test_unknown_stages_are_refused(spark, sample_dir, tmp_path):
     with pytest.raises(ValueError, match="choose stages"):
         run_stages(spark, sample_dir, str(tmp_path), ["polishing"])
@@ -52,9 +61,11 @@ def test_a_job_takes_its_parameters_as_options_and_stores_its_result(spark, samp
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
 
 
-def test_two_unknown_teams_get_the_odds_of_no_history(spark, sample_dir, capsys):
-    cli.main(["odds", "--input", sample_dir, "Nowhere", "Elsewhere"])
+def test_unknown_teams_are_flagged_but_get_odds(spark, tmp_path, capsys, reported):
+    data_dir = write_dataset(tmp_path, teams=[(1, "Nowhere Town"), (2, "Ash")])
+    cli.main(["odds", "--input", data_dir, "Nowhere", "Elsewhere"])
     assert "0.24525" in capsys.readouterr().out
+    assert "['Elsewhere', 'Nowhere']; names that start alike: Nowhere Town" in reported.text
 
 
 def test_help_lists_every_job(capsys):

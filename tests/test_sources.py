@@ -135,3 +135,16 @@ class TestKeyedTable:
         newer = table.newer_rows(offered, ["value"], before=1)
         found = rows_of(newer.select("key", "value", "previous.value").toDF("key", "new", "old"))
         assert found == [(2, 7, 5), (3, 0, None), (4, None, None)]
+
+    def test_a_small_batch_neither_reads_nor_rewrites_the_whole_table(self, spark, rows, tmp_path):
+        schema, sizes = schema_of(key=INT, value=INT), {"compact_after": 2, "bucket_bytes": 10_000}
+        table = KeyedTable(spark, str(tmp_path), schema, ["key"], **sizes)
+        table.upsert(rows(*((key, -key) for key in range(20_000))), 0)
+        for batch in range(1, 6):
+            table.upsert(rows((19_000 + batch, batch)), batch)
+        (snapshot,) = tmp_path.glob("*-0-*-snapshot")
+        found = table.rows_for(rows((7, None), (19_003, None)), before=6)
+        assert rows_of(found) == [(19_003, 3), (7, -7)]
+        opened = {file.rpartition("/")[0] for file in found.inputFiles() if "0000000000-" in file}
+        assert len(opened) <= 2 < 16 <= len(list(snapshot.glob("bucket=*")))
+        assert table.read().count() == 20_000

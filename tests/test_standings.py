@@ -1,12 +1,17 @@
 """The arithmetic that actual and projected league tables must keep."""
 
+from collections import Counter
 from datetime import datetime
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitchframe.plans import standings
-from tests.support import assert_same_rows, rows_of, write_dataset
+from pitchframe.functions.scorelines import win_weights
+from pitchframe.operators.finishing_odds import position_chances
+from pitchframe.plans import sql, standings
+from tests.awkward import reply_body
+from tests.support import assert_same_rows, duck, frame, rows_of, write_dataset
 
 
 def _entry(match_id, *teams_and_goals):
@@ -43,3 +48,84 @@ def test_two_whole_cycles_of_a_schedule_are_a_full_season(spark, awkward_dir):
     scheduled = standings.project_scheduled_standings(spark, awkward_dir, rounds)
     compared = F.col("league").isin(league, "Lone")
     assert_same_rows(scheduled.where(compared), full.where(compared))
+
+
+def test_one_matchday_of_three_teams_without_a_history(spark, tmp_path):
+    listed = [{"league": "L", "team_name": name} for name in ("Ash", "Birch", "Cedar", "Lost")]
+    teams = enumerate(["Ash", "Birch", "Cedar"])
+    data_dir = write_dataset(tmp_path / "in", league_tables=listed, teams=teams)
+    table = standings.project_scheduled_standings(spark, data_dir, 1, str(tmp_path))
+    # Both sides are at their lower bounds of 0.2 and 0.15, and the draw at its upper one of 0.4.
+    assert_same_rows(
+        table.select("position", "played", "wins", "draws", "points"),
+        [(1, 1, 4 / 15, 8 / 15, 20 / 15), (2, 1, 3 / 15, 8 / 15, 17 / 15), (3, 0, 0.0, 0.0, 0.0)],
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/unmapped_teams")) == [("L", "Lost")]
+
+
+def test_one_league_is_projected_as_in_the_run_for_all(spark, awkward_dir):
+    everything = duck(awkward_dir).sql(sql.statement("project_standings")).fetchall()
+    ((league, _),) = Counter(row[0] for row in everything).most_common(1)
+    alone = standings.project_standings(spark, awkward_dir, league=league)
+    assert_same_rows(alone, [row for row in everything if row[0] == league])
+    with pytest.raises(ValueError, match="no teams found"):
+        standings.project_standings(spark, awkward_dir, league="No Such League")
+
+
+def test_newer_pulls_move_the_forecast_and_older_ones_never_revert_it(spark, tmp_path):
+    def forecast(day, *names, **options):
+        body = reply_body(*({"team": {"name": name}} for name in names))
+        data_dir = write_dataset(
+            tmp_path / str(day),
+            league_tables=[("L", 1, "Ash"), ("L", 2, "Birch"), ("M", 1, "Ash")],
+            standings_pulls=[(day, day, datetime(2025, 3, day), 1, "l", "L", 200, body)],
+            teams=enumerate(["Ash", "Birch", "Cedar", "Elm"]),
+        )
+        table = standings.refresh_and_project_leagues(spark, data_dir, f"{tmp_path}/out", **options)
+        return table.select(*table.columns[:3], "position", "points", "previous_points")
+
+    # Without a history, a home game and an away game together are worth 37/15 points.
+    refreshed = [
+        ("L", "Ash", 20, 1, 74 / 15, 37 / 15),
+        ("L", "Cedar", 20, 2, 74 / 15, None),
+        ("L", "Elm", 20, 3, 74 / 15, None),
+        ("L", "Lost", 20, None, None, None),
+    ]
+    untouched = ("M", "Ash", None, 1, 0.0, 0.0)
+    assert_same_rows(forecast(20, "Ash", "Cedar", "Elm", "Lost"), [*refreshed, untouched])
+    assert_same_rows(forecast(1, "Birch", league="L"), refreshed)
+
+
+def test_position_chances_are_close_to_those_of_all_possible_seasons(spark):
+    strengths = {"a": 0.25, "b": 0.45, "c": 0.35}
+    games = [("L", h, a, strengths[h] + 0.1, strengths[a] - 0.1) for h, a in permutations("abc", 2)]
+    seasons = {((0, 0),) * 3: 1.0}
+    for _, host, visitor, home_win, away_win in games:
+        margins = Counter({0: 1 - home_win - away_win})
+        for (won, lost), weight in win_weights().items():
+            margins.update({won - lost: home_win * weight, lost - won: away_win * weight})
+        before, seasons = seasons, Counter()
+        for (table, chance), (margin, weight) in product(before.items(), margins.items()):
+            after = dict(zip("abc", table))
+            for team, own in ((host, margin), (visitor, -margin)):
+                after[team] = (after[team][0] + 3 * (own > 0) + (own == 0), after[team][1] + own)
+            seasons[tuple(after.values())] += chance * weight
+    exact = Counter({("lone", 1): 1.0})
+    for table, chance in seasons.items():
+        order = sorted((-points, -diff, team) for team, (points, diff) in zip("abc", table))
+        exact.update({(team, place): chance for place, (*_, team) in enumerate(order, 1)})
+
+    teams = frame(spark, "league string, team_name string", [*product("L", "abc"), ("M", "lone")])
+    columns = "league string, home_team string, away_team string, home_win double, away_win double"
+    found = position_chances(teams, frame(spark, columns, games)).collect()
+    assert {row[1:3]: row.probability for row in found} == pytest.approx(dict(exact), abs=0.025)
+
+
+def test_finishing_odds_sum_to_one_per_team_and_position(spark, awkward_dir):
+    chances = standings.finishing_position_odds(spark, awkward_dir).toPandas()
+    projected = duck(awkward_dir).sql(sql.statement("project_standings")).df()
+    assert len(chances) == (projected.groupby("league").size() ** 2).sum()
+    for column in ("team_name", "position"):
+        sums = chances.groupby(["league", column]).probability.sum()
+        assert set(sums.index) == set(zip(projected.league, projected[column]))
+        assert (sums - 1).abs().max() < 1e-9

@@ -1,11 +1,16 @@
 """Streams lose and double nothing when rows come out of order and a batch fails midway."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitchframe.plans import streams
 from pitchframe.plans.streams import stream_fixture_odds
 from pitchframe.sources.tables import read_table
-from pitchframe.streaming.inbox import drain, read_inbox
+from pitchframe.streaming.inbox import backfill, drain, read_inbox
 from pitchframe.streaming.pulls import CurrentStandings, PullHealth
 from pitchframe.streaming.results import LiveForm, LiveStandings
 from pitchframe.streaming.valuations import CurrentValuations
@@ -63,3 +68,32 @@ def test_a_repeated_backfill_answers_no_request_twice(spark, awkward_dir, tmp_pa
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
     requested = duck(awkward_dir).sql("SELECT fixture_id FROM fixtures").fetchall()
     assert rows_of(answers.select("fixture_id")) == rows_of(requested)
+
+
+def test_every_stream_takes_in_what_its_table_gains_later(spark, awkward_dir, tmp_path):
+    smaller = shutil.copytree(awkward_dir, tmp_path / "smaller")
+    for name in ("standings_pulls", "fixtures", "landed_files", "match_history"):
+        table = pq.read_table(smaller / f"{name}.parquet")
+        pq.write_table(table.take(list(range(0, len(table), 3))), smaller / f"{name}.parquet")
+    fewer_requests = shutil.copytree(awkward_dir, tmp_path / "fewer_requests")
+    shutil.copy(smaller / "fixtures.parquet", fewer_requests)
+
+    def grow(job):
+        first = fewer_requests if job == "stream_fixture_odds" else smaller
+        getattr(streams, job)(spark, str(first), f"{tmp_path}/{job}", batches=2)
+        result = getattr(streams, job)(spark, awkward_dir, f"{tmp_path}/{job}", batches=1)
+        assert_matches_statement(result, job, awkward_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        assert len([*pool.map(grow, (name for name in dir(streams) if "stream_" in name))]) == 6
+
+
+def test_resuming_with_fewer_batches_strands_no_delivery(spark, awkward_dir, tmp_path):
+    def stop(_):
+        raise Interrupted
+
+    job, pulls = PullHealth(spark, str(tmp_path)), read_table(spark, awkward_dir, "standings_pulls")
+    with pytest.raises(Interrupted):
+        backfill(pulls, "pull_id", "pull_id", job.folder, stop, batches=3)
+    backfill(pulls, "pull_id", "pull_id", job.folder, job.writer, batches=1)
+    assert_matches_statement(job.read(), "stream_pull_health", awkward_dir)
