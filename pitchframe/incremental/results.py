@@ -9,8 +9,9 @@ from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import BIGINT, BOOLEAN, DATE, INSTANT, schema_of
 from pitchframe.workspace import materialize, scratch_scope
 
-# Parquet scans can skip by day but not by zoneless instant, so the day leads the stored key.
+# A batch holds few days but ids from anywhere, so stored keys begin with the day to be pruned by.
 STORED_MATCH_KEY = ["match_day", *MATCH_KEY]
+_SEEN = schema_of(match_day=DATE, match_id=BIGINT)
 _RESULT = schema_of(
     match_day=DATE,
     match_date=INSTANT,
@@ -46,7 +47,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._results = KeyedTable(spark, f"{folder}/results", _RESULT, STORED_MATCH_KEY)
-        self._seen = KeyedTable(spark, f"{folder}/seen", schema_of(match_id=BIGINT), ["match_id"])
+        self._seen = KeyedTable(spark, f"{folder}/seen", _SEEN, _SEEN.names)
 
     @scratch_scope()
     def merge(self, matches: DataFrame) -> None:
