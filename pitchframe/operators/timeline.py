@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pitchframe.functions.numbers import uniform_draw
-from pitchframe.operators.relational import newest_per_key, stack
+from pitchframe.operators.relational import first_per_key, newest_per_key, stack
 from pitchframe.workspace import materialize_and_measure
 
 # The session setting for how many rows of one key a task should get. The default grows with the
@@ -29,6 +29,8 @@ MAX_CUTS = 8192
 # A key is hot if it would fill this many slices.
 _HOT_SLICES = 2
 _SAMPLES_PER_SLICE = 16
+# The sample is cut to its bound in so many parts side by side, before one task reads it.
+_SAMPLE_PARTS = 256
 _SLICE = "_slice"
 _LEAD_IN = "_lead_in"
 
@@ -149,7 +151,9 @@ class Timeline:
         spacing = min(_SAMPLES_PER_SLICE, slice_rows)
         draw = uniform_draw(self._order[-1], seed=0)
         points = rows.select(*self._keys, *self._order).where(draw < spacing / slice_rows)
-        sample = points.orderBy(draw).limit(MAX_CUTS * spacing)
+        parts = points.withColumn("_part", F.pmod(F.hash(*points.columns), F.lit(_SAMPLE_PARTS)))
+        per_part = MAX_CUTS * spacing // _SAMPLE_PARTS
+        sample = first_per_key(parts, ["_part"], [draw], per_part).repartition(1)
         of_key = Window.partitionBy(*self._keys)
         is_hot = F.count("*").over(of_key) >= _HOT_SLICES * spacing
         ends_slice = F.row_number().over(of_key.orderBy(*self._order)) % spacing == 0
