@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,7 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ from pitchframe.sources.keyed_table import KeyedTable
 from pitchframe.sources.schemas import SCHEMAS
 
 TOLERANCE = 1e-9
+WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def _arrow_table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
@@ -106,6 +108,31 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no cross join or Python, and sends only partial aggregates to a single task.
+
+    Its very last step may gather a finished report, which is asked for as one file.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    funnel = r"(?<!\n\+- )Exchange SinglePartition.*\n(?!.*(partial_|LocalLimit))"
+    found = re.search(f"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|{funnel}", plan)
+    assert not found, f"{found[0]} in\n{plan}"
+
+
+@contextmanager
+def checking_written_plans() -> Iterator[None]:
+    """Apply :func:`assert_scalable` to every table that a session without broadcasts writes."""
+    create = DataFrameWriter.__init__
+
+    def create_after_check(writer: DataFrameWriter, rows: DataFrame) -> None:
+        if WITHOUT_BROADCASTS.items() <= rows.sparkSession.conf.getAll.items():
+            assert_scalable(rows)
+        create(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", create_after_check):
+        yield
+
+
 def scattered(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Two halves of the rows that both span all dates, so that either comes late for the other."""
     return rows.where(F.hash(column) < 0), rows.where(F.hash(column) >= 0)

@@ -1,20 +1,29 @@
-"""Every job that has an SQL statement returns the rows of that statement."""
+"""Every job that has an SQL statement returns the rows of that statement.
+
+On the awkward tables, the plan of its result and of every table it writes is checked as well.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
 from pitchframe.operators.timeline import SLICE_ROWS_SETTING
 from pitchframe.plans import sql
 from pitchframe.plans.catalogue import jobs
-from tests.support import assert_matches_statement
+from tests.support import (
+    WITHOUT_BROADCASTS,
+    assert_matches_statement,
+    assert_scalable,
+    checking_written_plans,
+)
 
 # The awkward tables take the paths that large data takes, in a zone with daylight saving time.
 SETTINGS = {
     "sample_dir": {},
     "awkward_dir": {
+        **WITHOUT_BROADCASTS,
         SLICE_ROWS_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/New_York",
     },
     "empty_dir": {},
@@ -29,18 +38,22 @@ def comparisons(request, spark):
         session = spark.newSession()
         for key, value in settings.items():
             session.conf.set(key, value)
-        assert_matches_statement(jobs()[job](session, data_dir), job, data_dir)
+        result = jobs()[job](session, data_dir)
+        if settings:
+            assert_scalable(result)
+        assert_matches_statement(result, job, data_dir)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["job"], case["tables"]): pool.submit(
-            compare, case["job"], request.getfixturevalue(case["tables"]), SETTINGS[case["tables"]]
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with checking_written_plans():
+        yield {
+            (job, tables): pool.submit(
+                compare, job, request.getfixturevalue(tables), SETTINGS[tables]
+            )
+            for job, tables in map(itemgetter("job", "tables"), cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", SETTINGS)

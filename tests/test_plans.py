@@ -1,15 +1,34 @@
 """What the jobs ask of Spark: which columns they read, and how they treat hot keys."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from pitchframe.ml.outcome_classifier import Boosting
+from pitchframe.ml.tuning import Grid
 from pitchframe.operators.projection import rest_of_season
-from pitchframe.plans import market, matches, odds, players
-from tests.support import executed_plan, settings
+from pitchframe.plans import market, matches, odds, players, sql
+from pitchframe.plans.catalogue import jobs
+from tests.support import (
+    WITHOUT_BROADCASTS,
+    assert_scalable,
+    checking_written_plans,
+    executed_plan,
+    settings,
+)
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
+# The number of trees changes no plan.
+FEW_TREES = {
+    "train_outcome_classifier": {"boosting": Boosting(rounds=1)},
+    "classifier_report": {"boosting": Boosting(rounds=1)},
+    "prematch_outcome_model": {"boosting": Boosting(rounds=1)},
+    "classifier_grid_search": {"grid": Grid((1,), (1,), (0.1,)), "folds": 2},
+}
 
 
 @pytest.mark.parametrize(
@@ -23,11 +42,40 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Sing
     ],
 )
 def test_large_tables_need_no_broadcast_cross_join_python_or_single_task(spark, sample_dir, job):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, WITHOUT_BROADCASTS):
         plan = executed_plan(job(spark, sample_dir))
     assert [step for step in (*UNSCALABLE, "Broadcast") if step in plan] == []
 
 
+def test_the_jobs_without_a_statement_have_scalable_plans_too(spark, awkward_dir):
+    def check(name):
+        assert_scalable(jobs()[name](spark, awkward_dir, **FEW_TREES.get(name, {})))
+
+    with settings(spark, WITHOUT_BROADCASTS), checking_written_plans():
+        with ThreadPoolExecutor(5) as pool:
+            list(pool.map(check, jobs().keys() - sql.stated_jobs()))
+
+
+def test_the_plan_check_notices_a_cross_join_and_a_window_over_everything(spark):
+    rows = spark.range(9)
+    for bad in (rows.crossJoin(rows), rows.select(F.rank().over(Window.orderBy("id")))):
+        with settings(spark, WITHOUT_BROADCASTS), checking_written_plans():
+            with pytest.raises(AssertionError):
+                bad.write.format("noop").mode("overwrite").save()
+
+
+@pytest.mark.parametrize(
+    "job", [matches.match_features, matches.prematch_features, odds.historical_match_odds]
+)
+def test_the_match_history_is_scanned_once(spark, sample_dir, job):
+    create = DataFrameWriter.__init__
+    with patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=create) as writers:
+        tables = [job(spark, sample_dir), *(call.args[1] for call in writers.call_args_list)]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plans = [table._jdf.queryExecution().sparkPlan().toString() for table in tables]
+    assert "".join(plans).count("match_history.parquet") == 1
+
+
 def test_a_report_reads_only_the_columns_it_uses(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(market.club_value_stats(spark, sample_dir))
