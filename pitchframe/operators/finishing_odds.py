@@ -2,21 +2,29 @@
 
 A game's result in a season is a function of its two team names and the season's number. Both teams
 therefore see the same result without exchanging it, and reruns agree on any cluster.
+
+Drawing all n² games of a very large league in every season would cost thousands of times its
+result. There, a team draws about ``2 * _SMALL_LEAGUE`` games one by one. All its other games count
+too, as one normal variable with their exact mean and variance.
 """
 
+import math
 from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.functions.numbers import uniform_draw
 from pitchframe.functions.results import DRAW_POINTS, WIN_POINTS
-from pitchframe.functions.scorelines import win_weights
+from pitchframe.functions.scorelines import expected_goals, win_weights
 from pitchframe.operators.relational import lookup, spread, stack
 from pitchframe.settings import SEED
 
 # The standard error of a chance is then 0.008 at most.
 SEASONS = 4000
+# With up to so many teams, every game is drawn by itself.
+_SMALL_LEAGUE = 32
 _TEAM = ["league", "team_name"]
 
 
@@ -29,23 +37,50 @@ def _winning_margin(draw: Column) -> Column:
     return sum(((draw >= bound).cast("int") for bound in bounds), start=F.lit(min(weights)))
 
 
-def _season_totals(teams: DataFrame, games: DataFrame, seasons: int, seed: int) -> DataFrame:
-    """Each team's ``points`` and ``goal_diff`` in every ``season``, summed where its games are."""
+def _parts_of_season(teams: DataFrame, games: DataFrame, seed: int) -> DataFrame:
+    """Per team, a row for each ``single`` game, and one with the moments of all its other games."""
     game = F.xxhash64(F.lit(seed), "league", "home_team", "away_team").alias("game")
     venues = F.explode(F.create_map("home_team", F.lit(1), "away_team", F.lit(-1)))
-    sides = games.select("league", game, "home_win", "away_win", venues.alias("team_name", "side"))
-    every_season = F.explode(F.sequence(F.lit(1), F.lit(seasons)))
+    sides = games.select("*", game, venues.alias("team_name", "side"))
+    is_single = F.pmod("game", "size") < _SMALL_LEAGUE
+    single = F.when(is_single, F.struct("game", "side", "home_win", "away_win")).alias("single")
+
+    decided = F.col("home_win") + F.col("away_win")
+    result = F.col("side") * (F.col("home_win") - F.col("away_win"))
+    win, draw = (decided + result) / 2, 1 - decided
+    points = WIN_POINTS * win + DRAW_POINTS * draw
+    moments = {
+        "points_mean": points,
+        "points_variance": WIN_POINTS**2 * win + DRAW_POINTS**2 * draw - points**2,
+        "result_mean": result,
+        "result_variance": decided - result**2,
+    }
     # A row without a game keeps a team that has no opponent.
-    played = spread(stack([sides, teams]), *_TEAM).withColumn("season", every_season)
+    parts = stack([sides, teams]).groupBy(*_TEAM, single)
+    return parts.agg(*(F.zeroifnull(F.sum(term)).alias(name) for name, term in moments.items()))
 
-    bits = F.xxhash64("game", "season")
+
+def _season_totals(parts: DataFrame, seasons: int, seed: int) -> DataFrame:
+    """Each team's ``points`` and ``goal_diff`` in every ``season``, summed where its games are."""
+    single, bits = F.col("single"), F.xxhash64("single.game", "season")
     luck = F.shiftrightunsigned(bits, 32) / 2**32
-    host_wins, host_loses = luck < F.col("home_win"), luck >= 1 - F.col("away_win")
-    result = F.col("side") * (host_wins.cast("int") - host_loses.cast("int"))
+    host_wins, host_loses = luck < single["home_win"], luck >= 1 - single["away_win"]
+    result = single["side"] * (host_wins.cast("int") - host_loses.cast("int"))
     margin = _winning_margin(bits.bitwiseAND(2**32 - 1) / 2**32)
     earned = F.when(result > 0, WIN_POINTS).when(result == 0, DRAW_POINTS).otherwise(0)
+
+    radius, angle = (uniform_draw(F.struct(*_TEAM, "season"), seed + step) for step in (1, 2))
+    normal = F.sqrt(-2 * F.log1p(-radius)) * F.cos(math.tau * angle)
+
+    def total(of_single: Column, figure: str, scale: float = 1) -> Column:
+        rest = F.col(f"{figure}_mean") + normal * F.sqrt(F.abs(f"{figure}_variance"))
+        return F.sum(F.when(single.isNull(), F.rint(scale * rest)).otherwise(of_single))
+
+    goals, every_season = expected_goals(), F.explode(F.sequence(F.lit(1), F.lit(seasons)))
+    played = spread(parts, *_TEAM).withColumn("season", every_season)
     return played.groupBy(*_TEAM, "season").agg(
-        F.sum(earned).alias("points"), F.sum(result * margin).alias("goal_diff")
+        total(earned, "points").alias("points"),
+        total(result * margin, "result", goals.winner - goals.loser).alias("goal_diff"),
     )
 
 
@@ -60,11 +95,12 @@ def position_chances(
     if seasons < 1:
         raise ValueError("at least one season must be drawn")
     teams = teams.select(_TEAM)
-    totals = _season_totals(teams, games, seasons, seed)
+    sizes = teams.groupBy("league").agg(F.count("*").cast("int").alias("size"))
+    parts = _parts_of_season(teams, lookup(games, sizes, "league"), seed)
+    totals = _season_totals(parts, seasons, seed)
     order = [F.desc("points"), F.desc("goal_diff"), "team_name"]
     position = F.row_number().over(Window.partitionBy("league", "season").orderBy(*order))
     finishes = totals.withColumn("position", position).groupBy(*_TEAM, "position").count()
-    sizes = teams.groupBy("league").agg(F.count("*").cast("int").alias("size"))
     every_position = F.explode(F.sequence(F.lit(1), "size")).alias("position")
     places = lookup(teams, sizes, "league").select(*_TEAM, every_position)
     return places.join(finishes, places.columns, "left").select(

@@ -2,8 +2,9 @@
 
 from collections import Counter
 from datetime import datetime
-from itertools import permutations, product
+from itertools import permutations, product, repeat
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from pitchframe.plans import sql, standings
 from tests.awkward import reply_body
 from tests.support import assert_same_rows, duck, frame, rows_of, write_dataset
 
+GAMES = "league string, home_team string, away_team string, home_win double, away_win double"
+
 
 def _entry(match_id, *teams_and_goals):
     loaded_at = datetime(2024, 9, 1 + match_id)
@@ -116,11 +119,35 @@ def test_position_chances_are_close_to_those_of_all_possible_seasons(spark):
         exact.update({(team, place): chance for place, (*_, team) in enumerate(order, 1)})
 
     teams = frame(spark, "league string, team_name string", [*product("L", "abc"), ("M", "lone")])
-    columns = "league string, home_team string, away_team string, home_win double, away_win double"
-    found = position_chances(teams, frame(spark, columns, games)).collect()
+    found = position_chances(teams, frame(spark, GAMES, games)).collect()
     assert {row[1:3]: row.probability for row in found} == pytest.approx(dict(exact), abs=0.025)
 
 
+@pytest.mark.parametrize("size", [34, 90])
+def test_position_chances_in_a_large_league_are_close_to_drawing_every_game(spark, size):
+    draw, seasons = np.random.default_rng(0), 4000
+    strengths = np.r_[0.2, 0.17, draw.uniform(-0.05, 0.05, size - 2)]
+    host, visitor = np.transpose(list(permutations(range(size), 2)))
+    lead = strengths[host] - strengths[visitor]
+    home_win, away_win = 0.45 + lead, 0.3 - lead
+    wins = win_weights()
+    margins = draw.choice([won - lost for won, lost in wins], 1000, p=list(wins.values()))
+    expected = np.zeros((size, size))
+    for _ in range(seasons):
+        luck = draw.random(len(host))
+        goals = draw.choice(margins, len(host)) * (1 * (luck < home_win) - (luck >= 1 - away_win))
+        sides, own = np.r_[host, visitor], np.r_[goals, -goals]
+        merit = np.bincount(sides, 10_000 * (3 * (own > 0) + (own == 0)) + own)
+        expected[np.argsort(-merit, kind="stable"), np.arange(size)] += 1 / seasons
+
+    names = np.array([f"{team:02}" for team in range(size)])
+    games = zip(repeat("L"), names[host], names[visitor], home_win, away_win)
+    teams = frame(spark, "league string, team_name string", product("L", names))
+    found = rows_of(position_chances(teams, frame(spark, GAMES, games)))
+    chances = [row[3] for row in sorted(found)]
+    assert np.abs(np.reshape(chances, (size, size)) - expected).max() < 0.03
+
+
 def test_finishing_odds_sum_to_one_per_team_and_position(spark, awkward_dir):
     chances = standings.finishing_position_odds(spark, awkward_dir).toPandas()
     projected = duck(awkward_dir).sql(sql.statement("project_standings")).df()
