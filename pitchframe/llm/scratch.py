@@ -7,22 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.workspace import scratch_folder, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Shuffle files are freed when their query ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # On its way to Python a batch is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    """Spare disk and memory during the block, where the session does not say otherwise."""
+    unset = [name for name in _FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    with _frugally(rows.sparkSession):
         rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -13,37 +13,44 @@ import pyarrow.compute as pc
 from pitchframe.llm.arrays import binary_array
 
 ID_LISTS = pa.list_(pa.int32())
+Encoder = Callable[[pa.Array], pa.ListArray]
 
 
 class SegmentCache:
-    """Remembers what ``encode`` gives for up to about ``capacity`` bytes of segments and ids."""
+    """Remembers up to about ``capacity`` bytes of one encoder's segments and their ids.
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 48 << 20) -> None:
-        self._encode, self._capacity = encode, capacity
-        self._segments, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+    It keeps no reference to the encoder that owns it, so both are freed as soon as their job ends.
+    """
 
-    def ids_of(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    def __init__(self, capacity: int = 48 << 20) -> None:
+        self._capacity = capacity
+        self._known = pa.schema({"segment": pa.binary(), "ids": ID_LISTS}).empty_table()
+
+    def ids_of(
+        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: Encoder
+    ) -> pa.ListArray:
         """The ids of the texts in ``data``; ``cuts`` marks the bytes that may start a segment."""
         is_bound = np.append(cuts, True)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         segments = binary_array(data, bounds).dictionary_encode()
-        ids = self._look_up(segments.dictionary).take(segments.indices)
+        ids = self._look_up(segments.dictionary, encode).take(segments.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds.searchsorted(offsets)), ids.values)
 
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        if self._segments.nbytes + self._ids.nbytes > self._capacity:
+    def _look_up(self, distinct: pa.Array, encode: Encoder) -> pa.ListArray:
+        if self._known.nbytes > self._capacity:
             # Common segments come early, so the older half is the more useful one.
-            half = len(self._segments) // 2
-            self._segments, self._ids = self._segments[:half], self._ids[:half]
-        wanted_at = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
+            self._known = self._known[: len(self._known) // 2]
+        wanted_at = pc.index_in(self._known["segment"], distinct)
+        ids = self._known["ids"].filter(wanted_at.is_valid()).chunks
+        found = wanted_at.drop_null().to_numpy()
         places = np.full(len(distinct), -1)
-        places[wanted_at[known]] = known
+        places[found] = np.arange(len(found))
         missing = np.flatnonzero(places < 0)
         if len(missing):
-            places[missing] = len(self._segments) + np.arange(len(missing))
+            places[missing] = np.arange(len(found), len(distinct))
             new = distinct.take(missing)
-            self._ids = pa.concat_arrays([self._ids, self._encode(new)])
-            self._segments = pa.concat_arrays([self._segments, new])
-        return self._ids.take(places)
+            ids.append(encode(new))
+            learned = pa.table([new, ids[-1]], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learned])
+        return pa.chunked_array(ids, ID_LISTS).combine_chunks().take(places)

@@ -53,7 +53,7 @@ class PieceModel:
             if self._merges.reachable[number]:
                 self._patterns[number, : len(piece)] = self._symbols[[*map(ord, piece)]]
         self._lengths = np.maximum(np.count_nonzero(self._patterns, axis=1), 1)
-        self._cache = SegmentCache(self._encode_words)
+        self._cache = SegmentCache()
 
         spans_words = any(" " in piece.lstrip(" ") for piece in ids)
         if spans_words or self.encode(pa.array([_PROBE])).to_pylist() != [model.encode(_PROBE)]:
@@ -66,7 +66,8 @@ class PieceModel:
         data = np.insert(data, offsets[:-1][filled], ord(" "))
         starts_word = data == ord(" ")
         starts_word[1:] &= data[:-1] != ord(" ")
-        ids = self._cache.ids_of(data, offsets + offsets_of(filled), starts_word)
+        offsets += offsets_of(filled)
+        ids = self._cache.ids_of(data, offsets, starts_word, self._encode_words)
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pitchframe.llm.arrays import raw_bytes
+from pitchframe.llm.arrays import binary_array, offsets_of, raw_bytes
 from pitchframe.llm.segments import ID_LISTS, SegmentCache
 
-_TEXTS_PER_CALL = 2048
+_TEXTS_PER_CALL = 64
+_SEGMENTS_PER_TEXT = 64
 
 
 def read_vocabulary(file: str, folder: str | None = None) -> bytes:
@@ -41,6 +42,7 @@ def _respects_cuts(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
+        and "merges" in settings["model"]
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -54,6 +56,13 @@ def _respects_cuts(settings: dict) -> bool:
     )
 
 
+def _bytes_per_token(settings: dict) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level vocabulary spells a byte as one character."""
+    lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens. Null is empty text."""
 
@@ -63,13 +72,27 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = SegmentCache(self._encode) if _respects_cuts(json.loads(definition)) else None
+        settings, self._cache = json.loads(definition), None
+        if _respects_cuts(settings):
+            self._cache, self._token_bytes = SegmentCache(), _bytes_per_token(settings)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
             return self._encode(texts.cast(pa.binary()).fill_null(b""))
         data, offsets = raw_bytes(texts)
-        return self._cache.ids_of(data, offsets, _byte_level_cuts(data))
+        return self._cache.ids_of(data, offsets, _byte_level_cuts(data), self._encode_segments)
+
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        """Encode runs of segments as one text, which is twice as fast, and part their ids again."""
+        data, offsets = raw_bytes(segments)
+        runs_on = np.append(_byte_level_cuts(data), False)[offsets]
+        runs_on[::_SEGMENTS_PER_TEXT] = False
+        ids = self._encode(binary_array(data, offsets[~runs_on])).flatten()
+        starts = offsets_of(self._token_bytes[ids.to_numpy()])
+        if starts[-1] != len(data):
+            # Bytes that are not UTF-8 were replaced, so lengths do not tell where segments start.
+            return self._encode(segments)
+        return pa.ListArray.from_arrays(starts.searchsorted(offsets).astype(np.int32), ids)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], ID_LISTS)]

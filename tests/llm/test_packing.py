@@ -87,10 +87,21 @@ def test_cached_encoding_equals_the_tokenizer(file):
     assert encoder(pa.array(texts)).to_pylist() == expected
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(vocabulary):
+    # Corrupted text, made up for the test.
+    texts = [b"one \xff two", b"three \xe2\x82 four", b"five"]
+    tokenizer = Tokenizer.from_buffer(vocabulary)
+    expected = [tokenizer.encode(text.decode(errors="replace")).ids for text in texts]
+    assert TextEncoder(vocabulary)(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_full_cache_forgets_but_stays_right():
-    cache = SegmentCache(lambda new: pa.array(map(list, new.to_pylist()), ID_LISTS), capacity=300)
+    def encode(segments):
+        return pa.array(map(list, segments.to_pylist()), ID_LISTS)
+
+    cache = SegmentCache(capacity=300)
     for data in np.random.default_rng(0).integers(0, 4, (20, 200), np.uint8):
-        assert cache.ids_of(data, np.array([0, 200]), data == 0).to_pylist() == [list(data)]
+        assert cache.ids_of(data, np.array([0, 200]), data == 0, encode).to_pylist() == [list(data)]
 
 
 def test_odd_rows_are_cut_placed_and_assembled(spark, vocabulary):
