@@ -6,6 +6,8 @@ position and relaxed from left to right, for all words at once. An edge is passa
 leave it next to the piece before it, so the one path that survives has the library's own ids.
 """
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,7 @@ SPACE_MARK = "▁"
 # A model must treat this text as we do, which shows that it is of the supported kind.
 _PROBE = " The  ﬁnest\tunder-12s won 3:0, étonnamment! \U0001f9a4\n"
 _LATTICE_BYTES_AT_ONCE = 1 << 19
+_STEPS_SIDE_BY_SIDE = 255
 
 
 class PieceModel:
@@ -90,7 +93,7 @@ class PieceModel:
         text = self._symbols.take(points, mode="clip")
         text[bounds[1:] - 1] = 0
 
-        arriving = self._relax(*self._edges(text), bounds)
+        arriving = self._relax(*self._edges(text), len(text))
         chosen = np.full(len(text), -1)
         at = bounds[1:] - 1
         while len(at := at[arriving[at] >= 0]):
@@ -114,17 +117,29 @@ class PieceModel:
         gaps = np.flatnonzero(uncovered)
         return np.append(pieces, np.full(len(gaps), self._unknown)), np.append(starts, gaps)
 
-    def _relax(self, pieces: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each place, the last piece in the encoding of its word up to there, or -1."""
-        depths = starts - np.repeat(bounds[:-1], np.diff(bounds))[starts]
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        arriving = np.full(bounds[-1], -1)
-        for depth, edges in enumerate(np.split(order, np.cumsum(np.bincount(depths))[:-1])):
-            piece, start = pieces[edges], starts[edges]
+    def _relax(self, pieces: np.ndarray, starts: np.ndarray, places: int) -> np.ndarray:
+        """For each place, the last piece in the encoding of its word up to there, or -1.
+
+        The lattice falls apart wherever no edge passes, and all its parts advance side by side.
+        """
+        ends, reached = starts + self._lengths[pieces], np.zeros(places, np.int64)
+        np.maximum.at(reached, starts + 1, ends)
+        opens_part = np.maximum.accumulate(reached) <= np.arange(places)
+        depths = starts - np.maximum.accumulate(opens_part * np.arange(places))[starts]
+        steps = np.minimum(depths, _STEPS_SIDE_BY_SIDE).astype(np.uint8)
+        bounds = np.cumsum(np.bincount(steps, minlength=1))[:_STEPS_SIDE_BY_SIDE]
+        *by_depth, deeper = np.split(np.argsort(steps, kind="stable"), bounds)
+
+        arriving = np.full(places, -1)
+        for depth, edges in enumerate(by_depth):
             if depth:
-                passable = self._merges.may_follow(arriving[start], piece)
-                piece, start = piece[passable], start[passable]
-            arriving[start + self._lengths[piece]] = piece
+                edges = edges[self._merges.may_follow(arriving[starts[edges]], pieces[edges])]
+            arriving[ends[edges]] = pieces[edges]
+        # Only repetitive text has longer parts. They are few, and so are their kinds of neighbours.
+        may_follow = cache(lambda *pair: self._merges.may_follow(*np.array(pair)[:, None])[0])
+        for edge in deeper[np.argsort(starts[deeper])]:
+            if may_follow(arriving.item(starts[edge]), pieces.item(edge)):
+                arriving[ends[edge]] = pieces[edge]
         return arriving
 
 

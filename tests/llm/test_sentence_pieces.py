@@ -56,6 +56,12 @@ def test_random_texts_get_the_ids_of_the_library(proto, library):
     assert model.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts + pieces]
 
 
+@pytest.mark.parametrize("letters", ["a", " ", "-=", "ACGT", "abcdefghijklmnop", "中文字🦤"])
+def test_a_very_long_word_gets_the_ids_of_the_library(proto, library, letters):
+    texts = ["".join(random.Random(0).choices(letters, k=size)) for size in (254, 255, 256, 50_000)]
+    assert PieceModel(proto).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_the_job_equals_the_library_and_round_trips(spark, medium_dir, library):
     ids = {row["doc_id"]: library.encode(row["text"]) for row in read_rows(medium_dir)}
     expected = [(doc_id, own, True, len(own)) for doc_id, own in ids.items()]
