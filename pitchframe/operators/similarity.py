@@ -17,8 +17,6 @@ from pitchframe.workspace import materialize, materialize_and_measure
 
 # A key is crowded once it would produce more pairs than this per name that has it.
 PAIRS_PER_NAME = 32
-# A row for a longer key costs about as much as this many pairs.
-_PAIRS_PER_ROW = 4
 # Keys of up to this many tokens grow if one more token pays; longer ones only if all would.
 _GREEDY_TOKENS = 2
 # Keys that are paired after all are cut into blocks of about this many names a side.
@@ -136,7 +134,7 @@ def _plan_keys(holders: DataFrame, length: int) -> DataFrame:
         F.sum(rows).alias("rows"),
     )
     pairs = F.col("probes").cast("double") * F.col("candidates")
-    return keys.where(pairs > 0).withColumn("grows", pairs > _PAIRS_PER_ROW * F.col("rows"))
+    return keys.where(pairs > 0).withColumn("grows", pairs > F.col("rows"))
 
 
 def _paired_in_blocks(holders: DataFrame) -> DataFrame:

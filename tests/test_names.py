@@ -62,14 +62,14 @@ def test_long_names_of_only_common_tokens_are_matched_exactly(spark):
     assert_same_rows(best_token_match(_names(spark, probes), _names(spark, candidates)), expected)
 
 
-def test_meetings_of_long_common_names_grow_far_slower_than_their_pairs(spark):
+def test_meetings_of_long_common_names_grow_about_as_the_names_do(spark):
     def meetings(count):
         rows = [(one, n % 2 == 0, str(n)) for n, one in enumerate(_sets_of_common_tokens(count))]
         sets = frame(spark, "tokens array<string>, is_probe boolean, name string", rows)
         return meetings_of_sets(sets).count()
 
     few, many = meetings(4000), meetings(16_000)
-    assert many < 7 * few and many < 16_000 * 2**8
+    assert many < 5.5 * few and many < 16_000 * 2**8
 
 
 def _all_similar(probes, candidates):
