@@ -73,6 +73,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def below(count: str) -> Column:
+    """The array of the numbers from 0 that are below a positive count."""
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
 def once_per_worker(spark: SparkSession, build: Callable, definition: object) -> Callable:
     """A getter of ``build(definition)`` that each Python worker evaluates for its first task only.
 
@@ -110,11 +115,15 @@ def ranked(rows: DataFrame, key: Column, fraction: Column, ties: Sequence[str])
 
 
 def count_cells(
-    rows: DataFrame, cells_of: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], size: int
-) -> np.ndarray:
-    """Count, over all rows, how often ``cells_of`` names each cell of a table of fixed size.
-
-    Every task counts by itself, and stripes of the table are then summed side by side.
+    rows: DataFrame,
+    cells_of: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    size: int,
+    condense: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> tuple[np.ndarray, int]:
+    """How often ``cells_of`` names each cell of a table of fixed size over all rows, and the sum.
+
+    Every task counts by itself, and stripes of the table are then summed side by side. Before a
+    stripe is collected, ``condense`` may turn its counts into as many smaller values.
     """
     bounds = np.linspace(0, size, _STRIPES + 1).astype(np.int64)
 
@@ -138,11 +147,13 @@ def count_cells(
         for batch in batches:
             cells = raw_bytes(batch["cells"])[0].view(np.int32)
             np.add.at(sums, cells - bounds[stripe], raw_bytes(batch["counts"])[0].view(np.int64))
-        yield pa.record_batch({"stripe": [stripe], "counts": [sums.tobytes()]})
+        values = condense(sums).tobytes()
+        yield pa.record_batch({"stripe": [stripe], "values": [values], "sum": [sums.sum()]})
 
     partial = rows.mapInArrow(count, "stripe long, cells binary, counts binary")
-    stripes = partial.groupBy("stripe").applyInArrow(add_up, "stripe long, counts binary")
-    table = np.zeros(size, np.int64)
-    for stripe, counts in stripes.collect():
-        table[bounds[stripe] : bounds[stripe + 1]] = np.frombuffer(counts, np.int64)
-    return table
+    stripes = partial.groupBy("stripe").applyInArrow(add_up, "stripe long, values binary, sum long")
+    table, total = np.zeros(size, condense(np.zeros(1, np.int64)).dtype), 0
+    for stripe, values, subtotal in stripes.collect():
+        table[bounds[stripe] : bounds[stripe + 1]] = np.frombuffer(values, table.dtype)
+        total += subtotal
+    return table, total

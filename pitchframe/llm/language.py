@@ -170,7 +170,7 @@ def fit_languages(
         for batch in in_slices(batches, "text", _TEXT_BYTES_AT_ONCE):
             yield np.concatenate([grams()(text)[0] for text in _texts(batch["text"])])
 
-    frequencies = count_cells(labelled.select("text"), cells, dimensions)
+    frequencies, _ = count_cells(labelled.select("text"), cells, dimensions)
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
 
     def cluster(sample: pa.Table) -> pa.Table:

@@ -1,139 +1,187 @@
 """Removing lines that repeat an earlier line nearly or exactly, by an exact set-similarity join.
 
 A line is the set of its words, with A-Z lower-cased. It goes if any earlier line of the corpus,
-removed or not, reaches the Jaccard threshold with it. One such line is proof enough, so the join
-works in passes. In the first, a line takes a few candidates, from its own part of a very common
-token's lines. Only lines whose candidates all fail look further, in ever longer passes, until they
-have a match or have seen every candidate. The result is that of comparing all pairs.
+removed or not, reaches the Jaccard threshold with it. The result is that of comparing all pairs,
+though no step lists them:
+
+1. Each line's rarest tokens are shuffled, without the text. The filters leave *suspects*, lines
+   that may be similar to another with the same token. Only their text is fetched.
+2. One match is proof enough, so a suspect is verified against its closest earlier partner alone.
+   That settles a crowd of near copies with one comparison per line.
+3. The suspects for which this fails form parties, crowd by crowd. Each party is verified against
+   all its possible partners, in blocks, so a text travels once per party rather than per pair.
 """
 
 import math
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pitchframe.llm import prefix_filter
-from pitchframe.llm.arrays import in_slices, mix, unroll
-from pitchframe.llm.frames import count_cells, let, spare_name, under_plain_names
-from pitchframe.llm.prefix_filter import ADDRESS, FINDABLE, PARTIAL, SEEKS
+from pitchframe.llm.arrays import binary_array, in_slices, mix, opens_run, raw_bytes
+from pitchframe.llm.frames import below, count_cells, let, spare_name, under_plain_names
+from pitchframe.llm.prefix_filter import ADDRESS, MAX_LINES_PER_CALL, Partners, commonness
 from pitchframe.llm.scratch import stored, stored_alone
-from pitchframe.llm.words import WORD_PATTERN, hash_words
-from pitchframe.operators.relational import lookup, shuffle_partitions, stack
+from pitchframe.llm.words import WORD_PATTERN, hash_words, word_set
+from pitchframe.operators.relational import lookup, shuffle_partitions, spread, stack
 
-# What a pass says about a line: it equals an earlier one, may be similar to an earlier one, has not
-# seen all its candidates, or may be a candidate of such a line.
-_COPY, _CANDIDATE, _UNFINISHED, _NEARBY = range(4)
 _ADDRESS_TYPE = "struct<doc: long, variant: int, number: int>"
-_FINDINGS = f"kind int, address {_ADDRESS_TYPE}, earlier {_ADDRESS_TYPE}"
+_MATCHES = f"address {_ADDRESS_TYPE}, earlier {_ADDRESS_TYPE}"
+_FINDINGS = f"{_MATCHES}, distance double, wants array<long>, offers array<long>, crowd long"
+# The distance of a line from an earlier one with the very same words, which needs no verifying.
+_COPY = -1.0
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _ENTRIES_AT_ONCE = 1 << 18
-_GROWTH_PER_PASS = 32
 
 
 @dataclass(frozen=True)
 class JoinLayout:
     """How the work is divided, which never changes the result.
 
-    Tokens are counted in ``counters`` hashed cells, a power of two. A task holds about
-    ``bucket_entries`` prefix tokens at a time, and a token's lines are split beyond that.
+    Tokens are counted in ``counters`` hashed cells, a power of two. A task filters about
+    ``bucket_entries`` prefix tokens at a time, and a token's lines are split beyond that. It
+    verifies about ``block_bytes`` of lines against as many others at a time.
     """
 
     counters: int = 1 << 22
     bucket_entries: int = 1 << 18
-    first_candidates: int = 2
+    block_bytes: int = 1 << 21
 
 
 @dataclass(frozen=True)
-class _Pass:
-    """One pass of the join. ``seeker_parts`` is None in the first, where every line seeks."""
+class _Screening:
+    """The two sides of the shuffle by prefix token."""
 
     threshold: Fraction
     commonness: Broadcast
     bucket_entries: int
     buckets: int
-    enough: int
-    seeker_parts: int | None = None
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send the prefix tokens of lines to their buckets."""
-        held = []
-        slices = in_slices(batches, "line", _TEXT_BYTES_AT_ONCE, prefix_filter.MAX_LINES_PER_CALL)
-        for lines in slices:
-            entries = prefix_filter.prefix_entries(lines, self.commonness.value, self.threshold)
-            held.append(self._in_tiles(entries))
+        """Send the prefix tokens of all lines of the texts to their buckets."""
+        held, lines = [], map(_split_lines, in_slices(batches, "text", _TEXT_BYTES_AT_ONCE))
+        for some in in_slices(lines, "line", _TEXT_BYTES_AT_ONCE, MAX_LINES_PER_CALL):
+            held.append(prefix_filter.prefix_entries(some, self.commonness.value, self.threshold))
             if sum(map(len, held)) >= _ENTRIES_AT_ONCE:
-                yield prefix_filter.pack(np.concatenate(held), self.buckets)
+                yield self._packed(held)
                 held = []
         if held:
-            yield prefix_filter.pack(np.concatenate(held), self.buckets)
-
-    def _in_tiles(self, entries: np.ndarray) -> np.ndarray:
-        """Split common tokens into parts. After the first pass, each seeker visits all of them."""
-        counts = prefix_filter.estimated_counts(entries)
-        parts = np.ceil(counts / self.bucket_entries).astype(np.int64)
-        if not (parts > 1).any():
-            return entries
-        whole, split, parts = entries[parts == 1], entries[parts > 1], parts[parts > 1]
-        document = mix((split["doc"] ^ split["variant"]).view(np.uint64))
-        salt = (mix(document + split["number"].view("<u4")) >> 1).view(np.int64)
-        if self.seeker_parts is None:
-            return np.concatenate([whole, _moved(split, salt % parts, SEEKS | FINDABLE | PARTIAL)])
-        columns = np.minimum(parts, self.seeker_parts)
-        at, column = unroll(columns)
-        findable = _moved(split[at], (salt % parts * columns)[at] + column, FINDABLE)
-        at, row = unroll(np.where(split["role"] & SEEKS, parts, 0))
-        seeking = _moved(split[at], row * columns[at] + (salt % columns)[at], SEEKS)
-        return np.concatenate([whole, findable, seeking])
+            yield self._packed(held)
+
+    def _packed(self, held: list[np.ndarray]) -> pa.RecordBatch:
+        entries = np.frombuffer(b"".join(held), prefix_filter.ENTRY)
+        document = mix((entries["doc"] ^ entries["variant"]).view(np.uint64))
+        parts = prefix_filter.parts_needed(entries, self.bucket_entries)
+        part = (document + entries["number"].view("<u4")) % parts
+        return prefix_filter.pack(entries, (entries["token"] + part) % self.buckets)
 
     def search(self, rows: pa.Table) -> pa.Table:
-        """Apply the filters to the groups of one bucket."""
-        entries, findings = prefix_filter.unpack(rows["entries"]), []
-        if self.seeker_parts is None:
-            entries, copies, originals = prefix_filter.split_off_copies(entries, self.threshold)
-            findings.append(_findings(_COPY, copies, originals))
+        """The copies and the suspects of one bucket."""
+        entries = prefix_filter.unpack(rows["entries"])
+        entries, copies, originals = prefix_filter.split_off_copies(entries, self.threshold)
+        pairs = {"address": _addresses(copies), "earlier": _addresses(originals)}
+        copied = pa.table({**pairs, "distance": np.full(len(copies), _COPY)})
         bucket = prefix_filter.Bucket(entries, self.threshold)
-        findable, partial = bucket.with_role(FINDABLE), bucket.with_role(PARTIAL)
-        take = bucket.entries.take
-        later, earlier, stopped = bucket.candidates(bucket.with_role(SEEKS), findable, self.enough)
-        findings.append(_findings(_CANDIDATE, take(later), take(earlier)))
-        findings.append(_findings(_UNFINISHED, take(np.union1d(stopped, partial))))
-        if self.seeker_parts is None:
-            *_, nearby = bucket.candidates(findable, stopped, enough=0, forwards=True)
-            findings.append(_findings(_NEARBY, take(np.union1d(nearby, partial))))
-        return pa.concat_tables(findings)
-
-    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the pairs whose words themselves reach the threshold."""
-        part, whole = self.threshold.as_integer_ratio()
-        for pairs in batches:
-            sides = (pairs[side].to_numpy(zero_copy_only=False) for side in ("line", "other"))
-            similar = []
-            for line, other in zip(*sides, strict=True):
-                words, other_words = set(line.lower().split()), set(other.lower().split())
-                shared = len(words & other_words)
-                similar.append(shared * whole >= part * (len(words) + len(other_words) - shared))
-            yield pairs.select(["address", "earlier"]).filter(pa.array(similar, pa.bool_()))
+        is_split = prefix_filter.parts_needed(bucket.entries, self.bucket_entries) > 1
+        suspects = _suspects(bucket.entries, bucket.partners(), is_split)
+        return pa.concat_tables([copied, suspects], promote_options="default")
+
+
+def _suspects(entries: np.ndarray, partners: Partners, is_split: np.ndarray) -> pa.Table:
+    """The entries that may have a partner, each with the closest ``earlier`` one that it saw.
+
+    An entry that saw all its partners ``wants`` the earlier ones by their fingerprints. One that
+    stopped early, or saw only a part of a split token's lines, wants all suspects of its token.
+    Each ``offers`` what it may be wanted by.
+    """
+    token, fingerprint = entries["token"].astype(np.int64), entries["fingerprint"].view(np.int64)
+    wants_all, found = partners.stopped | is_split, np.flatnonzero(partners.has_any | is_split)
+    is_named, in_demand = ~wants_all[partners.later], found[np.isin(token[found], token[wants_all])]
+
+    def listed(*rows_and_values: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+        rows, values = map(np.concatenate, zip(*rows_and_values, strict=True))
+        order = np.argsort(rows)
+        offsets = np.append(rows[order].searchsorted(found), len(rows)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, values[order])
+
+    closest = np.flatnonzero(opens_run(partners.later))
+    own_pair = pc.index_in(pa.array(found), pa.array(partners.later[closest]))
+    opens = opens_run(token[found])
+    least = np.minimum.reduceat(abs(fingerprint[found]), np.flatnonzero(opens))[opens.cumsum() - 1]
+    crowd = np.where(is_split[found], token[found], least)
+    return pa.table(
+        {
+            "address": _addresses(entries.take(found)),
+            "earlier": _addresses(entries.take(partners.earlier[closest])).take(own_pair),
+            "distance": pa.array(partners.distance[closest]).take(own_pair),
+            "wants": listed(
+                (partners.later[is_named], fingerprint[partners.earlier[is_named]]),
+                (np.flatnonzero(wants_all), token[wants_all]),
+            ),
+            "offers": listed((found, fingerprint[found]), (in_demand, token[in_demand])),
+            "crowd": pa.array(crowd, mask=~wants_all[found]),
+        }
+    )
+
 
+def _split_lines(texts: pa.RecordBatch) -> pa.RecordBatch:
+    data, offsets = raw_bytes(texts["text"])
+    bounds = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
+    row = offsets.searchsorted(bounds[:-1], "right") - 1
+    number = (np.arange(len(row)) - bounds.searchsorted(offsets)[row]).astype(np.int32)
+    document = {part: texts[part].take(row) for part in ADDRESS[:2]}
+    return pa.record_batch({**document, "number": number, "line": binary_array(data, bounds)})
 
-def _moved(entries: np.ndarray, tile: np.ndarray, role: int) -> np.ndarray:
-    entries["group"] ^= mix(tile.view(np.uint64)).astype(np.uint32)
-    entries["role"] = role
-    return entries
 
+def _addresses(entries: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([entries[part].copy() for part in ADDRESS], ADDRESS)
 
-def _findings(kind: int, lines: np.ndarray, earlier: np.ndarray | None = None) -> pa.Table:
-    def addresses(entries: np.ndarray) -> pa.Array:
-        return pa.StructArray.from_arrays([entries[part].copy() for part in ADDRESS], ADDRESS)
 
-    own = addresses(lines)
-    other = pa.nulls(len(lines), own.type) if earlier is None else addresses(earlier)
-    return pa.table({"kind": np.full(len(lines), kind, np.int32), "address": own, "earlier": other})
+@dataclass(frozen=True)
+class _Verifier:
+    """Measures the Jaccard similarity of lines on their words themselves."""
+
+    threshold: Fraction
+
+    def _reached(self, shared: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+        part, whole = self.threshold.as_integer_ratio()
+        return shared * (whole + part) >= sizes * part
+
+    def pairs(self, lines: pa.Array, others: pa.Array) -> pa.Array:
+        """Whether each line is similar to the other beside it, which may be null."""
+        sides = (map(word_set, side.fill_null(b"").to_pylist()) for side in (lines, others))
+        pairs = zip(*sides, strict=True)
+        similar = [self._reached(len(own & other), len(own) + len(other)) for own, other in pairs]
+        return pa.array(similar, pa.bool_())
+
+    def block(self, rows: pa.Table) -> pa.Table:
+        """For each line that ``seeks``, the first similar one of the earlier lines that do not."""
+        in_order = [(f"address.{part}", "ascending") for part in ADDRESS]
+        rows = rows.take(pc.sort_indices(rows.flatten(), [*in_order, ("seeks", "descending")]))
+        holders, sizes, matches = defaultdict(lambda: array("q")), np.zeros(len(rows), np.int64), []
+        lines = zip(rows["line"].to_pylist(), rows["seeks"].to_pylist(), strict=True)
+        for place, (line, seeks) in enumerate(lines):
+            of_words = [holders[word] for word in word_set(line)]
+            sizes[place] = len(of_words)
+            if seeks:
+                shared = np.bincount(np.frombuffer(b"".join(of_words), np.int64))
+                similar = self._reached(shared, sizes[place] + sizes[: len(shared)])
+                if similar.any():
+                    matches.append((place, similar.argmax()))
+            else:
+                for places in of_words:
+                    places.append(place)
+        later, earlier = map(rows["address"].take, np.array(matches, np.int64).reshape(-1, 2).T)
+        return pa.table({"address": later, "earlier": earlier})
 
 
 def _document() -> Column:
@@ -142,34 +190,79 @@ def _document() -> Column:
     return F.struct(doc.alias("doc"), F.hash("text").alias("variant"))
 
 
-def _numbers_by_document(lines: DataFrame) -> DataFrame:
-    document = F.struct("address.doc", "address.variant").alias("document")
-    return lines.groupBy(document).agg(F.collect_set("address.number").alias("numbers"))
+def _by_document(lines: DataFrame) -> GroupedData:
+    return lines.groupBy(F.struct("address.doc", "address.variant").alias("document"))
 
 
-def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``address`` and ``line`` of the wanted addresses, each once."""
+def _screened(texts: DataFrame, threshold: Fraction, layout: JoinLayout) -> DataFrame:
+    """One row per copy or suspect, which sums up what :func:`_suspects` says of its entries.
 
-    def pick(lines: Column) -> Column:
-        return F.transform(
-            "numbers", lambda at: F.struct(at.alias("number"), lines[at].alias("line"))
-        )
+    Near copies mostly agree in their ``crowd``: their least split token, or else the least
+    fingerprint among the suspects of the tokens that they want.
+    """
 
-    found = lookup(texts, _numbers_by_document(wanted), "document", "inner")
-    picked = found.select("document.*", F.inline(let(F.split("text", "\n"), pick)))
-    return picked.select(F.struct(*ADDRESS).alias("address"), "line").distinct()
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in in_slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+            yield hash_words(batch["text"])[0].view(np.int64) & (layout.counters - 1)
 
+    table, words = count_cells(texts.select("text"), cells, layout.counters, commonness)
+    # No line has more prefix tokens than words, and most have about this share of them.
+    entries = words * max(1 - threshold, 0.25)
+    screening = _Screening(
+        threshold,
+        texts.sparkSession.sparkContext.broadcast(table),
+        layout.bucket_entries,
+        buckets=max(math.ceil(entries / layout.bucket_entries), 4 * shuffle_partitions(texts)),
+    )
+    flat = texts.select("document.*", "text")
+    buckets = flat.mapInArrow(screening.deal, "bucket long, entries binary").groupBy("bucket")
+    findings = buckets.applyInArrow(lambda rows: screening.search(rows), _FINDINGS)
+    return findings.groupBy("address").agg(
+        F.min("distance").eqNullSafe(_COPY).alias("is_copy"),
+        F.min_by("earlier", "distance").alias("earlier"),
+        F.min("crowd").alias("crowd"),
+        F.array_distinct(F.flatten(F.collect_list("wants"))).alias("wants"),
+        F.array_distinct(F.flatten(F.collect_list("offers"))).alias("offers"),
+    )
 
-def _run_pass(this: _Pass, lines: DataFrame) -> DataFrame:
-    dealt = lines.mapInArrow(this.deal, "bucket long, entries binary")
-    return stored(dealt.groupBy("bucket").applyInArrow(lambda rows: this.search(rows), _FINDINGS))
 
+def _with_text(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``line`` at each address, as bytes."""
 
-def _verified(this: _Pass, findings: DataFrame, lines: DataFrame) -> DataFrame:
-    pairs = findings.where(F.col("kind") == _CANDIDATE).select("address", "earlier").distinct()
-    lines = lines.select("address", F.col("line").cast("binary"))
-    pairs = lookup(lookup(pairs, lines, "address"), lines.toDF("earlier", "other"), "earlier")
-    return stored(pairs.mapInArrow(this.verify, pairs.select("address", "earlier").schema))
+    def pick(lines: Column) -> Column:
+        def with_line(row: Column) -> Column:
+            return row.withField("line", lines[row["address"]["number"]].cast("binary"))
+
+        return F.transform("suspects", with_line)
+
+    wanted = _by_document(suspects).agg(F.collect_list(F.struct("*")).alias("suspects"))
+    found = lookup(texts, wanted, "document", "inner")
+    return found.select(F.inline(let(F.split("text", "\n"), pick))).distinct()
+
+
+def _in_blocks(seekers: DataFrame, lines: DataFrame, block_bytes: int) -> GroupedData:
+    """Groups of bounded size in which every seeker meets all lines that it wants."""
+    size = F.length("line").alias("size")
+    blocks = F.ceil(F.sum("size") / block_bytes).alias("blocks")
+    own_block = F.pmod(F.xxhash64("address"), F.col("blocks"))
+
+    # A seeker outside all crowds wants only a few lines, so any party will do.
+    scattered = F.pmod(F.hash("address"), F.lit(shuffle_partitions(seekers)))
+    seekers = seekers.withColumn("crowd", F.coalesce("crowd", scattered))
+    crowds = seekers.select("crowd", size).groupBy("crowd").agg(blocks)
+    party = F.xxhash64("crowd", own_block).alias("party")
+    parties = stored(lookup(seekers, crowds, "crowd").select(party, "address", "line", "wants"))
+
+    wanted = parties.select("party", F.explode("wants").alias("key")).distinct()
+    offered = lines.select("address", size, F.explode("offers").alias("key"))
+    guests = stored(lookup(offered, wanted, "key", "inner").drop("key").distinct())
+    everyone = stack(
+        rows.select("party", "address", "line", F.lit(seeks).alias("seeks"))
+        for rows, seeks in ((parties, True), (lookup(guests, lines, "address"), False))
+    )
+    block = F.explode(F.when(F.col("seeks"), below("blocks")).otherwise(F.array(own_block)))
+    seated = lookup(everyone, guests.groupBy("party").agg(blocks), "party")
+    return spread(seated.withColumn("block", block), "party", "block").groupBy("party", "block")
 
 
 def repeated_lines(
@@ -182,44 +275,23 @@ def repeated_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    verifier = _Verifier(Fraction(threshold).limit_denominator(10_000))
+    texts = docs.select(_document().alias("document"), "text")
+    screened = stored(_screened(texts, verifier.threshold, layout))
+    lines = stored(_with_text(screened.where(F.size("offers") > 0), texts))
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in in_slices(batches, "text", _TEXT_BYTES_AT_ONCE):
-            yield hash_words(batch["text"])[0].view(np.int64) & (layout.counters - 1)
+    partners = lines.select("address", "line").toDF("earlier", "other")
+    paired = lookup(lines.where("size(wants) > 0 AND NOT is_copy"), partners, "earlier")
+    is_similar = F.arrow_udf(lambda *sides: verifier.pairs(*sides), "boolean")
+    tried = stored(paired.withColumn("matched", is_similar("line", "other")).drop("other"))
 
-    counts = count_cells(docs.select("text"), cells, layout.counters)
-    # No line has more prefix tokens than words, and most have about this share of them.
-    entries = int(counts.sum()) * max(1 - threshold, 0.25)
-    this = _Pass(
-        threshold=Fraction(threshold).limit_denominator(10_000),
-        commonness=docs.sparkSession.sparkContext.broadcast(prefix_filter.commonness_table(counts)),
-        bucket_entries=layout.bucket_entries,
-        buckets=max(math.ceil(entries / layout.bucket_entries), 4 * shuffle_partitions(docs)),
-        enough=layout.first_candidates,
-    )
-    texts = docs.select(_document().alias("document"), "text")
-    split = texts.select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    findings = _run_pass(this, split.withColumn("role", F.lit(SEEKS | FINDABLE)))
-
-    kind = F.col("kind")
-    lines = stored(_fetch_lines(texts, findings.where(kind != _COPY).select(_both_addresses())))
-    nearby = lines.join(findings.where(kind.isin(_UNFINISHED, _NEARBY)), "address", "left_semi")
-    matches = [findings.where(kind == _COPY).drop("kind")]
-    while True:
-        matches.append(_verified(this, findings, lines))
-        unfinished = findings.where(kind == _UNFINISHED).select("address").distinct()
-        seekers = stored(unfinished.join(stack(matches), "address", "left_anti"))
-        if not (waiting := seekers.count()):
-            return stack(matches)
-        parts = math.ceil(waiting / layout.bucket_entries)
-        this = replace(this, enough=this.enough * _GROWTH_PER_PASS, seeker_parts=parts)
-        roles = nearby.join(seekers.withColumn("role", F.lit(SEEKS | FINDABLE)), "address", "left")
-        roles = roles.select("address.*", "line", "role").fillna(FINDABLE, "role")
-        findings = _run_pass(this, roles)
-
-
-def _both_addresses() -> Column:
-    return F.explode(F.array_compact(F.array("address", "earlier"))).alias("address")
+    blocks = _in_blocks(tried.where("NOT matched"), lines, layout.block_bytes)
+    matches = [
+        screened.where("is_copy"),
+        tried.where("matched"),
+        blocks.applyInArrow(lambda rows: verifier.block(rows), _MATCHES),
+    ]
+    return stack(found.select("address", "earlier") for found in matches)
 
 
 def remove_repeated_lines(
@@ -234,9 +306,10 @@ def remove_repeated_lines(
     id are ordered by a hash. Columns with the added names are replaced.
     """
     document, numbers = spare_name(docs, "document"), F.col("removed_lines")
-    removals = stored_alone(
-        docs.sparkSession, lambda: _numbers_by_document(repeated_lines(docs, threshold, layout))
-    )
+
+    def numbers_by_document() -> DataFrame:
+        lines = _by_document(repeated_lines(docs, threshold, layout))
+        return lines.agg(F.collect_set("address.number")).toDF(document, "removed_lines")
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -246,7 +319,7 @@ def remove_repeated_lines(
     return (
         docs.drop("removed_lines")
         .withColumn(document, _document())
-        .join(removals.toDF(document, "removed_lines"), document, "left")
+        .join(stored_alone(docs.sparkSession, numbers_by_document), document, "left")
         .withColumn("text", text)
         .withColumn("emptied", numbers.isNotNull() & ~F.col("text").rlike(WORD_PATTERN))
         .withColumn("removed_lines", F.sort_array(F.coalesce(numbers, F.array())))

@@ -7,8 +7,9 @@ for near duplicate detection" (2008). A bitmap per set bounds their difference f
 Sandes et al., "Bitmap filter" (2020). None of the filters can lose a similar pair.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pitchframe.llm.words import hash_words
 # A line's place in the corpus, most significant part first.
 ADDRESS = ("doc", "variant", "number")
 
-# One prefix token of one line. Entries meet if their ``group`` is equal, and ``reach`` is the
-# largest set that can still be similar if this is the first token they share.
+# One prefix token of one line. ``fingerprint`` stands for all the line's words, and ``reach`` is
+# the largest set that can still be similar if this is the first token they share.
 ENTRY = np.dtype(
     [
         ("doc", "<i8"),
@@ -29,31 +30,31 @@ ENTRY = np.dtype(
         ("fingerprint", "<u8"),
         ("low_bitmap", "<u8"),
         ("high_bitmap", "<u8"),
-        ("group", "<u4"),
+        ("token", "<u4"),
+        ("commonness", "<u4"),
         ("size", "<i4"),
         ("reach", "<i4"),
-        ("commonness", "<u2"),
-        ("role", "<u2"),
     ]
 )
 
-# The bits of ``role``: looks for earlier lines, can be found, sees only some of its token's lines.
-SEEKS, FINDABLE, PARTIAL = 1, 2, 4
-
 MAX_LINES_PER_CALL = 1 << 16
 _STEPS_PER_DOUBLING = 4
 _PAIRS_AT_ONCE = 1 << 16
+_LONGEST_STRIDE = 128
+# An entry with so many earlier partners is in a crowd, and stops looking for more.
+_CROWD = 8
 
 
-def commonness_table(counts: np.ndarray) -> np.ndarray:
+def commonness(counts: np.ndarray) -> np.ndarray:
     """One byte per cell of hashed token counts: the logarithm of its excess over a typical cell."""
     excess = np.maximum(counts - int(np.median(counts)), 0).astype(np.float32)
     return np.rint(_STEPS_PER_DOUBLING * np.log2(1 + excess)).astype(np.uint8)
 
 
-def estimated_counts(entries: np.ndarray) -> np.ndarray:
-    """About how often each entry's token occurs in the corpus."""
-    return np.exp2(np.arange(256) / _STEPS_PER_DOUBLING)[entries["commonness"]]
+def parts_needed(entries: np.ndarray, part_size: int) -> np.ndarray:
+    """About how many parts all occurrences of each entry's token would fill."""
+    counts = np.exp2(np.arange(256) / _STEPS_PER_DOUBLING)
+    return np.ceil(counts / part_size).astype(np.uint64).take(entries["commonness"])
 
 
 def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -70,7 +71,7 @@ def prefix_entries(lines: pa.RecordBatch, table: np.ndarray, threshold: Fraction
     hashes, counts = hash_words(lines["line"])
     # One sort orders by line (16 bits), commonness (8 bits) and token (40 bits).
     keys = np.repeat(np.arange(len(lines), dtype=np.uint64) << 48, counts)
-    keys |= table[hashes.view(np.int64) & (len(table) - 1)].astype(np.uint64) << 40
+    keys |= table.take(hashes.view(np.int64) & (len(table) - 1)).astype(np.uint64) << 40
     keys |= hashes >> 24
     keys.sort()
     keys = keys[opens_run(keys)]
@@ -78,34 +79,31 @@ def prefix_entries(lines: pa.RecordBatch, table: np.ndarray, threshold: Fraction
     firsts = keys.searchsorted(worded.astype(np.uint64) << 48)
     sizes = np.diff(firsts, append=len(keys))
 
-    tokens = mix(keys << 16)
-    bits = np.uint64(1) << (tokens >> 58)
+    bits = np.uint64(1) << (keys & 63)
     sets = np.zeros(len(worded), ENTRY)
     for part in ADDRESS:
         sets[part] = lines[part].to_numpy()[worded]
     sets["size"] = sizes
-    sets["fingerprint"] = np.add.reduceat(tokens, firsts)
-    sets["high_bitmap"] = np.bitwise_xor.reduceat(bits * ((tokens >> 57) & 1), firsts)
+    sets["fingerprint"] = np.add.reduceat(hashes, offsets_of(counts)[worded])
+    sets["high_bitmap"] = np.bitwise_xor.reduceat(((keys >> 6) & 1) << (keys & 63), firsts)
     sets["low_bitmap"] = np.bitwise_xor.reduceat(bits, firsts) ^ sets["high_bitmap"]
-    sets["role"] = lines["role"].to_numpy()[worded]
 
     line, position = unroll(sizes - _least_overlap(sizes, threshold) + 1)
-    entries, at = sets.take(line), firsts[line] + position
-    entries["group"] = tokens[at].astype(np.uint32)
-    entries["commonness"] = (keys[at] >> 40).astype(np.uint8)
+    entries, prefixes = sets.take(line), keys[firsts[line] + position]
+    entries["token"] = prefixes.astype(np.uint32)
+    entries["commonness"] = (prefixes >> 40).astype(np.uint8)
     entries["reach"] = _reach(sizes[line], position, threshold)
     return entries
 
 
-def pack(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket of groups. The n-th bytes of its entries lie together, to compress."""
-    bucket = (entries["group"] % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(opens_run(bucket[order]))
+def pack(entries: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket. The n-th bytes of its entries lie together, so that they compress."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(opens_run(buckets[order]))
     rows = entries.take(order).view(np.uint8).reshape(-1, ENTRY.itemsize)
     planes = np.concatenate([block.T.ravel() for block in np.split(rows, starts[1:])])
     blocks = binary_array(planes, np.append(starts, len(entries)) * ENTRY.itemsize)
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), "entries": blocks})
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), "entries": blocks})
 
 
 def unpack(blocks: pa.ChunkedArray) -> np.ndarray:
@@ -114,20 +112,20 @@ def unpack(blocks: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([one.reshape(ENTRY.itemsize, -1).T.ravel() for one in planes]).view(ENTRY)
 
 
-def _precedes(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> np.ndarray:
-    """Compare addresses that are given part by part."""
+def _precedes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether each entry's line comes before the other's."""
     earlier = False
-    for mine, theirs in zip(reversed(first), reversed(second), strict=True):
-        earlier = (mine < theirs) | ((mine == theirs) & earlier)
+    for part in reversed(ADDRESS):
+        earlier = (first[part] < second[part]) | ((first[part] == second[part]) & earlier)
     return earlier
 
 
 def split_off_copies(entries: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
-    """Keep the earliest of equal sets in each group.
+    """Keep, for each token, the earliest of the lines that consist of the same words.
 
     Returns the kept entries, then the later copies and their originals, for first tokens only.
     """
-    identity = entries["fingerprint"] ^ mix(entries["low_bitmap"] + entries["group"])
+    identity = entries["fingerprint"] ^ mix(entries["low_bitmap"] + entries["token"])
     order = np.argsort(identity)
     opens = opens_run(identity[order])
     shared = order[~(opens & np.append(opens[1:], True))]
@@ -136,69 +134,80 @@ def split_off_copies(entries: np.ndarray, threshold: Fraction) -> tuple[np.ndarr
     is_first = opens_run(identity[shared])
     copies = entries.take(shared[~is_first])
     originals = entries.take(shared[is_first][np.cumsum(is_first)[~is_first] - 1])
-    is_later = _precedes(*([rows[part] for part in ADDRESS] for rows in (originals, copies)))
-    reported = is_later & (copies["reach"] == _reach(copies["size"], 0, threshold))
+    is_first_token = copies["reach"] == _reach(copies["size"], 0, threshold)
+    reported = is_first_token & _precedes(originals, copies)
     kept = np.delete(np.arange(len(entries)), shared[~is_first])
     return entries.take(kept), copies[reported], originals[reported]
 
 
+class Partners(NamedTuple):
+    """The pairs that a bucket's entries found, sorted by ``later`` entry and then by ``distance``.
+
+    Per entry, ``has_any`` says whether it has an earlier or later partner, and ``stopped`` whether
+    it may have earlier ones besides those listed.
+    """
+
+    later: np.ndarray
+    earlier: np.ndarray
+    distance: np.ndarray
+    has_any: np.ndarray
+    stopped: np.ndarray
+
+
 class Bucket:
-    """Entries sorted by group and size, so that the length filter leaves each a range of others."""
+    """Entries sorted by token and size, so that the length filter leaves each a range of others.
+
+    Two entries of one token are *partners* if they pass all filters.
+    """
 
     def __init__(self, entries: np.ndarray, threshold: Fraction) -> None:
-        keys = (entries["group"].astype(np.int64) << 31) | entries["size"]
-        order = np.argsort(keys)
+        keys = (entries["token"].astype(np.int64) << 31) | entries["size"]
+        # With ties in random order, most entries of a crowd have an earlier line close by.
+        shuffled = np.random.default_rng(0).permutation(len(keys))
+        order = shuffled[np.argsort(keys[shuffled])]
         self.entries, self._keys, self._threshold = entries.take(order), keys[order], threshold
         self._size = self.entries["size"].astype(np.int64)
         self._reach = self.entries["reach"].astype(np.int64)
         self._bitmaps = [self.entries[half].copy() for half in ("low_bitmap", "high_bitmap")]
 
-    def with_role(self, role: int) -> np.ndarray:
-        """The places of the entries that have a role."""
-        return np.flatnonzero(self.entries["role"] & role)
-
-    def candidates(
-        self, seekers: np.ndarray, among: np.ndarray, enough: int, forwards: bool = False
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pair entries with the earlier ones, or else the later ones, that pass all filters.
-
-        A seeker stops looking once it has more than ``enough``, which keeps crowds of similar lines
-        from being paired in full. Returns both sides of the pairs, and the seekers that stopped.
-        """
-        keys, group = self._keys[among], self._keys[seekers] - self._size[seekers]
-        at = keys.searchsorted(group + _least_overlap(self._size[seekers], self._threshold))
-        end = keys.searchsorted(group + self._reach[seekers], "right")
-        found = np.zeros(len(seekers), np.int64)
-        pairs = [np.empty((2, 0), np.int64)]
-        active, stride = np.flatnonzero(at < end), 16
-        while len(active):
-            steps = np.minimum(end[active] - at[active], stride)
+    def partners(self) -> Partners:
+        """Let every entry go round its range from its own place, until it finds a crowd."""
+        token = self._keys - self._size
+        start = self._keys.searchsorted(token + _least_overlap(self._size, self._threshold))
+        end = self._keys.searchsorted(token + self._reach, "right")
+        left, found = end - start, np.zeros(len(token), np.int64)
+        has_any, pairs = np.zeros(len(token), bool), [(found[:0], found[:0], np.empty(0))]
+        at = looking = np.flatnonzero(left > 0)
+        stride = 2 * _CROWD
+        while len(looking):
+            at = np.where(at < end[looking], at, start[looking])
+            steps = np.minimum(np.minimum(end[looking] - at, left[looking]), stride)
             for chunk in _chunks(steps):
-                some, counts = active[chunk], steps[chunk]
-                one = np.repeat(some, counts)
-                shift = np.repeat(at[some] - offsets_of(counts)[:-1], counts)
-                other = among[shift + np.arange(len(one))]
-                passing = self._passing(seekers[one], other, forwards)
-                one, other = one[passing], other[passing]
-                wanted = found[one] + np.arange(len(one)) - one.searchsorted(one) < enough
-                pairs.append(np.stack([seekers[one[wanted]], other[wanted]]))
-                np.add.at(found, one, 1)
-            at[active] += steps
-            active = active[(at[active] < end[active]) & (found[active] <= enough)]
-            stride = min(2 * stride, _PAIRS_AT_ONCE)
-        return *np.concatenate(pairs, axis=1), seekers[found > enough]
-
-    def _passing(self, one: np.ndarray, other: np.ndarray, forwards: bool) -> np.ndarray:
-        """Which pairs pass the other side's positional filter and the bitmaps, and are in order."""
-        passing = np.flatnonzero(self._size[one] <= self._reach[other])
-        one, other = one[passing], other[passing]
-        low, high = (np.bitwise_count(half[one] ^ half[other]) for half in self._bitmaps)
+                one, other, distance = self._passing(looking[chunk], at[chunk], steps[chunk])
+                has_any[one] = True
+                is_earlier = _precedes(self.entries.take(other), self.entries.take(one))
+                pairs.append((one[is_earlier], other[is_earlier], distance[is_earlier]))
+                np.add.at(found, one[is_earlier], 1)
+            left[looking] -= steps
+            goes_on = (left[looking] > 0) & (found[looking] < _CROWD)
+            looking, at = looking[goes_on], (at + steps)[goes_on]
+            stride = min(2 * stride, _LONGEST_STRIDE)
+        later, earlier, distance = map(np.concatenate, zip(*pairs, strict=True))
+        order = np.argsort(later + distance / 2)
+        return Partners(later[order], earlier[order], distance[order], has_any, found >= _CROWD)
+
+    def _passing(self, some: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple:
+        """The partners of some entries within a range each, and how far apart their bitmaps are."""
+        other = np.repeat(starts - offsets_of(counts)[:-1], counts)
+        other += np.arange(len(other))
+        in_reach = np.flatnonzero(np.repeat(self._size[some], counts) <= self._reach.take(other))
+        one, other = np.repeat(some, counts).take(in_reach), other.take(in_reach)
+        low, high = (np.bitwise_count(half.take(one) ^ half.take(other)) for half in self._bitmaps)
+        differing, together = low + high, self._size.take(one) + self._size.take(other)
         part, whole = self._threshold.as_integer_ratio()
-        allowed = (self._size[one] + self._size[other]) * (whole - part)
-        close = np.flatnonzero(((low + high) * np.int64(whole + part) <= allowed) & (one != other))
-        sides = (one[close], other[close]) if forwards else (other[close], one[close])
-        addresses = ([self.entries[part][side] for part in ADDRESS] for side in sides)
-        return passing[close[_precedes(*addresses)]]
+        is_close = differing * np.int64(whole + part) <= together * (whole - part)
+        close = np.flatnonzero(is_close & (one != other))
+        return one[close], other[close], differing[close] / together[close]
 
 
 def _chunks(steps: np.ndarray) -> Iterator[slice]:

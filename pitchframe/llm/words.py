@@ -8,6 +8,11 @@ from pitchframe.llm.arrays import GOLDEN_STEP, mix, offsets_of, raw_bytes, unrol
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def word_set(line: bytes) -> set[bytes]:
+    """The distinct words of UTF-8 text, with A-Z lower-cased."""
+    return set(line.lower().split())
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word with A-Z lower-cased, in order, and each text's word count."""
     data, offsets = raw_bytes(texts)

@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ def test_a_worked_example(spark):
     ("threshold", "layout"),
     [
         (0.75, JoinLayout()),
-        (0.75, JoinLayout(counters=4096, bucket_entries=40, first_candidates=1)),
+        (0.75, JoinLayout(counters=4096, bucket_entries=40, block_bytes=5000)),
         (0.6, JoinLayout(counters=64, bucket_entries=200)),
         (1.0, JoinLayout(counters=4096, bucket_entries=40)),
     ],
@@ -76,17 +77,35 @@ def test_the_job_equals_all_pairs(spark, sample_dir):
     assert_same_rows(result.select(RESULT), all_pairs(rows, 0.75))
 
 
-def test_a_crowd_of_near_copies_is_not_paired_in_full():
-    count, threshold, base = 5000, Fraction(3, 4), prose(0, 20)
+def comparisons_in_a_crowd(count):
+    threshold, base = Fraction(3, 4), prose(0, 20)
     numbers = {part: np.arange(count) for part in prefix_filter.ADDRESS}
-    role = np.full(count, prefix_filter.SEEKS | prefix_filter.FINDABLE)
     texts = [f"{base} {number}" for number in range(count)]
-    lines = pa.record_batch({**numbers, "role": role, "line": texts})
+    lines = pa.record_batch({**numbers, "line": texts})
     entries = prefix_filter.prefix_entries(lines, np.zeros(64, np.uint8), threshold)
-    bucket, everyone = prefix_filter.Bucket(entries, threshold), np.arange(len(entries))
-    later, _, _ = bucket.candidates(everyone, everyone, enough=2)
-    assert set(bucket.entries["doc"][later]) == set(range(1, count))
-    assert len(later) <= 2 * len(entries)
+    bucket = prefix_filter.Bucket(entries, threshold)
+    with patch.object(bucket, "_passing", wraps=bucket._passing) as filters:
+        partners = bucket.partners()
+    doc = bucket.entries["doc"]
+    assert set(doc[partners.has_any]) == set(range(count))
+    assert set(doc[partners.later]) == set(range(1, count))
+    assert (doc[partners.earlier] < doc[partners.later]).all()
+    return sum(call.args[-1].sum() for call in filters.call_args_list)
+
+
+def test_a_crowd_of_near_copies_is_not_paired_in_full():
+    assert comparisons_in_a_crowd(20_000) < 5 * comparisons_in_a_crowd(5000)
+
+
+def test_long_lines_that_no_filter_tells_apart_equal_all_pairs(spark):
+    draw, vocabulary = random.Random(0), prose(0, 1500).split()
+    lines = [" ".join(draw.sample(vocabulary, 500)) for _ in range(200)]
+    lines += [edited(line, draw.randint(80, 140), draw) for line in lines[:60]]
+    rows = list(enumerate(draw.sample(lines, len(lines))))
+    expected = list(all_pairs(rows, 0.75))
+    assert 10 < sum(bool(removed) for *_, removed in expected) < 50
+    result = remove_repeated_lines(documents(spark, rows), layout=JoinLayout(block_bytes=200_000))
+    assert_same_rows(result.select(RESULT), expected)
 
 
 def test_words_hash_alike_exactly_if_they_are_equal():
