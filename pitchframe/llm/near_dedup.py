@@ -1,10 +1,15 @@
 """Groups of near-duplicate documents, found by SetSketch and confirmed on full shingle sets.
 
-Documents with equal sets become one node. Nodes that agree in a band of registers form a bucket,
-and all buckets with the same smallest node form a neighbourhood, so that a text travels a few times
-rather than once per band. A task links a neighbourhood with a spanning forest, never with all its
-pairs. Large neighbourhoods are cut into blocks, and only the nodes that this leaves outside the
-main group visit the other blocks.
+Documents with equal sets become one *node*. Nodes that agree in a band of registers form a bucket,
+and all buckets with the same smallest node (the *pivot*) form a *neighbourhood*, so that a text
+travels a few times rather than once per band. A task links a neighbourhood with a spanning forest,
+never with all its pairs. One that is too large for a task loses no link either:
+
+1. It is linked block by block. Its most central nodes join every block, which is enough to tie a
+   crowd of near copies together.
+2. Where many nodes stay outside the main group, as with different texts around one boilerplate, the
+   neighbourhood is replaced by those of its nodes' rarest shingles.
+3. The remaining outsiders visit all blocks of their neighbourhood.
 """
 
 from collections.abc import Iterator
@@ -14,12 +19,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.numbers import uniform_draw
 from pitchframe.llm.arrays import binary_array, in_slices, offsets_of, raw_bytes
-from pitchframe.llm.frames import row_key
+from pitchframe.llm.frames import below, row_key, with_computed
 from pitchframe.llm.scratch import stored, stored_alone
 from pitchframe.llm.set_sketch import REGISTER, SetSketch, shingle_sets
 from pitchframe.operators.graphs import connected_components
@@ -27,9 +32,9 @@ from pitchframe.operators.relational import first_per_key, lookup, spread, stack
 
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _TEXTS_AT_ONCE = 2048
+# A larger set takes up the places of several members of a block.
 _SHINGLES_PER_BLOCK_MEMBER = 2048
-# About so many nodes of a large neighbourhood join all of its blocks, to tie them together.
-_ANCHORS = 16
+_CENTRAL_NODES = 16
 # A pair is not verified if its sketches make the threshold about a million times less likely.
 _DECISIVE_EVIDENCE = 14.0
 
@@ -43,6 +48,11 @@ class Likeness:
     sketch: SetSketch = SetSketch()
     block_members: int = 1024
 
+    def is_reached(self, shared: Column | np.ndarray, sizes: Column | np.ndarray):
+        """Whether two sets are similar, given what they share and the sum of their sizes."""
+        part, whole = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+        return shared * (whole + part) >= sizes * part
+
     def sketch_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each ``key`` with the size, the digest and the registers of its text's set."""
         for batch in in_slices(batches, "text", _TEXT_BYTES_AT_ONCE, _TEXTS_AT_ONCE):
@@ -57,22 +67,31 @@ class Likeness:
                 }
             )
 
+    def list_shingles(self, texts: pa.Array) -> list[pa.Array]:
+        """One column with each text's set."""
+        sets = shingle_sets(texts, self.shingle_words)
+        offsets = offsets_of([len(one) for one in sets]).astype(np.int32)
+        return [pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))]
+
     def link_block(self, block: pa.Table) -> pa.Table:
         """Links that connect the ``label`` values of a block as all its similar pairs would.
 
-        If some rows are marked as ``visitor``, only they are compared, with the other rows.
+        Each leads to the label of its group's most central node. If some rows are marked as
+        ``visitor``, only they are compared, with the other rows.
         """
-        block = block.sort_by([("visitor", "descending"), ("size", "ascending")]).combine_chunks()
-        sizes, given = block["size"].to_numpy(), block["label"].to_numpy()
+        order = [(name, "descending") for name in ("visitor", "centrality", "node")]
+        block = block.sort_by(order).combine_chunks()
+        sizes, labels = block["size"].to_numpy(), block["label"].to_numpy()
         registers = raw_bytes(block["registers"].chunk(0))[0].view(REGISTER).reshape(len(block), -1)
         slices = in_slices(block.to_batches(), "text", _TEXT_BYTES_AT_ONCE)
         sets = [one for part in slices for one in shingle_sets(part["text"], self.shingle_words)]
         visitors = int(block["visitor"].to_numpy().sum())
 
-        labels = given.copy()
+        _, first_rows, own_label = np.unique(labels, return_index=True, return_inverse=True)
+        heads = first_rows[own_label]
         for one in range(visitors or len(block) - 1):
             first = visitors or one + 1
-            others = first + np.flatnonzero(labels[first:] != labels[one])
+            others = first + np.flatnonzero(heads[first:] != heads[one])
             others = others[self.sketch.share_band(registers[one], registers[others])]
             if not len(others):
                 continue
@@ -82,103 +101,143 @@ class Likeness:
             others = others[evidence < _DECISIVE_EVIDENCE]
             if len(others):
                 similar = others[self._confirmed(sets[one], [sets[other] for other in others])]
-                labels[np.isin(labels, labels[similar])] = labels[one]
-        changed = labels != given
-        return pa.table({"source": given[changed], "target": labels[changed]})
+                joined = heads[np.append(similar, one)]
+                heads[np.isin(heads, joined)] = joined.min()
+        links = pa.table({"pivot": block["pivot"], "source": labels, "target": labels[heads]})
+        return links.filter(labels[heads] != labels)
 
     def _confirmed(self, shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         sizes, theirs = np.array([len(other) for other in others]), np.concatenate(others)
         is_shared = shingles.take(shingles.searchsorted(theirs), mode="clip") == theirs
         shared = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
-        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        return shared * whole >= part * (len(shingles) + sizes - shared)
+        return self.is_reached(shared, len(shingles) + sizes)
 
 
-def _neighbourhoods(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
-    """Every ``node`` with each ``pivot`` that is the smallest set in one of its shared buckets."""
+def _band_buckets(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
+    """Every ``node`` in the ``bucket`` of each of its bands."""
     width = sketch.band_width * REGISTER.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(sketch.bands - 1))).alias("band")
     values = F.substring("registers", F.col("band") * width + 1, width)
-    banded = nodes.select("node", "size", "registers", band).select(
+    return nodes.select("node", "size", "registers", band).select(
         "node", "size", F.xxhash64("band", values).alias("bucket")
     )
+
+
+def _rare_shingle_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Every ``node`` in the ``bucket`` of each shingle that may be the rarest it shares in a link.
+
+    Besides that shingle, two sets can only share commoner ones. Shingles that have too few commoner
+    ones for even the smallest set in their bucket, as those of a boilerplate do, are left out.
+    """
+    sets = with_computed(nodes, "text", {"shingles": "array<long>"}, likeness.list_shingles)
+    held = stored(sets.drop("text")).withColumn("bucket", F.explode("shingles")).drop("shingles")
+    holders, size = F.col("holders"), F.col("size")
+    buckets = held.groupBy("bucket").agg(F.count("*").alias("holders"), F.min(size).alias("least"))
+    commonest_first = Window.partitionBy("node").orderBy(holders.desc(), "bucket")
+    return (
+        lookup(held, buckets.where(holders > 1), "bucket", "inner")
+        .withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
+        .where(likeness.is_reached(F.col("overlap"), size + F.greatest("overlap", "least")))
+        .select(held.columns)
+    )
+
+
+def _neighbourhoods(bucketed: DataFrame) -> DataFrame:
+    """Every ``node`` with each ``pivot`` that is the smallest set in one of its shared buckets.
+
+    Its ``centrality`` says how many nodes it meets in all of them.
+    """
     # Equal sizes go by a hash, so that every bucket and every retry picks the same node.
     smallness = F.col("size") + uniform_draw("node", seed=0)
     pivots = (
-        banded.groupBy("bucket")
-        .agg(F.min_by("node", smallness).alias("pivot"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .drop("members")
+        bucketed.groupBy("bucket")
+        .agg(F.min_by("node", smallness).alias("pivot"), F.count("*").alias("met"))
+        .where(F.col("met") > 1)
+    )
+    return (
+        lookup(bucketed, pivots, "bucket", "inner")
+        .repartition("node")
+        .groupBy("pivot", *bucketed.drop("bucket").columns)
+        .agg(F.sum(F.sum("met")).over(Window.partitionBy("node")).alias("centrality"))
+    )
+
+
+def _laid_out(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Store members with their ``block``, one of their neighbourhood's ``blocks``.
+
+    Those whose ``label`` is not its ``main`` one, the outsiders, would fill ``parties`` blocks.
+    """
+    capacity = likeness.block_members * _SHINGLES_PER_BLOCK_MEMBER
+    weight = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_BLOCK_MEMBER))).alias("weight")
+    groups = members.groupBy("pivot", "label").agg(weight)
+    shapes = groups.groupBy("pivot").agg(
+        F.ceil(F.sum("weight") / capacity).alias("blocks"),
+        F.max(F.struct("weight", "label"))["label"].alias("main"),
+        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("parties"),
     )
-    return lookup(banded.drop("size"), pivots, "bucket", "inner").select("pivot", "node").distinct()
+    own = members.select("pivot", "node", "size", "centrality", "label")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return stored(lookup(own, shapes, "pivot").withColumn("block", block))
 
 
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+def _first_seats(members: DataFrame) -> DataFrame:
+    """Seat every member in its own block, and the most central ones in all blocks."""
+    by_centrality = [F.desc("centrality"), F.desc("node")]
+    central = first_per_key(members.where("blocks > 1"), ["pivot"], by_centrality, _CENTRAL_NODES)
+    seats = stack([members, central.withColumn("block", F.explode(below("blocks")))])
+    return seats.withColumns({"party": F.lit(0), "visitor": F.lit(False)})
 
 
-def _blocks_needed(likeness: Likeness) -> Column:
-    weight = F.greatest(F.col("size") / _SHINGLES_PER_BLOCK_MEMBER, F.lit(1))
-    return F.ceil(F.sum(weight) / likeness.block_members)
+def _visits(members: DataFrame) -> DataFrame:
+    """Seat the outsiders of each neighbourhood, party by party, at all its blocks."""
+    hosts = members.where("parties > 0").withColumn("party", F.explode(below("parties")))
+    visitors = (
+        members.where("label <> main")
+        .withColumn("party", F.pmod(F.xxhash64("node"), F.col("parties")))
+        .withColumn("block", F.explode(below("blocks")))
+    )
+    sides = ((hosts, False), (visitors, True))
+    return stack(seats.withColumn("visitor", F.lit(visitor)) for seats, visitor in sides)
 
 
 def _links(seats: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """Link the nodes that sit at the same ``pivot``, ``block`` and ``party`` of visitors."""
     table = ["pivot", "block", "party"]
-    seated = lookup(seats.select(*table, "node", "label", "visitor"), contents, "node", "inner")
-    blocks = spread(seated, *table).groupBy(*table)
-    links = blocks.applyInArrow(lambda rows: likeness.link_block(rows), "source long, target long")
-    return stored(links.distinct())
+    seats = seats.select(*table, "node", "centrality", "label", "visitor")
+    blocks = spread(lookup(seats, contents, "node", "inner"), *table).groupBy(*table)
+    schema = "pivot long, source long, target long"
+    return stored(blocks.applyInArrow(lambda rows: likeness.link_block(rows), schema))
+
+
+def _unmixed(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+    """Replace the neighbourhoods that have several parties of outsiders by finer ones."""
+    mixed = members.where("parties > 1")
+    if mixed.isEmpty():
+        return members
+    labels = mixed.groupBy("node").agg(F.min("label").alias("label"))
+    nodes = contents.join(labels, "node").drop("registers")
+    finer = stored(_neighbourhoods(stored(_rare_shingle_buckets(nodes, likeness))))
+    return stack([members.where("parties = 1"), _laid_out(finer, likeness)])
 
 
 def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of every ``node`` that is similar to another."""
-    members = stored(_neighbourhoods(nodes, likeness.sketch))
+    members = stored(_neighbourhoods(_band_buckets(nodes, likeness.sketch)))
     involved = nodes.join(members, "node", "left_semi")
     contents = lookup(texts, involved, "key", "inner").select("node", "size", "registers", "text")
     contents = stored(contents.dropDuplicates(["node"]))
 
-    members = lookup(members, contents.select("node", "size"), "node")
-    shapes = members.groupBy("pivot").agg(
-        F.count("*").alias("members"), _blocks_needed(likeness).alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    members = stored(lookup(members, shapes, "pivot").withColumn("block", block))
-    is_anchor = F.pmod(F.xxhash64("node", "pivot"), F.col("members")) < _ANCHORS
-    seats = members.withColumn(
-        "block", F.explode(F.when(is_anchor, _below("blocks")).otherwise(F.array("block")))
-    ).withColumns({"party": F.lit(0), "label": F.col("node"), "visitor": F.lit(False)})
-    components = stored(connected_components(_links(seats, contents, likeness)))
-
-    divided = members.where(F.col("blocks") > 1)
+    members = _laid_out(members.withColumn("label", F.col("node")), likeness)
+    links = _links(_first_seats(members), contents, likeness)
+    divided = members.where("blocks > 1")
     if divided.isEmpty():
-        return components
-    label = F.coalesce("component", "node")
-    labelled = lookup(divided, components, "node").withColumn("label", label)
-    across = _links(_visits(stored(labelled), likeness), contents, likeness)
-    if across.isEmpty():
-        return components
-    return connected_components(stack([across, components.toDF("source", "target")]))
-
-
-def _visits(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Seat the nodes outside a neighbourhood's largest component, in parties, at all its blocks."""
-    sizes = members.groupBy("pivot", "label").count()
-    main = sizes.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    outsiders = stored(lookup(members, main, ["pivot", "label"], "left_anti"))
-    parties = outsiders.groupBy("pivot").agg(_blocks_needed(likeness).alias("parties"))
-    hosts = (
-        lookup(members, parties, "pivot", "inner")
-        .withColumn("party", F.explode(_below("parties")))
-        .withColumn("visitor", F.lit(False))
-    )
-    visitors = (
-        lookup(outsiders, parties, "pivot")
-        .withColumn("party", F.pmod(F.xxhash64("node"), F.col("parties")))
-        .withColumn("block", F.explode(_below("blocks")))
-        .withColumn("visitor", F.lit(True))
-    )
-    return stack([hosts, visitors])
+        return connected_components(links)
+
+    heads = links.groupBy("pivot", F.col("source").alias("node")).agg(F.min("target").alias("head"))
+    labelled = divided.join(heads, ["pivot", "node"], "left")
+    labelled = _laid_out(labelled.withColumn("label", F.coalesce("head", "node")), likeness)
+    across = _links(_visits(_unmixed(labelled, contents, likeness)), contents, likeness)
+    return connected_components(stack([links, across]))
 
 
 def _leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -1,12 +1,13 @@
 """SetSketch, and near-duplicate groups against a comparison of all pairs."""
 
 import random
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pytest
 
-from pitchframe.llm import jobs, sql
+from pitchframe.llm import jobs, near_dedup, sql
 from pitchframe.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from pitchframe.llm.set_sketch import SetSketch
 from tests.llm import corpora
@@ -79,6 +80,23 @@ def test_crowds_chains_and_shared_passages_equal_all_pairs(spark, block_members)
     assert_same_rows(result, all_pairs(docs))
 
 
+def test_different_texts_around_one_boilerplate_are_not_all_compared(spark):
+    draw, boilerplate, count = random.Random(0), prose(0, 100), 1500
+    texts = [f"{boilerplate} {prose(1 + n, draw.randint(18, 90))}" for n in range(count)]
+    docs = documents(spark, enumerate(texts + [f"{text} again" for text in texts[:100]]))
+    link, seated = near_dedup._links, []
+
+    def count_and_link(seats, *others):
+        seated.append(seats.count())
+        return link(seats, *others)
+
+    with patch.object(near_dedup, "_links", count_and_link):
+        result = near_duplicate_groups(docs, Likeness(block_members=32))
+    expected = [(n, n % count) for n in range(count + 100)]
+    assert_same_rows(result.select("doc_id", "component_id"), expected)
+    assert seated[1] < count
+
+
 def test_the_job_equals_all_pairs(spark, medium_dir):
     expected = all_pairs(jobs.read_corpus(spark, medium_dir))
     assert_same_rows(jobs.group_near_duplicates(spark, medium_dir), expected)
