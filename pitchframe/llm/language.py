@@ -7,7 +7,7 @@ spellings need not share one centroid. A text too far from the nearest centroid
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,18 @@ UNDETERMINED = "und"
 # This bounds the model, which is broadcast: 256 MB at most with the default settings.
 MAX_LANGUAGES = 512
 
+_PREDICTION = {
+    "lang_pred": "string",
+    "score": "double",
+    "n_letters": "long",
+    "rejected": "boolean",
+    "centroid": "long",
+}
 _ORDERS = (1, 2, 3)
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _LENGTH_BANDS = 32
+# Fewer texts of one language and length than this do not show where rejection should begin.
+_TEXTS_PER_LIMIT = 10
 _KMEANS_STEPS = 10
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
@@ -118,33 +127,33 @@ class _Classifier:
         self._idf, self._languages, self._centroids, self._least_cosines = parts
         self._grams = _Grams(len(self._idf).bit_length() - 1)
 
-    def __call__(self, text: str | None) -> tuple[str, float, int, bool]:
+    def __call__(self, text: str | None) -> tuple[str, float, int, bool, int | None]:
         cells, counts, letters = self._grams(text)
         if not letters or not self._languages:
-            return UNDETERMINED, 0.0, letters, not letters
+            return UNDETERMINED, 0.0, letters, not letters, None
         cosines = _unit_weights(cells, counts, self._idf) @ self._centroids.take(cells, axis=0)
         nearest = cosines.argmax()
         cosine = min(float(cosines[nearest]), 1.0)
         rejected = cosine < self._least_cosines[nearest, int(letters).bit_length() - 1]
-        return self._languages[nearest], cosine, letters, bool(rejected)
+        return self._languages[nearest], cosine, letters, bool(rejected), nearest
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add, or replace, ``lang_pred``, ``score`` (the cosine), ``n_letters`` and ``rejected``.
+    """Add, or replace, ``lang_pred``, ``score``, ``n_letters``, ``rejected`` and ``centroid``.
 
-    Only the whole ``text`` is looked at, and every row comes back. A text that is null or has no
-    letter is ``und``, scores 0 and is rejected. A model that knows no language calls all texts
-    ``und`` but rejects only those. Ties go to the first language in alphabetical order.
+    The score is the cosine to that nearest centroid. Only the whole ``text`` is looked at, and
+    every row comes back, repeated or not. A text that is null or has no letter is ``und``, scores 0
+    and is rejected. A model that knows no language calls all texts ``und`` but rejects only those.
+    Ties go to the first language in alphabetical order.
     """
-    added = {"lang_pred": "string", "score": "double", "n_letters": "long", "rejected": "boolean"}
-    types = [pa.string(), pa.float64(), pa.int64(), pa.bool_()]
+    types = [pa.string(), pa.float64(), pa.int64(), pa.bool_(), pa.int64()]
     parts = (model.idf, model.languages, model.centroids, model.least_cosines)
     classifier = once_per_worker(docs.sparkSession, _Classifier, parts)
 
     def predict(texts: pa.Array) -> Iterator[pa.Array]:
         return map(pa.array, zip(*map(classifier(), _texts(texts)), strict=True), types)
 
-    return with_computed(docs, "text", added, predict)
+    return with_computed(docs, "text", _PREDICTION, predict)
 
 
 def drop_unrecognized(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -157,7 +166,10 @@ def drop_unrecognized(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def fit_languages(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
-    """Learn from the rows that have a ``lang`` and a letter in their ``text``."""
+    """Learn from the rows that have a ``lang`` and a letter in their ``text``.
+
+    Some labels may be wrong. Without any such row, the model knows no language.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", "text")
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
@@ -173,11 +185,15 @@ def fit_languages(
     frequencies, _ = count_cells(labelled.select("text"), cells, dimensions)
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
 
-    def cluster(sample: pa.Table) -> pa.Table:
-        counted = map(grams(), _texts(sample.sort_by("draw")["text"].combine_chunks()))
-        vectors = [(cells, _unit_weights(cells, counts, idf)) for cells, counts, _ in counted]
+    def cluster(key: tuple, sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_draw = {}
+        for batch in sample:
+            for draw, text in zip(batch["draw"].to_pylist(), _texts(batch["text"]), strict=True):
+                cells, counts, _ = grams()(text)
+                by_draw[draw] = (cells, _unit_weights(cells, counts, idf))
+        vectors = [by_draw[draw] for draw in sorted(by_draw)]
         centroids = spherical_kmeans(vectors, dimensions, settings.centroids_per_language)
-        return pa.table({"lang": sample["lang"][:1], "centroids": [centroids.tobytes()]})
+        yield pa.record_batch({"lang": list(key), "centroids": [centroids.tobytes()]})
 
     samples = _sample(labelled, sizes, settings).groupBy("lang")
     clustered = samples.applyInArrow(cluster, "lang string, centroids binary")
@@ -187,7 +203,7 @@ def fit_languages(
         languages += [lang] * len(centroids[-1])
     centroids = np.ascontiguousarray(np.concatenate(centroids).T)
     lenient = LanguageModel(idf, languages, centroids, np.zeros((len(languages), _LENGTH_BANDS)))
-    return replace(lenient, least_cosines=_least_cosines(labelled, lenient, settings))
+    return _calibrated(lenient, labelled, settings)
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], settings: LanguageSettings) -> DataFrame:
@@ -205,17 +221,32 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], settings: LanguageSettin
     return first_per_key(thinned, ["lang"], ["draw"], settings.sample_per_language)
 
 
-def _least_cosines(
-    labelled: DataFrame, model: LanguageModel, settings: LanguageSettings
-) -> np.ndarray:
-    """The limits that all rightly recognized training texts give, interpolated over lengths."""
-    recognized = predict_languages(labelled, model).where(F.col("lang") == F.col("lang_pred"))
-    mean, deviation = F.avg("score"), F.stddev("score")
+def _calibrated(
+    model: LanguageModel, labelled: DataFrame, settings: LanguageSettings
+) -> LanguageModel:
+    """Set the limits from all rightly recognized training texts, interpolated over lengths.
+
+    Nothing is rejected at lengths below those that set a limit. A centroid that mostly attracts
+    other languages was made of wrong labels, and is dropped unless it is its language's best.
+    """
+    if_right = F.when(F.col("lang") == F.col("lang_pred"), F.col("score"))
+    mean, deviation = F.avg(if_right), F.stddev(if_right)
     limit = F.least(settings.min_closeness * mean, mean - settings.deviations * deviation)
-    by_band = recognized.groupBy("lang", F.length(F.bin("n_letters")) - 1).agg(limit)
-    seen = {language: {0: 0.0} for language in model.languages}
-    for language, band, least in sorted(by_band.collect()):
-        seen[language][band] = least
-    bands = np.arange(_LENGTH_BANDS)
-    rows = [np.interp(bands, [*seen[name]], [*seen[name].values()]) for name in model.languages]
-    return np.reshape(rows, (-1, _LENGTH_BANDS))
+    predicted = predict_languages(labelled, model).dropna(subset="centroid")
+    by_band = predicted.groupBy("centroid", F.length(F.bin("n_letters")) - 1)
+    tallies = by_band.agg(limit, F.count(if_right), F.count_if(if_right.isNull())).collect()
+
+    figures = np.zeros((3, len(model.languages), _LENGTH_BANDS))
+    for centroid, band, *found in tallies:
+        figures[:, centroid, band] = found
+    limits, right, wrong = figures
+    merits, names = (right - wrong).sum(axis=1), np.array(model.languages, object)
+    kept, bands = merits >= 0, np.arange(_LENGTH_BANDS)
+    for name in set(model.languages):
+        own = np.flatnonzero(names == name)
+        kept[own[merits[own].argmax()]] = True
+        least = limits[own].min(axis=0, where=right[own] > 0, initial=1)
+        shown = right[own].sum(axis=0) >= _TEXTS_PER_LIMIT
+        limits[own] = np.interp(bands, bands[shown], least[shown], left=0) if shown.any() else 0
+    centroids = np.ascontiguousarray(model.centroids[:, kept])
+    return LanguageModel(model.idf, names[kept].tolist(), centroids, limits[kept])

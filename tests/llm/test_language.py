@@ -1,8 +1,10 @@
 """Language identification on held-out texts. The languages built here are made up."""
 
 import zlib
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchframe.llm import jobs, language
 from pitchframe.llm.language import LanguageSettings, fit_languages, predict_languages
@@ -49,6 +51,19 @@ def test_held_out_accuracy_and_clean_documents_are_kept(spark, medium_dir):
     assert not any(result[n].rejected for n in clean)
 
 
+def test_dropping_the_centroids_of_wrong_labels_removes_most_errors(spark, medium_dir):
+    docs = jobs.read_corpus(spark, medium_dir)
+    spoiled = F.when((F.col("lang") == "en") & (F.col("doc_id") % 5 == 0), "es")
+
+    def errors():
+        fitted = fit_languages(docs.withColumn("lang", F.coalesce(spoiled, "lang")))
+        return predict_languages(docs, fitted).where("lang <> lang_pred").count()
+
+    with patch.object(language, "_calibrated", lambda model, *_: model):
+        with_all_centroids = errors()
+    assert errors() < with_all_centroids / 2
+
+
 def test_odd_rows_and_other_columns(spark):
     docs = corpora.with_clashing_columns(documents(spark, odd_rows()), "score", "rejected")
     fitted = fit_languages(docs)
