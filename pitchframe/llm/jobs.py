@@ -33,19 +33,22 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes, with a checksum in place of its ids."""
+def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces that fit a sequence, each with its ids and their checksum."""
     tokenizer = read_vocabulary("byte_bpe_50k.json", tokenizer_dir)
     pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.assign_slots(digested, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Pack all documents into as few sequences of 2,048 tokens as best fit finds."""
-    return packing_manifest(read_corpus(spark, data_dir), tokenizer_dir)
+    """Pack all documents into as few sequences of 2,048 tokens as best fit finds.
+
+    The result says where each piece goes, with a checksum in place of its ids.
+    """
+    pieces = tokenized_pieces(read_corpus(spark, data_dir), tokenizer_dir)
+    return packing.assign_slots(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,4 +129,5 @@ def test_the_job_packs_as_a_single_machine_would(spark, medium_dir, vocabulary):
 
 
 def test_an_empty_table(spark):
-    assert jobs.packing_manifest(documents(spark, [])).count() == 0
+    placed = packing.assign_slots(jobs.tokenized_pieces(documents(spark, [])), 2048)
+    assert placed.count() == packing.assemble_sequences(placed).count() == 0

@@ -1,11 +1,15 @@
 """The five stages together."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pitchframe.llm.scratch import stored
+from pitchframe.llm.vocabularies import read_vocabulary
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -53,6 +57,18 @@ def test_every_stage_takes_odd_rows_and_other_columns(spark, name):
     assert result.schema.simpleString() == docs.schema.simpleString() or name == "best_fit_packing"
 
 
+def test_the_packed_ids_spell_what_is_left_of_the_documents(spark, sample_dir):
+    tokenizer, ids = Tokenizer.from_buffer(read_vocabulary("byte_bpe_50k.json")), defaultdict(list)
+    for row in corpus_pipeline.run(spark, sample_dir).orderBy("doc_id", "piece").collect():
+        ids[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    texts = {row["doc_id"]: row["text"] for row in corpora.read_rows(sample_dir)}
+    left = {doc_id: tokenizer.decode(own[:-1]).split("\n") for doc_id, own in ids.items()}
+    assert len(left) > len(texts) / 2
+    assert all(set(lines) <= set(texts[doc_id].split("\n")) for doc_id, lines in left.items())
+    worded = [line for lines in left.values() for line in lines if line.strip()]
+    assert len(worded) == len(set(worded))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
