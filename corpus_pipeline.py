@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the corpus folder. All but the last
-return the columns they were given. Run it with ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
+return the columns they were given, whatever their names. Texts are read whole however long they
+are, null ids sort last, and an empty table gives an empty result.
+
+``spark-submit corpus_pipeline.py INPUT OUTPUT`` writes one row of token ids per sequence.
 """
 
 import argparse
@@ -9,34 +12,50 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm import jobs, language, line_dedup, near_dedup, quality
+from pitchframe.llm import jobs, language, line_dedup, near_dedup, packing, quality
 from pitchframe.llm.scratch import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, as null and empty ones do, or whose source is blocked."""
+    """Drop documents that break a rule, as null and empty ones do, or whose source is blocked.
+
+    Without a source, only a document's own rules count. Repeated rows share their verdict.
+    """
     return quality.drop_low_quality(docs, host="source")
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or far from every language that the labelled ones show."""
+    """Drop documents without letters, or far from every language that the labelled ones show.
+
+    Rows without a ``lang`` are judged but not learned from. Repeated rows share their verdict.
+    """
     return language.drop_unrecognized(docs, language.fit_languages(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, drop the documents that this empties, and update ``n_chars``."""
+    """Remove repeated lines, drop the documents that this empties, and update ``n_chars``.
+
+    A line stays with the least ``doc_id``. Null and empty texts stay, and repeated rows are all
+    rewritten alike.
+    """
     cleaned = line_dedup.drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates and of each repeated row."""
+    """Keep the least ``doc_id`` of each group of near duplicates, and a repeated row only once.
+
+    Null and empty texts are duplicates of nothing.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence; a null text is one token."""
-    return jobs.packing_manifest(docs)
+    """Give the token ids of every piece of every row their place in a sequence.
+
+    A null or empty text is the end token alone, and a long one is cut into several pieces.
+    """
+    return packing.assign_slots(jobs.tokenized_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -59,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the training sequences")
     arguments = parser.parse_args()
     session = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    run(session, arguments.input).write.parquet(arguments.output)
+    packing.assemble_sequences(run(session, arguments.input)).write.parquet(arguments.output)
