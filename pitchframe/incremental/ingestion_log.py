@@ -98,12 +98,14 @@ class IngestionLog:
         files = reader.load(places, "binaryFile").select(path)
         checked = StructType([*_ENTRY, *schema_of(_corrupt_record=TEXT)])
         entry = F.from_json("line", checked, _IN_MICROSECONDS)
-        is_damaged = entry["run_id"].isNull() | entry["_corrupt_record"].isNotNull()
+        lacks_field = F.greatest(*(entry[name].isNull() for name in _ENTRY.names))
+        is_damaged = lacks_field | entry["_corrupt_record"].isNotNull()
         return files.join(lines, "path", "left").where(is_damaged)
 
     def read(self) -> DataFrame:
-        """The entries of all runs."""
-        return self._entries.read()
+        """The undamaged entries of all runs."""
+        # Spark parses only the fields that are used, and would overlook damage in the others.
+        return self._entries.read().dropna()
 
     def describe(self, as_of: datetime) -> str:
         """One line on the last update and its age, or on why the log cannot tell."""
