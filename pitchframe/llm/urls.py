@@ -1,6 +1,7 @@
 """URL filtering: rules decide where they fit, and gradient-boosted trees judge the rest.
 
-The trees see only how a URL is spelled, and how URLs with its suffixes were labelled.
+The trees see only how a URL is spelled, and how URLs with its suffixes were labelled: its top-level
+domain, its domain and its file extension. The first segment of its path is counted like a suffix.
 """
 
 from collections.abc import Sequence
@@ -20,11 +21,14 @@ from pitchframe.operators.relational import lookup
 ALLOW, BLOCK = "allow", "block"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_SUFFIXES = ("top_level", "domain", "extension")
+_SUFFIXES = ("top_level", "domain", "extension", "section")
 # A suffix's share of blocked URLs starts from the overall share, as if seen so often.
 _PRIOR_WEIGHT = 10
 # A training row sees only the suffix statistics of other folds, which cannot give its label away.
 _FOLDS = 5
+# So often a suffix is hidden from a training row, so that the trees learn to judge unknown ones.
+_HIDDEN_SHARE = 0.2
+_MIN_ROWS_PER_LEAF = 10
 _TRAINING_ROWS_PER_TASK = 25_000
 
 
@@ -110,7 +114,7 @@ def lexical_features() -> dict[str, Column]:
 
 
 def _describe(pages: DataFrame) -> DataFrame:
-    """Each whole ``row`` with its lexical features and its three suffixes."""
+    """Each whole ``row`` with its lexical features and its suffixes."""
     url = F.col("url")
     parts = pages.select(
         F.struct("*").alias("row"), url, host_of(url).alias("host"), path_of(url).alias("path")
@@ -119,6 +123,7 @@ def _describe(pages: DataFrame) -> DataFrame:
         F.substring_index("host", ".", -1),
         F.substring_index("host", ".", -2),
         F.regexp_extract("path", r"\.([^./]*)\z", 1),
+        F.regexp_extract("path", r"\A/([^/]*)/", 1),
     )
     named = dict(zip(_SUFFIXES, suffixes, strict=True))
     return parts.withColumns(lexical_features() | named).drop("url", "host", "path")
@@ -152,10 +157,13 @@ def _with_features(described: DataFrame, model: UrlModel, training: bool = False
     prior = _PRIOR_WEIGHT * model.blocked_share
     share = (total("blocked") + prior) / (total("urls") + _PRIOR_WEIGHT)
     for kind in _SUFFIXES:
+        if training:
+            is_shown = uniform_draw(F.struct("row.url", F.lit(kind)), seed=0) >= _HIDDEN_SHARE
+            described = described.withColumn(kind, F.when(is_shown, F.col(kind)))
         seen = model.suffixes.where(F.col("kind") == kind).drop("kind")
         described = (
             lookup(described, seen.withColumnRenamed("suffix", kind), kind)
-            .withColumns({f"{kind}_urls": total("urls"), f"{kind}_blocked": share})
+            .withColumns({f"{kind}_known": total("urls") > 0, f"{kind}_blocked": share})
             .drop(kind, "urls", "blocked")
         )
     assembler = VectorAssembler(inputCols=described.drop("row").columns, outputCol="features")
@@ -187,7 +195,9 @@ def fit_url_model(
     label = F.col("row.blocked").cast("double").alias("label")
     examples = stored(examples.select("features", label))
     tasks = min(total, max_training_rows) // _TRAINING_ROWS_PER_TASK + 1
-    booster = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed)
+    booster = GBTClassifier(
+        maxIter=rounds, maxDepth=depth, minInstancesPerNode=_MIN_ROWS_PER_LEAF, seed=seed
+    )
     return replace(model, trees=booster.fit(examples.repartition(tasks)))
 
 

@@ -61,6 +61,22 @@ def test_held_out_accuracy(spark, model):
     assert sum((row.verdict == "block") == row.blocked for row in rows) >= 0.97 * 500
 
 
+def test_urls_with_unknown_suffixes_are_judged_by_their_spelling(spark, model):
+    rows = [(url.replace(".com/", ".new/"), bad) for url, bad in made_up_urls(2, 900)]
+    unknown = frame(spark, LABELLED, [row for row in rows if ".new/" in row[0]])
+    rows = urls.filter_urls(unknown, [], model).collect()
+    assert sum((row.verdict == "block") == row.blocked for row in rows) >= 0.95 * len(rows)
+
+
+def test_the_trees_predict_the_rules_on_held_out_pages(spark, medium_dir):
+    ruled = urls.apply_rules(jobs.read_corpus(spark, medium_dir, "pages"), jobs.URL_RULES)
+    labelled = ruled.selectExpr("url", "verdict = 'block' AS blocked", "pmod(hash(url), 4) AS part")
+    fitted = urls.fit_url_model(labelled.where("part > 0"))
+    rows = urls.filter_urls(labelled.where("part = 0").dropna(), [], fitted).collect()
+    right = sum((row.verdict == "block") == row.blocked for row in rows)
+    assert right > sum(not row.blocked for row in rows)
+
+
 def test_rules_come_first_and_odd_rows_get_a_verdict(spark, model):
     rows = [row[:1] for row in RULED] * 2 + [("http://a.net/" + "ab/" * 100_000,)]
     pages = corpora.with_clashing_columns(frame(spark, "url string", rows), "host", "prediction")
