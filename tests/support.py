@@ -3,6 +3,8 @@
 import itertools
 import math
 import re
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -133,6 +135,22 @@ def checking_written_plans() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, its ``stages`` and the rows that they ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        work.update(stages=1, shuffled=store.lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def scattered(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Two halves of the rows that both span all dates, so that either comes late for the other."""
     return rows.where(F.hash(column) < 0), rows.where(F.hash(column) >= 0)
