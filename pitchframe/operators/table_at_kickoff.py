@@ -1,26 +1,35 @@
 """Where both sides of a match stood in their league when it began.
 
-Teams with equal points and goal difference are on one *level*. A result moves a team from one level
-to another, so running sums give how many teams each level holds at every kick-off. Positions follow
-from those tallies, which stay short however many teams a league has.
+A season of ordinary length is one group, whose table is followed from kick-off to kick-off.
+
+Longer ones are spread over the cluster. There, teams with equal points and goal difference are on
+one *level*. A result moves a team from one level to another, so running sums give how many teams
+each level holds at every kick-off. Positions follow from those tallies, which stay short however
+many teams a league has.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.functions.results import DRAW_POINTS, WIN_POINTS
 from pitchframe.operators.matches import GOALS, PLAYING_ORDER, TEAM_IDS, appearances, per_match
-from pitchframe.operators.relational import lookup
+from pitchframe.operators.relational import lookup, stack
 from pitchframe.operators.standings import COMPETITION, records
 from pitchframe.operators.timeline import Timeline
-from pitchframe.workspace import materialize
+from pitchframe.workspace import materialize, materialize_and_measure
 
 _LEVEL = ["points", "goal_diff"]
 _TOTALS = ["played", *_LEVEL]
 _FIGURES = [*_TOTALS, "position", "points_behind"]
 _KICKOFF = [*COMPETITION, "kickoff"]
+_COLUMNS = ["match_id", *(f"{side}_{name}" for side in ("home", "away") for name in _FIGURES)]
+# The most matches of a league and season that are taken as one group.
+_SHORT_SEASON = 1_200
 
 
-def positions_before_match(matches: DataFrame) -> DataFrame:
+def positions_before_match(matches: DataFrame, short_season: int = _SHORT_SEASON) -> DataFrame:
     """Per match with a stage, both sides' record, position and distance from the leader.
 
     Only strictly earlier results count, and level teams share a position. Each match must be given
@@ -28,6 +37,42 @@ def positions_before_match(matches: DataFrame) -> DataFrame:
     """
     staged = matches.where(F.col("stage").isNotNull())
     staged = materialize(staged.select(*COMPETITION, *PLAYING_ORDER, *TEAM_IDS, *GOALS))
+    long = staged.groupBy(*COMPETITION).count().where(F.col("count") > short_season)
+    long, seen = materialize_and_measure(long.select(COMPETITION), seasons=F.count("*"))
+    if not seen["seasons"]:
+        return _positions_by_season(staged)
+    short, others = (lookup(staged, long, COMPETITION, how) for how in ("left_anti", "left_semi"))
+    return stack([_positions_by_season(short), _positions_by_level(materialize(others))])
+
+
+def _positions_by_season(staged: DataFrame) -> DataFrame:
+    """The positions in short seasons, for which every match is shuffled once."""
+
+    def follow(season: pa.Table) -> pa.Table:
+        times, kickoff = np.unique(season["match_date"].to_numpy(), return_inverse=True)
+        teams, seats = np.unique([season[ids].to_numpy() for ids in TEAM_IDS], return_inverse=True)
+        seats, lead = seats.reshape(2, -1), season["lead"].fill_null(0).to_numpy()
+        counts = season["lead"].is_valid().to_numpy()
+        gains = np.zeros((len(_TOTALS), len(times) + 1, len(teams)), np.int64)
+        for seat, own in zip(seats, (lead, -lead)):
+            earned = counts * (WIN_POINTS * (own > 0) + DRAW_POINTS * (own == 0))
+            for total, amount in zip(gains, (counts.astype(np.int64), earned, own)):
+                np.add.at(total, (kickoff + 1, seat), amount)
+        tables, columns = gains.cumsum(axis=1), [season["match_id"]]
+        all_points, all_diffs = tables[1:, kickoff]
+        for seat in seats:
+            played, points, diff = tables[:, kickoff, seat]
+            is_ahead = all_points + (all_diffs > diff[:, None]) > points[:, None]
+            columns += [played, points, diff, is_ahead.sum(1) + 1, all_points.max(1) - points]
+        return pa.table(columns, _COLUMNS)
+
+    lead = (F.col(GOALS[0]) - F.col(GOALS[1])).alias("lead")
+    seasons = staged.select(*COMPETITION, *PLAYING_ORDER, *TEAM_IDS, lead).groupBy(*COMPETITION)
+    return seasons.applyInArrow(follow, ", ".join(f"{name} long" for name in _COLUMNS))
+
+
+def _positions_by_level(staged: DataFrame) -> DataFrame:
+    """The positions in seasons of any length."""
     states = materialize(_states(staged))
     placed = lookup(states.drop("after", "is_debut"), _ranked_levels(states), [*_KICKOFF, *_LEVEL])
     sides = lookup(appearances(staged), placed, [*COMPETITION, "match_date", "team_api_id"])
