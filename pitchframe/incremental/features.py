@@ -3,8 +3,9 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from pitchframe.functions.dates import instant
 from pitchframe.functions.results import home_outcome
@@ -20,7 +21,7 @@ from pitchframe.operators.features import (
     with_pair,
 )
 from pitchframe.operators.matches import GOALS, PLAYING_ORDER, TEAM_IDS, appearances
-from pitchframe.operators.relational import lookup, newest_per_key, stack
+from pitchframe.operators.relational import SKETCH_ROWS, lookup, newest_per_key, sift, stack
 from pitchframe.operators.tactics import MATCH_RATINGS
 from pitchframe.settings import FORM_WINDOW
 from pitchframe.sources.keyed_table import KeyedTable
@@ -36,19 +37,23 @@ _SCHEMA = schema_of(
 )
 # The features that are revised together.
 _PARTS = {"host": HOME_FORM_FEATURES, "visitor": AWAY_FORM_FEATURES, "pair": MEETING_FEATURES}
-_APPEARANCE = schema_of(team_api_id=BIGINT, match_id=BIGINT)
+_APPEARANCE = schema_of(
+    team_api_id=BIGINT, match_id=BIGINT, day=INT, is_home=BooleanType(), opponent_api_id=BIGINT
+)
+_INDEX_KEY = ["team_api_id", "match_id"]
 _LOAD = schema_of(batch=INT, loaded_through=INSTANT)
 
 
 class FeatureStore:
     """The features that follow from results alone, with a record of the loads applied so far.
 
-    An index of each team's matches lets a load read only the history of the teams in it.
+    An index of each team's match days tells a load which stored matches its frames can reach. Those
+    and the meetings of its pairs are the only ones that it shuffles.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: int = FORM_WINDOW) -> None:
         self._table = KeyedTable(spark, f"{folder}/features", _SCHEMA, ["match_id"])
-        self._index = KeyedTable(spark, f"{folder}/appearances", _APPEARANCE, _APPEARANCE.names)
+        self._index = KeyedTable(spark, f"{folder}/appearances", _APPEARANCE, _INDEX_KEY)
         self._loads = KeyedTable(spark, f"{folder}/loads", _LOAD, ["batch"])
         self._window = window
 
@@ -80,7 +85,7 @@ class FeatureStore:
         )
         if seen["loaded_through"] is None:
             return None
-        self._index.upsert(appearances(arrivals), batch)
+        self._index.upsert(appearances(arrivals).withColumn("day", _day()), batch)
         if batch == 0:
             self._table.upsert(result_features(arrivals, self._window), batch)
         else:
@@ -99,9 +104,7 @@ class FeatureStore:
 
         Each revision carries the whole row it applies to, so unaffected rows are never shuffled.
         """
-        played = self._index.rows_for(appearances(arrivals).select("team_api_id"), before=batch)
-        history = self._table.rows_for(materialize(played), before=batch)
-        known = stack([materialize(history), arrivals])
+        known = stack([materialize(self._within_reach(arrivals, batch)), arrivals])
         row, is_home = F.struct(*_SCHEMA.names).alias("row"), F.col("is_home")
         new_form = self._affected_sides(known, arrivals).select(
             row,
@@ -123,6 +126,25 @@ class FeatureStore:
         rows = rows.withColumn("revised", revised)
         return rows.where(F.col("revised") != F.col("row")).select("revised.*")
 
+    def _within_reach(self, arrivals: DataFrame, batch: int) -> DataFrame:
+        """The stored matches that can share a frame or a pair with an arrival, and a few others.
+
+        Teams are hashed into a bounded table of the earliest day on which they have an arrival.
+        Sharing a slot can only make that day earlier, which adds matches but never loses one.
+        """
+        sides, slot = appearances(arrivals), F.pmod(F.xxhash64("team_api_id"), F.lit(SKETCH_ROWS))
+        earliest = sides.groupBy(slot.alias("slot")).agg(F.min(_day()).alias("since"))
+        played = self._index.candidates(sides.select("team_api_id"), before=batch)
+        played = played.withColumn("slot", slot).join(F.broadcast(earliest), "slot")
+        is_older = (F.col("day") < F.col("since")).eqNullSafe(True)
+        recency = F.rank().over(Window.partitionBy("team_api_id", "is_home").orderBy(F.desc("day")))
+        ranked = played.where(is_older).withColumn("recency", recency)
+        lead_in = ranked.where(F.col("recency") < self._window)
+        meetings, _ = sift(played.where("is_home"), sides, ["team_api_id", "opponent_api_id"])
+        reached = [played.where(~is_older), lead_in, meetings]
+        ids = materialize(stack(rows.select("match_id") for rows in reached).distinct())
+        return self._table.rows_for(ids, before=batch)
+
     def _affected_sides(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The rolling form of each team's appearances from its earliest arrival on.
 
@@ -138,5 +160,9 @@ class FeatureStore:
         return rolling_form(context, self._window).where(affected)
 
 
+def _day() -> Column:
+    return F.unix_date(F.col("match_date").cast("date"))
+
+
 def _renamed(sources: Mapping[str, str]) -> Column:
     return F.struct(*(F.col(source).alias(name) for name, source in sources.items()))

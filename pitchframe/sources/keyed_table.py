@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchframe.operators.relational import newest_per_key, stack
+from pitchframe.operators.relational import newest_per_key, sift, stack
 from pitchframe.sources import folders
 
 # This bounds the list of buckets that a lookup collects.
@@ -77,15 +77,24 @@ class KeyedTable:
 
         Only the changes are sorted to find their newest; the first, large part is just filtered.
         """
-        first, *later = self._numbered([self._scan(part) for part in self._parts(before)])
+        parts = self._parts(before)
+        first, *later = self._numbered([self._scan(part) for part in parts])
         if not later:
             return first.drop("_batch")
-        changes = stack(later)
+        changes, untouched = stack(later), []
+        if self._is_large(parts):
+            first, *untouched = sift(first, changes, self._keys)
         unchanged = first.join(changes.select(self._keys), self._keys, "left_anti")
-        return stack([unchanged, self._newest(changes)]).select(self._schema.names)
+        return stack([*untouched, unchanged, self._newest(changes)]).select(self._schema.names)
 
     def rows_for(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that were current before a batch, for the given keys or leading key columns.
+        """The rows that were current before a batch, for the given keys or leading key columns."""
+        given = [name for name in self._keys if name in keys.columns]
+        versions = self.candidates(keys, before).join(keys.select(given).distinct(), given, "semi")
+        return self._newest(versions)
+
+    def candidates(self, keys: DataFrame, before: int) -> DataFrame:
+        """Without a shuffle, all stored versions of the given keys' rows, and some other rows.
 
         Within the buckets that are opened, the scan also skips what lies outside the range of the
         first key column, by which files are sorted.
@@ -98,8 +107,8 @@ class KeyedTable:
             in_range = F.col(first.name).between(*(F.lit(end).cast(first.dataType) for end in ends))
             scans = [self._scan(part, touched).where(in_range) for part in parts]
         given = [name for name in self._keys if name in keys.columns]
-        versions = stack(self._numbered(scans)).join(keys.select(given).distinct(), given, "semi")
-        return self._newest(versions)
+        versions = stack(self._numbered(scans))
+        return sift(versions, keys, given)[0] if self._is_large(parts) else versions
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """Of rows with distinct keys, those whose key was not stored before a batch."""
@@ -134,7 +143,8 @@ class KeyedTable:
             start -= 1
         needed = max(sum(sizes[start:]) / self._bucket_bytes, 1)
         buckets = min(2 ** math.ceil(math.log2(needed)), _MAX_BUCKETS)
-        rows = self._newest(stack(self._numbered([self._scan(part) for part in parts[start:]])))
+        scans = [self._scan(part) for part in parts[start:]]
+        rows = self._newest(stack(self._numbered(scans))) if scans[1:] else scans[0]
         self._write(rows, _Part(parts[start].first, parts[-1].last, buckets))
 
     def _write(self, rows: DataFrame, part: _Part) -> DataFrame:
@@ -162,6 +172,10 @@ class KeyedTable:
     def _bytes(self, part: _Part) -> int:
         return folders.size_in_bytes(self._spark, self._location(part))
 
+    def _is_large(self, parts: list[_Part]) -> bool:
+        """Whether sifting the rows before a join saves more than it costs."""
+        return sum(map(self._bytes, parts)) > self._bucket_bytes / 4
+
     def _bucket(self, buckets: int) -> Column:
         first = self._schema[self._keys[0]]
         return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(buckets))
