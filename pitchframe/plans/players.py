@@ -41,9 +41,10 @@ EXPORT_SHARDS = 10
 MAX_COLUMNS = 10_000
 
 
-def _store_counted_csv(rows: DataFrame, folder: str) -> DataFrame:
+def _store_counted_csv(rows: DataFrame, folder: str, compression: str = "none") -> DataFrame:
     written = Observation()
-    stored = store_csv(rows.observe(written, F.count("*").alias("rows")), folder)
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    stored = store_csv(counted, folder, compression=compression)
     log.info("%s: %d rows, %d columns", folder, written.get["rows"], len(rows.columns))
     return stored
 
@@ -146,15 +147,18 @@ def consolidate_landed_files(
 
 
 def combine_player_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
-    """Export every combination of a player's valuations, profile and transfers to ``combined``."""
+    """Export every combination of a player's valuations, profile and transfers to ``combined``.
+
+    Each row repeats the profile, so the CSV files are compressed unless ``compression`` is "none".
+    """
     folder = output_folder(spark, output_dir)
     landed = land_raw_tables(spark, data_dir, f"{folder}/raw", PLAYER_TABLES)
     log.info("renamed: %s", cleaning.collision_renames(landed, PLAYER_KEY, COLLISION_PREFIXES))
     tables = cleaning.prefix_collisions(landed, PLAYER_KEY, COLLISION_PREFIXES).values()
     combined = all_combinations(list(map(cleaning.blanks_to_null, tables)), PLAYER_KEY)
-    return _store_counted_csv(combined, f"{folder}/combined")
+    return _store_counted_csv(combined, f"{folder}/combined", compression)
 
 
 def player_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,15 +53,17 @@ def read_csv(
     return reader.csv([literal_path(path) for path in paths], mode="FAILFAST")
 
 
-def store_csv(rows: DataFrame, folder: str, *, files: int | None = None) -> DataFrame:
+def store_csv(
+    rows: DataFrame, folder: str, *, files: int | None = None, compression: str = "none"
+) -> DataFrame:
     """Overwrite a CSV table and return a scan that gives exactly the rows written.
 
     ``files`` fixes the number of shards. A single file is meant for reports that people open.
     """
     if files:
-        csv_writer(rows.repartition(files)).save(folder)
+        csv_writer(rows.repartition(files)).save(folder, compression=compression)
     else:
-        csv_writer(rows).save(folder, maxRecordsPerFile=_ROWS_PER_FILE)
+        csv_writer(rows).save(folder, compression=compression, maxRecordsPerFile=_ROWS_PER_FILE)
     return read_csv(rows.sparkSession, folder, rows.schema, missing=_NO_SPELLING)
 
 

@@ -1,6 +1,7 @@
 """What the player jobs write and report."""
 
 import csv
+import gzip
 import json
 from datetime import datetime
 
@@ -42,6 +43,21 @@ def test_large_keys_are_combined_block_by_block_without_losing_copies(spark):
     assert rows_of(found) == rows_of(expected)
 
 
+def test_the_combined_export_is_headed_csv_in_a_fraction_of_the_space(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path / "in",
+        players=[{"player_id": 1, "name": "Ash, the Elder " * 20}],
+        player_valuations=[{"player_id": 1, "market_value_in_eur": n} for n in range(30)],
+        transfers=[{"player_id": 1, "to_club_id": n} for n in range(4)],
+    )
+    assert players.combine_player_tables(spark, data_dir, str(tmp_path)).count() == 120
+    packed = [file.read_bytes() for file in tmp_path.glob("combined/*.csv.gz")]
+    texts = [gzip.decompress(content).decode() for content in packed]
+    assert all(text.startswith("player_id,date,") for text in texts)
+    assert sum(text.count("\n") - 1 for text in texts) == 120
+    assert 10 * sum(map(len, packed)) < sum(map(len, texts))
+
+
 def test_missing_values_are_spelled_out_and_unknown_columns_ignored(spark):
     rows = frame(spark, "a string, b double, c int", [("", float("nan"), None), (" ", 1.5, 2)])
     spelled = cleaning.spell_missing(rows, ["a", "b", "absent"])
