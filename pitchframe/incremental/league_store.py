@@ -54,6 +54,7 @@ class LeagueStore:
             rows = stack([rows, kept])
         placed = spread(rows.withColumn("folder", _folder_name()), "folder", "file").drop("file")
         writer = csv_writer(placed.sortWithinPartitions("folder", "rank")).partitionBy("folder")
+        writer = writer.options(**folders.small_file_options(self._spark, self._folder))
         writer.option("partitionOverwriteMode", "dynamic").save(self._folder)
         folders.mark_complete(self._spark, self._folder)
 
@@ -63,4 +64,5 @@ class LeagueStore:
 
     def read(self) -> DataFrame:
         """All leagues as one table. Empty text comes back as null."""
-        return read_csv(self._spark, self._folder, _SCHEMA)
+        with folders.listing_in_batches(self._spark):
+            return read_csv(self._spark, self._folder, _SCHEMA)

@@ -18,7 +18,7 @@ from pitchframe.plans.inputs import read_matches, read_results
 from pitchframe.settings import FORM_WINDOW
 from pitchframe.sources.csv_tables import store_csv
 from pitchframe.sources.tables import read_table, read_tables
-from pitchframe.workspace import output_folder
+from pitchframe.workspace import narrow_rows, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ def match_features(
     matches, left_out = stored_matches(history)
     log.info("%d matches are unusable and have no features", left_out)
     features = build_match_features(matches, attributes, teams, window)
-    return store_csv(features, f"{output_folder(spark, output_dir)}/match_features")
+    with narrow_rows(spark):
+        return store_csv(features, f"{output_folder(spark, output_dir)}/match_features")
 
 
 def incremental_match_features(

@@ -137,7 +137,7 @@ def checking_written_plans() -> Iterator[None]:
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, its ``stages`` and the rows that they ``shuffled``."""
+    """Once the block has ended, its ``stages``, its ``tasks`` and the rows they ``shuffled``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -148,7 +148,8 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
-        work.update(stages=1, shuffled=store.lastStageAttempt(stage).shuffleWriteRecords())
+        attempt = store.lastStageAttempt(stage)
+        work.update(stages=1, tasks=attempt.numTasks(), shuffled=attempt.shuffleWriteRecords())
 
 
 def scattered(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
