@@ -21,7 +21,7 @@ from pitchframe.operators.features import (
     with_pair,
 )
 from pitchframe.operators.matches import GOALS, PLAYING_ORDER, TEAM_IDS, appearances
-from pitchframe.operators.relational import SKETCH_ROWS, lookup, newest_per_key, sift, stack
+from pitchframe.operators.relational import lookup, mark_candidates, newest_per_key, stack
 from pitchframe.operators.tactics import MATCH_RATINGS
 from pitchframe.settings import FORM_WINDOW
 from pitchframe.sources.keyed_table import KeyedTable
@@ -61,13 +61,18 @@ class FeatureStore:
         """The greatest ``loaded_at`` of any finished load."""
         return self._loads.read().agg(F.max("loaded_through")).first()[0]
 
+    @scratch_scope()
     def catch_up(self, matches: DataFrame, cutoffs: Sequence[datetime] = ()) -> None:
         """Apply the usable matches loaded since the last finished load.
 
-        They are taken in one load per cut-off of ``loaded_at`` and one more for the rest.
+        They are taken in one load per cut-off of ``loaded_at`` and one more for the rest. A load
+        into a filled store is read repeatedly, so what is pending is first set aside in one pass.
         """
-        loaded_at, resume_at = F.col("loaded_at"), self.loaded_through()
+        loaded_at, resume_at, is_set_aside = F.col("loaded_at"), self.loaded_through(), False
         for cutoff in [*sorted(cutoffs), None]:
+            if resume_at and not is_set_aside:
+                pending = matches.where(loaded_at >= instant(resume_at))
+                matches, is_set_aside = materialize(pending.select(*_FACTS, "loaded_at")), True
             load = matches.where(loaded_at < instant(cutoff)) if cutoff else matches
             load = load.where(loaded_at >= instant(resume_at)) if resume_at else load
             resume_at = self.apply(load) or resume_at
@@ -90,9 +95,10 @@ class FeatureStore:
             self._table.upsert(result_features(arrivals, self._window), batch)
         else:
             self._table.upsert(self._changes(arrivals, batch), batch)
-        through = F.max("loaded_at").alias("loaded_through")
-        self._loads.upsert(arrivals.agg(F.lit(batch).alias("batch"), through), batch)
-        return datetime.fromisoformat(seen["loaded_through"])
+        through = datetime.fromisoformat(seen["loaded_through"])
+        entry = {"batch": F.lit(batch), "loaded_through": instant(through)}
+        self._loads.upsert(load.sparkSession.range(1, numPartitions=1).withColumns(entry), batch)
+        return through
 
     def read(self) -> DataFrame:
         """``target`` and the features of every stored match."""
@@ -114,7 +120,7 @@ class FeatureStore:
         new_pairs = with_pair(arrivals).select(PAIR).distinct()
         meetings = lookup(with_pair(known), new_pairs, PAIR, "left_semi")
         counts = meeting_counts(meetings).select(*PAIR, F.struct(*MEETING_FEATURES).alias("pair"))
-        new_counts = lookup(meetings, counts, PAIR).select(row, "pair")
+        new_counts = lookup(with_pair(known), counts, PAIR, "inner").select(row, "pair")
 
         revisions = stack([new_form, new_counts]).groupBy("row.match_id")
         rows = revisions.agg(*(F.any_value(part, True).alias(part) for part in ["row", *_PARTS]))
@@ -132,17 +138,26 @@ class FeatureStore:
         Teams are hashed into a bounded table of the earliest day on which they have an arrival.
         Sharing a slot can only make that day earlier, which adds matches but never loses one.
         """
-        sides, slot = appearances(arrivals), F.pmod(F.xxhash64("team_api_id"), F.lit(SKETCH_ROWS))
-        earliest = sides.groupBy(slot.alias("slot")).agg(F.min(_day()).alias("since"))
-        played = self._index.candidates(sides.select("team_api_id"), before=batch)
-        played = played.withColumn("slot", slot).join(F.broadcast(earliest), "slot")
-        is_older = (F.col("day") < F.col("since")).eqNullSafe(True)
-        recency = F.rank().over(Window.partitionBy("team_api_id", "is_home").orderBy(F.desc("day")))
-        ranked = played.where(is_older).withColumn("recency", recency)
-        lead_in = ranked.where(F.col("recency") < self._window)
-        meetings, _ = sift(played.where("is_home"), sides, ["team_api_id", "opponent_api_id"])
-        reached = [played.where(~is_older), lead_in, meetings]
-        ids = materialize(stack(rows.select("match_id") for rows in reached).distinct())
+        sides, since = appearances(arrivals), F.min(_day()).alias("since")
+        played = self._index.candidates(sides.select("team_api_id"), before=batch, sifted=False)
+        played = mark_candidates(played, sides, ["team_api_id"], "has_arrival", since)
+        both_teams = dict(zip(TEAM_IDS, [F.col("team_api_id"), F.col("opponent_api_id")]))
+        played = with_pair(played.where("has_arrival").withColumns(both_teams))
+        played = mark_candidates(played, with_pair(arrivals), PAIR, "meet_again")
+        is_older, is_home = (F.col("day") < F.col("since")).eqNullSafe(True), F.col("is_home")
+        only_leads_in = is_older & ~(is_home & F.col("meet_again"))
+        # Of the matches that only lead into a frame, the last few per team and venue are enough.
+        # Every other match is ranked by itself and so is kept, in the same pass over the index.
+        grouped = played.select(
+            F.when(only_leads_in, F.col("team_api_id")).otherwise(F.col("match_id")).alias("group"),
+            F.when(only_leads_in, is_home).alias("venue"),
+            "day",
+            "match_id",
+        )
+        recency = F.rank().over(Window.partitionBy("group", "venue").orderBy(F.desc("day")))
+        ranked = grouped.withColumn("recency", recency)
+        reached = ranked.where(F.col("recency") <= max(self._window - 1, 1))
+        ids = materialize(reached.select("match_id").distinct())
         return self._table.rows_for(ids, before=batch)
 
     def _affected_sides(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -93,11 +93,12 @@ class KeyedTable:
         versions = self.candidates(keys, before).join(keys.select(given).distinct(), given, "semi")
         return self._newest(versions)
 
-    def candidates(self, keys: DataFrame, before: int) -> DataFrame:
+    def candidates(self, keys: DataFrame, before: int, *, sifted: bool = True) -> DataFrame:
         """Without a shuffle, all stored versions of the given keys' rows, and some other rows.
 
         Within the buckets that are opened, the scan also skips what lies outside the range of the
-        first key column, by which files are sorted.
+        first key column, by which files are sorted. A large table's rows are then ``sifted`` by
+        key, unless the caller does that itself.
         """
         parts, first, scans = self._parts(before), self._schema[self._keys[0]], []
         if parts:
@@ -108,7 +109,7 @@ class KeyedTable:
             scans = [self._scan(part, touched).where(in_range) for part in parts]
         given = [name for name in self._keys if name in keys.columns]
         versions = stack(self._numbered(scans))
-        return sift(versions, keys, given)[0] if self._is_large(parts) else versions
+        return sift(versions, keys, given)[0] if sifted and self._is_large(parts) else versions
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """Of rows with distinct keys, those whose key was not stored before a batch."""

@@ -137,7 +137,7 @@ def checking_written_plans() -> Iterator[None]:
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, its ``stages``, its ``tasks`` and the rows they ``shuffled``."""
+    """Once the block has ended, its ``stages``, ``tasks``, and rows ``read`` and ``shuffled``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -150,6 +150,7 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
         attempt = store.lastStageAttempt(stage)
         work.update(stages=1, tasks=attempt.numTasks(), shuffled=attempt.shuffleWriteRecords())
+        work.update(read=attempt.inputRecords())
 
 
 def scattered(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:

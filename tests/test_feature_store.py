@@ -1,15 +1,25 @@
 """A small load moves little of a large store, even if it touches every team."""
 
+from datetime import datetime
 from functools import partial
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchframe.incremental import features
 from pitchframe.operators.features import result_features
+from pitchframe.operators.matches import usable_matches
 from pitchframe.sources.keyed_table import KeyedTable
 from tests.histories import drawn_matches
-from tests.support import WITHOUT_BROADCASTS, assert_same_rows, measured_work, rows_of, settings
+from tests.support import (
+    WITHOUT_BROADCASTS,
+    assert_same_rows,
+    frame,
+    measured_work,
+    rows_of,
+    settings,
+)
 
 
 def test_a_small_load_shuffles_fewer_rows_than_are_stored(spark, tmp_path):
@@ -23,3 +33,33 @@ def test_a_small_load_shuffles_fewer_rows_than_are_stored(spark, tmp_path):
         found = rows_of(store.read().drop("target"))
     assert_same_rows(found, result_features(matches).select("match_id", *features.RESULT_FEATURES))
     assert 0 < work["shuffled"] < 60_000
+
+
+def test_catching_up_reads_the_history_and_the_index_once(spark, tmp_path):
+    store, count = features.FeatureStore(spark, str(tmp_path)), 20_000
+    matches = drawn_matches(spark, count, teams=100)
+    store.apply(matches.where(F.col("match_id") < count - 20))
+    with measured_work(spark) as work:
+        store.catch_up(matches)
+    assert store.read().count() == count
+    # Five rows per match: its history row, two of the index, its stored id and its stored row.
+    assert count < work["read"] < 5.5 * count
+
+
+@pytest.mark.parametrize(
+    ("window", "means"), [(1, [1.0, None, 3.0, 7.0, 5.0]), (2, [1.0, 1.0, 3.0, 5.0, 6.0])]
+)
+def test_repeated_ids_and_incomplete_rows_in_a_late_load(spark, tmp_path, window, means):
+    def hosted(day, visitor, goals, loaded_at):
+        return (day, 1, "2024/2025", 1, f"2024-09-{day:02}", 1, visitor, goals, 0, loaded_at)
+
+    first, late = datetime(2025, 1, 1), datetime(2025, 3, 1, microsecond=7)
+    stored = [hosted(day, day + 1, goals, first) for day, goals in [(1, 1), (2, None), (3, 3)]]
+    stored.append(hosted(5, 6, 5, first))
+    ignored = [hosted(3, 4, 9, late), hosted(6, None, 1, late), hosted(7, 2, 1, None)]
+    history = frame(spark, "match_history", [*stored, hosted(4, 2, 7, late), *ignored])
+    store = features.FeatureStore(spark, str(tmp_path), window)
+    store.catch_up(usable_matches(history), [datetime(2024, 1, 1), datetime(2025, 2, 1)])
+    found = store.read().select("match_id", "home_goals_rolling_mean", "head_to_head_wins")
+    assert_same_rows(found, zip(range(1, 6), means, [2, 0, 1, 2, 1]))
+    assert store.loaded_through() == late
