Search the feature store for known matches once per catch-up

Symptom: incremental_match_features read the stored match ids again for every load.
Evidence: at sf0.01 the two later loads read 31,174 and 32,614 rows to find 294 and 358 new matches.
Fix: compare all pending matches with the store once, and each load only with the pending ones before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2283 -> 2006 s, shuffle 8.04 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 9.34 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 11091 -> 9717 s, shuffle 67.30 -> 66.39 GB, spill 0.99 -> 1.20 GB, read 91.60 -> 57.89 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2597 -> 2480 s, shuffle 8.41 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 14.84 -> 9.34 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,28 +66,44 @@ class FeatureStore:
     def catch_up(self, matches: DataFrame, cutoffs: Sequence[datetime] = ()) -> None:
         """Apply the usable matches loaded since the last finished load.
 
-        They are taken in one load per cut-off of ``loaded_at`` and one more for the rest. A load
-        into a filled store is read repeatedly, so what is pending is first set aside in one pass.
+        They are taken in one load per cut-off of ``loaded_at`` and one more for the rest. Once the
+        store is filled, all that is pending is compared with it in one pass, so that a load only
+        has to be compared with the pending ones before it.
         """
-        loaded_at, resume_at, is_set_aside = F.col("loaded_at"), self.loaded_through(), False
-        for cutoff in [*sorted(cutoffs), None]:
-            if resume_at and not is_set_aside:
-                pending = matches.where(loaded_at >= instant(resume_at))
-                matches, is_set_aside = materialize(pending.select(*_FACTS, "loaded_at")), True
-            load = matches.where(loaded_at < instant(cutoff)) if cutoff else matches
-            load = load.where(loaded_at >= instant(resume_at)) if resume_at else load
-            resume_at = self.apply(load) or resume_at
+        loaded_at, resume_at = F.col("loaded_at"), self.loaded_through()
+        due = [*(loaded_at < instant(cutoff) for cutoff in sorted(cutoffs)), F.lit(True)]
+        while due and not resume_at:
+            resume_at = self.apply(matches.where(due.pop(0)))
+        if not due:
+            return
+        pending = matches.where(loaded_at >= instant(resume_at)).select(*_FACTS, "loaded_at")
+        unseen = materialize(self._unseen(materialize(pending)))
+        for is_applied, is_due in pairwise([F.lit(False), *due]):
+            load = unseen.where(is_due & (loaded_at >= instant(resume_at)))
+            new = load.join(unseen.where(is_applied), "match_id", "left_anti")
+            resume_at = self._add(new) or resume_at
 
-    @scratch_scope()
     def apply(self, load: DataFrame) -> datetime | None:
         """Upsert a load's new matches and the stored matches that they change.
 
         Returns the greatest ``loaded_at`` among the new matches, or None if there were none.
         """
+        return self._add(self._unseen(load.select(*_FACTS, "loaded_at")))
+
+    def read(self) -> DataFrame:
+        """``target`` and the features of every stored match."""
+        target = home_outcome().alias("target")
+        return self._table.read().select("match_id", target, *RESULT_FEATURES)
+
+    def _unseen(self, matches: DataFrame) -> DataFrame:
+        return self._table.unseen(matches, before=self._table.next_batch())
+
+    @scratch_scope()
+    def _add(self, new: DataFrame) -> datetime | None:
+        """Like :meth:`apply`, for matches of which none is stored."""
         batch = self._table.next_batch()
         arrivals, seen = materialize_and_measure(
-            self._table.unseen(load.select(*_FACTS, "loaded_at"), before=batch),
-            loaded_through=F.max("loaded_at").cast("string"),
+            new, loaded_through=F.max("loaded_at").cast("string")
         )
         if seen["loaded_through"] is None:
             return None
@@ -97,14 +114,9 @@ class FeatureStore:
             self._table.upsert(self._changes(arrivals, batch), batch)
         through = datetime.fromisoformat(seen["loaded_through"])
         entry = {"batch": F.lit(batch), "loaded_through": instant(through)}
-        self._loads.upsert(load.sparkSession.range(1, numPartitions=1).withColumns(entry), batch)
+        self._loads.upsert(new.sparkSession.range(1, numPartitions=1).withColumns(entry), batch)
         return through
 
-    def read(self) -> DataFrame:
-        """``target`` and the features of every stored match."""
-        target = home_outcome().alias("target")
-        return self._table.read().select("match_id", target, *RESULT_FEATURES)
-
     def _changes(self, arrivals: DataFrame, batch: int) -> DataFrame:
         """The arrivals with their features, and the stored rows whose features are now different.
 

@@ -63,3 +63,26 @@ def test_repeated_ids_and_incomplete_rows_in_a_late_load(spark, tmp_path, window
     found = store.read().select("match_id", "home_goals_rolling_mean", "head_to_head_wins")
     assert_same_rows(found, zip(range(1, 6), means, [2, 0, 1, 2, 1]))
     assert store.loaded_through() == late
+
+
+def test_the_store_is_searched_for_known_ids_once_for_all_loads(spark, tmp_path):
+    store, matches = features.FeatureStore(spark, str(tmp_path)), drawn_matches(spark, 30, teams=6)
+    store.apply(matches.where(F.col("match_id") < 10))
+    with patch.object(KeyedTable, "unseen", autospec=True, side_effect=KeyedTable.unseen) as unseen:
+        store.catch_up(matches, [datetime(1970, 1, 3)])
+    assert store.read().count() == 30
+    assert unseen.call_count == 1
+
+
+def test_an_id_that_recurs_in_a_later_load_keeps_its_first_result(spark, tmp_path):
+    def hosted(day, goals, month):
+        loaded_at = datetime(2025, month, 1)
+        return (day, 1, "2024/2025", 1, f"2024-09-{day:02}", 1, 2, goals, 0, loaded_at)
+
+    rows = [hosted(1, 1, 1), hosted(2, 3, 2), hosted(2, 9, 3), hosted(3, None, 3), hosted(3, 9, 4)]
+    store = features.FeatureStore(spark, str(tmp_path))
+    cutoffs = [datetime(2025, month, 15) for month in (1, 2, 2, 3)]
+    store.catch_up(usable_matches(frame(spark, "match_history", rows)), cutoffs)
+    found = store.read().select("match_id", "home_goals_rolling_mean")
+    assert_same_rows(found, [(1, 1.0), (2, 2.0), (3, 2.0)])
+    assert store.loaded_through() == datetime(2025, 3, 1)
